@@ -22,13 +22,15 @@ from saverscope.sources.responses import (
     judge_responses,
     of_feeds,
     response_deliveries,
+    response_outcomes,
     unloadable,
 )
 from saverscope.sources.schemas import EXCHANGE_RATES, SERIES_TABLES, SeriesTable
-from saverscope.sources.warehouse import Warehouse, partitions_of
+from saverscope.sources.warehouse import PART, WHOLE_TABLE, Warehouse, partitions_of
 
 logger = logging.getLogger(__name__)
 
+RESPONSE_OUTCOMES = "response_outcomes"
 RESPONSE_QUARANTINE = "quarantined_responses"
 QUOTE_QUARANTINE = "quarantined_quotes"
 
@@ -59,6 +61,18 @@ def load_responses(
         run_together(warehouse.spark, [*loads, partial(quarantine_responses, warehouse, judged)])
 
 
+def screen_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Publish the outcome of every response and quarantine the bad ones, without loading any."""
+    with cached(judge_responses(responses)) as judged:
+        run_together(
+            warehouse.spark,
+            [
+                partial(warehouse.replace, RESPONSE_OUTCOMES, response_outcomes(judged)),
+                partial(quarantine_responses, warehouse, judged),
+            ],
+        )
+
+
 def quarantine_responses(warehouse: Warehouse, judged: DataFrame) -> None:
     """Keep each response that cannot load, once, with its body and the reason."""
     warehouse.append_new(RESPONSE_QUARANTINE, unloadable(judged), "response_id", _FETCH_MONTH)
@@ -85,10 +99,11 @@ def upsert(
     deliveries touch are rewritten. The first load into a warehouse takes over the whole table
     from the input folder.
     """
-    year = f"year({table.period})" if table.is_daily else None
-    partition_by = year if table.series_keys else None
+    by_year = table.is_daily and bool(table.series_keys)
+    partition_by = f"year({table.period})" if by_year else WHOLE_TABLE
+    version = warehouse.version(table.name)
     everything = warehouse.read(table.name)
-    if warehouse.version(table.name) is None:
+    if version is None:
         blanks = (f"cast(NULL AS {kind}) AS {name}" for name, kind in _MERGE_COLUMNS.items())
         stored = everything.selectExpr("*", *blanks)
     else:
@@ -97,16 +112,17 @@ def upsert(
             logger.info("Nothing to load into %s", table.name)
             return
         stored = warehouse.read(table.name, touched)
+    part = F.expr(partition_by)
     merged = merge_deliveries(
-        stored,
-        deliveries,
-        table.key,
-        table.value,
+        stored.withColumn(PART, part),
+        deliveries.withColumn(PART, part),
+        key=[PART, *table.key],
+        value=table.value,
         last_id=overall(everything, "coalesce(max(id), 0)"),
-        cluster_by=[*table.series_keys, year] if year else table.series_keys,
+        cluster_by=[PART, *(table.series_keys or table.key)],
         source_follows_value=table.source_follows_value,
         keep_newer=keep_newer,
     )
-    rows = merged.selectExpr(*stored.columns)
-    warehouse.replace_partitions(table.name, rows, partition_by, sort_by=table.key)
+    rows = merged.selectExpr(*stored.columns, PART).sortWithinPartitions(PART, *table.key)
+    warehouse.replace_partitions(table.name, rows, based_on=version)
     logger.info("Published %s", table.name)

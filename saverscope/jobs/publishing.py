@@ -6,9 +6,9 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Row
+import pyarrow as pa
 
-from saverscope.operators.checks import Rule, quality_report
+from saverscope.operators.checks import Finding, Rule, check_models
 from saverscope.plans.marts.registry import MARTS
 from saverscope.plans.marts.savings import impossible_inflation, warn_of_impossible_inflation
 from saverscope.plans.marts.staging import Staging
@@ -46,15 +46,17 @@ def publish_marts(warehouse: Warehouse) -> None:
 
 def check_quality(
     warehouse: Warehouse, rules: Mapping[str, Sequence[Rule]] = ALL_RULES
-) -> list[Row]:
+) -> list[Finding]:
     """Evaluate `rules`, publish the report, and log and return its failing lines.
 
     A failing rule is a signal: it withdraws no table and stops no other rule.
     """
     staged = Staging(warehouse).models()
     models = {name: staged[name] if name in staged else warehouse.read(name) for name in rules}
-    warehouse.replace(QUALITY_REPORT, quality_report(models, rules))
-    failing = warehouse.read(QUALITY_REPORT).where("failures > 0").collect()
+    findings = check_models(models, rules)
+    report = pa.Table.from_pylist([finding._asdict() for finding in findings])
+    warehouse.replace(QUALITY_REPORT, warehouse.spark.createDataFrame(report))
+    failing = [finding for finding in findings if finding.failures]
     for line in failing:
         logger.warning(
             "%s fails %s on %s: %d failures", line.model, line.rule, line.column_name, line.failures

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saverscope.jobs import runs
-from saverscope.jobs.loads import load_quotes, load_responses, quarantine_responses
+from saverscope.jobs.loads import RESPONSE_OUTCOMES, load_quotes, load_responses, screen_responses
 from saverscope.jobs.publishing import QUALITY_REPORT, check_quality, publish_marts
 from saverscope.operators.frames import latest_per_key, union_all
 from saverscope.plans.marts.registry import describe_marts
@@ -123,15 +123,14 @@ def upsert_fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the responses that cannot load, and return the outcome of every response."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    judged = responses.judge_responses(warehouse.read("feed_responses"))
-    quarantine_responses(warehouse, judged)
-    return responses.response_outcomes(judged)
+    screen_responses(warehouse, warehouse.read("feed_responses"))
+    return warehouse.read(RESPONSE_OUTCOMES)
 
 
 def decode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in every accepted response, typed but not merged, so all versions stay."""
     landed = InputFolder(spark, data_dir).read("feed_responses")
-    return responses.observations(responses.judge_responses(landed)).distinct()
+    return responses.observations(responses.judge_responses(landed))
 
 
 def _load(spark: SparkSession, data_dir: str, feed: responses.Feed) -> DataFrame:

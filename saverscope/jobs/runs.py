@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from saverscope.jobs.loads import create_series_tables, load_responses
 from saverscope.jobs.publishing import check_quality, publish_marts
+from saverscope.operators.checks import Finding
 from saverscope.sources.responses import ANNUAL_FEEDS, DAILY_FEEDS, HISTORY_FEEDS
 from saverscope.sources.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def initial_backfill(warehouse: Warehouse) -> None:
     load_responses(warehouse, warehouse.read("feed_responses"), [*HISTORY_FEEDS, *ANNUAL_FEEDS])
 
 
-def daily_refresh(warehouse: Warehouse) -> list[Row]:
+def daily_refresh(warehouse: Warehouse) -> list[Finding]:
     """Load the daily and annual feeds, rebuild the marts, and return the failing quality rules."""
     load_responses(warehouse, warehouse.read("feed_responses"), [*DAILY_FEEDS, *ANNUAL_FEEDS])
     publish_marts(warehouse)

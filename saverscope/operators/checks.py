@@ -7,11 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saverscope.operators.frames import union_all
+from saverscope.session import run_together
+
+# How a key's last column becomes a whole number, by its type.
+_AS_NUMBER = {"date": "unix_date({})", "int": "{}", "bigint": "{}"}
 
 
 @dataclass(frozen=True)
@@ -23,9 +29,18 @@ class Rule:
     broken_when: str | None = None
 
     @property
-    def label(self) -> str:
-        """The rule's `column_name` and `rule` in a report, as SQL."""
-        return f"{_text(','.join(self.columns))} AS column_name, {_text(self.name)} AS rule"
+    def column_name(self) -> str:
+        return ",".join(self.columns)
+
+
+class Finding(NamedTuple):
+    """The result of one rule. `failures` counts rows, or for `unique` the repeated key values."""
+
+    model: str
+    column_name: str
+    rule: str
+    failures: int
+    model_rows: int
 
 
 def not_null(*columns: str) -> list[Rule]:
@@ -52,9 +67,12 @@ def accepted_range(column: str, low: str | None = None, high: str | None = None)
 def broken_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once per row rule that it breaks, with that rule's `column_name` and `rule`."""
     checks = [rule for rule in rules if rule.broken_when]
-    labels = ", ".join(f"if({rule.broken_when}, struct({rule.label}), NULL)" for rule in checks)
+    labels = ", ".join(
+        f"if({rule.broken_when}, ({_text(rule.column_name)}, {_text(rule.name)}), NULL)"
+        for rule in checks
+    )
     offending = rows.where(" OR ".join(f"({rule.broken_when})" for rule in checks))
-    return offending.selectExpr("*", f"inline(array_compact(array({labels})))")
+    return offending.selectExpr("*", f"inline(array_compact(array({labels}))) AS (column_name, rule)")
 
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,36 +80,69 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(columns)).groupBy(*columns).count().where("count > 1")
 
 
-def quality_report(
-    models: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]
+def offending_ids(
+    models: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]], row_id: str
 ) -> DataFrame:
-    """One row per model and rule, with its `failures` and the model's size in `model_rows`.
+    """The `row_id` of every row that breaks a rule, once per rule, with the rule's labels.
 
-    `failures` counts offending rows, or for `unique` the key values that are repeated. All row
-    rules of a model share one scan; each uniqueness rule reads and shuffles only its key.
+    A uniqueness rule is broken by all rows that share a key. Finding those takes a full shuffle,
+    so it is done only where a quick scan has shown that there are any.
     """
-    return union_all(_model_report(name, models[name], rules[name]) for name in rules)
-
-
-def _model_report(model: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    row_counts = [
-        f"count_if({rule.broken_when}) AS failures_{number}"
-        for number, rule in enumerate(rules)
-        if rule.broken_when
+    found = []
+    for model, model_rules in rules.items():
+        rows = models[model].withColumn("model", F.lit(model))
+        found.append(broken_rows(rows, model_rules))
+        for rule in model_rules:
+            if not rule.broken_when and _scan(rows, rule.columns, [])[1]:
+                sharing = rows.join(repeated_keys(rows, rule.columns), list(rule.columns), "semi")
+                labels = {"column_name": F.lit(rule.column_name), "rule": F.lit(rule.name)}
+                found.append(sharing.withColumns(labels))
+    return union_all(rows.select("model", "column_name", "rule", row_id) for rows in found)
+
+
+def check_models(
+    models: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]
+) -> list[Finding]:
+    """Evaluate the rules of each model, all models side by side. Only counts are collected."""
+    checks = [partial(check_model, name, models[name], rules[name]) for name in rules]
+    spark = next(iter(models.values())).sparkSession
+    return [finding for findings in run_together(spark, checks) for finding in findings]
+
+
+def check_model(model: str, rows: DataFrame, rules: Sequence[Rule]) -> list[Finding]:
+    """Evaluate `rules` on one frame. Its row rules and its first key share a single scan."""
+    row_rules = [rule for rule in rules if rule.broken_when]
+    key_rules = [rule for rule in rules if not rule.broken_when]
+    size, suspects, *counts = _scan(rows, key_rules[0].columns if key_rules else (), row_rules)
+    failures = dict(zip(row_rules, counts))
+    for rule in key_rules:
+        if rule is not key_rules[0]:
+            _, suspects = _scan(rows, rule.columns, [])
+        failures[rule] = repeated_keys(rows, rule.columns).count() if suspects else 0
+    return [Finding(model, rule.column_name, rule.name, failures[rule], size) for rule in rules]
+
+
+def _scan(rows: DataFrame, key: Sequence[str], row_rules: Sequence[Rule]) -> list[int]:
+    """Count the rows, the rows that repeat a value of `key`, and those that break each rule.
+
+    Grouping by a unique key would shuffle every row. But keys mostly end in a date or a number
+    that runs densely, so 64 neighbouring values share one group and set one bit each. A group
+    holds a repeat exactly if it has more rows than bits.
+    """
+    group, distinct = list(key), "1"
+    template = _AS_NUMBER.get(dict(rows.dtypes)[key[-1]]) if key else None
+    if template:
+        number = f"bigint({template.format(key[-1])})"
+        group[-1] = F.expr(f"shiftright({number}, 6)")
+        distinct = f"bit_count(bit_or(shiftleft(1L, int({number} & 63))))"
+    counts = [
+        "count(*)",
+        f"count(*) - {distinct}",
+        *(f"count_if({rule.broken_when})" for rule in row_rules),
     ]
-    key_counts = {
-        f"failures_{number}": repeated_keys(rows, rule.columns).selectExpr("count(*)").scalar()
-        for number, rule in enumerate(rules)
-        if not rule.broken_when
-    }
-    lines = ", ".join(
-        f"struct({rule.label}, failures_{number} AS failures)" for number, rule in enumerate(rules)
-    )
-    return (
-        rows.selectExpr("count(*) AS model_rows", *row_counts)
-        .withColumns(key_counts)
-        .selectExpr(f"{_text(model)} AS model", f"inline(array({lines}))", "model_rows")
-    )
+    groups = rows.groupBy(*group).agg(F.expr(f"array({', '.join(counts)}) AS counts"))
+    totals = (f"coalesce(sum(counts[{place}]), 0)" for place in range(len(counts)))
+    return list(groups.selectExpr(*totals).first())
 
 
 def _text(value: str) -> str:

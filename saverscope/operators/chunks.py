@@ -1,69 +1,86 @@
 """Ordered computations on series that are too long for one task.
 
-A window per key sends a hot key to a single task. Here the rows are cut, at sampled positions,
-into chunks of similar size. Each chunk is windowed on its own and then corrected with what it
-needs from its neighbours: an aggregate (`carry`) or their last few rows (`look_back`). Only the
-series that a cut passes through need correcting, so what is exchanged is bounded by the number
-of cuts. The cuts decide the balance of the tasks and never the result.
+A window per key sends a hot key to a single task. Here a sample finds the long series and the
+positions at which to cut them into chunks of similar size. Each chunk is windowed on its own and
+then corrected with what it needs from its neighbours: an aggregate (`carry`) or their last few
+rows (`look_back`). Short series stay whole and need no correction, so what is exchanged is
+bounded by the number of cuts. The cuts decide the balance of the tasks and never the result.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from saverscope.operators.frames import latest_per_key, union_all
 from saverscope.operators.series import before_now, in_order, so_far
 from saverscope.session import shuffle_partitions
 
 CHUNK = "_chunk"
-_IS_CUT = "_series_is_cut"
 
 # Bounds the sample that is collected and every table that is broadcast here.
-MAX_CUTS = 50_000
-_CUTS_PER_PARTITION = 8
-_JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+MAX_CUTS = 100_000
+_SAMPLES_PER_PARTITION = 16
+# Whatever is sampled less often than this is far smaller than a partition.
+_MIN_SAMPLES = 3
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """A way to cut the series identified by `keys` along `order`, which must not tie."""
+    """A way to cut the series identified by `keys` along `order`, which must not be null."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column
-    cut_count: int
+    is_cut: Column
+    chunk: Column
+    # Whether many rows share one position, as the copies of a much repeated row do.
+    is_crowded: bool = False
 
     @classmethod
     def sample(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: int | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
     ) -> Chunks:
-        """Choose about `cuts` positions from `rows`; by default a few per shuffle partition.
+        """Take the cuts from about `size` of `rows`; by default a few per shuffle partition.
 
         `rows` is scanned twice, and only needs to resemble the rows that will be cut, so pass
         them as they are before any costly step.
         """
-        wanted = cuts or _CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        positions = rows.selectExpr(f"{_position(keys, order)} AS position")
-        fraction = min(1.0, min(wanted, MAX_CUTS / 2) / max(positions.count(), 1))
+        size = size or _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        series = f"xxhash64({', '.join(keys)})"
+        positions = rows.selectExpr(f"{series} AS _series", *order)
+        fraction = min(1.0, min(size, MAX_CUTS / 2) / max(positions.count(), 1))
         picked = (
             positions.sample(fraction=fraction, seed=0)
-            .orderBy("position")
+            .orderBy(*positions.columns)
             .limit(MAX_CUTS)
-            .select(F.to_json("position", _JSON_OPTIONS))
+            .select(F.to_json(F.struct("*"), _JSON_OPTIONS))
             .collect()
         )
-        distinct = list(dict.fromkeys(row[0] for row in picked))
-        array_type = ArrayType(positions.schema["position"].dataType)
-        literal = F.from_json(F.lit(f"[{','.join(distinct)}]"), array_type, _JSON_OPTIONS)
-        return cls(keys, order, literal, len(distinct))
+        repeats = Counter(row[0] for row in picked)
+        is_crowded = max(repeats.values(), default=0) >= _MIN_SAMPLES
+        sampled = [json.loads(text) for text in repeats]
+        counts = Counter(position["_series"] for position in sampled)
+        cuts = [cut for cut in sampled if counts[cut["_series"]] >= _MIN_SAMPLES]
+        if not cuts:
+            return cls(keys, order, F.lit(False), F.lit(0), is_crowded)
+
+        def cuts_of(name: str, kind: str) -> Column:
+            values = F.lit(json.dumps([cut[name] for cut in cuts]))
+            return F.from_json(values, f"array<{kind}>", _JSON_OPTIONS)
+
+        is_cut = F.expr(f"{series} IN ({', '.join({str(cut['_series']) for cut in cuts})})")
+        chunk = _count_at_or_before(
+            [F.expr(name) for name in (series, *order)],
+            [cuts_of(name, kind) for name, kind in positions.dtypes],
+            len(cuts),
+        )
+        return cls(keys, order, is_cut, F.when(is_cut, chunk).otherwise(0), is_crowded)
 
     @property
     def window(self) -> WindowSpec:
@@ -71,21 +88,19 @@ class Chunks:
         return in_order([*self.keys, CHUNK], *self.order)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `CHUNK`, the number of cuts at or before each row, found by binary search."""
-        position = F.expr(_position(self.keys, self.order))
-        steps = [str(1 << bit) for bit in range(self.cut_count.bit_length(), -1, -1)]
-
-        def advance(found: Column, step: Column) -> Column:
-            ahead = found + step
-            return F.when(F.get(self.cuts, ahead - 1) <= position, ahead).otherwise(found)
+        """Add each row's `CHUNK`, which never decreases along a series."""
+        return rows.withColumn(CHUNK, self.chunk)
 
-        def shares_series(cut: str) -> Column:
-            return F.get(self.cuts, F.expr(cut))["series"].eqNullSafe(position["series"])
+    def one_per_position(self, rows: DataFrame, *aggregates: str) -> DataFrame:
+        """Assign `rows`, and reduce those at the same position to one with SQL `aggregates`.
 
-        chunk = F.aggregate(F.expr(f"array({', '.join(steps)})"), F.lit(0), advance)
-        return rows.withColumn(CHUNK, chunk).withColumn(
-            _IS_CUT, shares_series(f"{CHUNK} - 1") | shares_series(CHUNK)
-        )
+        Normally this shares its shuffle with the windows that follow. If a position is crowded it
+        gets a shuffle of its own, so that every task reduces the crowd before sending it.
+        """
+        assigned = self.assign(rows)
+        if not self.is_crowded:
+            assigned = assigned.repartition(*self.keys, CHUNK)
+        return assigned.groupBy(*self.keys, CHUNK, *self.order).agg(*map(F.expr, aggregates))
 
     def carry(
         self,
@@ -100,7 +115,7 @@ class Chunks:
         """
         by_chunk = [*self.keys, CHUNK]
         summaries = (
-            rows.where(_IS_CUT)
+            rows.where(self.is_cut)
             .groupBy(*by_chunk)
             .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
         )
@@ -150,7 +165,7 @@ class Chunks:
         newest_first = Window.partitionBy(*by_chunk).orderBy(*map(F.desc, self.order))
         earlier_chunks = in_order(self.keys, CHUNK).rowsBetween(-depth, -1)
         borrowed = (
-            rows.where(_IS_CUT)
+            rows.where(self.is_cut)
             .withColumn("_age", F.row_number().over(newest_first))
             .where(f"_age <= {depth}")
             .groupBy(*by_chunk)
@@ -172,7 +187,7 @@ def asof_join(
     keys: Sequence[str],
     left_order: tuple[str, str],
     right_order: tuple[str, str],
-    cuts: int | None = None,
+    sample_size: int | None = None,
 ) -> DataFrame:
     """Attach to each left row the last right row of its key at or before its time, else nulls.
 
@@ -182,23 +197,34 @@ def asof_join(
     """
     right = right.dropna(subset=[*keys, right_order[0]])
     attached = [*right_order, *(c for c in right.columns if c not in (*keys, *right_order))]
-    asking = left.selectExpr(
-        "*", f"{left_order[0]} AS _time", "true AS _is_left", f"{left_order[1]} AS _id"
-    )
 
-    def timeline(answers: DataFrame) -> DataFrame:
-        match = f"struct({', '.join(attached)}) AS _match"
-        events = answers.selectExpr(*keys, f"{right_order[0]} AS _time", "false AS _is_left", match)
-        return union_all([asking, events])
+    def events(rows: DataFrame, order: tuple[str, str], is_left: bool, *columns: str) -> DataFrame:
+        time, row_id = order
+        return rows.selectExpr(*columns, f"{time} AS _time", f"{is_left} AS _left", f"{row_id} AS _id")
 
-    chunks = Chunks.sample(timeline(right), keys, ["_time", "_is_left", "_id"], cuts)
-    current = latest_per_key(right, [*keys, right_order[0]], [right_order[1]])
+    asking = events(left, left_order, True, "*")
+    answers = events(right, right_order, False, *keys, f"struct({', '.join(attached)}) AS _match")
+    chunks = Chunks.sample(union_all([asking, answers]), keys, ["_time", "_left", "_id"], sample_size)
+    timeline = union_all([asking, answers.distinct() if chunks.is_crowded else answers])
     return (
-        chunks.with_running_extremes(chunks.assign(timeline(current)), {"_latest": "_match"})
-        .where("_is_left")
+        chunks.with_running_extremes(chunks.assign(timeline), {"_latest": "_match"})
+        .where("_left")
         .select(*left.columns, "_latest.*")
     )
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"struct(struct({', '.join(keys)}) AS series, {', '.join(order)})"
+def _count_at_or_before(position: Sequence[Column], cuts: Sequence[Column], count: int) -> Column:
+    """Binary search among `count` sorted cuts, given as one array per part of the position.
+
+    The parts are compared one by one, because comparing structs inside a lambda is very slow.
+    """
+
+    def advance(found: Column, step: Column) -> Column:
+        index = found + step - 1
+        reached = cuts[-1][index] <= position[-1]
+        for values, own in zip(cuts[-2::-1], position[-2::-1]):
+            reached = F.when(values[index] == own, reached).otherwise(values[index] < own)
+        return F.when(index >= count, found).when(reached, found + step).otherwise(found)
+
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(count.bit_length())))
+    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saverscope.operators.frames import union_all
-from saverscope.operators.series import in_order, so_far
+from saverscope.operators.series import in_order
 
 # New ids are dealt out in this many interleaved sequences, so that numbering needs no global sort.
-ID_LANES = 1 << 20
+ID_LANES = 1 << 16
 
 
 def merge_deliveries(
@@ -31,23 +31,27 @@ def merge_deliveries(
     greatest (loaded_at, delivery_id) sets the value. It also overrides a stored row that was
     loaded later, unless `keep_newer` is set and that row came from a delivery itself.
 
-    A stored row keeps its id and source. A new row gets an id above `last_id` and the source of
-    its first delivery. With `source_follows_value` the winning delivery sets the source instead.
+    A stored row keeps its id and source. A new row gets the source of its first delivery and an
+    id above `last_id`, the greatest in use; ids have gaps. With `source_follows_value` the winning
+    delivery sets the source instead.
 
-    Stored rows are shuffled once, by `cluster_by`: SQL expressions of the key that say which rows
-    belong in the same file, and that must each cover a bounded number of keys.
+    Deliveries are reduced to one per key within each task, so a hot key costs nothing extra.
+    Stored rows are shuffled once, by `cluster_by`: the key columns whose rows belong in the same
+    file, which must leave a bounded number of keys. Each task's output is sorted by `key`.
     """
     version = f"struct(loaded_at, delivery_id, {value}, source)"
-    winners = deliveries.groupBy(*key).agg(
-        F.expr(f"max({version}) AS new"),
-        F.expr("min(struct(loaded_at, delivery_id, source)).source AS first_source"),
-    )
-    paired = (
-        union_all([stored.selectExpr(*key, "id", f"{version} AS old"), winners])
-        .withColumn("lane", F.expr(f"pmod(xxhash64({', '.join(cluster_by)}), {ID_LANES})"))
-        .repartition("lane")
-        .groupBy("lane", *key)
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("id", "old", "new", "first_source")))
+    place_in_lane = F.row_number().over(in_order(["lane"], *key))
+    winners = (
+        deliveries.groupBy(*key)
+        .agg(
+            F.expr(f"max({version}) AS new"),
+            F.expr("min(struct(loaded_at, delivery_id, source)).source AS first_source"),
+            F.expr(f"pmod(xxhash64({', '.join(cluster_by)}), {ID_LANES}) AS lane"),
+        )
+        .withColumns({"place": place_in_lane, "last_id": last_id})
+        .selectExpr(
+            *key, "new", "first_source", f"last_id + 1 + lane + (place - 1L) * {ID_LANES} AS id"
+        )
     )
     is_stale = """old.delivery_id IS NOT NULL AND
                   (old.loaded_at, old.delivery_id) > (new.loaded_at, new.delivery_id)"""
@@ -55,19 +59,27 @@ def merge_deliveries(
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new IS NULL OR ({is_stale if keep_newer else "false"}) THEN 'untouched'
              ELSE 'updated' END"""
-    inserted_so_far = F.expr("count_if(old IS NULL)").over(so_far(in_order(["lane"], *key)))
-    new_id = last_id + F.expr("lane + 1") + (inserted_so_far - 1) * ID_LANES
-    source = "kept.source" if source_follows_value else "if(old IS NULL, first_source, old.source)"
+
+    def kept(field: str) -> str:
+        return f"if(merge_action = 'untouched', old.{field}, new.{field}) AS {field}"
+
+    own_source = "if(old IS NULL, first_source, old.source) AS source"
     return (
-        paired.withColumns({"id": F.coalesce("id", new_id), "merge_action": F.expr(action)})
-        .withColumn("kept", F.expr("if(merge_action = 'untouched', old, new)"))
+        union_all([stored.selectExpr(*key, "id", f"{version} AS old"), winners])
+        .repartition(*cluster_by)
+        .groupBy(*key)
+        .agg(
+            F.expr("min(id) AS id"),
+            *(F.expr(f"any_value({name}, true) AS {name}") for name in ("old", "new", "first_source")),
+        )
+        .withColumn("merge_action", F.expr(action))
         .selectExpr(
             "id",
             *key,
-            f"kept.{value}",
-            f"{source} AS source",
-            "kept.loaded_at",
-            "kept.delivery_id",
+            kept(value),
+            kept("source") if source_follows_value else own_source,
+            kept("loaded_at"),
+            kept("delivery_id"),
             "merge_action",
         )
     )

@@ -15,7 +15,8 @@ HORIZONS_IN_DAYS = (30, 365, 1095)
 MONTHLY_PAYMENT = 10_000
 
 # The price of each asset, and its monthly return, in the local currency.
-_LOCAL_PRICES = {"usd": "usd_rate", "gold": "gold_close_usd * usd_rate", "index": "asi_value"}
+_PRICE_FACTORS = {"usd": ["usd_rate"], "gold": ["gold_close_usd", "usd_rate"], "index": ["asi_value"]}
+_LOCAL_PRICES = {asset: " * ".join(factors) for asset, factors in _PRICE_FACTORS.items()}
 _LOCAL_RETURNS = {
     "usd": "usd_return",
     "gold": "(1 + gold_return) * (1 + usd_return) - 1",
@@ -33,17 +34,24 @@ def holding_period_odds(daily: DataFrame, horizons: Sequence[int] = HORIZONS_IN_
     exit is a fixed number of rows ahead and the calendar bounds each median.
     """
     days = in_order(["country"], "price_date")
-    holdings = list(product(horizons, _LOCAL_PRICES))
-    priced = daily.selectExpr(
-        "country", "price_date", *(f"{price} AS {asset}" for asset, price in _LOCAL_PRICES.items())
-    )
-    exits = {f"{asset}_{horizon}": F.lead(asset, horizon).over(days) for horizon, asset in holdings}
-    summaries = ", ".join(
-        f"""struct({horizon} AS horizon_days, '{asset}' AS asset,
-                   count_if({asset}_{horizon} > {asset}) AS gain_count,
-                   sort_array(collect_list(double({asset}_{horizon}) / double({asset}))) AS growths)"""
-        for horizon, asset in holdings
+    doubles = ", ".join(f"double({price}) AS {asset}" for asset, price in _LOCAL_PRICES.items())
+    priced = daily.withColumn(
+        "entry", F.expr(f"struct(usd_rate, gold_close_usd, asi_value, {doubles})")
     )
+    exits = {f"exit_{horizon}": F.lead("entry", horizon).over(days) for horizon in horizons}
+
+    def summary(horizon: int, asset: str) -> str:
+        sold, bought = f"exit_{horizon}.{asset}", f"entry.{asset}"
+        factors = _PRICE_FACTORS[asset]
+        # Prices can differ by less than a double shows; only then are the decimals multiplied.
+        moved = " OR ".join(f"exit_{horizon}.{name} != {name}" for name in factors)
+        exact = " * ".join(f"exit_{horizon}.{name}" for name in factors)
+        gained = f"if({sold} = {bought} AND ({moved}), {exact} > {_LOCAL_PRICES[asset]}, {sold} > {bought})"
+        return f"""struct({horizon} AS horizon_days, '{asset}' AS asset,
+                          count_if({gained}) AS gain_count,
+                          sort_array(collect_list({sold} / {bought})) AS growths)"""
+
+    summaries = ", ".join(summary(*holding) for holding in product(horizons, _LOCAL_PRICES))
     return (
         priced.withColumns(exits)
         .groupBy("country")

@@ -14,6 +14,16 @@ from saverscope.sources.schemas import BASE_CURRENCIES
 DEFAULT_ROW_LIMIT = 1000
 MAX_ROW_LIMIT = 5000
 
+PARAMETER_TYPES = {
+    "country": "string",
+    "base": "string",
+    "start_date": "date",
+    "end_date": "date",
+    "start_year": "bigint",
+    "end_year": "bigint",
+    "row_limit": "bigint",
+}
+
 ACCEPTED = "accepted"
 
 # The HTTP status that each verdict stands for.

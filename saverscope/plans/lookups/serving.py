@@ -20,6 +20,7 @@ from saverscope.plans.lookups.routes import (
     ACCEPTED,
     CURRENCY,
     DEFAULT_ROW_LIMIT,
+    PARAMETER_TYPES,
     ROUTES,
     STATUS,
     VERDICT,
@@ -67,30 +68,22 @@ def answer_requests(tables: Tables, route_name: str, requests: DataFrame) -> Dat
     return asked.withColumn("row", only_row).where("row IS NOT NULL").select("request_id", "row.*")
 
 
-def lookup(
-    tables: Tables,
-    route_name: str,
-    *,
-    country: str | None = None,
-    base: str | None = None,
-    start_date: date | None = None,
-    end_date: date | None = None,
-    start_year: int | None = None,
-    end_year: int | None = None,
-    row_limit: int | None = None,
-) -> DataFrame:
+def lookup(tables: Tables, route_name: str, **parameters: str | int | date | None) -> DataFrame:
     """Answer one request, in order, with its filters pushed down to the table's files.
 
-    Raises `RequestError` if the parameters are refused.
+    `parameters` are any of `PARAMETER_TYPES`. Raises `RequestError` if they are refused.
     """
+    if unknown := parameters.keys() - PARAMETER_TYPES.keys():
+        raise TypeError(f"No route takes {', '.join(sorted(unknown))}")
     if route_name not in ROUTES:
         raise RequestError("unknown_route")
     route = ROUTES[route_name]
-    request = tables.spark.sql(
-        """SELECT ? AS route, string(?) AS country, string(?) AS base,
-                  date(?) AS start_date, date(?) AS end_date,
-                  bigint(?) AS start_year, bigint(?) AS end_year, bigint(?) AS row_limit""",
-        args=[route_name, country, base, start_date, end_date, start_year, end_year, row_limit],
+    request = tables.spark.range(1, numPartitions=1).select(
+        F.lit(route_name).alias("route"),
+        *(
+            F.lit(parameters.get(name)).cast(kind).alias(name)
+            for name, kind in PARAMETER_TYPES.items()
+        ),
     )
     asked = request.selectExpr(f"{VERDICT} AS verdict", *_parameters(route)).first()
     if asked.verdict != ACCEPTED:

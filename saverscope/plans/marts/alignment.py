@@ -17,7 +17,7 @@ from saverscope.operators.frames import overall, union_all
 from saverscope.operators.series import in_order, period_last, so_far
 from saverscope.operators.skew import salted_join
 from saverscope.plans.marts.staging import dollar_rates
-from saverscope.sources.schemas import PAIR
+from saverscope.sources.schemas import DOLLAR, PAIR
 
 RETURN_OF = {"usd_rate": "usd_return", "gold_close_usd": "gold_return", "asi_value": "asi_return"}
 
@@ -71,10 +71,12 @@ def price_spans(markets: DataFrame, fx: DataFrame, gold: DataFrame, index: DataF
     They start once all three series exist, and end at the latest date in gold, the index or the
     currency's rates against any base. `is_last` marks a market's final span.
     """
-    newest_rates = fx.groupBy(F.expr("target_currency AS currency")).agg(
-        F.expr("max(rate_date) AS rate_date")
+    newest_other_rates = (
+        fx.where(f"base_currency != '{DOLLAR}'")
+        .groupBy(F.expr("target_currency AS currency"))
+        .agg(F.expr("max(rate_date) AS rate_date"))
     )
-    rates = for_each_market(markets, union_all([dollar_rates(fx), newest_rates]))
+    rates = for_each_market(markets, union_all([dollar_rates(fx), newest_other_rates]))
     events = union_all(
         [
             rates.selectExpr("country", "rate_date AS day", "usd_rate"),

@@ -22,6 +22,11 @@ def purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings.purchasing_power(inflation)
 
 
+def impossible_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inflation rates of -100% or less, which end a country's purchasing power series."""
+    return savings.impossible_inflation(Staging.of_folder(spark, data_dir).inflation)
+
+
 def real_savings_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bank deposits beat inflation, for each country and year."""
     staged = Staging.of_folder(spark, data_dir)

@@ -68,16 +68,15 @@ def describe_marts(tables: Tables) -> DataFrame:
     def per_series(name: str) -> DataFrame:
         rows = read_or_build(tables, name)
         nulls = " + ".join(f"int({column} IS NULL)" for column in rows.columns)
-        return rows.selectExpr(f"'{name}' AS mart", *MARTS[name].series, f"{nulls} AS null_cells")
+        return (
+            rows.groupBy(*MARTS[name].series)
+            .agg(F.expr("count(*) AS row_count"), F.expr(f"sum({nulls}) AS null_cells"))
+            .selectExpr(f"'{name}' AS mart", "row_count", "null_cells")
+        )
 
-    series = (
-        union_all(per_series(name) for name in MARTS)
-        .groupBy("mart", *_COUNTRY, *_PAIR)
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(null_cells) AS null_cells"))
-    )
     every_mart = tables.spark.tvf.explode(F.lit(list(MARTS))).toDF("mart")
     return (
-        union_all([series, every_mart])
+        union_all([*map(per_series, MARTS), every_mart])
         .groupBy("mart")
         .agg(
             F.expr("coalesce(sum(row_count), 0) AS row_count"),

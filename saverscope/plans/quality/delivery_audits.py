@@ -17,6 +17,7 @@ from saverscope.sources.responses import (
     judge_responses,
     observations,
     of_feeds,
+    unloadable,
 )
 from saverscope.sources.schemas import GOLD_PRICES
 
@@ -61,6 +62,38 @@ def quote_key_conflicts(quotes: DataFrame) -> DataFrame:
     )
 
 
+def rejection_summary(judged: DataFrame) -> DataFrame:
+    """Per feed and reason, how many judged responses could not load, and when."""
+    return (
+        unloadable(judged)
+        .groupBy("feed", "outcome", "reason")
+        .agg(
+            F.expr("count(*) AS responses"),
+            F.expr("min(fetched_at) AS first_fetched_at"),
+            F.expr("max(fetched_at) AS last_fetched_at"),
+            F.expr("max(response_id) AS example_response_id"),
+        )
+    )
+
+
+def response_retry_plan(judged: DataFrame) -> DataFrame:
+    """The provider calls to make again: those whose every attempt failed or was rejected.
+
+    An empty answer, such as that of a closed market, settles a call just as a loaded one does.
+    """
+    return (
+        judged.where("outcome != 'unknown_feed'")
+        .groupBy("feed", "base", "quote", "country", "range_start", "request_date")
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr("count_if(outcome = 'failed') AS failed_attempts"),
+            F.expr("count_if(outcome = 'rejected') AS rejected_attempts"),
+            F.expr("max(fetched_at) AS last_attempt_at"),
+        )
+        .where("attempts = failed_attempts + rejected_attempts")
+    )
+
+
 def gold_source_reconciliation(responses: DataFrame, stored_gold: DataFrame) -> DataFrame:
     """Per date, the stored gold close beside the one that each provider's load would write."""
 

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saverscope.operators.checks import offending_ids
 from saverscope.plans.marts.staging import Staging
 from saverscope.plans.quality import delivery_audits, series_audits
+from saverscope.plans.quality.rules import STAGING_RULES
 from saverscope.plans.quality.series_audits import daily_observations
 from saverscope.sources.inputs import InputFolder
+from saverscope.sources.responses import judge_responses
+
+
+def staging_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the stored rows behind each failing rule on the cleaned series."""
+    return offending_ids(Staging.of_folder(spark, data_dir).models(), STAGING_RULES, "id")
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,18 @@ def quote_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_audits.quote_key_conflicts(InputFolder(spark, data_dir).read("fx_quotes"))
 
 
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why landed responses cannot load, counted per feed and reason."""
+    responses = InputFolder(spark, data_dir).read("feed_responses")
+    return delivery_audits.rejection_summary(judge_responses(responses))
+
+
+def response_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider calls that never got a usable answer, and so must be made again."""
+    responses = InputFolder(spark, data_dir).read("feed_responses")
+    return delivery_audits.response_retry_plan(judge_responses(responses))
+
+
 def gold_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two gold providers compared with each other and with the stored close."""
     inputs = InputFolder(spark, data_dir)

@@ -10,7 +10,6 @@ from saverscope.functions.numeric import growth
 from saverscope.operators.frames import overall, union_all
 from saverscope.operators.medians import exact_medians
 from saverscope.operators.series import before_now, in_order, with_last_valid_day
-from saverscope.plans.marts.staging import dollar_rates
 from saverscope.sources.inputs import Tables
 from saverscope.sources.schemas import BASE_CURRENCIES, DOLLAR, SERIES_TABLES
 
@@ -115,11 +114,15 @@ def cross_rate_check(fx: DataFrame, tolerance: float = 0.01) -> DataFrame:
     day's median has a bad rate.
     """
     day = ["base_currency", "rate_date"]
-    dollars = dollar_rates(fx).withColumnRenamed("currency", "target_currency")
+    crosses = [base for base in BASE_CURRENCIES if base != DOLLAR]
+    rates = (F.expr(f"max(if(base_currency = '{b}', rate, NULL)) AS {b}") for b in BASE_CURRENCIES)
+    # The three passes below all read this one shuffle.
     implied = (
-        fx.where(f"base_currency IN {BASE_CURRENCIES} AND base_currency != '{DOLLAR}'")
-        .join(dollars, ["target_currency", "rate_date"])
-        .select(*day, "target_currency", growth("rate", "usd_rate").alias("implied_rate"))
+        fx.groupBy("target_currency", "rate_date")
+        .agg(*rates)
+        .withColumns({base: growth(base, DOLLAR) for base in crosses})
+        .unpivot(["target_currency", "rate_date"], crosses, "base_currency", "implied_rate")
+        .where("implied_rate IS NOT NULL")
     )
     # Two bases and the calendar bound the number of medians.
     medians = F.broadcast(exact_medians(implied, day, "implied_rate"))

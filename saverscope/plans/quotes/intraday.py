@@ -1,7 +1,7 @@
 """Bars, running figures and as-of matches along each pair's quotes.
 
-A redelivery repeats a whole row, so `distinct` on any columns that include `quote_id` counts
-each quote once.
+A redelivery repeats a whole row, so grouping by any columns that include `quote_id` counts each
+quote once.
 """
 
 from __future__ import annotations
@@ -90,6 +90,6 @@ def asof_quote_at_request(requests: DataFrame, markets: DataFrame, quotes: DataF
 
 
 def _live_series(quotes: DataFrame) -> tuple[Chunks, DataFrame]:
-    live = live_quotes(quotes).select(*_QUOTE_COLUMNS, "rate")
+    live = live_quotes(quotes)
     chunks = Chunks.sample(live, PAIR, QUOTE_ORDER)
-    return chunks, chunks.assign(live.distinct())
+    return chunks, chunks.one_per_position(live, "max(rate) AS rate")

@@ -27,12 +27,10 @@ def fx_revision_history(quotes: DataFrame) -> DataFrame:
 
     complete = complete_quotes(quotes)
     chunks = Chunks.sample(complete, _KEY, ["fetched_at"])
-    instants = complete.groupBy(*_KEY, "fetched_at").agg(
-        F.expr("max(quote_id) AS quote_id"), F.expr("max_by(rate, quote_id) AS rate")
-    )
-    starts = chunks.look_back(chunks.assign(instants), 1, with_previous_rate).where(
-        "NOT rate <=> previous"
+    instants = chunks.one_per_position(
+        complete, "max(quote_id) AS quote_id", "max_by(rate, quote_id) AS rate"
     )
+    starts = chunks.look_back(instants, 1, with_previous_rate).where("NOT rate <=> previous")
     with_neighbours = chunks.carry(
         starts,
         {"versions": "count(*)", "first_start": "min(fetched_at)"},

@@ -25,19 +25,31 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column expression makes plans five times slower
     # to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh runs over a hundred stages and a stream repeats them, so compiled code is kept
+    # and shared between plans and between a stream's batches.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def build_session(
-    app_name: str = "saverscope",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by `settings`."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    options = {"spark.app.name": "saverscope", **SESSION_DEFAULTS, **(settings or {})}
+    return SparkSession.builder.config(map=options).getOrCreate()
+
+
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for running on one machine, where tasks are small and many."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,8 +1,8 @@
 """Decoding and validating the raw responses that data providers returned.
 
-Every response is judged on its own row, in one pass over all feeds, so bodies are never
-shuffled and one bad entry rejects its own response and no other. A feed declares only how its
-body becomes a list of text entries; typing and validation are shared.
+Every distinct response is judged on its own row, in one pass over all feeds, so one bad entry
+rejects its own response and no other. A feed declares only how its body becomes a list of text
+entries; typing and validation are shared.
 """
 
 from __future__ import annotations
@@ -172,10 +172,11 @@ def of_feeds(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def judge_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Add to each response its `outcome`, the `reason` it cannot load, and its typed `entries`.
+    """Each distinct response with its `outcome`, the `reason` it cannot load, and its `entries`.
 
     The outcome is `unknown_feed`, `failed` (the call did not succeed), `empty` (a good body with
-    nothing to load), `rejected` or `accepted`.
+    nothing to load), `rejected` or `accepted`. Redeliveries are counted in `deliveries` first.
+    That shuffle costs far less than parsing, and spreads the parsing evenly over the cluster.
     """
     entries = f"CASE WHEN status = {HTTP_OK} THEN {_by_feed(feeds, _typed_entries)} END"
     reason = f"""
@@ -192,14 +193,16 @@ def judge_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     # Spark pushes a filter below a projection by copying the projected expression into it, which
     # would parse each body once per check. It pushes no filter on a generator's output.
     return (
-        responses.withColumn("entries", F.expr(entries))
+        responses.groupBy(*responses.columns)
+        .agg(F.expr("count(*) AS deliveries"))
+        .withColumn("entries", F.expr(entries))
         .withColumn("reason", F.expr(f"explode_outer(array({reason}))"))
         .withColumn("outcome", F.expr(outcome))
     )
 
 
 def observations(judged: DataFrame) -> DataFrame:
-    """One row per entry of each accepted response; a redelivered response repeats its rows."""
+    """One row per entry of each accepted response."""
     return judged.selectExpr(
         "response_id", "feed", "inline(CASE WHEN reason IS NULL THEN entries END)", "fetched_at"
     )
@@ -225,20 +228,17 @@ def response_deliveries(judged: DataFrame, table: SeriesTable) -> DataFrame:
 
 def unloadable(judged: DataFrame) -> DataFrame:
     """The failed, rejected and unknown responses, whole and with their reason."""
-    return judged.where("reason IS NOT NULL").drop("entries")
+    return judged.where("reason IS NOT NULL").drop("entries", "deliveries")
 
 
 def response_outcomes(judged: DataFrame) -> DataFrame:
     """One row per distinct response: its outcome, the rows it gives and how often it landed."""
-    return (
-        judged.withColumn("row_count", F.expr("bigint(if(reason IS NULL, array_size(entries), 0))"))
-        .groupBy("response_id", "feed", "outcome", "row_count")
-        .agg(F.expr("count(*) AS deliveries"))
-    )
+    row_count = "bigint(if(reason IS NULL, array_size(entries), 0)) AS row_count"
+    return judged.selectExpr("response_id", "feed", "outcome", row_count, "deliveries")
 
 
 def _is_one_of(feeds: Sequence[Feed]) -> str:
-    return f"feed IN ({', '.join(repr(feed.name) for feed in feeds)})"
+    return "(" + " OR ".join(f"feed = '{feed.name}'" for feed in feeds) + ")"
 
 
 def _by_feed(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> str:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,8 @@ from saverscope.sources.files import Folder
 from saverscope.sources.inputs import InputFolder
 
 PART = "part"
-WHOLE_TABLE = "all"
+# The partition expression of a table that is rewritten as a whole.
+WHOLE_TABLE = "'all'"
 
 
 @dataclass(frozen=True)
@@ -88,16 +89,19 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Publish `rows` in place of the whole table."""
-        self._publish(name, self.version(name), rows.schema, self._write(name, rows))
-
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str | None, sort_by: Sequence[str] = ()
-    ) -> None:
-        """Publish `rows` in place of the partitions that they fall in, keeping the others."""
         previous = self.version(name)
-        kept = previous.folders if previous else {}
-        written = self._write(name, rows, partition_by, sort_by)
-        self._publish(name, previous, rows.schema, {**kept, **written})
+        folder = _new_folder()
+        rows.write.parquet(f"{self.root}/{name}/{folder}")
+        self._publish(name, previous, rows.schema, {"all": [folder]})
+
+    def replace_partitions(self, name: str, rows: DataFrame, based_on: Version | None) -> None:
+        """Publish `rows` in place of the partitions that their `PART` column names.
+
+        Raises `FileExistsError`, and changes nothing, if the table has moved on from the version
+        that the rows are `based_on`.
+        """
+        kept = based_on.folders if based_on else {}
+        self._publish(name, based_on, rows.drop(PART).schema, kept | self._write_parts(name, rows))
 
     def append_new(self, name: str, rows: DataFrame, row_id: str, partition_by: str) -> None:
         """Add the rows whose `row_id` the table lacks, once each, so that replays add nothing.
@@ -112,7 +116,7 @@ class Warehouse:
             known = self.read(name, partitions_of(rows, partition_by)).select(row_id)
             fresh = fresh.join(known, row_id, "left_anti").select(*rows.columns)
         fresh = fresh.withColumn(PART, F.expr(partition_by)).hint("rebalance", PART)
-        for partition, added in self._write(name, fresh, partition_by).items():
+        for partition, added in self._write_parts(name, fresh).items():
             folders[partition] = [*folders.get(partition, []), *added]
         if previous is None or folders != previous.folders:
             self._publish(name, previous, rows.schema, folders)
@@ -129,20 +133,10 @@ class Warehouse:
         writes = Folder(self.spark, data).names("*")
         return [f"{data}/{write}" for write in writes if write not in used]
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-    ) -> dict[str, list[str]]:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _write_parts(self, name: str, rows: DataFrame) -> dict[str, list[str]]:
+        folder = _new_folder()
         path = f"{self.root}/{name}/{folder}"
-        if partition_by is None:
-            (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(path)
-            return {WHOLE_TABLE: [folder]}
-        labelled = rows.withColumn(PART, F.expr(partition_by))
-        labelled.sortWithinPartitions(PART, *sort_by).write.partitionBy(PART).parquet(path)
+        rows.write.partitionBy(PART).parquet(path)
         return {
             child.removeprefix(f"{PART}="): [f"{folder}/{child}"]
             for child in Folder(self.spark, path).names(f"{PART}=*")
@@ -158,7 +152,11 @@ class Warehouse:
         return Folder(self.spark, f"{self.root}/{name}/versions")
 
 
-def partitions_of(rows: DataFrame, partition_by: str | None) -> set[str]:
+def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
     """The partitions that `rows` fall in."""
-    label = f"'{WHOLE_TABLE}'" if partition_by is None else f"string({partition_by})"
-    return {row[0] for row in rows.selectExpr(label).distinct().collect()}
+    labels = rows.selectExpr(f"{partition_by} AS {PART}").distinct().selectExpr(f"string({PART})")
+    return {row[0] for row in labels.collect()}
+
+
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"

@@ -24,6 +24,7 @@ from saverscope.streaming.runner import CATCH_UP, Pace, apply_updates, start_str
 LATEST_RATES = "latest_rates"
 MONTHLY_AVERAGES = "fx_monthly_averages"
 INDEX_YEARS = "index_years"
+INDEX_MONITOR = "index_monitor"
 
 _DAYS_OF_A_MONTH = range(1, 32)
 
@@ -43,7 +44,7 @@ def start_latest_rates(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streaming
 
 
 def start_monthly_averages(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep each pair's monthly mean of its daily rates; read them with `monthly_averages`.
+    """Keep each pair's monthly mean of its daily rates in `MONTHLY_AVERAGES`.
 
     A month's state has one slot per day, holding that day's latest quote, so a revision replaces
     the earlier value instead of adding to it. A day revised to zero or less drops out.
@@ -64,20 +65,16 @@ def start_monthly_averages(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Strea
         .withColumn("avg_monthly_rate", rounded_ratio(["total"], ["day_count"]))
         .selectExpr("base_currency", "target_currency", "month", "day_count", "avg_monthly_rate")
     )
-    write = partial(apply_updates, warehouse, MONTHLY_AVERAGES, [*PAIR, "month"])
+    key = [*PAIR, "month"]
+    write = partial(apply_updates, warehouse, MONTHLY_AVERAGES, key, keep="day_count > 0")
     return start_stream(warehouse, MONTHLY_AVERAGES, months, write, pace)
 
 
-def monthly_averages(warehouse: Warehouse) -> DataFrame:
-    """The current monthly means, without the months that revisions have emptied."""
-    return warehouse.read(MONTHLY_AVERAGES).where("day_count > 0")
-
-
 def start_index_monitor(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Summarise each index year by year as levels arrive; read the result with `index_monitor`.
+    """Keep each index's peak and its current and worst drawdown in `INDEX_MONITOR`.
 
     A late level can change the peak of every later day. Keeping the state per year means that it
-    revisits at most 366 levels, and the later years follow from their summaries alone.
+    revisits at most 366 levels, and the later years follow from their summaries in `INDEX_YEARS`.
     """
 
     def summarise(changed_years: DataFrame) -> None:
@@ -95,6 +92,7 @@ def start_index_monitor(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
             )
         )
         apply_updates(warehouse, INDEX_YEARS, ["country", "year"], summaries)
+        warehouse.replace(INDEX_MONITOR, _across_years(warehouse.read(INDEX_YEARS)))
 
     years = (
         warehouse.inputs.stream("index_levels", pace.files_per_batch)
@@ -102,11 +100,11 @@ def start_index_monitor(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
         .groupBy("country", F.expr("year(index_date) AS year"))
         .agg(F.expr("collect_set(struct(index_date, asi_value)) AS levels"))
     )
-    return start_stream(warehouse, INDEX_YEARS, years, summarise, pace)
+    return start_stream(warehouse, INDEX_MONITOR, years, summarise, pace)
 
 
-def index_monitor(warehouse: Warehouse) -> DataFrame:
-    """Each index's newest level, its peak, and its current and worst drawdown.
+def _across_years(summaries: DataFrame) -> DataFrame:
+    """Combine each index's yearly summaries.
 
     A year's worst drawdown is either a fall within the year or that from the peak of the earlier
     years to the year's low.
@@ -114,8 +112,7 @@ def index_monitor(warehouse: Warehouse) -> DataFrame:
     earlier_peak = F.max("high").over(before_now(in_order(["country"], "year")))
     fall_from_earlier = rounded_change_pct("low", "earlier_peak")
     return (
-        warehouse.read(INDEX_YEARS)
-        .withColumn("earlier_peak", earlier_peak)
+        summaries.withColumn("earlier_peak", earlier_peak)
         .groupBy("country")
         .agg(
             F.expr("max(last_date) AS latest_date"),

@@ -39,12 +39,12 @@ def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fx_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean rates, corrected as revisions replace the earlier values of a day."""
-    return boards.monthly_averages(_caught_up(spark, data_dir, boards.start_monthly_averages))
+    return _caught_up(spark, data_dir, boards.start_monthly_averages).read(boards.MONTHLY_AVERAGES)
 
 
 def stream_index_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each equity index's peak and its current and worst drawdown, from levels in any order."""
-    return boards.index_monitor(_caught_up(spark, data_dir, boards.start_index_monitor))
+    return _caught_up(spark, data_dir, boards.start_index_monitor).read(boards.INDEX_MONITOR)
 
 
 def stream_gold_local_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from saverscope.session import cached, session_defaults
+from saverscope.operators.frames import latest_per_key, union_all
+from saverscope.session import session_defaults
 from saverscope.sources.warehouse import Warehouse
 
 # State is kept for ever, so it belongs on disk rather than on the executors' heaps.
@@ -54,13 +55,16 @@ def start_stream(
         return writer.start()
 
 
-def apply_updates(warehouse: Warehouse, name: str, key: Sequence[str], updates: DataFrame) -> None:
-    """Publish a summary table with `updates` in place of its rows of the same key."""
-    if not warehouse.has(name):
-        warehouse.replace(name, updates)
-        return
-    with cached(updates):
-        # Running a stateful batch commits its state, so it is run to the end exactly once.
-        if updates.count():
-            unchanged = warehouse.read(name).join(updates, list(key), "left_anti")
-            warehouse.replace(name, updates.unionByName(unchanged).hint("rebalance"))
+def apply_updates(
+    warehouse: Warehouse, name: str, key: Sequence[str], updates: DataFrame, keep: str = "true"
+) -> None:
+    """Publish a summary table with `updates` in place of its rows of the same key.
+
+    An update for which the SQL condition `keep` does not hold removes its row. `updates` is read
+    exactly once, since every read of a stateful batch would run its state store again.
+    """
+    rows = updates
+    if warehouse.has(name):
+        both = union_all([warehouse.read(name), updates.selectExpr("*", "true AS is_update")])
+        rows = latest_per_key(both, key, ["is_update"]).select(*updates.columns)
+    warehouse.replace(name, rows.where(keep))

@@ -7,22 +7,17 @@ from pathlib import Path
 
 import pytest
 
-from saverscope.session import build_session
+from saverscope.session import build_session, local_settings
+from saverscope.sources.inputs import InputFolder
+from saverscope.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        master="local[*]",
-        settings={
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        },
-    )
+    catalog = str(tmp_path_factory.mktemp("catalog"))
+    session = build_session({**local_settings(cores=8), "spark.sql.warehouse.dir": catalog})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,3 +40,13 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse_over(spark, tmp_path_factory):
+    """Make an empty warehouse in front of an input folder."""
+
+    def make(folder: str) -> Warehouse:
+        return Warehouse(InputFolder(spark, folder), str(tmp_path_factory.mktemp("warehouse")))
+
+    return make

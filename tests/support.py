@@ -3,26 +3,65 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from saverscope.sources.schemas import SCHEMAS
+from saverscope.sources.warehouse import Warehouse
 from saverscope.statements import statement
 
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Per stored table: its feeds, its key in terms of an observation, its value and a new row's source.
+_LOADS = {
+    "exchange_rates": (
+        "fx%",
+        {"base_currency": "base", "target_currency": "series", "rate_date": "period::DATE"},
+        "rate",
+        "'frankfurter'",
+    ),
+    "gold_prices": (
+        "gold%",
+        {"price_date": "period::DATE"},
+        "close_usd",
+        "if(feed = 'gold_csv', 'stooq', 'goldapi')",
+    ),
+    "index_levels": (
+        "index%",
+        {"country": "series", "index_date": "period::DATE"},
+        "asi_value",
+        "'ngxpulse'",
+    ),
+    "inflation": (
+        "inflation",
+        {"country": "series", "year": "period::INT"},
+        "inflation",
+        "'worldbank'",
+    ),
+    "interest_rates": (
+        "deposit",
+        {"country": "series", "year": "period::INT", "rate_type": "'deposit'"},
+        "rate_pct",
+        "'worldbank'",
+    ),
+}
+
 
 def _arrow_type(kind: str) -> pa.DataType:
     if kind.startswith("decimal"):
@@ -30,22 +69,35 @@ def _arrow_type(kind: str) -> pa.DataType:
     return _ARROW_TYPES[kind]
 
 
+def _arrow_table(rows: Sequence[Sequence], schema: str) -> pa.Table:
+    columns = {}
+    for place, (name, kind) in enumerate(field.split(" ") for field in schema.split(", ")):
+        texts = [None if row[place] is None else str(row[place]) for row in rows]
+        columns[name] = pa.array(texts, pa.string()).cast(_arrow_type(kind))
+    return pa.table(columns)
+
+
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A frame of tuples, whose dates and decimals may be given as text."""
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
 def land(folder: Path | str, name: str, rows: Sequence[dict] | pa.Table) -> None:
-    """Add one file to an input table.
+    """Add one file to an input table, atomically.
 
     Values may be given as text. An omitted column is null, except that ids count up from 1.
     """
     if not isinstance(rows, pa.Table):
-        columns = {}
-        for column, kind in (field.split(" ") for field in SCHEMAS[name].split(", ")):
-            is_id = column.endswith("id")
-            values = [row.get(column, n if is_id else None) for n, row in enumerate(rows, start=1)]
-            texts = pa.array([None if v is None else str(v) for v in values], pa.string())
-            columns[column] = texts.cast(_arrow_type(kind))
-        rows = pa.table(columns)
-    table_folder = Path(folder) / f"{name}.parquet"
-    table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_folder / f"{uuid.uuid4().hex}.parquet")
+        columns = [field.split(" ")[0] for field in SCHEMAS[name].split(", ")]
+        filled = [
+            [row.get(column, number if column.endswith("id") else None) for column in columns]
+            for number, row in enumerate(rows, start=1)
+        ]
+        rows = _arrow_table(filled, SCHEMAS[name])
+    draft = Path(folder) / f"{name}.parquet" / "_draft"
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, draft)
+    draft.rename(draft.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def write_tables(folder: Path, **tables: Sequence[dict] | pa.Table) -> str:
@@ -71,10 +123,56 @@ def stated(source: str | duckdb.DuckDBPyConnection, name: str) -> pa.Table:
     return connection.sql(statement(name)).to_arrow_table()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """SQL expressions of a frame as sorted tuples."""
-    chosen = frame.selectExpr(*columns) if columns else frame
-    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+def load_in_sql(connection: duckdb.DuckDBPyConnection, which: str) -> duckdb.DuckDBPyConnection:
+    """Merge the responses that meet the condition `which` into a database's stored tables."""
+    connection.execute(
+        f"""CREATE TABLE winners AS
+            SELECT DISTINCT ON (split_part(feed, '_', 1), series, base, period) *
+            FROM ({statement("decode_observations")})
+            WHERE response_id IN (SELECT response_id FROM feed_responses WHERE {which})
+            ORDER BY fetched_at DESC, response_id DESC"""
+    )
+    for table, (feeds, key, value, source) in _LOADS.items():
+        kept_source = "d.source IS NULL" if table == "gold_prices" else "s.id IS NOT NULL"
+        connection.execute(
+            f"""CREATE OR REPLACE TABLE merged AS
+                SELECT coalesce(s.id, -row_number() OVER ()) AS id, {", ".join(key)},
+                       coalesce(d.value, s.{value}) AS {value},
+                       if({kept_source}, s.source, d.source) AS source,
+                       coalesce(fetched_at, loaded_at) AS loaded_at
+                FROM {table} s
+                FULL JOIN (SELECT {", ".join(f"{sql} AS {name}" for name, sql in key.items())},
+                                  value, {source} AS source, fetched_at
+                           FROM winners WHERE feed LIKE '{feeds}') d USING ({", ".join(key)})"""
+        )
+        connection.execute(f"TRUNCATE {table}")
+        connection.execute(f"INSERT INTO {table} BY NAME SELECT * FROM merged")
+    return connection
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def stop_before_publishing(table: str, skip: int = 0) -> Iterator[None]:
+    """Fail once a table's files are written but before they become its next version."""
+    publish, calls = Warehouse._publish, count()
+
+    def publish_or_stop(warehouse, name, *version):
+        if name == table and next(calls) >= skip:
+            raise Stopped(name)
+        publish(warehouse, name, *version)
+
+    with patch.object(Warehouse, "_publish", publish_or_stop):
+        yield
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """SQL expressions of a frame as sorted tuples, nulls first."""
+    chosen = rows.selectExpr(*columns) if columns else rows
+    found = [tuple(row) for row in chosen.collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
