@@ -73,7 +73,7 @@ def load_quotes(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def screen_responses(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Judge every landed response and quarantine the bad ones, without loading any."""
+    """Validate every landed response and quarantine the bad ones, without loading any."""
     loads.screen_responses(warehouse, warehouse.read("feed_responses"))
 
 
@@ -132,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
-        command.add_argument("--warehouse", required=needs_warehouse, help="folder of written tables")
+        command.add_argument("--warehouse", required=needs_warehouse, help="folder to write to")
         command.add_argument("--local-cores", type=int, help="run on this machine, not a cluster")
         return command
 
@@ -149,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(stream)
     command.add_argument("name", choices=STREAMS)
-    command.add_argument("--interval", help='keep polling, e.g. "1 minute"; default: catch up, stop')
+    command.add_argument("--interval", help='keep polling, e.g. "1 minute", instead of stopping')
     command.add_argument("--files-per-batch", type=int)
 
     command = add(ask, needs_warehouse=False)

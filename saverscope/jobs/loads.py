@@ -19,7 +19,7 @@ from saverscope.session import cached, run_together
 from saverscope.sources.quotes import quote_deliveries, rejected_quotes
 from saverscope.sources.responses import (
     Feed,
-    judge_responses,
+    decode_responses,
     of_feeds,
     response_deliveries,
     response_outcomes,
@@ -51,31 +51,35 @@ def create_series_tables(warehouse: Warehouse) -> None:
 def load_responses(
     warehouse: Warehouse, responses: DataFrame, feeds: Sequence[Feed], keep_newer: bool = False
 ) -> None:
-    """Decode the responses of `feeds` once, and upsert them into their tables side by side."""
-    with cached(judge_responses(of_feeds(responses, feeds), feeds)) as judged:
+    """Decode the responses of `feeds` once, and upsert them into their tables side by side.
+
+    A load of all feeds also sets aside the responses that belong to none.
+    """
+    chosen = responses if set(feeds) == set(FEEDS) else of_feeds(responses, feeds)
+    with cached(decode_responses(chosen, feeds)) as decoded:
 
         def load(table: SeriesTable) -> None:
-            upsert(warehouse, table, response_deliveries(judged, table), keep_newer)
+            upsert(warehouse, table, response_deliveries(decoded, table), keep_newer)
 
         loads = [partial(load, table) for table in dict.fromkeys(feed.table for feed in feeds)]
-        run_together(warehouse.spark, [*loads, partial(quarantine_responses, warehouse, judged)])
+        run_together(warehouse.spark, [*loads, partial(quarantine_responses, warehouse, decoded)])
 
 
 def screen_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Publish the outcome of every response and quarantine the bad ones, without loading any."""
-    with cached(judge_responses(responses)) as judged:
+    with cached(decode_responses(responses)) as decoded:
         run_together(
             warehouse.spark,
             [
-                partial(warehouse.replace, RESPONSE_OUTCOMES, response_outcomes(judged)),
-                partial(quarantine_responses, warehouse, judged),
+                partial(warehouse.replace, RESPONSE_OUTCOMES, response_outcomes(decoded)),
+                partial(quarantine_responses, warehouse, decoded),
             ],
         )
 
 
-def quarantine_responses(warehouse: Warehouse, judged: DataFrame) -> None:
+def quarantine_responses(warehouse: Warehouse, decoded: DataFrame) -> None:
     """Keep each response that cannot load, once, with its body and the reason."""
-    warehouse.append_new(RESPONSE_QUARANTINE, unloadable(judged), "response_id", _FETCH_MONTH)
+    warehouse.append_new(RESPONSE_QUARANTINE, unloadable(decoded), "response_id", _FETCH_MONTH)
 
 
 def load_quotes(warehouse: Warehouse, quotes: DataFrame, keep_newer: bool = False) -> None:

@@ -130,7 +130,7 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in every accepted response, typed but not merged, so all versions stay."""
     landed = InputFolder(spark, data_dir).read("feed_responses")
-    return responses.observations(responses.judge_responses(landed))
+    return responses.observations(responses.decode_responses(landed))
 
 
 def _load(spark: SparkSession, data_dir: str, feed: responses.Feed) -> DataFrame:

@@ -26,7 +26,9 @@ def daily_refresh(warehouse: Warehouse) -> list[Finding]:
     return check_quality(warehouse)
 
 
-def rerun_single_day(warehouse: Warehouse, run_date: date | None = None, days_back: int = 1) -> None:
+def rerun_single_day(
+    warehouse: Warehouse, run_date: date | None = None, days_back: int = 1
+) -> None:
     """Load the daily feeds for the one day `days_back` before `run_date`, and rebuild the marts.
 
     The run date defaults to the day on which the newest response was fetched.

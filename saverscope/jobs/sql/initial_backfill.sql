@@ -5,4 +5,5 @@ JOIN (VALUES ('fx_range', 'exchange_rates', 'frankfurter'),
              ('gold_csv', 'gold_prices', 'stooq'),
              ('index_range', 'index_levels', 'ngxpulse'),
              ('inflation', 'inflation', 'worldbank'),
-             ('deposit', 'interest_rates', 'worldbank')) loads (feed, table_name, source) USING (feed)
+             ('deposit', 'interest_rates', 'worldbank')) loads (feed, table_name, source)
+USING (feed)

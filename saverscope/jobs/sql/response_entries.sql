@@ -9,8 +9,8 @@ WITH parsed AS (
                     doc ->> 'price') AS gold_price,
            CASE WHEN feed = 'gold_csv' THEN list_transform(
                regexp_extract_all(ltrim(body, chr(65279)), '("[^"]*"|[^\r\n])+'),
-               lambda line: list_transform(regexp_extract_all(line || ',', '(("[^"]*")+|[^,]*),', 1),
-                                           lambda cell: trim(cell, '"')))
+               lambda l: list_transform(regexp_extract_all(l || ',', '(("[^"]*")+|[^,]*),', 1),
+                                        lambda cell: trim(cell, '"')))
            END AS sheet
     FROM parsed
 )
@@ -20,7 +20,8 @@ SELECT response_id, feed, status, fetched_at, if(feed LIKE 'fx%', base, '') AS b
                [{series: quote, period: request_date::VARCHAR, value: e ->> 'rate'}
                 FOR e IN json_extract(doc, '$[*]')[:1]]
            WHEN feed = 'fx_range' AND json_type(doc) = 'ARRAY' THEN
-               [{series: quote, period: e ->> 'date', value: e ->> 'rate'} FOR e IN json_extract(doc, '$[*]')]
+               [{series: quote, period: e ->> 'date', value: e ->> 'rate'}
+                FOR e IN json_extract(doc, '$[*]')]
            WHEN feed IN ('index_daily', 'index_range') AND json_type(doc) = 'OBJECT' THEN
                CASE WHEN (doc -> 'success')::VARCHAR IS DISTINCT FROM 'true'
                          OR (doc ->> 'history') IS NULL THEN []
@@ -33,7 +34,8 @@ SELECT response_id, feed, status, fetched_at, if(feed LIKE 'fx%', base, '') AS b
                   [{series: 'XAU', period: request_date::VARCHAR, value: gold_price}])
            WHEN feed = 'gold_csv' AND list_has_all(sheet[1], ['Date', 'Close']) THEN
                list_filter([{series: 'XAU', period: cells[list_position(sheet[1], 'Date')],
-                             value: cells[list_position(sheet[1], 'Close')]} FOR cells IN sheet[2:]],
+                             value: cells[list_position(sheet[1], 'Close')]}
+                            FOR cells IN sheet[2:]],
                            lambda e: e.period <> '' AND e.value <> '')
            WHEN feed IN ('inflation', 'deposit') AND json_type(doc) = 'ARRAY' THEN
                CASE WHEN (doc ->> '$[1]') IS NULL THEN []

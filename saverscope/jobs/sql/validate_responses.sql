@@ -2,7 +2,7 @@
 WITH checked AS (
     SELECT response_id,
            count(DISTINCT (series, period)) FILTER (
-               length(series) <= 10 AND length(base) <= 3 AND period IS NOT NULL AND value IS NOT NULL
+               length(series) <= 10 AND length(base) <= 3 AND period NOTNULL AND value NOTNULL
            ) = count(*) AS is_sound
     FROM typed_entries GROUP BY response_id
 )
@@ -16,4 +16,5 @@ SELECT response_id, feed,
        if(outcome = 'accepted', len(entries), 0) AS row_count, deliveries
 FROM response_entries
 LEFT JOIN checked USING (response_id)
-JOIN (SELECT response_id, count(*) AS deliveries FROM feed_responses GROUP BY ALL) USING (response_id)
+JOIN (SELECT response_id, count(*) AS deliveries FROM feed_responses GROUP BY ALL)
+USING (response_id)

@@ -72,7 +72,8 @@ def broken_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in checks
     )
     offending = rows.where(" OR ".join(f"({rule.broken_when})" for rule in checks))
-    return offending.selectExpr("*", f"inline(array_compact(array({labels}))) AS (column_name, rule)")
+    each_label = f"inline(array_compact(array({labels}))) AS (column_name, rule)"
+    return offending.selectExpr("*", each_label)
 
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,8 +9,6 @@ bounded by the number of cuts. The cuts decide the balance of the tasks and neve
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,25 +20,27 @@ from saverscope.operators.series import before_now, in_order, so_far
 from saverscope.session import shuffle_partitions
 
 CHUNK = "_chunk"
+# Numbers the series that are cut, and is null in the others.
+_CUT_SERIES = "_cut_series"
 
 # Bounds the sample that is collected and every table that is broadcast here.
 MAX_CUTS = 100_000
 _SAMPLES_PER_PARTITION = 16
 # Whatever is sampled less often than this is far smaller than a partition.
 _MIN_SAMPLES = 3
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """A way to cut the series identified by `keys` along `order`, which must not be null."""
+    """A way to cut the series identified by `keys` along `order`."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: Column
-    chunk: Column
+    # One row per long series, with its sorted positions in `_cuts`.
+    cuts: DataFrame
+    most_cuts: int
     # Whether many rows share one position, as the copies of a much repeated row do.
-    is_crowded: bool = False
+    is_crowded: bool
 
     @classmethod
     def sample(
@@ -49,58 +49,68 @@ class Chunks:
         """Take the cuts from about `size` of `rows`; by default a few per shuffle partition.
 
         `rows` is scanned twice, and only needs to resemble the rows that will be cut, so pass
-        them as they are before any costly step.
+        them as they are before any costly step. The cuts are fixed here, so that a task which is
+        run again later cannot see different ones.
         """
-        size = size or _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        series = f"xxhash64({', '.join(keys)})"
-        positions = rows.selectExpr(f"{series} AS _series", *order)
-        fraction = min(1.0, min(size, MAX_CUTS / 2) / max(positions.count(), 1))
-        picked = (
-            positions.sample(fraction=fraction, seed=0)
-            .orderBy(*positions.columns)
+        spark = rows.sparkSession
+        size = min(size or _SAMPLES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
+        long_series = (
+            rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0)
+            .selectExpr(f"{_struct(keys)} AS _series", f"{_struct(order)} AS _position")
             .limit(MAX_CUTS)
-            .select(F.to_json(F.struct("*"), _JSON_OPTIONS))
-            .collect()
+            .groupBy("_series")
+            .agg(
+                F.expr("count(*) AS _samples"),
+                F.expr("sort_array(collect_list(_position)) AS _cuts"),
+            )
+            .where(f"_samples >= {_MIN_SAMPLES}")
+            .withColumn(_CUT_SERIES, F.monotonically_increasing_id())
         )
-        repeats = Counter(row[0] for row in picked)
-        is_crowded = max(repeats.values(), default=0) >= _MIN_SAMPLES
-        sampled = [json.loads(text) for text in repeats]
-        counts = Counter(position["_series"] for position in sampled)
-        cuts = [cut for cut in sampled if counts[cut["_series"]] >= _MIN_SAMPLES]
-        if not cuts:
-            return cls(keys, order, F.lit(False), F.lit(0), is_crowded)
-
-        def cuts_of(name: str, kind: str) -> Column:
-            values = F.lit(json.dumps([cut[name] for cut in cuts]))
-            return F.from_json(values, f"array<{kind}>", _JSON_OPTIONS)
-
-        is_cut = F.expr(f"{series} IN ({', '.join({str(cut['_series']) for cut in cuts})})")
-        chunk = _count_at_or_before(
-            [F.expr(name) for name in (series, *order)],
-            [cuts_of(name, kind) for name, kind in positions.dtypes],
-            len(cuts),
+        fixed = long_series.toArrow()
+        cuts = fixed["_cuts"].to_pylist()
+        return cls(
+            keys,
+            order,
+            cuts=spark.createDataFrame(fixed, long_series.schema),
+            most_cuts=max(map(len, cuts), default=0),
+            is_crowded=any(a == b for own in cuts for a, b in zip(own, own[_MIN_SAMPLES - 1 :])),
         )
-        return cls(keys, order, is_cut, F.when(is_cut, chunk).otherwise(0), is_crowded)
 
     @property
     def window(self) -> WindowSpec:
         """The ordered window over one series within one chunk."""
-        return in_order([*self.keys, CHUNK], *self.order)
+        return in_order([*self.keys, CHUNK, _CUT_SERIES], *self.order)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `CHUNK`, which never decreases along a series."""
-        return rows.withColumn(CHUNK, self.chunk)
-
-    def one_per_position(self, rows: DataFrame, *aggregates: str) -> DataFrame:
-        """Assign `rows`, and reduce those at the same position to one with SQL `aggregates`.
+        """Add each row's `CHUNK`: how many of its series' cuts lie at or before it.
 
-        Normally this shares its shuffle with the windows that follow. If a position is crowded it
-        gets a shuffle of its own, so that every task reduces the crowd before sending it.
+        The binary search is written out step by step, which keeps it in generated code.
         """
-        assigned = self.assign(rows)
-        if not self.is_crowded:
-            assigned = assigned.repartition(*self.keys, CHUNK)
-        return assigned.groupBy(*self.keys, CHUNK, *self.order).agg(*map(F.expr, aggregates))
+        searched = rows.selectExpr(
+            "*",
+            f"{_struct(self.keys)} AS _series",
+            f"{_struct(self.order)} AS _position",
+            f"0 AS {CHUNK}",
+        ).join(F.broadcast(self.cuts), "_series", "left")
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            ahead = f"{CHUNK} + {1 << bit}"
+            step = f"if(get(_cuts, {ahead} - 1) <= _position, {ahead}, {CHUNK})"
+            searched = searched.withColumn(CHUNK, F.expr(step))
+        return searched.selectExpr(*rows.columns, _CUT_SERIES, CHUNK)
+
+    def one_per_position(self, rows: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+        """Assign `rows`, keeping of those at the same position the last by `tie_break`.
+
+        Normally this shares its shuffle and sort with the windows that follow. A crowded position
+        cannot be cut, so then the rows are reduced first, within each task and by a shuffle of
+        their own.
+        """
+        if self.is_crowded:
+            return self.assign(latest_per_key(rows, [*self.keys, *self.order], tie_break))
+        position = _struct(self.order)
+        following = F.expr(f"lead({position})").over(self.window.orderBy(*self.order, *tie_break))
+        marked = self.assign(rows).withColumn("_following", following)
+        return marked.where(f"NOT _following <=> {position}").drop("_following")
 
     def carry(
         self,
@@ -113,13 +123,13 @@ class Chunks:
         `totals` names SQL aggregates over one chunk. `carried` derives the new columns from
         those, given the window over a series' chunks. They are null in a series that is not cut.
         """
-        by_chunk = [*self.keys, CHUNK]
+        by_chunk = [_CUT_SERIES, CHUNK]
         summaries = (
-            rows.where(self.is_cut)
+            rows.where(f"{_CUT_SERIES} IS NOT NULL")
             .groupBy(*by_chunk)
             .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
         )
-        columns = carried(in_order(self.keys, CHUNK))
+        columns = carried(in_order([_CUT_SERIES], CHUNK))
         handed_over = summaries.withColumns(dict(columns)).select(*by_chunk, *columns)
         return rows.join(F.broadcast(handed_over), by_chunk, "left")
 
@@ -165,11 +175,11 @@ class Chunks:
         newest_first = Window.partitionBy(*by_chunk).orderBy(*map(F.desc, self.order))
         earlier_chunks = in_order(self.keys, CHUNK).rowsBetween(-depth, -1)
         borrowed = (
-            rows.where(self.is_cut)
+            rows.where(f"{_CUT_SERIES} IS NOT NULL")
             .withColumn("_age", F.row_number().over(newest_first))
             .where(f"_age <= {depth}")
             .groupBy(*by_chunk)
-            .agg(F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS _tail"))
+            .agg(F.expr(f"sort_array(collect_list({_struct(fields)})) AS _tail"))
             .withColumn("_tails", F.collect_list("_tail").over(earlier_chunks))
             .selectExpr(
                 *by_chunk,
@@ -200,11 +210,13 @@ def asof_join(
 
     def events(rows: DataFrame, order: tuple[str, str], is_left: bool, *columns: str) -> DataFrame:
         time, row_id = order
-        return rows.selectExpr(*columns, f"{time} AS _time", f"{is_left} AS _left", f"{row_id} AS _id")
+        position = f"{time} AS _time", f"{is_left} AS _left", f"{row_id} AS _id"
+        return rows.selectExpr(*columns, *position)
 
     asking = events(left, left_order, True, "*")
-    answers = events(right, right_order, False, *keys, f"struct({', '.join(attached)}) AS _match")
-    chunks = Chunks.sample(union_all([asking, answers]), keys, ["_time", "_left", "_id"], sample_size)
+    answers = events(right, right_order, False, *keys, f"{_struct(attached)} AS _match")
+    in_time = ["_time", "_left", "_id"]
+    chunks = Chunks.sample(union_all([asking, answers]), keys, in_time, sample_size)
     timeline = union_all([asking, answers.distinct() if chunks.is_crowded else answers])
     return (
         chunks.with_running_extremes(chunks.assign(timeline), {"_latest": "_match"})
@@ -213,18 +225,5 @@ def asof_join(
     )
 
 
-def _count_at_or_before(position: Sequence[Column], cuts: Sequence[Column], count: int) -> Column:
-    """Binary search among `count` sorted cuts, given as one array per part of the position.
-
-    The parts are compared one by one, because comparing structs inside a lambda is very slow.
-    """
-
-    def advance(found: Column, step: Column) -> Column:
-        index = found + step - 1
-        reached = cuts[-1][index] <= position[-1]
-        for values, own in zip(cuts[-2::-1], position[-2::-1]):
-            reached = F.when(values[index] == own, reached).otherwise(values[index] < own)
-        return F.when(index >= count, found).when(reached, found + step).otherwise(found)
-
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(count.bit_length())))
-    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(columns)})"

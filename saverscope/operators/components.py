@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The root is the component's smallest node. Roots themselves have no row.
     """
-    links = _settle(edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other"))
+    downward = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    links = _settle(downward)
     while not _is_star_forest(links):
         links = _settle(_small_star(_settle(_large_star(links))))
     return links.withColumnRenamed("other", "root")

@@ -13,11 +13,11 @@ from saverscope.operators.series import in_order, so_far
 def exact_medians(
     rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000
 ) -> DataFrame:
-    """Per group, the exact `median` and the `row_count` of a non-null double column.
+    """Per group, the exact `median` and the `row_count` of a column of finite doubles.
 
     Spark's `median` gathers a whole group in one task's memory. Here a quantile sketch first
-    brackets the middle. Clamping every value to that bracket leaves the median where it is, and
-    collapses all but about `8 / accuracy` of the group into two counts before the shuffle.
+    brackets the middle. The values below and above the bracket then only need counting, which
+    collapses all but about `8 / accuracy` of the group into two rows before the shuffle.
 
     The brackets are broadcast, so use it where the number of groups is bounded, as by a calendar.
     """
@@ -28,9 +28,11 @@ def exact_medians(
         F.expr(f"percentile_approx({value}, {0.5 - margin}D, {accuracy}) AS _low"),
         F.expr(f"-percentile_approx(-{value}, {0.5 - margin}D, {accuracy}) AS _high"),
     )
+    bracketed = f"""CASE WHEN {value} < _low THEN double('-inf')
+                         WHEN {value} > _high THEN double('inf') ELSE {value} END"""
     tallies = (
         rows.join(F.broadcast(brackets), list(keys))
-        .groupBy(*keys, F.expr(f"least(greatest({value}, _low), _high) AS _value"))
+        .groupBy(*keys, F.expr(f"{bracketed} AS _value"))
         .count()
     )
 
@@ -38,6 +40,7 @@ def exact_medians(
         return f"min(_value) FILTER (WHERE _through >= {rank})"
 
     middle = f"({value_at('(row_count + 1) div 2')} + {value_at('row_count div 2 + 1')}) / 2"
+    missed = "raise_error('The quantile sketch did not bracket the median')"
     return (
         tallies.withColumns(
             {
@@ -46,5 +49,5 @@ def exact_medians(
             }
         )
         .groupBy(*keys, "row_count")
-        .agg(F.expr(f"{middle} AS median"))
+        .agg(F.expr(f"if(abs({middle}) < double('inf'), {middle}, {missed}) AS median"))
     )

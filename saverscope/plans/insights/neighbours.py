@@ -43,7 +43,8 @@ def approx_similar_currencies(
     # neighbours. The others are not searched: they have the neighbours of the last of those.
     copy_number = F.row_number().over(Window.partitionBy("fingerprint").orderBy("currency"))
     searched = histories.withColumn("copy", copy_number).where(f"copy <= {top + 1}")
-    stand_ins = searched.where(f"copy = {top + 1}").selectExpr("fingerprint", "currency AS last_copy")
+    last_copies = searched.where(f"copy = {top + 1}")
+    stand_ins = last_copies.selectExpr("fingerprint", "currency AS last_copy")
     answered_by = salted_join(histories, stand_ins, ["fingerprint"], "currency", "left").selectExpr(
         "currency", "least(currency, last_copy) AS searched"
     )
@@ -87,7 +88,7 @@ def _bucket_numbers(bits: int, tables: int) -> Column:
     def bucket_numbers(months: pd.Series, returns: pd.Series) -> pd.Series:
         seen = np.unique(np.concatenate(months.tolist()))
         planes = np.array([np.random.default_rng(abs(m)).normal(size=tables * bits) for m in seen])
-        sides = [moves @ planes[seen.searchsorted(when)] > 0 for when, moves in zip(months, returns)]
+        sides = [moves @ planes[seen.searchsorted(own)] > 0 for own, moves in zip(months, returns)]
         return pd.Series(list(np.reshape(sides, (-1, tables, bits)) @ (1 << np.arange(bits))))
 
     return bucket_numbers("months", "returns")
@@ -115,4 +116,5 @@ def _nearest_in_tile(
     if other is None:
         np.fill_diagonal(cosines, -np.inf)
         return best(left_codes, right_codes, cosines)
-    return pd.concat([best(left_codes, right_codes, cosines), best(right_codes, left_codes, cosines.T)])
+    both_ways = best(left_codes, right_codes, cosines), best(right_codes, left_codes, cosines.T)
+    return pd.concat(both_ways)

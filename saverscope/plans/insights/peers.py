@@ -81,7 +81,7 @@ def currency_blocs(
     members = (
         markets.join(roots, "country", "left")
         .join(links, "country", "left")
-        .selectExpr("country", "coalesce(root, country) AS bloc", "coalesce(links, 0) AS link_count")
+        .selectExpr("country", "coalesce(root, country) AS bloc", "nvl(links, 0) AS link_count")
     )
     followers = roots.groupBy(F.expr("root AS bloc")).count()
     return salted_join(members, followers, ["bloc"], "country", "left").selectExpr(
@@ -152,4 +152,5 @@ def _contract_links(
         np.minimum.at(smallest, two, smallest[one])
         smallest = smallest[smallest]
     links = np.bincount(np.concatenate([one, two]), minlength=len(countries))
-    return pd.DataFrame({"node": countries, "other": countries[smallest], "links": links})[links > 0]
+    reached = pd.DataFrame({"node": countries, "other": countries[smallest], "links": links})
+    return reached[links > 0]

@@ -105,7 +105,10 @@ def real_asset_values(staged: Staging, principal: int = PRINCIPAL) -> DataFrame:
 
 
 def deposit_growth(
-    inflation: DataFrame, deposits: DataFrame, base_year: int = BASE_YEAR, principal: int = PRINCIPAL
+    inflation: DataFrame,
+    deposits: DataFrame,
+    base_year: int = BASE_YEAR,
+    principal: int = PRINCIPAL,
 ) -> DataFrame:
     """`principal` left on deposit since `base_year`: its balance at the start of each year.
 

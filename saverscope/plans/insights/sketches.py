@@ -46,7 +46,7 @@ def approx_daily_coverage(quotes: DataFrame, log2_buckets: int = 14) -> DataFram
     }
     days = quotes.groupBy(F.expr("date(fetched_at) AS day")).agg(
         F.expr("count(*) AS row_count"),
-        *(F.expr(f"hll_sketch_agg({of}, {log2_buckets}) AS {name}") for name, of in counted.items()),
+        *(F.hll_sketch_agg(F.expr(of), log2_buckets).alias(name) for name, of in counted.items()),
     )
     everything = days.selectExpr(
         "'all' AS period",

@@ -9,7 +9,8 @@ WITH priced AS (
            unnest(['cash', 'deposit', 'usd', 'gold', 'index']) AS asset,
            unnest([0, round(y.deposit_rate_pct, 2)::DOUBLE] || list_transform(
                [[y.usd, p.usd], [y.gold, p.gold], [y.asi, p.asi]],
-               lambda v: (sign(v[1] - v[2]) * ((20000 * abs(v[1] - v[2]) + v[2]) // (2 * v[2]))) / 100
+               lambda v: (sign(v[1] - v[2]) * ((20000 * abs(v[1] - v[2]) + v[2]) // (2 * v[2])))
+                         / 100
            )) AS return_pct
     FROM priced y JOIN priced p ON p.country = y.country AND p.year = y.year - 1
 )

@@ -1,6 +1,7 @@
 -- uses: daily_log_returns
 WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY base_currency, target_currency ORDER BY rate_date) AS n
+    SELECT *,
+           row_number() OVER (PARTITION BY base_currency, target_currency ORDER BY rate_date) AS n
     FROM daily_log_returns
 ), smoothed AS (
     SELECT base_currency, target_currency, rate_date, n, log_return * log_return AS variance

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +14,8 @@ from saverscope.operators.series import in_order
 HORIZONS_IN_DAYS = (30, 365, 1095)
 MONTHLY_PAYMENT = 10_000
 
-# The price of each asset, and its monthly return, in the local currency.
-_PRICE_FACTORS = {"usd": ["usd_rate"], "gold": ["gold_close_usd", "usd_rate"], "index": ["asi_value"]}
-_LOCAL_PRICES = {asset: " * ".join(factors) for asset, factors in _PRICE_FACTORS.items()}
-_LOCAL_RETURNS = {
-    "usd": "usd_return",
-    "gold": "(1 + gold_return) * (1 + usd_return) - 1",
-    "index": "asi_return",
-}
+# The price of each asset in the local currency.
+_LOCAL_PRICES = {"usd": "usd_rate", "gold": "gold_close_usd * usd_rate", "index": "asi_value"}
 
 # Halving an interval this often narrows it to the precision of a double.
 _BISECTION_STEPS = 60
@@ -30,42 +24,40 @@ _BISECTION_STEPS = 60
 def holding_period_odds(daily: DataFrame, horizons: Sequence[int] = HORIZONS_IN_DAYS) -> DataFrame:
     """How each asset fared over every holding period of a fixed length, whatever the entry day.
 
-    `daily` has a row for every calendar day of a market, as `returns_comparison` does, so the
-    exit is a fixed number of rows ahead and the calendar bounds each median.
+    `daily` has a row for every calendar day of a market, as `returns_comparison` does. A market's
+    prices become one array, which the calendar bounds, and the exits are that array shifted.
     """
-    days = in_order(["country"], "price_date")
-    doubles = ", ".join(f"double({price}) AS {asset}" for asset, price in _LOCAL_PRICES.items())
-    priced = daily.withColumn(
-        "entry", F.expr(f"struct(usd_rate, gold_close_usd, asi_value, {doubles})")
+
+    def each_period(prices: str, operator: str) -> str:
+        entries = f"slice({prices}, 1, window_count)"
+        exits = f"slice({prices}, 1 + horizon_days, window_count)"
+        return f"zip_with({exits}, {entries}, (sold, bought) -> sold {operator} bought)"
+
+    prices = ", ".join(f"{price} AS {asset}" for asset, price in _LOCAL_PRICES.items())
+    outcomes = ", ".join(
+        f"""'{asset}',
+            array_size(array_remove({each_period(f"history.{asset}", ">")}, false)),
+            sort_array({each_period(asset, "/")})"""
+        for asset in _LOCAL_PRICES
     )
-    exits = {f"exit_{horizon}": F.lead("entry", horizon).over(days) for horizon in horizons}
-
-    def summary(horizon: int, asset: str) -> str:
-        sold, bought = f"exit_{horizon}.{asset}", f"entry.{asset}"
-        factors = _PRICE_FACTORS[asset]
-        # Prices can differ by less than a double shows; only then are the decimals multiplied.
-        moved = " OR ".join(f"exit_{horizon}.{name} != {name}" for name in factors)
-        exact = " * ".join(f"exit_{horizon}.{name}" for name in factors)
-        gained = f"if({sold} = {bought} AND ({moved}), {exact} > {_LOCAL_PRICES[asset]}, {sold} > {bought})"
-        return f"""struct({horizon} AS horizon_days, '{asset}' AS asset,
-                          count_if({gained}) AS gain_count,
-                          sort_array(collect_list({sold} / {bought})) AS growths)"""
-
-    summaries = ", ".join(summary(*holding) for holding in product(horizons, _LOCAL_PRICES))
     return (
-        priced.withColumns(exits)
-        .groupBy("country")
-        .agg(F.expr(f"inline(array({summaries}))"))
-        .where("array_size(growths) > 0")
+        daily.groupBy("country")
+        .agg(F.expr(f"sort_array(collect_list(struct(price_date, {prices}))) AS history"))
+        .withColumns({name: F.expr(f"history.{name}::array<double>") for name in _LOCAL_PRICES})
+        .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
+        .withColumn("window_count", F.expr("array_size(history) - horizon_days"))
+        .where("window_count > 0")
+        .selectExpr("*", f"stack({len(_LOCAL_PRICES)}, {outcomes}) AS (asset, gains, growths)")
         .selectExpr(
             "country",
             "horizon_days",
             "asset",
-            "bigint(array_size(growths)) AS window_count",
-            "gain_count",
+            "bigint(window_count) AS window_count",
+            "bigint(gains) AS gain_count",
             "growths[0] AS min_growth",
-            "aggregate(growths, 0D, (total, growth) -> total + growth) / window_count AS mean_growth",
-            "(growths[(window_count - 1) div 2] + growths[window_count div 2]) / 2 AS median_growth",
+            "aggregate(growths, 0D, (total, next) -> total + next) / window_count AS mean_growth",
+            "(growths[(window_count - 1) div 2] + growths[window_count div 2]) / 2"
+            " AS median_growth",
             "growths[window_count - 1] AS max_growth",
         )
     )
@@ -85,7 +77,7 @@ def savings_plan_yield(month_ends: DataFrame, payment: int = MONTHLY_PAYMENT) ->
         .groupBy("country")
         .agg(
             F.expr("count(*) AS payments"),
-            *(F.expr(f"sum(valued.{asset} / bought.{asset}) AS {asset}") for asset in _LOCAL_PRICES),
+            *(F.expr(f"sum(valued.{name} / bought.{name}) AS {name}") for name in _LOCAL_PRICES),
         )
         .unpivot(["country", "payments"], list(_LOCAL_PRICES), "asset", "multiple")
         .withColumn("log_growth", _annuity_log_growth("multiple", "payments"))
@@ -105,54 +97,40 @@ def minimum_variance_mix(month_ends: DataFrame, min_months: int = 12) -> DataFra
     The best mix is a single asset, the best mix of two, or the unconstrained optimum of all
     three. Each has a closed form in the covariances, so all seven are tried.
     """
-    assets = list(_LOCAL_RETURNS)
-
-    def cov(a: str, b: str) -> str:
-        return "cov_" + "_".join(sorted((a, b)))
-
-    def mix(shares: dict[str, str]) -> str:
-        total = " + ".join(f"({share})" for share in shares.values())
-        weights = (f"try_divide({shares.get(a, '0D')}, {total}) AS {a}_weight" for a in assets)
-        return f"struct({', '.join(weights)})"
-
-    def gap(a: str, b: str, against: str) -> str:
-        """The covariance of `a - against` with `b - against`."""
-        return f"({cov(a, b)} - {cov(a, against)} - {cov(b, against)} + {cov(against, against)})"
-
-    def pull(a: str, against: str) -> str:
-        """How fast the variance falls as `a` starts to replace `against`."""
-        return f"({cov(against, against)} - {cov(a, against)})"
-
-    a, b, c = assets
-    share_a = f"{pull(a, c)} * {gap(b, b, c)} - {pull(b, c)} * {gap(a, b, c)}"
-    share_b = f"{pull(b, c)} * {gap(a, a, c)} - {pull(a, c)} * {gap(a, b, c)}"
-    determinant = f"{gap(a, a, c)} * {gap(b, b, c)} - {gap(a, b, c)} * {gap(a, b, c)}"
-    candidates = [
-        *(mix({asset: "1D"}) for asset in assets),
-        *(mix({x: pull(x, y), y: pull(y, x)}) for x, y in combinations(assets, 2)),
-        mix({a: share_a, b: share_b, c: f"{determinant} - ({share_a}) - ({share_b})"}),
-    ]
-    weights = ", ".join(f"{asset}_weight" for asset in assets)
-    variance = " + ".join(f"{x}_weight * {y}_weight * {cov(x, y)}" for x, y in product(assets, assets))
-    covariances = {
-        cov(x, y): f"covar_samp({_LOCAL_RETURNS[x]}, {_LOCAL_RETURNS[y]})"
-        for x, y in product(assets, assets)
-    }
+    # The local returns of the dollar, gold and the index; `ug` is the covariance of `u` and `g`.
+    local_gold_return = "(1 + gold_return) * (1 + usd_return) - 1"
+    returns = {"u": "usd_return", "g": local_gold_return, "i": "asi_return"}
+    covariances = (
+        F.expr(f"covar_samp({returns[a]}, {returns[b]}) AS {a}{b}")
+        for a, b in combinations_with_replacement(returns, 2)
+    )
+    # Weights up to a factor. The last are the row sums of the covariance matrix's adjugate.
+    candidates = """stack(7,
+        1D, 0D, 0D,
+        0D, 1D, 0D,
+        0D, 0D, 1D,
+        gg - ug, uu - ug, 0D,
+        ii - ui, 0D, uu - ui,
+        0D, ii - gi, gg - gi,
+        (gg * ii - gi * gi) + (ui * gi - ug * ii) + (ug * gi - ui * gg),
+        (ui * gi - ug * ii) + (uu * ii - ui * ui) + (ug * ui - uu * gi),
+        (ug * gi - ui * gg) + (ug * ui - uu * gi) + (uu * gg - ug * ug)) AS (u, g, i)"""
+    variance = "u * u * uu + g * g * gg + i * i * ii + 2 * (u * g * ug + u * i * ui + g * i * gi)"
     return (
         month_ends.groupBy("country")
-        .agg(
-            F.expr("count(usd_return) AS months_used"),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in covariances.items()),
-        )
+        .agg(F.expr("count(usd_return) AS months_used"), *covariances)
         .where(f"months_used >= {min_months}")
-        .selectExpr("*", f"inline(array({', '.join(candidates)}))")
-        .where(f"least({weights}) >= 0")
+        .selectExpr("*", candidates)
+        .where("least(u, g, i) >= 0 AND u + g + i > 0")
+        .withColumns({weight: F.expr(f"{weight} / (u + g + i)") for weight in returns})
         .groupBy("country", "months_used")
-        .agg(F.expr(f"min(struct(greatest({variance}, 0D) AS variance, {weights})) AS best"))
+        .agg(F.expr(f"min(struct(greatest({variance}, 0D) AS variance, u, g, i)) AS best"))
         .selectExpr(
             "country",
             "months_used",
-            *(f"abs(best.{asset}_weight) AS {asset}_weight" for asset in assets),
+            "best.u AS usd_weight",
+            "best.g AS gold_weight",
+            "best.i AS index_weight",
             "best.variance AS mix_variance",
         )
     )

@@ -12,7 +12,7 @@ from saverscope.sources.schemas import SERIES_TABLES, SeriesTable
 INDICATORS = {
     "exchange_rates": ("Local currency per unit of a base currency", "frankfurter", "daily"),
     "gold_prices": ("Closing price of a troy ounce of gold in dollars", "stooq, goldapi", "daily"),
-    "index_levels": ("Level of the all-share equity index", "ngxpulse", "daily (trading days only)"),
+    "index_levels": ("Level of the all-share index", "ngxpulse", "daily (trading days only)"),
     "inflation": ("Yearly change in consumer prices, in percent", "worldbank", "annual"),
     "interest_rates": ("Interest per year by type of rate, in percent", "worldbank", "annual"),
 }

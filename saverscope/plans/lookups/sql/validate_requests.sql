@@ -10,7 +10,8 @@ WITH typed AS (
     FROM lookup_requests
 )
 SELECT request_id, route,
-       CASE WHEN NOT (takes_dates OR takes_base OR takes_years OR takes_nothing) THEN 'unknown_route'
+       CASE WHEN NOT (takes_dates OR takes_base OR takes_years OR takes_nothing)
+                 THEN 'unknown_route'
             WHEN needs_dates AND (start_date IS NULL OR end_date IS NULL)
                  OR route = 'fx_range' AND base IS NULL THEN 'missing_parameter'
             WHEN takes_dates AND (row_limit < 1 OR row_limit > 5000) THEN 'bad_limit'

@@ -127,7 +127,7 @@ def month_end_returns(
         .withColumn("month_end", F.last_day("month"))
         .where("month_end <= last_day OR is_last")
     )
-    previous = F.expr(f"lag(struct({', '.join(RETURN_OF)}))").over(in_order(["country"], "month_end"))
+    previous = F.lag(F.struct(*RETURN_OF)).over(in_order(["country"], "month_end"))
     return (
         with_gold_asof(month_ends, gold, "month_end")
         .withColumn("previous", previous)

@@ -59,7 +59,8 @@ def volatility_forecast(fx: DataFrame, first_scored_year: int = FIRST_SCORED_YEA
             F.expr("count(*) AS returns"),
         )
         .where(f"returns >= {MIN_RETURNS_PER_MONTH}")
-        .withColumns({**features, "previous": F.expr("lag(struct(month, actual_pct))").over(months)})
+        .withColumns(features)
+        .withColumn("previous", F.expr("lag(struct(month, actual_pct))").over(months))
         .where("add_months(previous.month, 1) = month"),
         "volatility-samples",
     )
@@ -81,7 +82,7 @@ def volatility_forecast(fx: DataFrame, first_scored_year: int = FIRST_SCORED_YEA
 def devaluation_warning(
     fx: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR, threshold: float = DEVALUATION
 ) -> DataFrame:
-    """The probability that the dollar rises by more than `threshold` in a month, and whether it did.
+    """The chance that the dollar rises by more than `threshold` in a month, and whether it did.
 
     A logistic regression on the last month's move and daily turbulence, and on the currency's
     long-run drift and typical move. Unless training saw both outcomes, the probability is 0.5.

@@ -52,7 +52,8 @@ def volatility_regimes(fx: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(rate_date, log_return))) AS day"))
         .withColumn("turbulence", turbulence("day.log_return"))
         .selectExpr(*PAIR, "inline(arrays_zip(day, turbulence))")
-        .selectExpr(*PAIR, "day.*", "turbulence", "if(turbulence > 0.5, 'turbulent', 'calm') AS regime")
+        .selectExpr(*PAIR, "day.*", "turbulence")
+        .withColumn("regime", F.expr("if(turbulence > 0.5, 'turbulent', 'calm')"))
         .withColumn("regime_before", F.lag("regime").over(days))
         .withColumn("spell_no", F.expr("count_if(NOT regime <=> regime_before)").over(so_far(days)))
         .groupBy("base_currency", "target_currency", "spell_no", "regime")
@@ -67,7 +68,7 @@ def volatility_regimes(fx: DataFrame) -> DataFrame:
 
 
 def turbulence_probabilities(returns: np.ndarray) -> np.ndarray:
-    """Fit the model to one pair by expectation-maximisation; give each day's chance of turbulence."""
+    """Each day's chance of turbulence in one pair, fitted by expectation-maximisation."""
     moves = np.abs(returns)
     if np.count_nonzero(moves) < MIN_MOVES:
         return np.zeros(len(returns))

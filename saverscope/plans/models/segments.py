@@ -19,7 +19,7 @@ _MAX_STARTS = 20
 
 
 def savings_climates(inflation: DataFrame, deposits: DataFrame) -> DataFrame:
-    """Per country: the mean and deviation of log inflation, and the mean real log deposit return."""
+    """Per country, in logs: the mean and deviation of inflation, and the mean real return."""
     return (
         inflation_and_deposits(inflation, deposits)
         .where("inflation_rate_pct > -100 AND deposit_rate_pct > -100")
@@ -58,7 +58,8 @@ def market_segments(climates: DataFrame, segments: int = 4) -> DataFrame:
         for centre in sorted(_centres(points.select("point"), segments))
     )
     nearest = f"array_position(array({distances}), array_min(array({distances})))"
-    return points.selectExpr(*countries.columns, f"int({nearest if distances else 'NULL'}) AS segment")
+    segment = f"int({nearest if distances else 'NULL'}) AS segment"
+    return points.selectExpr(*countries.columns, segment)
 
 
 def _centres(points: DataFrame, count: int) -> list[list[float]]:

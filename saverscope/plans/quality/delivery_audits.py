@@ -14,7 +14,7 @@ from saverscope.sources.responses import (
     GOLD_CSV,
     GOLD_DAILY,
     Feed,
-    judge_responses,
+    decode_responses,
     observations,
     of_feeds,
     unloadable,
@@ -62,10 +62,10 @@ def quote_key_conflicts(quotes: DataFrame) -> DataFrame:
     )
 
 
-def rejection_summary(judged: DataFrame) -> DataFrame:
-    """Per feed and reason, how many judged responses could not load, and when."""
+def rejection_summary(decoded: DataFrame) -> DataFrame:
+    """Per feed and reason, how many decoded responses could not load, and when."""
     return (
-        unloadable(judged)
+        unloadable(decoded)
         .groupBy("feed", "outcome", "reason")
         .agg(
             F.expr("count(*) AS responses"),
@@ -76,13 +76,13 @@ def rejection_summary(judged: DataFrame) -> DataFrame:
     )
 
 
-def response_retry_plan(judged: DataFrame) -> DataFrame:
+def response_retry_plan(decoded: DataFrame) -> DataFrame:
     """The provider calls to make again: those whose every attempt failed or was rejected.
 
     An empty answer, such as that of a closed market, settles a call just as a loaded one does.
     """
     return (
-        judged.where("outcome != 'unknown_feed'")
+        decoded.where("outcome != 'unknown_feed'")
         .groupBy("feed", "base", "quote", "country", "range_start", "request_date")
         .agg(
             F.expr("count(*) AS attempts"),
@@ -102,7 +102,7 @@ def gold_source_reconciliation(responses: DataFrame, stored_gold: DataFrame) ->
         return f"cast(({latest}).value AS {GOLD_PRICES.value_type})"
 
     feeds = (GOLD_CSV, GOLD_DAILY)
-    delivered = observations(judge_responses(of_feeds(responses, feeds), feeds))
+    delivered = observations(decode_responses(of_feeds(responses, feeds), feeds))
     closes = "stored_close, csv_close, quote_close"
     return (
         union_all([stored_gold, delivered.withColumn("price_date", F.expr("date(period)"))])

@@ -10,7 +10,7 @@ from saverscope.plans.quality import delivery_audits, series_audits
 from saverscope.plans.quality.rules import STAGING_RULES
 from saverscope.plans.quality.series_audits import daily_observations
 from saverscope.sources.inputs import InputFolder
-from saverscope.sources.responses import judge_responses
+from saverscope.sources.responses import decode_responses
 
 
 def staging_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,13 @@ def quote_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why landed responses cannot load, counted per feed and reason."""
     responses = InputFolder(spark, data_dir).read("feed_responses")
-    return delivery_audits.rejection_summary(judge_responses(responses))
+    return delivery_audits.rejection_summary(decode_responses(responses))
 
 
 def response_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider calls that never got a usable answer, and so must be made again."""
     responses = InputFolder(spark, data_dir).read("feed_responses")
-    return delivery_audits.response_retry_plan(judge_responses(responses))
+    return delivery_audits.response_retry_plan(decode_responses(responses))
 
 
 def gold_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

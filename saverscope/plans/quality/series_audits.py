@@ -64,7 +64,8 @@ def backfill_gap_plan(observations: DataFrame) -> DataFrame:
     usable = observations.where("value > 0")
     spans = with_last_valid_day(usable, _SERIES, "obs_date", overall(usable, "max(obs_date)"))
     # A weekend value does not interrupt a gap, so the spans between two weekday values are joined.
-    run = F.expr("max(if(weekday(obs_date) < 5, obs_date, NULL))").over(in_order(_SERIES, "obs_date"))
+    last_weekday = F.expr("max(if(weekday(obs_date) < 5, obs_date, NULL))")
+    run = last_weekday.over(in_order(_SERIES, "obs_date"))
     return (
         spans.withColumn("run", run)
         .groupBy(*_LABELS, "run")
@@ -134,5 +135,6 @@ def cross_rate_check(fx: DataFrame, tolerance: float = 0.01) -> DataFrame:
         "median AS median_rate",
         "row_count AS peer_count",
         f"""row_count >= {_MIN_VALUES_FOR_A_MEDIAN} AND
-            implied_rate / median NOT BETWEEN {1 - tolerance}D AND {1 + tolerance}D AS is_outlier""",
+            implied_rate / median NOT BETWEEN {1 - tolerance}D AND {1 + tolerance}D
+            AS is_outlier""",
     )

@@ -1,7 +1,8 @@
 -- uses: daily_observations
 WITH usable AS (
-    SELECT *, obs_date - lag(obs_date) OVER (PARTITION BY table_name, series, base ORDER BY obs_date)
-                  AS gap
+    SELECT *,
+           obs_date - lag(obs_date) OVER (PARTITION BY table_name, series, base ORDER BY obs_date)
+               AS gap
     FROM daily_observations WHERE value > 0
 )
 SELECT table_name, o.series, o.base, count(*) AS row_count, count(u.value) AS usable_count,

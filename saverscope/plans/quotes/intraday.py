@@ -90,6 +90,6 @@ def asof_quote_at_request(requests: DataFrame, markets: DataFrame, quotes: DataF
 
 
 def _live_series(quotes: DataFrame) -> tuple[Chunks, DataFrame]:
-    live = live_quotes(quotes)
+    live = live_quotes(quotes).select(*_QUOTE_COLUMNS, "rate")
     chunks = Chunks.sample(live, PAIR, QUOTE_ORDER)
-    return chunks, chunks.one_per_position(live, "max(rate) AS rate")
+    return chunks, chunks.one_per_position(live)

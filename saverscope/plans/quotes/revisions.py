@@ -25,11 +25,9 @@ def fx_revision_history(quotes: DataFrame) -> DataFrame:
     def with_previous_rate(rows: DataFrame, in_time: WindowSpec) -> DataFrame:
         return rows.withColumn("previous", F.lag("rate").over(in_time))
 
-    complete = complete_quotes(quotes)
+    complete = complete_quotes(quotes).drop("source")
     chunks = Chunks.sample(complete, _KEY, ["fetched_at"])
-    instants = chunks.one_per_position(
-        complete, "max(quote_id) AS quote_id", "max_by(rate, quote_id) AS rate"
-    )
+    instants = chunks.one_per_position(complete, tie_break=["quote_id"])
     starts = chunks.look_back(instants, 1, with_previous_rate).where("NOT rate <=> previous")
     with_neighbours = chunks.carry(
         starts,

@@ -1,6 +1,6 @@
 """Decoding and validating the raw responses that data providers returned.
 
-Every distinct response is judged on its own row, in one pass over all feeds, so one bad entry
+Every distinct response is decoded on its own row, in one pass over all feeds, so one bad entry
 rejects its own response and no other. A feed declares only how its body becomes a list of text
 entries; typing and validation are shared.
 """
@@ -80,7 +80,8 @@ def _gold_quote_entries() -> str:
         is_zero = f"try_cast(to_json({member}) AS DOUBLE) <=> 0"
         return f"CASE WHEN NOT {is_zero} THEN {json_as(member, 'string')} END"
 
-    price = f"coalesce({unless_zero('reply.price_close')}, {unless_zero('reply.close')}, reply.price)"
+    closes = f"{unless_zero('reply.price_close')}, {unless_zero('reply.close')}"
+    price = f"coalesce({closes}, reply.price)"
     entry = _entry(f"'{GOLD_SYMBOL}'", "string(request_date)", price)
     return bind(
         "reply",
@@ -171,7 +172,7 @@ def of_feeds(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return responses.where(_is_one_of(feeds))
 
 
-def judge_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def decode_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Each distinct response with its `outcome`, the `reason` it cannot load, and its `entries`.
 
     The outcome is `unknown_feed`, `failed` (the call did not succeed), `empty` (a good body with
@@ -201,14 +202,14 @@ def judge_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     )
 
 
-def observations(judged: DataFrame) -> DataFrame:
+def observations(decoded: DataFrame) -> DataFrame:
     """One row per entry of each accepted response."""
-    return judged.selectExpr(
+    return decoded.selectExpr(
         "response_id", "feed", "inline(CASE WHEN reason IS NULL THEN entries END)", "fetched_at"
     )
 
 
-def response_deliveries(judged: DataFrame, table: SeriesTable) -> DataFrame:
+def response_deliveries(decoded: DataFrame, table: SeriesTable) -> DataFrame:
     """The accepted entries for one stored table, in the shape in which they are merged into it."""
     feeds = [feed for feed in FEEDS if feed.table is table]
     key = {
@@ -217,7 +218,7 @@ def response_deliveries(judged: DataFrame, table: SeriesTable) -> DataFrame:
         "rate_type": f"'{DEPOSIT}'",
         table.period: f"cast(period AS {table.period_type})",
     }
-    return observations(of_feeds(judged, feeds)).selectExpr(
+    return observations(of_feeds(decoded, feeds)).selectExpr(
         *(f"{key[name]} AS {name}" for name in table.key),
         f"cast(value AS {table.value_type}) AS {table.value}",
         f"{_by_feed(feeds, lambda feed: repr(feed.source))} AS source",
@@ -226,15 +227,15 @@ def response_deliveries(judged: DataFrame, table: SeriesTable) -> DataFrame:
     )
 
 
-def unloadable(judged: DataFrame) -> DataFrame:
+def unloadable(decoded: DataFrame) -> DataFrame:
     """The failed, rejected and unknown responses, whole and with their reason."""
-    return judged.where("reason IS NOT NULL").drop("entries", "deliveries")
+    return decoded.where("reason IS NOT NULL").drop("entries", "deliveries")
 
 
-def response_outcomes(judged: DataFrame) -> DataFrame:
+def response_outcomes(decoded: DataFrame) -> DataFrame:
     """One row per distinct response: its outcome, the rows it gives and how often it landed."""
     row_count = "bigint(if(reason IS NULL, array_size(entries), 0)) AS row_count"
-    return judged.selectExpr("response_id", "feed", "outcome", row_count, "deliveries")
+    return decoded.selectExpr("response_id", "feed", "outcome", row_count, "deliveries")
 
 
 def _is_one_of(feeds: Sequence[Feed]) -> str:

@@ -225,7 +225,9 @@ def _request(dice):
 
     country = dice.choice(["NG", dice.choice(_MARKETS)[0]])
     return {
-        "route": _mostly(dice, dice.choice(list(ROUTES)), "indicators", "FX_LATEST", "fx_volatility"),
+        "route": _mostly(
+            dice, dice.choice(list(ROUTES)), "indicators", "FX_LATEST", "fx_volatility"
+        ),
         "country": _mostly(dice, country, None, "ng", " NG", "éé", "UNLISTED"),
         "base": _mostly(dice, dice.choice(["USD", "gbp", None]), "CHF", " USD", ""),
         "start_date": day(),

@@ -193,7 +193,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         if pa.types.is_floating(field.type):
             x, y = left.to_numpy(), right.to_numpy()
             noise = np.minimum(1e-9 * np.abs(y) + 1e-11, 1e-4 + 1e-14 * np.abs(y))
-            same = (np.abs(x - y) <= noise) | (left.is_null().to_numpy() & right.is_null().to_numpy())
+            both_null = left.is_null().to_numpy() & right.is_null().to_numpy()
+            same = (np.abs(x - y) <= noise) | both_null
         else:
             same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
         wrong = np.flatnonzero(~same)[:3]

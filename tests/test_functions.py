@@ -40,7 +40,8 @@ def test_rounded_ratio_tells_a_tie_from_a_near_miss_that_doubles_cannot(spark):
 
 
 def test_rounded_change_has_no_negative_zero_and_is_null_from_zero(spark):
-    rows = frame(spark, [("99999.99", "100000"), ("1", "0")], "new decimal(14,2), old decimal(14,2)")
+    changes = [("99999.99", "100000"), ("1", "0")]
+    rows = frame(spark, changes, "new decimal(14,2), old decimal(14,2)")
     assert repr(rows_of(rows.select(rounded_change_pct("new", "old")))) == "[(None,), (0.0,)]"
 
 
@@ -65,7 +66,8 @@ def test_compounding_skips_nulls_and_ends_at_minus_100_percent(spark):
 
 
 def test_calendars_include_both_ends_and_are_empty_when_reversed(spark):
-    rows = frame(spark, [("2024-01-31", "2024-03-01"), ("2024-05-02", "2024-05-01")], "a date, b date")
+    bounds = [("2024-01-31", "2024-03-01"), ("2024-05-02", "2024-05-01")]
+    rows = frame(spark, bounds, "a date, b date")
     assert len(rows_of(rows.select(each_day("a", "b")))) == 31
     assert rows_of(rows.select(each_month("a", "b"))) == [(date(2024, m, 1),) for m in (1, 2, 3)]
 

@@ -47,7 +47,8 @@ def test_savings_plan_growth_reproduces_the_final_value(spark, folder):
         usd, gold, index = months.sort_values("month_end").iloc[:, 2:5].to_numpy(float).T
         for asset, prices in {"usd": usd, "gold": gold * usd, "index": index}.items():
             if len(prices) > 1:
-                expected[country, asset] = len(prices) - 1, (10_000 / prices[:-1]).sum() * prices[-1]
+                units = (10_000 / prices[:-1]).sum()
+                expected[country, asset] = len(prices) - 1, units * prices[-1]
 
     found = rows_of(queries.savings_plan_yield(spark, folder))
     assert [row[:2] for row in found] == sorted(expected)
@@ -75,7 +76,8 @@ def test_no_mix_on_a_fine_grid_varies_less(spark, folder):
 def test_return_quantiles_are_within_their_rank_error(spark, folder):
     returns = stated(folder, "daily_log_returns").to_pandas()
     months = returns["rate_date"].map(lambda day: day.replace(day=1))
-    groups = {key: np.sort(xs) for key, xs in returns.groupby(["base_currency", months])["log_return"]}
+    pooled = returns.groupby(["base_currency", months])["log_return"]
+    groups = {key: np.sort(xs) for key, xs in pooled}
     found = rows_of(queries.approx_return_quantiles(spark, folder))
     assert [row[:3] for row in found] == [(*key, len(xs)) for key, xs in groups.items()]
     for base, month, count, *estimates in found:
@@ -89,7 +91,8 @@ def test_coverage_estimates_are_within_five_percent(spark, folder):
     exact = """
         SELECT coalesce(day::VARCHAR, 'all'), count(*),
                count(DISTINCT (base_currency, target_currency)),
-               count(DISTINCT (base_currency, target_currency, rate_date)) FILTER (rate_date NOTNULL),
+               count(DISTINCT (base_currency, target_currency, rate_date))
+                   FILTER (rate_date IS NOT NULL),
                count(DISTINCT quote_id)
         FROM (SELECT *, fetched_at::DATE AS day FROM fx_quotes) GROUP BY ROLLUP (day) ORDER BY 1"""
     expected = database(folder).sql(exact).fetchall()
@@ -107,7 +110,8 @@ def check_neighbours(spark, folder):
     cosines = unit @ unit.T
     exact = set()
     for currency, row in cosines.round(12).iterrows():
-        close = sorted((-cosine, code) for code, cosine in row.drop(currency).items() if cosine >= 0.7)
+        others = row.drop(currency)
+        close = sorted((-cosine, code) for code, cosine in others.items() if cosine >= 0.7)
         exact.update((currency, code) for _, code in close[:5])
 
     found = rows_of(queries.approx_similar_currencies(spark, folder))

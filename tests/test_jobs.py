@@ -53,7 +53,8 @@ def test_the_quarantine_holds_each_unloadable_response_whole(warehouse_over, awk
     loads.screen_responses(warehouse, landed)
     bad = warehouse.read(loads.RESPONSE_OUTCOMES).where("outcome NOT IN ('accepted', 'empty')")
     quarantine = warehouse.read(loads.RESPONSE_QUARANTINE)
-    assert_same(quarantine.select(*landed.columns), landed.join(bad, "response_id", "semi").distinct())
+    expected = landed.join(bad, "response_id", "semi").distinct()
+    assert_same(quarantine.select(*landed.columns), expected)
     assert quarantine.where("reason IS NULL").isEmpty()
 
 
@@ -79,11 +80,13 @@ def test_a_later_load_rewrites_only_the_years_that_it_touches(warehouse_over, tm
         (2, None, "updated"),
         (3, "frankfurter", "inserted"),
     ]
-    assert rows_of(warehouse.read(loads.QUOTE_QUARANTINE), "quote_id", "reason") == [(3, "missing_rate")]
+    quarantine = warehouse.read(loads.QUOTE_QUARANTINE)
+    assert rows_of(quarantine, "quote_id", "reason") == [(3, "missing_rate")]
 
 
 def test_a_closed_market_publishes_nothing(warehouse_over, tmp_path):
-    call = {"country": "NG", "request_date": "2025-01-01", "status": 200, "fetched_at": "2025-01-02"}
+    day = "2025-01-01"
+    call = {"country": "NG", "request_date": day, "status": 200, "fetched_at": day}
     closed = [
         {**call, "feed": "gold_daily", "body": '{"error":"market closed"}'},
         {**call, "feed": "index_daily", "body": '{"success":true,"history":[]}'},
@@ -146,7 +149,10 @@ def test_rerun_loads_only_the_day_before_the_last_fetch(spark, sample_dir):
 
 def test_rerun_takes_a_run_date_and_days_back(warehouse_over, tmp_path):
     call = {"feed": "gold_daily", "status": 200, "fetched_at": "2025-01-09"}
-    landed = [{**call, "request_date": f"2025-01-0{d}", "body": f'{{"price":{d}}}'} for d in (2, 3, 8)]
+    landed = [
+        {**call, "request_date": date(2025, 1, day), "body": f'{{"price":{day}}}'}
+        for day in (2, 3, 8)
+    ]
     warehouse = warehouse_over(write_tables(tmp_path, feed_responses=landed))
     runs.rerun_single_day(warehouse, date(2025, 1, 5), days_back=2)
     stored = rows_of(warehouse.read("gold_prices"), "price_date", "close_usd")

@@ -51,8 +51,10 @@ def folder(tmp_path_factory):
             if rate is not None
         ],
         gold_prices=[{"price_date": p[0], "close_usd": p[3]} for p in PRICES if p[3]],
-        index_levels=[{"country": "NG", "index_date": p[0], "asi_value": p[4]} for p in PRICES if p[4]],
-        inflation=[{"country": "NG", "year": y, "inflation": rate} for y, rate in INFLATION.items()],
+        index_levels=[
+            {"country": "NG", "index_date": p[0], "asi_value": p[4]} for p in PRICES if p[4]
+        ],
+        inflation=[{"country": "NG", "year": y, "inflation": pct} for y, pct in INFLATION.items()],
         interest_rates=[
             {"country": "NG", "year": year, "rate_type": "deposit", "rate_pct": rate}
             for year, rate in DEPOSIT_RATES.items()
@@ -139,7 +141,8 @@ def test_a_single_lookup_answers_as_a_table_of_requests_does(spark, folder):
         expected = stated(folder, f"lookup_{route}")
         served = [name for name in expected.column_names if name not in ("request_id", "row_no")]
         assert len(expected) > 0
-        assert_same(lookup(InputFolder(spark, folder), route, **PARAMETERS), expected.select(served))
+        answer = lookup(InputFolder(spark, folder), route, **PARAMETERS)
+        assert_same(answer, expected.select(served))
 
     run_together(spark, [lambda route=route: compare(route) for route in ROUTES])
 

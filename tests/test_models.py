@@ -165,7 +165,8 @@ def test_planted_regime_switches_are_dated(spark, tmp_path):
         for day, rate in enumerate(100 * np.exp(np.cumsum(dice.normal(0, scale))))
     ]
     spells = queries.volatility_regimes(spark, write_tables(tmp_path, exchange_rates=rates))
-    found = rows_of(spells, "target_currency", "spell_no", "regime", f"datediff(start_date, '{start}')")
+    first_day = f"datediff(start_date, '{start}')"
+    found = rows_of(spells, "target_currency", "spell_no", "regime", first_day)
     assert found == [
         ("PEGGED", 1, "calm", 1),
         ("SHORT", 1, "calm", 1),

@@ -40,7 +40,8 @@ def test_latest_per_key_keeps_a_null_of_the_newest_row(spark):
 def test_ewma_matches_the_recursion_across_blocks(spark, decay):
     dice = random.Random(3)
     values = [dice.random() if n % 4000 < 3700 else 0.0 for n in range(13_000)]
-    rows = frame(spark, [("a", *row) for row in enumerate(values)], "name string, day int, x double")
+    days = [("a", day, value) for day, value in enumerate(values)]
+    rows = frame(spark, days, "name string, day int, x double")
     expected = [values[0]]
     for value in values[1:]:
         expected.append(decay * expected[-1] + (1 - decay) * value)
@@ -89,8 +90,7 @@ def test_a_crowd_of_copies_is_noticed_and_reduced(spark, series):
     chunks = Chunks.sample(crowded, ["name"], ["time"])
     assert chunks.is_crowded
     assert not Chunks.sample(series, ["name"], ["time"]).is_crowded
-    reduced = chunks.one_per_position(crowded, "max(value) AS value")
-    assert_same(reduced.drop(CHUNK), crowded.distinct())
+    assert_same(chunks.one_per_position(crowded).select(*crowded.columns), crowded.distinct())
 
 
 @pytest.mark.parametrize("size", [1, 60, 1000])
@@ -98,7 +98,9 @@ def test_asof_join_takes_the_whole_last_row_and_never_looks_ahead(spark, size):
     dice = random.Random(4)
     keys = ["a", "a", "a", "b", None]
     asks = [(dice.choice([*keys, "c"]), dice.randrange(60), n) for n in range(300)]
-    ticks = [(dice.choice(keys), dice.randrange(5, 60), n, dice.choice([n, None])) for n in range(300)]
+    ticks = [
+        (dice.choice(keys), dice.randrange(5, 60), n, dice.choice([n, None])) for n in range(300)
+    ]
     joined = asof_join(
         frame(spark, asks, "key string, asked int, ask int"),
         frame(spark, ticks + ticks[:20] * 4, "key string, seen int, tick int, value int"),
@@ -129,9 +131,10 @@ def test_medians_are_exact_whatever_the_sketch(spark, accuracy):
 def test_components_join_a_long_chain_and_a_wide_star(spark):
     chain = list(range(100, 164))
     random.Random(6).shuffle(chain)
-    edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(10, 99)), (1, 2), (2, 1), (3, 3)]
+    star = [(99, leaf) for leaf in range(10, 99)]
+    edges = [*zip(chain, chain[1:]), *star, (1, 2), (2, 1), (3, 3)]
     roots = dict(rows_of(connected_components(frame(spark, edges, "node int, other int"))))
-    assert roots == {2: 1, **dict.fromkeys(range(11, 100), 10), **dict.fromkeys(range(101, 164), 100)}
+    assert roots == {2: 1} | dict.fromkeys(range(11, 100), 10) | dict.fromkeys(range(101, 164), 100)
 
 
 def test_tiles_bring_every_two_members_together_once(spark):

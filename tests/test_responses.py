@@ -7,14 +7,14 @@ from decimal import Decimal
 import pytest
 
 from saverscope.sources.inputs import InputFolder
-from saverscope.sources.responses import judge_responses
+from saverscope.sources.responses import decode_responses
 from tests.support import write_tables
 
 ASKED = "2021-01-02"
 
 
 def page(*records: tuple[str, str]) -> str:
-    listed = (f'{{"country":{{"id":"NG"}},"date":{year},"value":{value}}}' for year, value in records)
+    listed = (f'{{"country":{{"id":"NG"}},"date":{y},"value":{value}}}' for y, value in records)
     return f"[{{}},[{','.join(listed)}]]"
 
 
@@ -43,7 +43,7 @@ CASES = [
     ("fx_range", '[{"date":"2021-02-29","rate":1}]', "bad_period"),
     ("fx_range", '[{"date":"2020-12-30\\n","rate":1}]', "bad_period"),
     ("fx_range", '[{"date":"2020-12-30","rate":1},{"date":"2020-12-30","rate":1}]', "repeated_key"),
-    ("index_daily", '{"success":true,"history":[{"date":"2020-11-30","value":0}]}', {"2020-11-30": "0"}),
+    ("index_daily", '{"success":true,"history":[{"date":"2021-01-02","value":0}]}', {ASKED: "0"}),
     ("index_daily", '{"success":false,"history":[{"date":"junk"}]}', {}),
     ("index_range", '{"success":true,"history":null}', {}),
     ("index_range", '{"success":true,"history":{}}', "malformed_body"),
@@ -56,7 +56,7 @@ CASES = [
     ("gold_daily", '{"error":null,"price":1780}', {}),
     ("gold_daily", '{"close":0}', {}),
     ("gold_daily", '{"close":"n/a","price":1780}', "bad_value"),
-    ("gold_csv", "Date,Open,Close\n2020-11-30,,1780\n2020-12-01,1781,\n2020-12-02", {"2020-11-30": "1780"}),
+    ("gold_csv", "Date,Open,Close\n2020-11-30,,7\n2020-12-01,8,\n2020-12-02", {"2020-11-30": "7"}),
     ("gold_csv", '\ufeff"Close",Note,Date\r\n\r\n"1",5" bar,2020-11-30\r\n', {"2020-11-30": "1"}),
     ("gold_csv", '\nNote,Date,Close\n"a,\n""b""",2020-11-30,2', {"2020-11-30": "2"}),
     ("gold_csv", f'Note,Date,Close\n"{"x," * 50_000}",2020-11-30,3', {"2020-11-30": "3"}),
@@ -75,16 +75,16 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def judged(spark, tmp_path_factory):
+def decoded(spark, tmp_path_factory):
     request = {"base": "USD", "quote": "NGN", "country": "NG", "request_date": ASKED, "status": 200}
-    landed = [{**request, "feed": feed, "body": body, "fetched_at": ASKED} for feed, body, _ in CASES]
+    landed = [{**request, "feed": f, "body": body, "fetched_at": ASKED} for f, body, _ in CASES]
     folder = write_tables(tmp_path_factory.mktemp("responses"), feed_responses=landed)
-    return judge_responses(InputFolder(spark, folder).read("feed_responses")).orderBy(1).collect()
+    return decode_responses(InputFolder(spark, folder).read("feed_responses")).orderBy(1).collect()
 
 
 @pytest.mark.parametrize("number", range(len(CASES)))
-def test_body_is_decoded_or_rejected(judged, number):
-    response, expected = judged[number], CASES[number][2]
+def test_body_is_decoded_or_rejected(decoded, number):
+    response, expected = decoded[number], CASES[number][2]
     if isinstance(expected, str):
         assert (response.outcome, response.reason) == ("rejected", expected)
     else:

@@ -27,7 +27,7 @@ from tests.support import (
 
 @pytest.fixture
 def replay(warehouse_over, awkward_dir, tmp_path):
-    """Feed a table to a stream in three shuffled parts, crashing once before `output` is written."""
+    """Stream a table in three shuffled parts, crashing once before `output` is published."""
 
     def run(start, source, output):
         tables = {name: pq.read_table(f"{awkward_dir}/{name}.parquet") for name in SCHEMAS}
@@ -97,7 +97,8 @@ def test_refresh_returns_the_final_annual_summary(spark, sample_dir):
 def test_a_running_stream_drops_a_month_whose_only_day_is_revised_to_zero(warehouse_over, tmp_path):
     def quote(number, rate):
         day = {"rate_date": "2025-01-31", "fetched_at": "2025-02-01"}
-        return {"quote_id": number, "base_currency": "USD", "target_currency": "NGN", "rate": rate, **day}
+        pair = {"base_currency": "USD", "target_currency": "NGN"}
+        return {"quote_id": number, "rate": rate, **pair, **day}
 
     warehouse = warehouse_over(write_tables(tmp_path, fx_quotes=[quote(1, "1.005")]))
     stream = boards.start_monthly_averages(warehouse, Pace(interval="100 milliseconds"))
