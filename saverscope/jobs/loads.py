@@ -18,6 +18,7 @@ from saverscope.operators.merge import merge_deliveries
 from saverscope.session import cached, run_together
 from saverscope.sources.quotes import quote_deliveries, rejected_quotes
 from saverscope.sources.responses import (
+    FEEDS,
     Feed,
     decode_responses,
     of_feeds,
