@@ -70,9 +70,9 @@ def merge_deliveries(
         .groupBy(*key)
         .agg(
             F.expr("min(id) AS id"),
-            F.expr("any_value(old) IGNORE NULLS AS old"),
-            F.expr("any_value(new) IGNORE NULLS AS new"),
-            F.expr("any_value(first_source) IGNORE NULLS AS first_source"),
+            F.expr("max(old) AS old"),
+            F.expr("max(new) AS new"),
+            F.expr("max(first_source) AS first_source"),
         )
         .withColumn("merge_action", F.expr(action))
         .selectExpr(

@@ -1,4 +1,8 @@
-"""A join that spreads its hot keys over many tasks."""
+"""A join that spreads its hot keys over many tasks.
+
+Adaptive execution splits skewed joins too, but it goes by shuffled bytes rather than by output,
+and passes over broadcast joins and joins whose input is an aggregate or a window.
+"""
 
 from __future__ import annotations
 
@@ -11,47 +15,12 @@ from saverscope.session import shuffle_partitions
 
 SALT = "_salt"
 
-# Only this many of the busiest keys are salted, which bounds the broadcast. Any other key holds
-# under a thousandth of the rows and is joined in the ordinary way.
+# Only this many of the busiest keys are salted, which bounds what is collected and broadcast. Any
+# other key holds under a thousandth of the rows and is joined in the ordinary way.
 MAX_HOT_KEYS = 1024
 _SALTS_PER_PARTITION = 8
 
 
-def salt_hot_keys(
-    many: DataFrame,
-    shared: DataFrame,
-    on: Sequence[str],
-    row_id: str,
-    rows_per_salt: int,
-    sized_by: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to both sides of a join, so that joining on it too gives the same result.
-
-    A key with more than `rows_per_salt` rows in `many` is dealt out over several salts by the
-    hash of `row_id`, and its rows in `shared` are repeated once per salt. Other keys get salt 0
-    and are not repeated. Where `many` is costly, `sized_by` can give a cheaper frame with about
-    the same keys to count them in.
-    """
-    counted = many if sized_by is None else sized_by
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(many.sparkSession)
-    hot_keys = F.broadcast(
-        counted.groupBy(*on)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*on, f"least(ceil(count / {rows_per_salt}), {most_salts}) AS _salts")
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot_keys, list(on), "left").selectExpr(*side.columns, f"{salt} AS {SALT}")
-
-    return (
-        salted(many, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))"),
-        salted(shared, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
-    )
-
-
 def salted_join(
     many: DataFrame,
     shared: DataFrame,
@@ -60,11 +29,47 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = 1000,
     sized_by: DataFrame | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of the rows of `many`.
 
-    Adaptive execution splits skewed joins too, but it goes by shuffled bytes, not by output, and
-    skips joins whose input is an aggregate or a window.
+    The keys are counted first, in `sized_by` if that is a cheaper frame with about the same keys.
+    One with more than `rows_per_salt` rows is dealt out over several salts by the hash of
+    `row_id`, and its rows in `shared` are repeated once per salt. Other keys are not repeated,
+    and without any hot key this is a plain join.
+
+    With `keep_salt`, a window that follows can include `SALT` and reuse the join's partitioning.
     """
-    left, right = salt_hot_keys(many, shared, on, row_id, rows_per_salt, sized_by)
-    return left.join(right, [*on, SALT], how).drop(SALT)
+    hot_keys = _hot_keys(many if sized_by is None else sized_by, on, rows_per_salt)
+    if hot_keys is None:
+        joined = many.join(shared, list(on), how)
+        return joined.withColumn(SALT, F.lit(0)) if keep_salt else joined
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        # A hot key's rows can be few in bytes and many in output, so their tasks are not left to
+        # be coalesced, or to be replaced by a broadcast.
+        return (
+            side.join(F.broadcast(hot_keys), list(on), "left")
+            .selectExpr(*side.columns, f"{salt} AS {SALT}")
+            .repartition(shuffle_partitions(side.sparkSession), *on, SALT)
+        )
+
+    left = salted(many, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
+    right = salted(shared, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    joined = left.join(right, [*on, SALT], how)
+    return joined if keep_salt else joined.drop(SALT)
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """The keys that need several salts, with how many in `_salts`, or None if there are none."""
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    busiest = (
+        rows.groupBy(*on)
+        .count()
+        .where(f"count > {rows_per_salt}")
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(*on, f"least(ceil(count / {rows_per_salt}), {most_salts}) AS _salts")
+    )
+    found = busiest.toArrow()
+    return rows.sparkSession.createDataFrame(found, busiest.schema) if len(found) else None

@@ -10,6 +10,7 @@ from saverscope.functions.statistics import compound_factor
 from saverscope.operators.frames import latest_per_key
 from saverscope.operators.series import before_now, in_order, so_far
 from saverscope.plans.marts.assets import anchored_spans, with_positions
+from saverscope.plans.marts.gold import GoldCalendar
 from saverscope.plans.marts.savings import (
     BASE_YEAR,
     POSITIVE_RETURN,
@@ -46,12 +47,13 @@ def market_overview(staged: Staging, principal: int = PRINCIPAL) -> DataFrame:
     )
     values = {"cash": f"{principal}D", **_POSITIONS}
     winners = " ".join(f"WHEN {value} THEN '{asset}'" for asset, value in values.items())
+    gold = GoldCalendar(staged.gold)
     last_days = (
-        anchored_spans(staged.markets, staged.fx, staged.gold, staged.index)
+        anchored_spans(staged.markets, staged.fx, gold, staged.index)
         .where("is_last")
         .withColumnRenamed("last_day", "price_date")
     )
-    assets = with_positions(last_days, staged.gold, principal).selectExpr(
+    assets = with_positions(last_days, gold, principal).selectExpr(
         "country",
         "anchor_date",
         "price_date AS as_of_date",
@@ -74,15 +76,16 @@ def real_asset_values(staged: Staging, principal: int = PRINCIPAL) -> DataFrame:
     as no inflation, and `years_missing` tells how many there have been.
     """
     years = "explode(sequence(year(first_day), year(last_day)))"
+    gold = GoldCalendar(staged.gold)
     year_ends = (
-        anchored_spans(staged.markets, staged.fx, staged.gold, staged.index)
+        anchored_spans(staged.markets, staged.fx, gold, staged.index)
         .withColumn("year", F.expr(years))
         .where("make_date(year, 12, 31) <= last_day OR is_last")
         .withColumn("price_date", F.expr("least(make_date(year, 12, 31), last_day)"))
     )
     since_anchor = so_far(in_order(["country"], "year"))
     return (
-        with_positions(year_ends, staged.gold, principal)
+        with_positions(year_ends, gold, principal)
         .join(staged.inflation, ["country", "year"], "left")
         .withColumns(
             {

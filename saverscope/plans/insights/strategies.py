@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saverscope.functions.parsing import bind
-from saverscope.operators.series import in_order
 
 HORIZONS_IN_DAYS = (30, 365, 1095)
 MONTHLY_PAYMENT = 10_000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from saverscope.functions.calendar import each_month
 from saverscope.operators.frames import latest_per_key, overall
 from saverscope.operators.series import in_order
-from saverscope.operators.skew import SALT, salt_hot_keys, salted_join
+from saverscope.operators.skew import SALT, salted_join
 from saverscope.plans.lookups.routes import (
     ACCEPTED,
     CURRENCY,
@@ -158,16 +158,12 @@ def _number_by_subject(route: Route, asked: DataFrame, served: DataFrame) -> Dat
     """Match requests with their subject's rows, and number the matches where they are made.
 
     The window shares the join's partitioning, so the output, which is far larger than either
-    input, is never shuffled. The partition count is fixed for the same reason.
+    input, is not shuffled.
     """
-    lane = [route.subject, SALT]
-    partitions = shuffle_partitions(asked.sparkSession)
-    requests, rows = (
-        side.repartition(partitions, *lane)
-        for side in salt_hot_keys(asked, served, [route.subject], "request_id", _RANGES_PER_SALT)
-    )
-    answers = in_order([*lane, "request_id"], *route.order)
-    matched = requests.join(rows, lane).where(_wanted(route))
+    matched = salted_join(
+        asked, served, [route.subject], "request_id", rows_per_salt=_RANGES_PER_SALT, keep_salt=True
+    ).where(_wanted(route))
+    answers = in_order([route.subject, SALT, "request_id"], *route.order)
     return matched.withColumn("row_no", F.row_number().over(answers))
 
 

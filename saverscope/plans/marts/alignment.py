@@ -8,14 +8,15 @@ looked up by date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saverscope.functions.calendar import each_day, each_month
+from saverscope.functions.calendar import each_month
 from saverscope.functions.numeric import simple_return
-from saverscope.operators.frames import overall, union_all
+from saverscope.operators.frames import union_all
 from saverscope.operators.series import in_order, period_last, so_far
 from saverscope.operators.skew import salted_join
+from saverscope.plans.marts.gold import GoldCalendar
 from saverscope.plans.marts.staging import dollar_rates
 from saverscope.sources.schemas import DOLLAR, PAIR
 
@@ -25,47 +26,13 @@ RETURN_OF = {"usd_rate": "usd_return", "gold_close_usd": "gold_return", "asi_val
 def for_each_market(markets: DataFrame, by_currency: DataFrame) -> DataFrame:
     """Give every `country` the rows of its `currency`; many countries may share one."""
     listed = markets.select("country", "currency")
-    return salted_join(listed, by_currency, ["currency"], "country", rows_per_salt=100).drop(
-        "currency"
-    )
-
-
-def gold_dates(gold: DataFrame) -> Column:
-    """The `first` and `last` date with a gold close, and the first of each year in `openings`."""
-    years = gold.groupBy(F.year("price_date")).agg(
-        F.expr("min(price_date) AS opening"), F.expr("max(price_date) AS closing")
-    )
-    return overall(
-        years,
-        "struct(min(opening) AS first, max(closing) AS last, collect_list(opening) AS openings)",
-    )
-
-
-def with_gold_asof(rows: DataFrame, gold: DataFrame, day: str) -> DataFrame:
-    """Add the latest `gold_date` and `gold_close_usd` on or before `day`; drop rows without one.
-
-    Gold is a single series with one close per date, so its filled calendar has 366 rows a year
-    at most and is safe to broadcast. Each year is filled on its own, up to the next opening.
-    """
-    dates = gold_dates(gold)
-    next_opening = "array_min(filter(dates.openings, opening -> opening > gold_date))"
-    last_day = f"coalesce(next_date - 1, {next_opening} - 1, gold_date)"
-    calendar = (
-        gold.selectExpr("price_date AS gold_date", "gold_close_usd", "year(price_date) AS year")
-        .withColumns(
-            {"next_date": F.lead("gold_date").over(in_order(["year"], "gold_date")), "dates": dates}
-        )
-        .withColumn("gold_day", each_day("gold_date", last_day))
-        .selectExpr("gold_day", "gold_date", "gold_close_usd")
-    )
-    return (
-        rows.withColumn("gold_day", F.least(day, dates["last"]))
-        .join(F.broadcast(calendar), "gold_day")
-        .drop("gold_day")
-    )
+    joined = salted_join(listed, by_currency, ["currency"], "country", rows_per_salt=32)
+    return joined.drop("currency")
 
 
-def price_spans(markets: DataFrame, fx: DataFrame, gold: DataFrame, index: DataFrame) -> DataFrame:
+def price_spans(
+    markets: DataFrame, fx: DataFrame, gold: GoldCalendar, index: DataFrame
+) -> DataFrame:
     """Per market, the runs `first_day` to `last_day` with one `usd_rate` and one `asi_value`.
 
     They start once all three series exist, and end at the latest date in gold, the index or the
@@ -93,15 +60,14 @@ def price_spans(markets: DataFrame, fx: DataFrame, gold: DataFrame, index: DataF
                 "next_day": F.lead("day").over(days),
             }
         )
-        .withColumn("gold", gold_dates(gold))
         .where("usd_rate IS NOT NULL AND asi_value IS NOT NULL")
         .selectExpr(
             "country",
             "day",
             "usd_rate",
             "asi_value",
-            "greatest(day, gold.first) AS first_day",
-            "coalesce(next_day - 1, greatest(day, gold.last)) AS last_day",
+            f"greatest(day, {gold.first_date}) AS first_day",
+            f"coalesce(next_day - 1, greatest(day, {gold.last_date})) AS last_day",
             "next_day IS NULL AS is_last",
         )
         .where("first_day <= last_day")
@@ -116,10 +82,11 @@ def month_end_returns(
     The unfinished last month counts, a month without news has returns of zero, and gold stays
     in dollars.
     """
+    closes = GoldCalendar(gold)
     spans = price_spans(
         markets,
         period_last(fx, PAIR, "rate_date", "rate", "month"),
-        gold,
+        closes,
         period_last(index, ["country"], "index_date", "asi_value", "month"),
     )
     month_ends = (
@@ -129,7 +96,7 @@ def month_end_returns(
     )
     previous = F.lag(F.struct(*RETURN_OF)).over(in_order(["country"], "month_end"))
     return (
-        with_gold_asof(month_ends, gold, "month_end")
+        closes.attach(month_ends, "month_end")
         .withColumn("previous", previous)
         .select(
             "country",

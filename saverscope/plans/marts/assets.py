@@ -12,18 +12,11 @@ from saverscope.functions.numeric import rounded_change_pct, rounded_ratio
 from saverscope.functions.statistics import correlation
 from saverscope.operators.frames import union_all
 from saverscope.operators.series import in_order, so_far, with_last_valid_day
-from saverscope.plans.marts.alignment import (
-    for_each_market,
-    gold_dates,
-    month_end_returns,
-    price_spans,
-    with_gold_asof,
-)
+from saverscope.plans.marts.alignment import for_each_market, month_end_returns, price_spans
+from saverscope.plans.marts.gold import GoldCalendar, local_gold_prices
 from saverscope.plans.marts.savings import PRINCIPAL
 from saverscope.plans.marts.staging import dollar_rates
 
-GRAMS_PER_TROY_OUNCE = "31.1035"
-
 CORRELATED_RETURNS = {
     "usd_gold_correlation": ("usd_return", "gold_return"),
     "usd_asi_correlation": ("usd_return", "asi_return"),
@@ -32,7 +25,7 @@ CORRELATED_RETURNS = {
 
 
 def anchored_spans(
-    markets: DataFrame, fx: DataFrame, gold: DataFrame, index: DataFrame
+    markets: DataFrame, fx: DataFrame, gold: GoldCalendar, index: DataFrame
 ) -> DataFrame:
     """`price_spans` with the market's first day, `anchor_date`, and its three prices then."""
     spans = so_far(in_order(["country"], "day"))
@@ -44,15 +37,15 @@ def anchored_spans(
         }
     )
     return (
-        with_gold_asof(anchored, gold, "anchor_date")
+        gold.attach(anchored, "anchor_date")
         .withColumnRenamed("gold_close_usd", "anchor_gold")
         .drop("gold_date")
     )
 
 
-def with_positions(days: DataFrame, gold: DataFrame, principal: int = PRINCIPAL) -> DataFrame:
+def with_positions(days: DataFrame, gold: GoldCalendar, principal: int = PRINCIPAL) -> DataFrame:
     """Value the three investments for `anchored_spans` rows on a `price_date` within the span."""
-    return with_gold_asof(days, gold, "price_date").withColumns(
+    return gold.attach(days, "price_date").withColumns(
         {
             "usd_position": rounded_ratio(["usd_rate"], ["anchor_usd"], principal),
             "gold_position": rounded_ratio(
@@ -70,9 +63,10 @@ def returns_comparison(
 
     It is invested on the first day on which the market has all three prices.
     """
-    spans = anchored_spans(markets, fx, gold, index)
+    closes = GoldCalendar(gold)
+    spans = anchored_spans(markets, fx, closes, index)
     days = spans.withColumn("price_date", each_day("first_day", "last_day"))
-    return with_positions(days, gold, principal).selectExpr(
+    return with_positions(days, closes, principal).selectExpr(
         "country",
         "price_date",
         "usd_rate",
@@ -84,25 +78,17 @@ def returns_comparison(
     )
 
 
-def local_gold_prices() -> dict[str, Column]:
-    """Gold per ounce and per gram in local currency, from `gold_close_usd` and `usd_rate`."""
-    ounce = ["gold_close_usd", "usd_rate"]
-    return {
-        "gold_price_per_oz": rounded_ratio(ounce),
-        "gold_price_per_gram": rounded_ratio(ounce, [GRAMS_PER_TROY_OUNCE]),
-    }
-
-
 def gold_local_price(markets: DataFrame, fx: DataFrame, gold: DataFrame) -> DataFrame:
     """Every gold close in every market's currency, at the latest dollar rate known that day."""
-    dates = gold_dates(gold)
-    spans = with_last_valid_day(dollar_rates(fx), ["currency"], "rate_date", dates["last"])
+    calendar = GoldCalendar(gold)
+    end = F.expr(calendar.last_date)
+    spans = with_last_valid_day(dollar_rates(fx), ["currency"], "rate_date", end)
+    days = each_day(f"greatest(rate_date, {calendar.first_date})", "last_day")
     # One close per date, so the calendar bounds this broadcast.
     closes = F.broadcast(gold.select("price_date", "gold_close_usd"))
     return (
         for_each_market(markets, spans)
-        .withColumn("first_day", F.greatest("rate_date", dates["first"]))
-        .withColumn("price_date", each_day("first_day", "last_day"))
+        .withColumn("price_date", days)
         .join(closes, "price_date")
         .selectExpr("country", "price_date", "gold_close_usd", "usd_rate")
         .withColumns(local_gold_prices())

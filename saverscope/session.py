@@ -101,8 +101,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. Their lineage stays, so lost blocks are recomputed."""
+    # Without this, a small cached result keeps one block per shuffle partition.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_defaults(rows.sparkSession, coalescing):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -177,7 +177,8 @@ def decode_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Dat
 
     The outcome is `unknown_feed`, `failed` (the call did not succeed), `empty` (a good body with
     nothing to load), `rejected` or `accepted`. Redeliveries are counted in `deliveries` first.
-    That shuffle costs far less than parsing, and spreads the parsing evenly over the cluster.
+    That shuffle costs far less than parsing, and spreads the parsing evenly over the cluster. Only
+    the responses that cannot load keep their body.
     """
     entries = f"CASE WHEN status = {HTTP_OK} THEN {_by_feed(feeds, _typed_entries)} END"
     reason = f"""
@@ -198,7 +199,7 @@ def decode_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Dat
         .agg(F.expr("count(*) AS deliveries"))
         .withColumn("entries", F.expr(entries))
         .withColumn("reason", F.expr(f"explode_outer(array({reason}))"))
-        .withColumn("outcome", F.expr(outcome))
+        .withColumns({"outcome": F.expr(outcome), "body": F.expr("nvl2(reason, body, NULL)")})
     )
 
 

@@ -80,7 +80,11 @@ class Warehouse:
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        schema = StructType.fromJson(version.schema)
+        if not paths:
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*blanks).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def create(self, name: str, schema: str) -> None:
         """Publish an empty table, unless the table exists."""

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saverscope.functions.calendar import hour_start
-from saverscope.plans.marts.alignment import with_gold_asof
-from saverscope.plans.marts.assets import local_gold_prices
+from saverscope.plans.marts.gold import GoldCalendar, local_gold_prices
 from saverscope.plans.marts.staging import Staging
 from saverscope.sources.quotes import live_quotes
 from saverscope.sources.responses import HTTP_OK
@@ -32,11 +31,8 @@ def start_gold_pricing(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streaming
     """Price gold on every live dollar quote, at the last stored close, into `GOLD_QUOTES`."""
 
     def price(quotes: DataFrame) -> None:
-        priced = (
-            with_gold_asof(quotes, Staging(warehouse).gold, "rate_date")
-            .drop("rate_date")
-            .withColumns(local_gold_prices())
-        )
+        gold = GoldCalendar(Staging(warehouse).gold)
+        priced = gold.attach(quotes, "rate_date").drop("rate_date").withColumns(local_gold_prices())
         warehouse.append_new(GOLD_QUOTES, priced, "quote_id", _FETCH_DAY)
 
     dollar_quotes = (
