@@ -157,8 +157,8 @@ def _wanted(route: Route) -> Column:
 def _number_by_subject(route: Route, asked: DataFrame, served: DataFrame) -> DataFrame:
     """Match requests with their subject's rows, and number the matches where they are made.
 
-    The window shares the join's partitioning, so the output, which is far larger than either
-    input, is not shuffled.
+    The window shares the partitioning of a salted or shuffled join, so that the output, which is
+    far larger than either input, is not shuffled.
     """
     matched = salted_join(
         asked, served, [route.subject], "request_id", rows_per_salt=_RANGES_PER_SALT, keep_salt=True

@@ -1,8 +1,9 @@
 """Calm and turbulent regimes of each currency pair.
 
 Each pair gets a two-state hidden Markov model in which daily returns are normal with a deviation
-that depends on the state. Spark prepares the returns, hands whole pairs to its tasks, which the
-calendar bounds, and cuts the fitted states into spells; only the fitting recursion is NumPy.
+that depends on the state, apart from rare jumps. Spark prepares the returns, hands whole pairs to
+its tasks, which the calendar bounds, and cuts the fitted states into spells; only the fitting
+recursion is NumPy.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saverscope.functions.calendar import weekdays_before
 from saverscope.functions.statistics import annualised_pct
 from saverscope.operators.series import in_order, so_far
 from saverscope.operators.tiles import ship_by_value
@@ -26,9 +28,9 @@ MIN_MOVES = 30
 
 _MAX_ITERATIONS = 30
 _CONVERGED_GAIN = 0.1
-# Moves are capped at this many times the pair's median move, so that one slipped decimal point
-# cannot become a regime of its own.
-_LARGEST_MOVE = 12.0
+# The density of a jump, which is the same for any size and in both states. A one-off devaluation
+# or a slipped decimal point is therefore no evidence of turbulence.
+_JUMP_DENSITY = 0.002
 # Imaginary transitions added to the observed ones: regimes last for weeks rather than days.
 _PRIOR_TRANSITIONS = np.array([[20.0, 1.0], [1.0, 20.0]])
 
@@ -37,8 +39,9 @@ def volatility_regimes(fx: DataFrame) -> DataFrame:
     """One row per pair and spell of consecutive returns in the same `regime`.
 
     `start_date` is the date of the switch into the spell, `volatility_pct` its annualised
-    volatility and `confidence` the mean probability of its regime. A pair for which two regimes
-    are no better than one, by the Bayesian information criterion, has a single calm spell.
+    volatility, jumps included, and `confidence` the mean probability of its regime. A pair for
+    which two regimes are no better than one, by the Bayesian information criterion, has a single
+    calm spell. A return that spans several weekdays is scaled down to one.
     """
 
     @F.pandas_udf("array<double>")
@@ -46,8 +49,12 @@ def volatility_regimes(fx: DataFrame) -> DataFrame:
         return returns.map(turbulence_probabilities)
 
     days = in_order(PAIR, "rate_date")
+    weekday = weekdays_before("rate_date")
+    # Fitting is heavy for the bytes that it reads, so the partitions must not be coalesced.
+    spread = fx.repartition(shuffle_partitions(fx.sparkSession), *PAIR)
     return (
-        daily_log_returns(fx.repartition(shuffle_partitions(fx.sparkSession), *PAIR))
+        daily_log_returns(spread.withColumn("gap", weekday - F.lag(weekday).over(days)))
+        .withColumn("log_return", F.expr("log_return / sqrt(greatest(gap, 1))"))
         .groupBy(*PAIR)
         .agg(F.expr("sort_array(collect_list(struct(rate_date, log_return))) AS day"))
         .withColumn("turbulence", turbulence("day.log_return"))
@@ -69,31 +76,39 @@ def volatility_regimes(fx: DataFrame) -> DataFrame:
 
 def turbulence_probabilities(returns: np.ndarray) -> np.ndarray:
     """Each day's chance of turbulence in one pair, fitted by expectation-maximisation."""
-    moves = np.abs(returns)
-    if np.count_nonzero(moves) < MIN_MOVES:
+    moves = returns[returns != 0] ** 2
+    if len(moves) < MIN_MOVES:
         return np.zeros(len(returns))
-    squares = np.minimum(moves, _LARGEST_MOVE * np.median(moves[moves > 0])) ** 2
-    squares /= squares.mean()
-    variances, transitions, likelihood = np.array([0.4, 2.5]), _PRIOR_TRANSITIONS, -np.inf
+    typical, large = np.quantile(moves, [0.5, 0.95])
+    squares = returns**2 / typical
+    _, one_regime = _fit(squares, np.array([2.0]))
+    turbulence, two_regimes = _fit(squares, np.array([1.0, large / typical]))
+    is_better = two_regimes - one_regime > 1.5 * np.log(len(squares))
+    return turbulence if is_better else np.zeros(len(returns))
+
+
+def _fit(squares: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, float]:
+    """From one or two starting variances: the wilder state's probabilities, and the likelihood."""
+    transitions, likelihood = _PRIOR_TRANSITIONS, -np.inf
     for _ in range(_MAX_ITERATIONS):
-        states, switches, fitted = _smooth(squares, variances, transitions)
-        variances = np.maximum(states @ squares / np.maximum(states.sum(axis=1), 1e-9), 1e-3)
-        transitions = switches + _PRIOR_TRANSITIONS
+        normal = np.exp(-squares / (2 * variances[:, None])) / np.sqrt(variances[:, None])
+        density = normal + _JUMP_DENSITY
+        if len(variances) == 1:
+            states, fitted = np.ones_like(density), np.log(density).sum()
+        else:
+            states, switches, fitted = _smooth(density, transitions)
+            transitions = switches + _PRIOR_TRANSITIONS
+        weights = states * normal / density
+        variances = np.maximum(weights @ squares / np.maximum(weights.sum(axis=1), 1e-9), 1e-3)
         gain, likelihood = fitted - likelihood, fitted
         if gain < _CONVERGED_GAIN:
             break
-    one_regime = -len(squares) / 2
-    if likelihood - one_regime < 1.5 * np.log(len(squares)):
-        return np.zeros(len(returns))
-    return states[variances.argmax()]
+    return states[variances.argmax()], likelihood
 
 
-def _smooth(
-    squares: np.ndarray, variances: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
+def _smooth(density: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The forward-backward pass: state probabilities, expected transitions and log likelihood."""
     moves = transitions / transitions.sum(axis=1, keepdims=True)
-    density = np.exp(-squares / (2 * variances[:, None])) / np.sqrt(variances[:, None]) + 1e-12
     forward = _filter(moves, density)
     backward = _filter(moves.T, density[:, ::-1])[:, ::-1]
     predicted = np.column_stack([(0.5, 0.5), moves.T @ forward[:, :-1]])

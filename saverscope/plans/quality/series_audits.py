@@ -119,7 +119,8 @@ def cross_rate_check(fx: DataFrame, tolerance: float = 0.01) -> DataFrame:
     rates = (F.expr(f"max(if(base_currency = '{b}', rate, NULL)) AS {b}") for b in BASE_CURRENCIES)
     # The three passes below all read this one shuffle.
     implied = (
-        fx.groupBy("target_currency", "rate_date")
+        fx.where("rate_date IS NOT NULL")
+        .groupBy("target_currency", "rate_date")
         .agg(*rates)
         .withColumns({base: growth(base, DOLLAR) for base in crosses})
         .unpivot(["target_currency", "rate_date"], crosses, "base_currency", "implied_rate")

@@ -30,6 +30,8 @@ from saverscope.sources.inputs import InputFolder
 PART = "part"
 # The partition expression of a table that is rewritten as a whole.
 WHOLE_TABLE = "'all'"
+# A partition that appends have scattered over this many folders is gathered into one.
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -117,8 +119,11 @@ class Warehouse:
         folders = dict(previous.folders) if previous else {}
         fresh = rows.distinct()
         if folders:
-            known = self.read(name, partitions_of(rows, partition_by)).select(row_id)
-            fresh = fresh.join(known, row_id, "left_anti").select(*rows.columns)
+            touched = partitions_of(rows, partition_by) & folders.keys()
+            known = self.read(name, touched).select(row_id)
+            scattered = {p for p in touched if len(folders[p]) >= MAX_FOLDERS_PER_PARTITION}
+            fresh = self.read(name, scattered).unionByName(fresh.join(known, row_id, "left_anti"))
+            folders |= dict.fromkeys(scattered, [])
         fresh = fresh.withColumn(PART, F.expr(partition_by)).hint("rebalance", PART)
         for partition, added in self._write_parts(name, fresh).items():
             folders[partition] = [*folders.get(partition, []), *added]

@@ -177,11 +177,19 @@ def test_planted_regime_switches_are_dated(spark, tmp_path):
     ]
 
 
-def test_a_slipped_decimal_point_does_not_hide_the_regimes():
+def test_a_slipped_decimal_point_neither_hides_a_regime_nor_makes_one():
     turbulent = np.repeat([False, True, False, True], 150)
     returns = np.random.default_rng(11).normal(0, np.where(turbulent, 0.012, 0.004))
     returns[50:52] = np.log(10), -np.log(10)
-    assert np.mean((regimes.turbulence_probabilities(returns) > 0.5) == turbulent) > 0.95
+    found = regimes.turbulence_probabilities(returns) > 0.5
+    assert np.mean(found == turbulent) > 0.95
+    assert not found[40:60].any()
+
+
+def test_a_broken_peg_is_turbulent():
+    floating = np.random.default_rng(12).normal(0, 0.01, 100)
+    returns = np.concatenate([np.zeros(400), [0.01], floating])
+    assert list(regimes.turbulence_probabilities(returns) > 0.5) == list(returns != 0)
 
 
 def test_spells_alternate_and_cover_every_return(spark, folder):

@@ -61,6 +61,14 @@ def test_appending_adds_each_id_once(spark, warehouse):
     assert rows_of(warehouse.read("log")) == [(1,), (2,), (3,)]
 
 
+def test_a_scattered_partition_is_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("saverscope.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 2)
+    for last in range(1, 6):
+        warehouse.append_new("log", spark.range(last), "id", "'today'")
+        assert len(warehouse.version("log").folders["today"]) <= 2
+    assert rows_of(warehouse.read("log")) == [(n,) for n in range(5)]
+
+
 def test_an_unpublished_table_is_named_in_the_error(warehouse):
     assert not warehouse.has("fx_history")
     with pytest.raises(LookupError, match="fx_history"):
