@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 from saverscope.jobs import loads, publishing, runs
 from saverscope.plans.lookups.routes import PARAMETER_TYPES, ROUTES
 from saverscope.plans.lookups.serving import RequestError, lookup
-from saverscope.queries import QUERIES
+from saverscope.queries import READ_ONLY_QUERIES
 from saverscope.session import build_session, local_settings
 from saverscope.sources.inputs import InputFolder, read_gold_csv_files
 from saverscope.sources.responses import FEEDS, GOLD_CSV
-from saverscope.sources.warehouse import Warehouse
+from saverscope.sources.warehouse import MissingTable, Warehouse
 from saverscope.streaming import boards, ingest, ledgers
 from saverscope.streaming.runner import Pace
 
 logger = logging.getLogger(__name__)
 
+EXIT_USAGE = 2
 EXIT_RULES_FAILED = 3
 EXIT_REQUEST_REFUSED = 4
 
@@ -108,8 +109,8 @@ def ask(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 
 def query(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a ready-made query on the input folder."""
-    _deliver(QUERIES[args.name](warehouse.spark, args.input), args)
+    """Run a ready-made query on the current tables."""
+    _deliver(READ_ONLY_QUERIES[args.name](warehouse.spark, warehouse), args)
 
 
 def table(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -157,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, kind in PARAMETER_TYPES.items():
         command.add_argument(f"--{name.replace('_', '-')}", type=_PARSERS[kind])
 
-    for run, names in ((query, QUERIES), (table, None)):
+    for run, names in ((query, READ_ONLY_QUERIES), (table, None)):
         command = add(run, needs_warehouse=run is table)
         command.add_argument("name", choices=names, metavar="name", help=", ".join(names or ()))
         command.add_argument("--output", help="write all rows as Parquet to this new folder")
@@ -174,7 +175,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         warehouse = Warehouse(InputFolder(spark, args.input), args.warehouse)
     else:
         warehouse = Warehouse.scratch(spark, args.input)
-    return args.run(warehouse, args) or 0
+    try:
+        return args.run(warehouse, args) or 0
+    except MissingTable as missing:
+        logger.error("%s", missing)
+        return EXIT_USAGE
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

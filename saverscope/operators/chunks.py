@@ -93,10 +93,12 @@ class Chunks:
             f"0 AS {CHUNK}",
         ).join(F.broadcast(self.cuts), "_series", "left")
         for bit in reversed(range(self.most_cuts.bit_length())):
-            ahead = f"{CHUNK} + {1 << bit}"
-            step = f"if(get(_cuts, {ahead} - 1) <= _position, {ahead}, {CHUNK})"
-            searched = searched.withColumn(CHUNK, F.expr(step))
-        return searched.selectExpr(*rows.columns, _CUT_SERIES, CHUNK)
+            step = f"if(get(_cuts, {CHUNK} + {(1 << bit) - 1}) <= _position, {1 << bit}, 0)"
+            searched = searched.withColumn(CHUNK, F.expr(f"{CHUNK} + {step}"))
+        # The optimizer traces a join key back through projections, doubling it at every step of
+        # the search. It does not look behind a generator.
+        found = f"explode(array({CHUNK})) AS {CHUNK}"
+        return searched.selectExpr(*rows.columns, _CUT_SERIES, found)
 
     def one_per_position(self, rows: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """Assign `rows`, keeping of those at the same position the last by `tie_break`.

@@ -21,15 +21,12 @@ def exact_medians(
 
     The brackets are broadcast, so use it where the number of groups is bounded, as by a calendar.
     """
-    margin = 3 / accuracy
-    # The sketch rounds ranks down, which can miss the upper middle value of a small group, so the
-    # upper end is taken as the lower end of the negated values.
+    around_half = [0.5 - 3 / accuracy, 0.5 + 3 / accuracy]
     brackets = rows.groupBy(*keys).agg(
-        F.expr(f"percentile_approx({value}, {0.5 - margin}D, {accuracy}) AS _low"),
-        F.expr(f"-percentile_approx(-{value}, {0.5 - margin}D, {accuracy}) AS _high"),
+        F.percentile_approx(value, around_half, accuracy).alias("_bracket")
     )
-    bracketed = f"""CASE WHEN {value} < _low THEN double('-inf')
-                         WHEN {value} > _high THEN double('inf') ELSE {value} END"""
+    bracketed = f"""CASE WHEN {value} < _bracket[0] THEN double('-inf')
+                         WHEN {value} > _bracket[1] THEN double('inf') ELSE {value} END"""
     tallies = (
         rows.join(F.broadcast(brackets), list(keys))
         .groupBy(*keys, F.expr(f"{bracketed} AS _value"))

@@ -1,4 +1,4 @@
-"""The further analyses, computed from the stored series of an input folder."""
+"""The further analyses, computed from the stored series."""
 
 from __future__ import annotations
 
@@ -7,82 +7,82 @@ from pyspark.sql import DataFrame, SparkSession
 from saverscope.plans.insights import neighbours, peers, risk, savers, sketches, strategies
 from saverscope.plans.marts import queries as marts
 from saverscope.plans.marts.staging import Staging
-from saverscope.sources.inputs import InputFolder
+from saverscope.sources.inputs import Data, open_tables
 
 
-def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_overview(spark: SparkSession, data: Data) -> DataFrame:
     """Per market: cash after inflation, deposits against it, and how each asset has done."""
-    return savers.market_overview(Staging.of_folder(spark, data_dir))
+    return savers.market_overview(Staging.of(spark, data))
 
 
-def real_asset_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_asset_values(spark: SparkSession, data: Data) -> DataFrame:
     """Cash, dollars, gold and equities after inflation at the end of each year, per market."""
-    return savers.real_asset_values(Staging.of_folder(spark, data_dir))
+    return savers.real_asset_values(Staging.of(spark, data))
 
 
-def deposit_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_growth(spark: SparkSession, data: Data) -> DataFrame:
     """The nominal and real value of 1,000,000 left on deposit since 2020."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return savers.deposit_growth(staged.inflation, staged.deposits)
 
 
-def best_asset_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_asset_by_year(spark: SparkSession, data: Data) -> DataFrame:
     """Cash, deposits, dollars, gold and equities ranked by return in each market and year."""
-    return savers.best_asset_by_year(marts.annual_summary(spark, data_dir))
+    return savers.best_asset_by_year(marts.annual_summary(spark, data))
 
 
-def holding_period_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_period_odds(spark: SparkSession, data: Data) -> DataFrame:
     """How often each asset gained over a month, a year and three years, from any entry day."""
-    return strategies.holding_period_odds(marts.returns_comparison(spark, data_dir))
+    return strategies.holding_period_odds(marts.returns_comparison(spark, data))
 
 
-def savings_plan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def savings_plan_yield(spark: SparkSession, data: Data) -> DataFrame:
     """The money-weighted yearly growth of saving a fixed sum every month in each asset."""
-    return strategies.savings_plan_yield(marts.month_end_returns(spark, data_dir))
+    return strategies.savings_plan_yield(marts.month_end_returns(spark, data))
 
 
-def minimum_variance_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def minimum_variance_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Each market's mix of dollars, gold and equities whose monthly return varies least."""
-    return strategies.minimum_variance_mix(marts.month_end_returns(spark, data_dir))
+    return strategies.minimum_variance_mix(marts.month_end_returns(spark, data))
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """Each equity index's falls from a peak, with their trough, depth and recovery."""
-    return risk.drawdown_episodes(Staging.of_folder(spark, data_dir).index)
+    return risk.drawdown_episodes(Staging.of(spark, data).index)
 
 
-def rolling_asset_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_asset_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """The correlations between the dollar, gold and equities over trailing 12-month windows."""
-    return risk.rolling_asset_correlation(marts.month_end_returns(spark, data_dir))
+    return risk.rolling_asset_correlation(marts.month_end_returns(spark, data))
 
 
-def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def ewma_volatility(spark: SparkSession, data: Data) -> DataFrame:
     """Exponentially weighted FX volatility, which reacts quickly to a devaluation."""
-    return risk.ewma_volatility(Staging.of_folder(spark, data_dir).fx)
+    return risk.ewma_volatility(Staging.of(spark, data).fx)
 
 
-def peer_currency_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_currency_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """The correlation of monthly moves against the dollar between markets of one peer group."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return peers.peer_currency_correlation(staged.markets, staged.fx)
 
 
-def currency_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_blocs(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of markets whose currencies move together, directly or through others."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return peers.currency_blocs(staged.markets, staged.fx)
 
 
-def approx_similar_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_currencies(spark: SparkSession, data: Data) -> DataFrame:
     """For every currency, the five whose monthly moves against the dollar resemble it most."""
-    return neighbours.approx_similar_currencies(Staging.of_folder(spark, data_dir).fx)
+    return neighbours.approx_similar_currencies(Staging.of(spark, data).fx)
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated tails of daily currency moves, per base currency and month."""
-    return sketches.approx_return_quantiles(Staging.of_folder(spark, data_dir).fx)
+    return sketches.approx_return_quantiles(Staging.of(spark, data).fx)
 
 
-def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated numbers of pairs, keys and quotes in each day's deliveries and in all."""
-    return sketches.approx_daily_coverage(InputFolder(spark, data_dir).read("fx_quotes"))
+    return sketches.approx_daily_coverage(open_tables(spark, data).read("fx_quotes"))

@@ -1,4 +1,4 @@
-"""Answers to all the requests in an input folder's `lookup_requests`, route by route."""
+"""Answers to all the requests in `lookup_requests`, route by route."""
 
 from __future__ import annotations
 
@@ -6,109 +6,109 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saverscope.plans.lookups import catalog, routes
 from saverscope.plans.lookups.serving import answer_requests
-from saverscope.sources.inputs import InputFolder
+from saverscope.sources.inputs import Data, open_tables
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each request's parameters are accepted, and the status with which it is refused."""
-    return routes.validate_requests(InputFolder(spark, data_dir).read("lookup_requests"))
+    return routes.validate_requests(open_tables(spark, data).read("lookup_requests"))
 
 
-def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """The five stored indicators with their frequency and size."""
-    return catalog.indicator_catalog(InputFolder(spark, data_dir))
+    return catalog.indicator_catalog(open_tables(spark, data))
 
 
-def lookup_fx_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_fx_latest(spark: SparkSession, data: Data) -> DataFrame:
     """The newest exchange rate of each base currency against a market's currency."""
-    return _answer(spark, data_dir, "fx_latest")
+    return _answer(spark, data, "fx_latest")
 
 
-def lookup_fx_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_fx_range(spark: SparkSession, data: Data) -> DataFrame:
     """One currency pair's rates over a range of dates."""
-    return _answer(spark, data_dir, "fx_range")
+    return _answer(spark, data, "fx_range")
 
 
-def lookup_gold_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_gold_latest(spark: SparkSession, data: Data) -> DataFrame:
     """The newest gold close."""
-    return _answer(spark, data_dir, "gold_latest")
+    return _answer(spark, data, "gold_latest")
 
 
-def lookup_gold_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_gold_range(spark: SparkSession, data: Data) -> DataFrame:
     """Gold closes over a range of dates."""
-    return _answer(spark, data_dir, "gold_range")
+    return _answer(spark, data, "gold_range")
 
 
-def lookup_index_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_index_latest(spark: SparkSession, data: Data) -> DataFrame:
     """A country's newest equity index level."""
-    return _answer(spark, data_dir, "index_latest")
+    return _answer(spark, data, "index_latest")
 
 
-def lookup_index_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_index_range(spark: SparkSession, data: Data) -> DataFrame:
     """A country's equity index levels over a range of dates."""
-    return _answer(spark, data_dir, "index_range")
+    return _answer(spark, data, "index_range")
 
 
-def lookup_inflation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_inflation_latest(spark: SparkSession, data: Data) -> DataFrame:
     """A country's newest annual inflation rate."""
-    return _answer(spark, data_dir, "inflation_latest")
+    return _answer(spark, data, "inflation_latest")
 
 
-def lookup_inflation_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_inflation_range(spark: SparkSession, data: Data) -> DataFrame:
     """A country's inflation over a range of years."""
-    return _answer(spark, data_dir, "inflation_range")
+    return _answer(spark, data, "inflation_range")
 
 
-def lookup_interest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_interest_latest(spark: SparkSession, data: Data) -> DataFrame:
     """A country's newest interest rate of any type."""
-    return _answer(spark, data_dir, "interest_latest")
+    return _answer(spark, data, "interest_latest")
 
 
-def lookup_interest_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_interest_range(spark: SparkSession, data: Data) -> DataFrame:
     """All of a country's interest rates over a range of years."""
-    return _answer(spark, data_dir, "interest_range")
+    return _answer(spark, data, "interest_range")
 
 
-def lookup_purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_purchasing_power(spark: SparkSession, data: Data) -> DataFrame:
     """The purchasing power of cash over a range of years."""
-    return _answer(spark, data_dir, "purchasing_power")
+    return _answer(spark, data, "purchasing_power")
 
 
-def lookup_real_savings_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_real_savings_return(spark: SparkSession, data: Data) -> DataFrame:
     """A country's real return on deposits in every year."""
-    return _answer(spark, data_dir, "real_savings_return")
+    return _answer(spark, data, "real_savings_return")
 
 
-def lookup_returns_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_returns_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """The daily dollar, gold and index positions over a range of dates."""
-    return _answer(spark, data_dir, "returns_comparison")
+    return _answer(spark, data, "returns_comparison")
 
 
-def lookup_fx_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_fx_volatility(spark: SparkSession, data: Data) -> DataFrame:
     """Rolling volatility against one base currency or all, under one row limit."""
-    return _answer(spark, data_dir, "fx_volatility")
+    return _answer(spark, data, "fx_volatility")
 
 
-def lookup_gold_local_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_gold_local_price(spark: SparkSession, data: Data) -> DataFrame:
     """Gold in a market's currency over a range of dates."""
-    return _answer(spark, data_dir, "gold_local_price")
+    return _answer(spark, data, "gold_local_price")
 
 
-def lookup_index_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_index_drawdown(spark: SparkSession, data: Data) -> DataFrame:
     """An equity index's drawdown over a range of dates."""
-    return _answer(spark, data_dir, "index_drawdown")
+    return _answer(spark, data, "index_drawdown")
 
 
-def lookup_annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_annual_summary(spark: SparkSession, data: Data) -> DataFrame:
     """A market's annual summary over a range of years."""
-    return _answer(spark, data_dir, "annual_summary")
+    return _answer(spark, data, "annual_summary")
 
 
-def lookup_asset_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_asset_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """A market's three asset correlations."""
-    return _answer(spark, data_dir, "asset_correlation")
+    return _answer(spark, data, "asset_correlation")
 
 
-def _answer(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
-    inputs = InputFolder(spark, data_dir)
-    return answer_requests(inputs, route, inputs.read("lookup_requests"))
+def _answer(spark: SparkSession, data: Data, route: str) -> DataFrame:
+    tables = open_tables(spark, data)
+    return answer_requests(tables, route, tables.read("lookup_requests"))

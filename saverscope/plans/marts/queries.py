@@ -1,4 +1,4 @@
-"""The cleaned series and the marts, computed from an input folder without writing anything."""
+"""The cleaned series and the marts, computed from the stored series without writing anything."""
 
 from __future__ import annotations
 
@@ -6,80 +6,81 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saverscope.plans.marts import alignment, assets, currencies, savings
 from saverscope.plans.marts.staging import Staging
+from saverscope.sources.inputs import Data
 
 
-def staging_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_series(spark: SparkSession, data: Data) -> DataFrame:
     """Register the five cleaned series as `stg_*` views and show them in one long table."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     staged.register_views()
     return staged.long_form()
 
 
-def purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchasing_power(spark: SparkSession, data: Data) -> DataFrame:
     """What 1,000,000 held in cash since 2020 is worth at the start of each year."""
-    inflation = Staging.of_folder(spark, data_dir).inflation
+    inflation = Staging.of(spark, data).inflation
     savings.warn_of_impossible_inflation(savings.impossible_inflation(inflation))
     return savings.purchasing_power(inflation)
 
 
-def impossible_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_inflation(spark: SparkSession, data: Data) -> DataFrame:
     """The inflation rates of -100% or less, which end a country's purchasing power series."""
-    return savings.impossible_inflation(Staging.of_folder(spark, data_dir).inflation)
+    return savings.impossible_inflation(Staging.of(spark, data).inflation)
 
 
-def real_savings_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_savings_return(spark: SparkSession, data: Data) -> DataFrame:
     """Whether bank deposits beat inflation, for each country and year."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return savings.real_savings_return(staged.inflation, staged.deposits)
 
 
-def fx_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_history(spark: SparkSession, data: Data) -> DataFrame:
     """Every currency pair's monthly mean rate and its year-over-year change."""
-    return currencies.fx_history(Staging.of_folder(spark, data_dir).fx)
+    return currencies.fx_history(Staging.of(spark, data).fx)
 
 
-def fx_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_volatility(spark: SparkSession, data: Data) -> DataFrame:
     """Every currency pair's annualised volatility over its last 30 daily returns."""
-    return currencies.fx_volatility(Staging.of_folder(spark, data_dir).fx)
+    return currencies.fx_volatility(Staging.of(spark, data).fx)
 
 
-def fill_daily_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_daily_fx(spark: SparkSession, data: Data) -> DataFrame:
     """Every currency pair's latest rate, and its age, on every calendar day."""
-    return currencies.fill_daily_fx(Staging.of_folder(spark, data_dir).fx)
+    return currencies.fill_daily_fx(Staging.of(spark, data).fx)
 
 
-def returns_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """The daily local value of 1,000,000 put into dollars, gold or equities, per market."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return assets.returns_comparison(staged.markets, staged.fx, staged.gold, staged.index)
 
 
-def gold_local_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_local_price(spark: SparkSession, data: Data) -> DataFrame:
     """Gold per ounce and per gram in every market's currency."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return assets.gold_local_price(staged.markets, staged.fx, staged.gold)
 
 
-def index_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_drawdown(spark: SparkSession, data: Data) -> DataFrame:
     """How far each equity index stands below its running peak on every trading day."""
-    return assets.index_drawdown(Staging.of_folder(spark, data_dir).index)
+    return assets.index_drawdown(Staging.of(spark, data).index)
 
 
-def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Inflation, the deposit rate, and year-end prices with their changes, per market and year."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return assets.annual_summary(
         staged.markets, staged.fx, staged.gold, staged.index, staged.inflation, staged.deposits
     )
 
 
-def month_end_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_returns(spark: SparkSession, data: Data) -> DataFrame:
     """The dollar, gold and the index at aligned month ends, with their returns, per market."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return alignment.month_end_returns(staged.markets, staged.fx, staged.gold, staged.index)
 
 
-def asset_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """The correlations between monthly dollar, gold and equity returns, per market."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return assets.asset_correlation(staged.markets, staged.fx, staged.gold, staged.index)

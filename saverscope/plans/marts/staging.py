@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from saverscope.operators.frames import union_all
-from saverscope.sources.inputs import InputFolder, Tables
+from saverscope.sources.inputs import Data, Tables, open_tables
 from saverscope.sources.schemas import (
     ANY_VALUE_TYPE,
     DEPOSIT,
@@ -31,8 +31,8 @@ class Staging:
         self._tables = tables
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, data_dir: str) -> Staging:
-        return cls(InputFolder(spark, data_dir))
+    def of(cls, spark: SparkSession, data: Data) -> Staging:
+        return cls(open_tables(spark, data))
 
     @cached_property
     def markets(self) -> DataFrame:

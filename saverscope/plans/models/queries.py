@@ -1,4 +1,4 @@
-"""The models, fitted on the stored series of an input folder."""
+"""The models, fitted on the stored series."""
 
 from __future__ import annotations
 
@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saverscope.plans.marts.staging import Staging
 from saverscope.plans.models import forecasts, passthrough, regimes, segments
+from saverscope.sources.inputs import Data
 
 
-def inflation_passthrough_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def inflation_passthrough_model(spark: SparkSession, data: Data) -> DataFrame:
     """How much of a currency's yearly fall against the dollar shows up in inflation."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     samples = passthrough.passthrough_samples(staged.markets, staged.fx, staged.inflation)
     return passthrough.inflation_passthrough_model(samples)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Each currency pair's forecast and actual volatility for every month from 2025 on."""
-    return forecasts.volatility_forecast(Staging.of_folder(spark, data_dir).fx)
+    return forecasts.volatility_forecast(Staging.of(spark, data).fx)
 
 
-def devaluation_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+def devaluation_warning(spark: SparkSession, data: Data) -> DataFrame:
     """The probability that the dollar rises more than 5% against a currency in a month."""
-    return forecasts.devaluation_warning(Staging.of_folder(spark, data_dir).fx)
+    return forecasts.devaluation_warning(Staging.of(spark, data).fx)
 
 
-def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Countries in four kinds of savings climate, by inflation and real deposit return."""
-    staged = Staging.of_folder(spark, data_dir)
+    staged = Staging.of(spark, data)
     return segments.market_segments(segments.savings_climates(staged.inflation, staged.deposits))
 
 
-def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_regimes(spark: SparkSession, data: Data) -> DataFrame:
     """Each currency pair's calm and turbulent spells, and the dates of the switches."""
-    return regimes.volatility_regimes(Staging.of_folder(spark, data_dir).fx)
+    return regimes.volatility_regimes(Staging.of(spark, data).fx)

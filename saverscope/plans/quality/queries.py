@@ -1,4 +1,4 @@
-"""Audits of an input folder. None of them changes any data."""
+"""Audits of the stored series and of deliveries. None of them changes any data."""
 
 from __future__ import annotations
 
@@ -9,60 +9,60 @@ from saverscope.plans.marts.staging import Staging
 from saverscope.plans.quality import delivery_audits, series_audits
 from saverscope.plans.quality.rules import STAGING_RULES
 from saverscope.plans.quality.series_audits import daily_observations
-from saverscope.sources.inputs import InputFolder
+from saverscope.sources.inputs import Data, open_tables
 from saverscope.sources.responses import decode_responses
 
 
-def staging_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_rule_violations(spark: SparkSession, data: Data) -> DataFrame:
     """The ids of the stored rows behind each failing rule on the cleaned series."""
-    return offending_ids(Staging.of_folder(spark, data_dir).models(), STAGING_RULES, "id")
+    return offending_ids(Staging.of(spark, data).models(), STAGING_RULES, "id")
 
 
-def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Each daily series' date bounds, edge values, longest gap and staleness."""
-    return series_audits.series_coverage(daily_observations(InputFolder(spark, data_dir)))
+    return series_audits.series_coverage(daily_observations(open_tables(spark, data)))
 
 
-def backfill_gap_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_gap_plan(spark: SparkSession, data: Data) -> DataFrame:
     """The date ranges to fetch again, since the daily run never replays a missed day."""
-    return series_audits.backfill_gap_plan(daily_observations(InputFolder(spark, data_dir)))
+    return series_audits.backfill_gap_plan(daily_observations(open_tables(spark, data)))
 
 
-def price_spike_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_spike_screen(spark: SparkSession, data: Data) -> DataFrame:
     """Slipped decimal points, which pass the positive-price filter and distort the marts."""
-    return series_audits.price_spike_screen(daily_observations(InputFolder(spark, data_dir)))
+    return series_audits.price_spike_screen(daily_observations(open_tables(spark, data)))
 
 
-def cross_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_rate_check(spark: SparkSession, data: Data) -> DataFrame:
     """Pound and euro rates checked against the cross rate that all currencies imply that day."""
-    return series_audits.cross_rate_check(Staging.of_folder(spark, data_dir).fx)
+    return series_audits.cross_rate_check(Staging.of(spark, data).fx)
 
 
-def quote_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_rule_violations(spark: SparkSession, data: Data) -> DataFrame:
     """The incoming quotes that break a not-null, accepted-values or range rule."""
-    return delivery_audits.quote_rule_violations(InputFolder(spark, data_dir).read("fx_quotes"))
+    return delivery_audits.quote_rule_violations(open_tables(spark, data).read("fx_quotes"))
 
 
-def quote_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_key_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """Repeated keys among the incoming quotes, telling copies from conflicting values."""
-    return delivery_audits.quote_key_conflicts(InputFolder(spark, data_dir).read("fx_quotes"))
+    return delivery_audits.quote_key_conflicts(open_tables(spark, data).read("fx_quotes"))
 
 
-def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Why landed responses cannot load, counted per feed and reason."""
-    responses = InputFolder(spark, data_dir).read("feed_responses")
+    responses = open_tables(spark, data).read("feed_responses")
     return delivery_audits.rejection_summary(decode_responses(responses))
 
 
-def response_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_retry_plan(spark: SparkSession, data: Data) -> DataFrame:
     """The provider calls that never got a usable answer, and so must be made again."""
-    responses = InputFolder(spark, data_dir).read("feed_responses")
+    responses = open_tables(spark, data).read("feed_responses")
     return delivery_audits.response_retry_plan(decode_responses(responses))
 
 
-def gold_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_source_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """The two gold providers compared with each other and with the stored close."""
-    inputs = InputFolder(spark, data_dir)
+    tables = open_tables(spark, data)
     return delivery_audits.gold_source_reconciliation(
-        inputs.read("feed_responses"), inputs.read("gold_prices")
+        tables.read("feed_responses"), tables.read("gold_prices")
     )

@@ -1,44 +1,44 @@
-"""Reports on the FX quotes of an input folder."""
+"""Reports on the landed FX quotes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saverscope.plans.quotes import intraday, revisions
-from saverscope.sources.inputs import InputFolder
+from saverscope.sources.inputs import Data, open_tables
 
 
-def daily_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_quote_bars(spark: SparkSession, data: Data) -> DataFrame:
     """The polled quotes at daily grain: open, high, low, close and mean per pair and date."""
-    return intraday.daily_quote_bars(InputFolder(spark, data_dir).read("fx_quotes"))
+    return intraday.daily_quote_bars(open_tables(spark, data).read("fx_quotes"))
 
 
-def quote_running_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_running_peak(spark: SparkSession, data: Data) -> DataFrame:
     """The running peak, drawdown and rebased value along each pair's quotes."""
-    return intraday.quote_running_peak(InputFolder(spark, data_dir).read("fx_quotes"))
+    return intraday.quote_running_peak(open_tables(spark, data).read("fx_quotes"))
 
 
-def quote_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_rolling_volatility(spark: SparkSession, data: Data) -> DataFrame:
     """Log returns and their rolling 30-observation deviation along each pair's quotes."""
-    return intraday.quote_rolling_volatility(InputFolder(spark, data_dir).read("fx_quotes"))
+    return intraday.quote_rolling_volatility(open_tables(spark, data).read("fx_quotes"))
 
 
-def asof_quote_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_quote_at_request(spark: SparkSession, data: Data) -> DataFrame:
     """The dollar quote that was current when each read request was made."""
-    inputs = InputFolder(spark, data_dir)
+    tables = open_tables(spark, data)
     return intraday.asof_quote_at_request(
-        inputs.read("lookup_requests"), inputs.read("markets"), inputs.read("fx_quotes")
+        tables.read("lookup_requests"), tables.read("markets"), tables.read("fx_quotes")
     )
 
 
-def fx_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_revision_history(spark: SparkSession, data: Data) -> DataFrame:
     """Every version of each quoted rate, with the interval in which it was current."""
-    return revisions.fx_revision_history(InputFolder(spark, data_dir).read("fx_quotes"))
+    return revisions.fx_revision_history(open_tables(spark, data).read("fx_quotes"))
 
 
-def fx_history_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_history_revision_impact(spark: SparkSession, data: Data) -> DataFrame:
     """The published monthly FX figures that merging the waiting quotes would change."""
-    inputs = InputFolder(spark, data_dir)
+    tables = open_tables(spark, data)
     return revisions.fx_history_revision_impact(
-        inputs.read("exchange_rates"), inputs.read("fx_quotes")
+        tables.read("exchange_rates"), tables.read("fx_quotes")
     )

@@ -1,9 +1,10 @@
-"""Every ready-made query by name. Each takes `(spark, data_dir)` and returns a DataFrame."""
+"""Every ready-made query by name. Each takes a session and an input folder."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,19 @@ from saverscope.plans.quality import queries as quality
 from saverscope.plans.quotes import queries as quotes
 from saverscope.streaming import queries as streams
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (jobs, marts, lookups, quality, quotes, insights, models, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def _defined_in(*modules: ModuleType) -> dict[str, Query]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# These change no table, and also take a warehouse in place of the input folder.
+READ_ONLY_QUERIES = _defined_in(marts, lookups, quality, quotes, insights, models)
+
+QUERIES = READ_ONLY_QUERIES | _defined_in(jobs, streams)

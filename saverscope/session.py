@@ -100,12 +100,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a block. Their lineage stays, so lost blocks are recomputed."""
+    """Compute `rows` once and keep them for the length of a block.
+
+    Their lineage stays, so blocks that are lost with an executor are computed again.
+    """
     # Without this, a small cached result keeps one block per shuffle partition.
     coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with session_defaults(rows.sparkSession, coalescing):
         rows.persist()
     try:
+        # Concurrent readers of an unfilled cache would each do the work.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

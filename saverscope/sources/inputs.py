@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,15 @@ class InputFolder:
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 
 
+# What a read-only query runs on: the path of an input folder, or tables such as a warehouse.
+Data = str | PathLike | Tables
+
+
+def open_tables(spark: SparkSession, data: Data) -> Tables:
+    """The tables that `data` stands for."""
+    return InputFolder(spark, str(data)) if isinstance(data, str | PathLike) else data
+
+
 def read_gold_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Present downloaded gold history files as landed responses of the `gold_csv` feed.
 

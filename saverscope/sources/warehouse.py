@@ -34,6 +34,10 @@ WHOLE_TABLE = "'all'"
 MAX_FOLDERS_PER_PARTITION = 32
 
 
+class MissingTable(LookupError):
+    """A table that is neither an input nor published."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table: its schema and the data folders of each partition."""
@@ -74,7 +78,7 @@ class Warehouse:
         version = self.version(name)
         if version is None:
             if not self.inputs.has(name):
-                raise LookupError(f"No table {name} has been published in {self.root}")
+                raise MissingTable(f"No table {name} has been published in {self.root}")
             return self.inputs.read(name)
         paths = [
             f"{self.root}/{name}/{folder}"

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from saverscope import cli
-from tests.support import rows_of
+from tests.support import assert_same, database, load_in_sql, stated
 
 
 @pytest.fixture
@@ -36,9 +36,17 @@ def test_a_refused_or_unanswered_request_sets_the_exit_code(run, option):
     assert run("ask", "fx_latest", *option) == cli.EXIT_REQUEST_REFUSED
 
 
-def test_a_streamed_table_and_a_query_can_be_exported(spark, run, tmp_path):
-    table, result = str(tmp_path / "table"), str(tmp_path / "result")
+def test_a_table_can_be_exported_once_its_stream_has_run(spark, run, awkward_dir, tmp_path):
+    export = str(tmp_path / "export")
+    assert run("table", "latest_rates") == cli.EXIT_USAGE
     assert run("stream", "latest-rates") == 0
-    assert run("table", "latest_rates", "--output", table) == 0
-    assert run("query", "stream_latest_rates", "--output", result) == 0
-    assert rows_of(spark.read.parquet(table)) == rows_of(spark.read.parquet(result)) != []
+    assert run("table", "latest_rates", "--output", export) == 0
+    assert_same(spark.read.parquet(export), stated(awkward_dir, "stream_latest_rates"))
+
+
+def test_a_query_sees_what_was_loaded(spark, run, awkward_dir, tmp_path):
+    export = str(tmp_path / "export")
+    assert run("load", "index_daily", "index_range") == 0
+    assert run("query", "drawdown_episodes", "--output", export) == 0
+    loaded = load_in_sql(database(awkward_dir), "feed LIKE 'index%'")
+    assert_same(spark.read.parquet(export), stated(loaded, "drawdown_episodes"))

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from saverscope.plans.lookups.queries import indicator_catalog
 from saverscope.plans.lookups.routes import ROUTES
 from saverscope.plans.lookups.serving import RequestError, lookup
 from saverscope.plans.marts import assets, queries, savings
@@ -124,7 +125,7 @@ def test_the_unfinished_month_counts_in_the_correlations(spark, folder):
 
 
 def test_principal_and_base_year_are_parameters(spark, folder):
-    staged = Staging.of_folder(spark, folder)
+    staged = Staging.of(spark, folder)
     cash = savings.purchasing_power(staged.inflation, base_year=2021, principal=117)
     assert rows_of(cash, "year", "real_value_of_1m") == [(2021, 117), (2023, 100)]
     daily = assets.returns_comparison(staged.markets, staged.fx, staged.gold, staged.index, 380)
@@ -136,6 +137,18 @@ def test_cleaned_series_are_available_to_sql(spark, folder):
     assert rows_of(spark.sql("SELECT count(*), min(rate) FROM stg_exchange_rates")) == [(6, 380)]
 
 
+def test_the_catalogue_counts_uncleaned_rows_and_series(spark, folder, empty_dir):
+    sizes = ("row_count", "series_count")
+    assert rows_of(indicator_catalog(spark, folder), "indicator", "frequency", *sizes) == [
+        ("exchange_rates", "daily", 7, 2),
+        ("gold_prices", "daily", 6, 1),
+        ("index_levels", "daily (trading days only)", 5, 1),
+        ("inflation", "annual", 5, 1),
+        ("interest_rates", "annual", 4, 1),
+    ]
+    assert rows_of(indicator_catalog(spark, empty_dir), *sizes) == [(0, 0)] * 5
+
+
 def test_a_single_lookup_answers_as_a_table_of_requests_does(spark, folder):
     def compare(route):
         expected = stated(folder, f"lookup_{route}")

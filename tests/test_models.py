@@ -93,7 +93,7 @@ def test_devaluation_warning_ranks_well_and_is_calibrated(spark, data_root):
     [(forecasts.volatility_forecast, "actual_pct"), (forecasts.devaluation_warning, "devalued")],
 )
 def test_a_forecast_ignores_its_own_and_later_months(spark, sample_dir, model, outcome):
-    fx = Staging.of_folder(spark, sample_dir).fx
+    fx = Staging.of(spark, sample_dir).fx
     shaken = "cast(if(rate_date >= '2025-01-01', rate * day(rate_date), rate) AS decimal(18,6))"
     plain, changed = (
         model(rates).where("month = '2025-01-01'").drop(outcome)
@@ -104,7 +104,7 @@ def test_a_forecast_ignores_its_own_and_later_months(spark, sample_dir, model, o
 
 
 def test_forecasts_fall_back_without_training(spark, awkward_dir):
-    fx = Staging.of_folder(spark, awkward_dir).fx
+    fx = Staging.of(spark, awkward_dir).fx
     volatility = forecasts.volatility_forecast(fx, first_scored_year=2000)
     assert rows_of(volatility, "bool_and(forecast_pct = previous_pct)") == [(True,)]
     never_devalued = forecasts.devaluation_warning(fx, threshold=1000)
@@ -112,7 +112,7 @@ def test_forecasts_fall_back_without_training(spark, awkward_dir):
 
 
 def test_a_pegged_currency_alone_is_forecast_to_stay_calm(spark, awkward_dir):
-    fx = Staging.of_folder(spark, awkward_dir).fx
+    fx = Staging.of(spark, awkward_dir).fx
     pegged = fx.where("base_currency = 'USD' AND target_currency = 'PEGC'")
     assert set(rows_of(forecasts.volatility_forecast(pegged), "forecast_pct")) == {(0,)}
 

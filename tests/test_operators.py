@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from saverscope.operators.chunks import CHUNK, Chunks, asof_join
+from saverscope.operators.chunks import CHUNK, MAX_CUTS, Chunks, asof_join
 from saverscope.operators.components import connected_components
 from saverscope.operators.frames import latest_per_key
 from saverscope.operators.medians import exact_medians
@@ -85,6 +85,14 @@ def test_chunked_windows_equal_whole_windows(series, size):
     assert_same(found.select(*expected.columns), expected)
 
 
+def test_a_series_can_take_the_largest_number_of_cuts(spark):
+    rows = spark.range(60_000).selectExpr("string(id div 60000) AS name", "id AS time", "-id AS x")
+    chunks = Chunks.sample(rows, ["name"], ["time"], MAX_CUTS)
+    assert chunks.most_cuts > 2**15
+    peaks = chunks.with_running_extremes(chunks.one_per_position(rows), {"peak": "x"})
+    assert rows_of(peaks, "count(*)", "min(peak)") == [(60_000, 0)]
+
+
 def test_a_crowd_of_copies_is_noticed_and_reduced(spark, series):
     copies = frame(spark, [("s9", -1, 0)] * 1000, "name string, time bigint, value int")
     crowded = series.unionByName(copies)

@@ -9,12 +9,11 @@ from functools import partial
 import pytest
 
 from saverscope.plans.lookups.serving import lookup
-from saverscope.queries import QUERIES
+from saverscope.queries import QUERIES, READ_ONLY_QUERIES
 from saverscope.session import run_together
 from saverscope.sources.inputs import InputFolder
 from tests.support import assert_same, stated
 
-READ_ONLY_QUERIES = [name for name, query in QUERIES.items() if ".plans." in query.__module__]
 USES_NUMPY = {"peer_currency_correlation", "approx_similar_currencies", "volatility_regimes"}
 
 

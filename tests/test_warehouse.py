@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from saverscope.session import scratch_folder, session_defaults, shared_folder
-from saverscope.sources.warehouse import PART
+from saverscope.sources.warehouse import PART, MissingTable
 from tests.support import frame, rows_of
 
 
@@ -71,7 +71,7 @@ def test_a_scattered_partition_is_gathered(spark, warehouse, monkeypatch):
 
 def test_an_unpublished_table_is_named_in_the_error(warehouse):
     assert not warehouse.has("fx_history")
-    with pytest.raises(LookupError, match="fx_history"):
+    with pytest.raises(MissingTable, match="fx_history"):
         warehouse.read("fx_history")
 
 
