@@ -1,5 +1,5 @@
 """The analytical plans: functions from DataFrames to DataFrames, grouped by subject.
 
 Each subject has a `queries` module whose functions take `(spark, data)` and run a plan on an input
-folder or a warehouse, and most have a `sql` folder that states the same results for the tests.
+folder or a warehouse, and a `sql` folder that states the same results for the tests.
 """

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, which the tests run in DuckDB.
 
 Each lies in a `sql` folder beside the code that it describes, and is written the direct way, with
-none of the care for scale. A statement can build on others by naming them in a `-- uses:` line.
+none of the care for scale. A statement can build on others by naming them in `-- uses:` lines.
+There, `a as b` makes the statement `a` stand in for the input table `b` in all that follows.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over the input tables."""
-    steps = [f"{step} AS (\n{_texts()[step]})" for step in _steps(name)]
-    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"
+    query = f"SELECT * FROM {name}"
+    for step in reversed(_steps(name)):
+        source, _, table = step.partition(" as ")
+        query = f"WITH {table or source} AS (\n{_texts()[source]})\nSELECT * FROM ({query})"
+    return query
 
 
-def _steps(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
-    return list(dict.fromkeys([*(step for other in used for step in _steps(other)), name]))
+def _steps(step: str) -> list[str]:
+    text = _texts()[step.partition(" as ")[0]]
+    used = [other for line in _USES.findall(text) for other in line.split(", ")]
+    return list(dict.fromkeys([*(earlier for other in used for earlier in _steps(other)), step]))
 
 
 @cache

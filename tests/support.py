@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from saverscope.sources.schemas import SCHEMAS
+from saverscope.sources.schemas import SCHEMAS, SERIES_TABLES
 from saverscope.sources.warehouse import Warehouse
 from saverscope.statements import statement
 
@@ -28,40 +28,6 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-# Per stored table: its feeds, its key in terms of an observation, its value and a new row's source.
-_LOADS = {
-    "exchange_rates": (
-        "fx%",
-        {"base_currency": "base", "target_currency": "series", "rate_date": "period::DATE"},
-        "rate",
-        "'frankfurter'",
-    ),
-    "gold_prices": (
-        "gold%",
-        {"price_date": "period::DATE"},
-        "close_usd",
-        "if(feed = 'gold_csv', 'stooq', 'goldapi')",
-    ),
-    "index_levels": (
-        "index%",
-        {"country": "series", "index_date": "period::DATE"},
-        "asi_value",
-        "'ngxpulse'",
-    ),
-    "inflation": (
-        "inflation",
-        {"country": "series", "year": "period::INT"},
-        "inflation",
-        "'worldbank'",
-    ),
-    "interest_rates": (
-        "deposit",
-        {"country": "series", "year": "period::INT", "rate_type": "'deposit'"},
-        "rate_pct",
-        "'worldbank'",
-    ),
-}
-
 
 def _arrow_type(kind: str) -> pa.DataType:
     if kind.startswith("decimal"):
@@ -125,28 +91,10 @@ def stated(source: str | duckdb.DuckDBPyConnection, name: str) -> pa.Table:
 
 def load_in_sql(connection: duckdb.DuckDBPyConnection, which: str) -> duckdb.DuckDBPyConnection:
     """Merge the responses that meet the condition `which` into a database's stored tables."""
-    connection.execute(
-        f"""CREATE TABLE winners AS
-            SELECT DISTINCT ON (split_part(feed, '_', 1), series, base, period) *
-            FROM ({statement("decode_observations")})
-            WHERE response_id IN (SELECT response_id FROM feed_responses WHERE {which})
-            ORDER BY fetched_at DESC, response_id DESC"""
-    )
-    for table, (feeds, key, value, source) in _LOADS.items():
-        kept_source = "d.source IS NULL" if table == "gold_prices" else "s.id IS NOT NULL"
-        connection.execute(
-            f"""CREATE OR REPLACE TABLE merged AS
-                SELECT coalesce(s.id, -row_number() OVER ()) AS id, {", ".join(key)},
-                       coalesce(d.value, s.{value}) AS {value},
-                       if({kept_source}, s.source, d.source) AS source,
-                       coalesce(fetched_at, loaded_at) AS loaded_at
-                FROM {table} s
-                FULL JOIN (SELECT {", ".join(f"{sql} AS {name}" for name, sql in key.items())},
-                                  value, {source} AS source, fetched_at
-                           FROM winners WHERE feed LIKE '{feeds}') d USING ({", ".join(key)})"""
-        )
-        connection.execute(f"TRUNCATE {table}")
-        connection.execute(f"INSERT INTO {table} BY NAME SELECT * FROM merged")
+    connection.execute(f"DELETE FROM feed_responses WHERE NOT ({which})")
+    for table in SERIES_TABLES:
+        merged = statement(f"merged_{table.name}")
+        connection.execute(f"CREATE OR REPLACE TABLE {table.name} AS {merged}")
     return connection
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from saverscope.operators.tiles import compare_in_tiles
 from saverscope.plans.insights import neighbours, peers, queries
-from tests.support import assert_same, database, rows_of, stated, write_tables
+from tests.support import assert_same, rows_of, stated, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -88,14 +88,8 @@ def test_return_quantiles_are_within_their_rank_error(spark, folder):
 
 
 def test_coverage_estimates_are_within_five_percent(spark, folder):
-    exact = """
-        SELECT coalesce(day::VARCHAR, 'all'), count(*),
-               count(DISTINCT (base_currency, target_currency)),
-               count(DISTINCT (base_currency, target_currency, rate_date))
-                   FILTER (rate_date IS NOT NULL),
-               count(DISTINCT quote_id)
-        FROM (SELECT *, fetched_at::DATE AS day FROM fx_quotes) GROUP BY ROLLUP (day) ORDER BY 1"""
-    expected = database(folder).sql(exact).fetchall()
+    exact = stated(folder, "exact_daily_coverage").sort_by("period")
+    expected = [tuple(row.values()) for row in exact.to_pylist()]
     found = rows_of(queries.approx_daily_coverage(spark, folder))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     for estimates, counts in zip(found, expected):

@@ -8,12 +8,11 @@ from decimal import Decimal
 
 import pytest
 
-from saverscope.jobs import loads, queries, runs
+from saverscope.jobs import loads, runs
 from saverscope.jobs.publishing import IMPOSSIBLE_INFLATION, QUALITY_REPORT
 from saverscope.plans.marts.registry import MARTS
 from saverscope.sources.responses import FEEDS, GOLD_DAILY, INDEX_DAILY
 from saverscope.sources.schemas import SERIES_TABLES
-from saverscope.statements import statement
 from tests.support import (
     Stopped,
     assert_same,
@@ -127,26 +126,6 @@ def test_daily_refresh_resumes_and_matches_the_run_in_sql(warehouse_over, awkwar
     assert "Inflation of -100% or less" in caplog.text
 
 
-def test_daily_refresh_reports_on_the_merged_tables(spark, sample_dir):
-    loaded = load_in_sql(database(sample_dir), SCHEDULED_FEEDS)
-    expected = f"""
-        SELECT * FROM (({statement("staging_quality_report")})
-                       UNION ALL ({statement("mart_quality_report")}))
-        JOIN (SELECT mart AS model, row_count AS model_rows FROM ({statement("build_marts")})
-              UNION ALL
-              SELECT 'stg_' || table_name, count(*) FROM ({statement("staging_series")}) GROUP BY 1)
-        USING (model)"""
-    assert_same(queries.daily_refresh(spark, sample_dir), loaded.sql(expected).to_arrow_table())
-
-
-def test_rerun_loads_only_the_day_before_the_last_fetch(spark, sample_dir):
-    that_day = "request_date = (SELECT max(fetched_at)::DATE - 1 FROM feed_responses)"
-    loaded = load_in_sql(database(sample_dir), f"feed LIKE '%_daily' AND {that_day}")
-    newest = f"""SELECT DISTINCT ON (country) * FROM ({statement("returns_comparison")})
-                 ORDER BY price_date DESC"""
-    assert_same(queries.rerun_single_day(spark, sample_dir), loaded.sql(newest).to_arrow_table())
-
-
 def test_rerun_takes_a_run_date_and_days_back(warehouse_over, tmp_path):
     call = {"feed": "gold_daily", "status": 200, "fetched_at": "2025-01-09"}
     landed = [

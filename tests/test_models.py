@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from saverscope.plans.marts.staging import Staging
 from saverscope.plans.models import forecasts, passthrough, queries, regimes, segments
-from saverscope.statements import statement
-from tests.support import assert_same, database, frame, rows_of, stated, write_tables
+from tests.support import assert_same, frame, rows_of, stated, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -20,16 +19,7 @@ def folder(request):
 
 
 def test_passthrough_equals_least_squares(spark, folder):
-    samples = """
-        WITH years AS (
-            SELECT country, year, ln(1 + i.inflation::DOUBLE / 100) AS prices,
-                   arg_max(rate, rate_date)::DOUBLE AS rate
-            FROM markets JOIN inflation i USING (country)
-            JOIN exchange_rates ON target_currency = currency AND year(rate_date) = year
-            WHERE i.inflation > -100 AND base_currency = 'USD' AND rate > 0 GROUP BY ALL)
-        SELECT y.prices, 1, ln(y.rate / p.rate), p.prices
-        FROM years y JOIN years p ON p.country = y.country AND p.year = y.year - 1"""
-    matrix = np.array(database(folder).sql(samples).fetchall())
+    matrix = stated(folder, "passthrough_samples").to_pandas().to_numpy()
     coefficients, (residual,), *_ = np.linalg.lstsq(matrix[:, 1:], matrix[:, 0])
     r_squared = 1 - residual / (matrix[:, 0].var() * len(matrix))
     found = {row[0]: row[1:] for row in rows_of(queries.inflation_passthrough_model(spark, folder))}
@@ -55,28 +45,16 @@ def test_passthrough_without_a_unique_fit_or_a_varying_target(spark, samples, ha
 
 
 def test_volatility_forecast_scores_every_sample_and_beats_no_change(spark, folder):
-    samples = f"""
-        WITH months AS (
-            SELECT base_currency, target_currency, date_trunc('month', rate_date)::DATE AS month,
-                   stddev_samp(log_return) * sqrt(252) * 100 AS pct
-            FROM ({statement("daily_log_returns")}) GROUP BY ALL HAVING count(*) >= 10)
-        SELECT base_currency, target_currency, m.month, p.pct AS previous_pct, m.pct AS actual_pct
-        FROM months m JOIN months p USING (base_currency, target_currency)
-        WHERE p.month + INTERVAL 1 MONTH = m.month AND year(m.month) >= 2025"""
     found = queries.volatility_forecast(spark, folder)
-    assert_same(found.drop("forecast_pct"), database(folder).sql(samples).to_arrow_table())
+    assert_same(found.drop("forecast_pct"), stated(folder, "volatility_samples"))
     previous, actual, forecast = np.log1p(rows_of(found, *found.columns[-3:])).T
     assert forecast.min() >= 0
     assert np.mean((forecast - actual) ** 2) <= 0.85 * np.mean((previous - actual) ** 2)
 
 
 def test_devaluation_warning_scores_every_sample(spark, folder):
-    samples = f"""
-        WITH moves AS ({statement("monthly_dollar_returns")})
-        SELECT currency, m.month, m.devalued FROM moves m JOIN moves p USING (currency)
-        WHERE p.month + INTERVAL 1 MONTH = m.month AND year(m.month) >= 2025"""
     found = queries.devaluation_warning(spark, folder).where("probability BETWEEN 0 AND 1")
-    assert_same(found.drop("probability"), database(folder).sql(samples).to_arrow_table())
+    assert_same(found.drop("probability"), stated(folder, "devaluation_samples"))
 
 
 def test_devaluation_warning_ranks_well_and_is_calibrated(spark, data_root):
@@ -118,16 +96,8 @@ def test_a_pegged_currency_alone_is_forecast_to_stay_calm(spark, awkward_dir):
 
 
 def test_every_country_is_in_the_segment_with_the_nearest_centre(spark, folder):
-    climates = """
-        SELECT country, avg(a) AS mean_inflation, stddev_samp(a) AS inflation_spread,
-               avg(b - a) AS mean_real_return
-        FROM (SELECT country, ln(1 + i.inflation::DOUBLE / 100) AS a,
-                     ln(1 + rate_pct::DOUBLE / 100) AS b
-              FROM inflation i JOIN interest_rates USING (country, year)
-              WHERE rate_type = 'deposit' AND i.inflation > -100 AND rate_pct > -100)
-        GROUP BY country HAVING count(*) >= 3"""
     found = queries.market_segments(spark, folder)
-    assert_same(found.drop("segment"), database(folder).sql(climates).to_arrow_table())
+    assert_same(found.drop("segment"), stated(folder, "savings_climates"))
     table = found.toArrow().to_pandas()
     features = table[list(segments.FEATURES)]
     points = (features - features.mean()) / features.std()
