@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from saverscope.jobs import loads, publishing, runs
-from saverscope.plans.lookups.routes import PARAMETER_TYPES, ROUTES
+from saverscope.plans.lookups.routes import NOT_FOUND, PARAMETER_TYPES, ROUTES
 from saverscope.plans.lookups.serving import RequestError, lookup
 from saverscope.queries import READ_ONLY_QUERIES
 from saverscope.session import build_session, local_settings
@@ -99,7 +99,7 @@ def ask(warehouse: Warehouse, args: argparse.Namespace) -> int:
     try:
         rows = lookup(warehouse, args.route, **parameters).collect()
         if not rows:
-            raise RequestError("not_found")
+            raise RequestError(NOT_FOUND)
     except RequestError as refusal:
         logger.error("Request refused: %s", refusal)
         return EXIT_REQUEST_REFUSED

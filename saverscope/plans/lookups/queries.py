@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saverscope.plans.lookups import catalog, routes
+from saverscope.plans.lookups import catalog, outcomes, routes
 from saverscope.plans.lookups.serving import answer_requests
 from saverscope.sources.inputs import Data, open_tables
 
@@ -14,6 +14,12 @@ def validate_requests(spark: SparkSession, data: Data) -> DataFrame:
     return routes.validate_requests(open_tables(spark, data).read("lookup_requests"))
 
 
+def request_outcomes(spark: SparkSession, data: Data) -> DataFrame:
+    """Each request's final status and number of rows, with 404 where a valid one finds nothing."""
+    tables = open_tables(spark, data)
+    return outcomes.request_outcomes(tables, tables.read("lookup_requests"))
+
+
 def indicator_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """The five stored indicators with their frequency and size."""
     return catalog.indicator_catalog(open_tables(spark, data))

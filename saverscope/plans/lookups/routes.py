@@ -25,6 +25,7 @@ PARAMETER_TYPES = {
 }
 
 ACCEPTED = "accepted"
+NOT_FOUND = "not_found"
 
 # The HTTP status that each verdict stands for.
 STATUS = {
@@ -32,7 +33,7 @@ STATUS = {
     "bad_base": 400,
     "reversed_range": 400,
     "unknown_route": 404,
-    "not_found": 404,
+    NOT_FOUND: 404,
     "missing_parameter": 422,
     "bad_limit": 422,
 }
