@@ -75,6 +75,7 @@ def start_index_monitor(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
 
     A late level can change the peak of every later day. Keeping the state per year means that it
     revisits at most 366 levels, and the later years follow from their summaries in `INDEX_YEARS`.
+    Each day is expected to have one level; revised levels belong in `ingest.start_refresh`.
     """
 
     def summarise(changed_years: DataFrame) -> None:
