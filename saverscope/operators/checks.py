@@ -89,16 +89,16 @@ def offending_ids(
     A uniqueness rule is broken by all rows that share a key. Finding those takes a full shuffle,
     so it is done only where a quick scan has shown that there are any.
     """
-    found = []
-    for model, model_rules in rules.items():
+
+    def of_model(model: str) -> DataFrame:
         rows = models[model].withColumn("model", F.lit(model))
-        found.append(broken_rows(rows, model_rules))
-        for rule in model_rules:
-            if not rule.broken_when and _scan(rows, rule.columns, [])[1]:
-                sharing = rows.join(repeated_keys(rows, rule.columns), list(rule.columns), "semi")
-                labels = {"column_name": F.lit(rule.column_name), "rule": F.lit(rule.name)}
-                found.append(sharing.withColumns(labels))
-    return union_all(rows.select("model", "column_name", "rule", row_id) for rows in found)
+        has_row_rules = any(rule.broken_when for rule in rules[model])
+        found = [broken_rows(rows, rules[model])] if has_row_rules else []
+        found += [_sharing_a_key(rows, rule) for rule in rules[model] if not rule.broken_when]
+        return union_all(part.select("model", "column_name", "rule", row_id) for part in found)
+
+    spark = next(iter(models.values())).sparkSession
+    return union_all(run_together(spark, [partial(of_model, model) for model in rules]))
 
 
 def check_models(
@@ -123,6 +123,15 @@ def check_model(model: str, rows: DataFrame, rules: Sequence[Rule]) -> list[Find
     return [Finding(model, rule.column_name, rule.name, failures[rule], size) for rule in rules]
 
 
+def _sharing_a_key(rows: DataFrame, rule: Rule) -> DataFrame:
+    """The rows that break a uniqueness rule, labelled as in `broken_rows`."""
+    _, suspects = _scan(rows, rule.columns, [])
+    labelled = rows.withColumns({"column_name": F.lit(rule.column_name), "rule": F.lit(rule.name)})
+    if not suspects:
+        return labelled.limit(0)
+    return labelled.join(repeated_keys(rows, rule.columns), list(rule.columns), "semi")
+
+
 def _scan(rows: DataFrame, key: Sequence[str], row_rules: Sequence[Rule]) -> list[int]:
     """Count the rows, the rows that repeat a value of `key`, and those that break each rule.
 

@@ -66,6 +66,11 @@ def test_offending_rows_are_named_once_per_rule(rows):
     ]
 
 
+def test_a_model_may_have_uniqueness_rules_only(rows):
+    found = offending_ids({"m": rows}, {"m": [unique("id"), unique("code")]}, "id")
+    assert rows_of(found, "id") == [(1,), (2,), (3,)]
+
+
 def test_all_declared_rules_are_distinct():
     assert sum(len(set(rules)) for rules in STAGING_RULES.values()) == 20
     assert sum(len(set(rules)) for rules in MART_RULES.values()) == 47
