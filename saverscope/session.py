@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from saverscope.sources.files import Folder
+
 T = TypeVar("T")
 
 # No result depends on these settings; they only affect speed and how timestamps print.
@@ -32,6 +39,9 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by `settings`."""
@@ -98,6 +108,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that they need not have it installed."""
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO:
+            return
+        package, archive = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as zipped:
+            for source in package.rglob("*.py"):
+                zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder, name = scratch_folder(spark, "library"), f"saverscope-{uuid.uuid4().hex}.zip"
+        Folder(spark, folder).create(name, archive.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/{name}")
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once and keep them for the length of a block.

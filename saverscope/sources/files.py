@@ -15,6 +15,10 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted; none if the folder is absent."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -31,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all, and never in place of an existing one."""
         draft, target = self._child(f"draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

@@ -159,7 +159,8 @@ class Warehouse:
         self, name: str, previous: Version | None, schema: StructType, folders: dict[str, list[str]]
     ) -> None:
         version = Version(previous.number + 1 if previous else 1, schema.jsonValue(), folders)
-        self._pointers(name).create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        pointer = json.dumps(asdict(version)).encode()
+        self._pointers(name).create(f"{version.number:010d}.json", pointer)
 
     def _pointers(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{name}/versions")
