@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from saverscope.session import materialize
 
-MAX_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_HASHED_ROW = 64
+MAX_BROADCAST_SETTING = "spark.saverscope.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_HASHED_ROW = 192
 
 
 def lookup_table(rows: DataFrame, label: str, payload_bytes: str = "0") -> DataFrame:
-    """Store `rows` as the right side of a join with documents, broadcast if they are small.
+    """Store `rows` as the side of a join that has one row per key; see `broadcast_if_small`."""
+    return broadcast_if_small(materialize(rows, label), payload_bytes)
 
-    Their size is measured, with `payload_bytes` as the SQL for what a row holds beyond a few
-    fixed-width fields. Above `MAX_BROADCAST_BYTES` the join is a shuffle of two plain scans, whose
-    hot keys adaptive execution splits.
+
+def broadcast_if_small(stored: DataFrame, payload_bytes: str = "0") -> DataFrame:
+    """Mark a stored table for broadcast if its measured size is within `MAX_BROADCAST_SETTING`.
+
+    `payload_bytes` is the SQL for what a row holds beyond a few fixed-width fields. A larger table
+    is joined by a shuffle, in which adaptive execution can split hot keys as it is a plain scan.
     """
-    stored = materialize(rows, label)
+    most = stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
     size = stored.selectExpr(f"sum({_BYTES_PER_HASHED_ROW} + coalesce({payload_bytes}, 0))").first()
-    return F.broadcast(stored) if (size[0] or 0) <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if (size[0] or 0) <= int(most) else stored

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saverscope.llm import mixing, pii, quality, sharding
+from saverscope.llm import (
+    decontamination,
+    jaccard,
+    lines,
+    mixing,
+    pii,
+    quality,
+    records,
+    sharding,
+    token_counts,
+)
 from saverscope.llm.columns import text_key, whole_text
-from saverscope.session import materialize
+from saverscope.session import materialize, scratch_folder
 
 # The standard mix: sources weigh 3, 1, 2 in turn, and share one and a half times the corpus with
 # none seen more than twice.
@@ -15,6 +27,10 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_EPOCHS = 2
 
+RECORD_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 0
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+
 PSEUDONYM_KEY_SETTING = "spark.saverscope.pseudonym.secret"
 # Public, so it hides nothing. It lets the report run where no key has been set.
 _TRIAL_KEY = "saverscope trial key"
@@ -24,12 +40,23 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that the environment variable `TOKENIZER_DIR` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each text with its personal data replaced, under the key in `PSEUDONYM_KEY_SETTING`."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
     return pii.pseudonymize(read_table(spark, folder).select("doc_id", "text"), key)
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the runs of lines that occur earlier, and how many lines it lost."""
+    shortened = lines.remove_repeated_runs(read_table(spark, folder).select("doc_id", "text"))
+    return shortened.selectExpr("doc_id", "text", "bigint(size(removed_lines)) AS n_removed_lines")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether it fails a base rule, and its verdict under all rules."""
     base_rules = F.lit([rule.name for rule in quality.BASE_RULES])
@@ -55,6 +82,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens in the likeliest split into the pieces of `COUNTING_VOCABULARY`."""
+    pieces = token_counts.read_pieces(tokenizer_path(COUNTING_VOCABULARY))
+    return token_counts.count_tokens(read_table(spark, folder), pieces)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and links at a similarity of 0.85 on four-word shingles."""
+    return jaccard.jaccard_components(read_table(spark, folder), n=4, threshold=0.85)
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token records in the shared folder, and describe each as read back."""
+    path, tokenizer = scratch_folder(spark, "records"), tokenizer_path(RECORD_TOKENIZER)
+    records.write_records(read_table(spark, folder), path, tokenizer, END_OF_DOCUMENT)
+    return records.digest_records(spark, path)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of near equal bytes, equal texts in the same one."""
     digests = read_table(spark, folder).select(
@@ -69,3 +114,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assigned.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document leaks an item of `benchmark`, with the evidence for its best match."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    benchmark = read_table(spark, folder, "benchmark").select("item_id", "text")
+    return decontamination.flag_contaminated(docs, benchmark).drop("text")
