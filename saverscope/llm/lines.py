@@ -59,6 +59,9 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20
     """The `doc_id`, `text_key` and `removed_lines` of each document that has a later repeat."""
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
+    if min_lines == 1:
+        # The same runs count, and windows of two lines reach the blank lines within them.
+        min_lines, min_bytes = 2, 1
     positions = materialize(_fingerprints(docs, min_lines, min_bytes), "fingerprints")
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     extensions = F.transform(
