@@ -6,10 +6,20 @@ an array function. Input that does not parse gives null.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 _NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\s*\z"
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# A variant holds a number as a double if it has an exponent or more than 38 digits. Zero is exact.
+_INEXACT_NUMBER = (
+    r"(?<![0-9.eE+-])(?=-?[0.]*+[1-9])(?=-?[0-9.]++[eE]|-?[0-9.]{38})"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,4})?)(?=\s*[,\]}])"
+)
+_SIGN_OF_AN_INEXACT_NUMBER = r"[0-9](?:[eE]|[0-9.]{37})"
+_JSON_STRING = r'"((?:[^"\\]++|\\.?)*+)"?'
+
 # A quote opens a quoted section only at the start of a field. The possessive quantifiers keep
 # matching linear in the length of the file.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -36,14 +46,21 @@ def parse_date(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS DATE) END"
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys win in `parse_json`. Spark sets this per session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json(text: str) -> str:
-    """Exactly one JSON value, as a variant.
+    """Exactly one JSON value, as a variant, which tells a null from a missing key.
 
-    A variant keeps every digit of a decimal and tells a null from a missing key. Spark's parser
-    ignores whatever follows the first value, so the text is parsed as the head of an array whose
-    closing marker must come straight after it.
+    Numbers that would lose digits are put in quotes first, and so are read from their own text.
+    Spark's parser ignores whatever follows the first value, so the text is parsed as the head of an
+    array whose closing marker must come straight after it.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"end"]'))"""
+    quoted = f"""regexp_replace({text}, r'{_JSON_STRING}|{_INEXACT_NUMBER}', '"$1$2"')"""
+    exact = f"if({text} RLIKE r'{_SIGN_OF_AN_INEXACT_NUMBER}', {quoted}, {text})"
+    wrapped = f"""try_parse_json(concat('[', {exact}, ',"end"]'))"""
     return bind(
         "parts",
         json_as(wrapped, "array<variant>"),
@@ -57,6 +74,12 @@ def json_as(variant: str, data_type: str) -> str:
     return f"try_variant_get({variant}, '$', '{data_type}')"
 
 
+def json_code(variant: str) -> str:
+    """A string or a number as text; null for an object, an array or a boolean."""
+    is_other = f"schema_of_variant({variant}) RLIKE '^(OBJECT|ARRAY|BOOLEAN)'"
+    return f"CASE WHEN NOT {is_other} THEN {json_as(variant, 'string')} END"
+
+
 def json_is_absent(variant: str) -> str:
     """Whether a JSON member is missing or null."""
     return f"({variant} IS NULL OR is_variant_null({variant}))"

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saverscope.functions.parsing import (
+    accept_repeated_json_keys,
     bind,
     csv_fields,
     csv_lines,
     json_as,
+    json_code,
     json_is_absent,
     parse_date,
     parse_integer,
@@ -112,14 +114,14 @@ def _gold_csv_entries() -> str:
 def _annual_entries() -> str:
     """The records of a `[metadata, records]` page, except those whose value was withdrawn."""
     records = json_as(
-        "get(page, 1)", "array<struct<country: struct<id: string>, date: string, value: string>>"
+        "get(page, 1)", "array<struct<country: struct<id: variant>, date: string, value: string>>"
     )
+    entry = _entry(json_code("item.country.id"), "item.date", "item.value")
     return bind(
         "page",
         _body_as("array<variant>"),
         f"""CASE WHEN NOT {json_is_absent("get(page, 1)")}
-                 THEN transform(filter({records}, item -> item.value IS NOT NULL),
-                                item -> {_entry("item.country.id", "item.date", "item.value")})
+                 THEN transform(filter({records}, item -> item.value IS NOT NULL), item -> {entry})
                  WHEN page IS NOT NULL THEN array() END""",
     )
 
@@ -180,6 +182,7 @@ def decode_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Dat
     That shuffle costs far less than parsing, and spreads the parsing evenly over the cluster. Only
     the responses that cannot load keep their body.
     """
+    accept_repeated_json_keys(responses.sparkSession)
     entries = f"CASE WHEN status = {HTTP_OK} THEN {_by_feed(feeds, _typed_entries)} END"
     reason = f"""
         CASE WHEN NOT {_is_one_of(feeds)} THEN 'unknown_feed'

@@ -13,8 +13,8 @@ from tests.support import write_tables
 ASKED = "2021-01-02"
 
 
-def page(*records: tuple[str, str]) -> str:
-    listed = (f'{{"country":{{"id":"NG"}},"date":{y},"value":{value}}}' for y, value in records)
+def page(*records: tuple[str, str], code: str = '"NG"') -> str:
+    listed = (f'{{"country":{{"id":{code}}},"date":{y},"value":{value}}}' for y, value in records)
     return f"[{{}},[{','.join(listed)}]]"
 
 
@@ -25,6 +25,15 @@ CASES = [
     ("fx_daily", '[{"rate":999999999999.9999994}]', {ASKED: "999999999999.999999"}),
     ("fx_daily", '[{"rate":999999999999.9999995}]', "bad_value"),
     ("fx_daily", '[{"rate":1.25E-5}]', {ASKED: "0.000013"}),
+    ("fx_daily", '[{"rate":1.23456789012345678e11}]', {ASKED: "123456789012.345678"}),
+    ("fx_daily", '[{"rate":9.99999999999999999e11 }]', {ASKED: "999999999999.999999"}),
+    ("fx_daily", f'[{{"rate":-1.0000004{"9" * 34}}}]', {ASKED: "-1"}),
+    ("fx_daily", r'[{"note":"\" 1e5, \\","other":-0.0e1,"rate":2E+1}]', {ASKED: "20"}),
+    ("fx_daily", '[{"rate":01e1}]', "malformed_body"),
+    ("fx_daily", '[{1e1:2,"rate":1}]', "malformed_body"),
+    ("fx_daily", '[{"rate":1e1,"cut":"' + '\\"' * 50_000, "malformed_body"),
+    ("fx_daily", '[{"rate":1.5},{"a":1,"a":2}]', {ASKED: "1.5"}),
+    ("fx_daily", '[{"rate":1,"rate":2}]', {ASKED: "2"}),
     ("fx_daily", '[{"rate":"1e-999999999"}]', "bad_value"),
     ("fx_daily", '[{"rate":"NaN"}]', "bad_value"),
     ("fx_daily", '[{"rate":"1,5"}]', "bad_value"),
@@ -51,6 +60,8 @@ CASES = [
     ("gold_daily", '{"price_close":0.0,"close":1780,"price":1}', {ASKED: "1780"}),
     ("gold_daily", '{"price_close":"0","close":1780}', {ASKED: "0"}),
     ("gold_daily", '{"price_close":0.001,"close":1780}', {ASKED: "0"}),
+    ("gold_daily", '{"price_close":0e5,"close":1.78e3}', {ASKED: "1780"}),
+    ("gold_daily", '{"price":1780,"ts":1,"ts":2}', {ASKED: "1780"}),
     ("gold_daily", '{"price":0}', {ASKED: "0"}),
     ("gold_daily", '{"meta":{"error":1},"price":1780.005}', {ASKED: "1780.01"}),
     ("gold_daily", '{"error":null,"price":1780}', {}),
@@ -68,6 +79,10 @@ CASES = [
     ("inflation", page(("2020", "1234.123456789012345")), {"2020": "1234.12345678901235"}),
     ("inflation", page(('"2020"', "10000")), "bad_value"),
     ("inflation", page(('"2020.5"', "1")), "bad_period"),
+    ("inflation", page(("2020", "1"), code='{"a":1}'), "missing_code"),
+    ("inflation", page(("2020", "1"), code='["NG"]'), "missing_code"),
+    ("inflation", page(("2020", "1"), code="true"), "missing_code"),
+    ("inflation", page(("2020", "1.234567890123456789e3")), {"2020": "1234.56789012345679"}),
     ("deposit", page(('"2020"', "1"), ('"02020"', "1")), "repeated_key"),
     ("deposit", "[{},null]", {}),
     ("deposit", '[{},"none"]', "malformed_body"),
