@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saverscope.operators.skew import salted_join
-from saverscope.session import shuffle_partitions
+from saverscope.session import ship_library, shuffle_partitions
 
 TileComparison = Callable[[pd.DataFrame, pd.DataFrame | None], pd.DataFrame]
 
 
-def ship_by_value(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def compare_in_tiles(
     members: DataFrame,
     group: Sequence[str],
@@ -38,6 +31,7 @@ def compare_in_tiles(
 
     Where `members` is costly, `sized_by` can give a cheaper superset to count the groups in.
     """
+    ship_library(members.sparkSession)
     counted = members if sized_by is None else sized_by
     sizes = counted.groupBy(*group).agg(F.expr(f"ceil(count(*) / {block_size}) AS _blocks"))
     tile = [*group, "_first_block", "_second_block"]

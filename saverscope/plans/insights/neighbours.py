@@ -1,8 +1,9 @@
 """The currencies that most resemble each currency, found without comparing all with all.
 
-Return vectors are bucketed by the side of a few random hyperplanes that they lie on (Charikar,
-"Similarity Estimation Techniques from Rounding Algorithms", 2002), and true similarities are
-computed within buckets only. A crowded bucket is split into tiles, never sampled or capped.
+A return vector is bucketed by the random direction that it lies closest to (Andoni et al.,
+"Practical and Optimal LSH for Angular Distance", 2015), which needs fewer tables than hyperplanes
+do. True similarities are computed within buckets only. A crowded bucket is split into tiles, never
+sampled or capped.
 """
 
 from __future__ import annotations
@@ -16,23 +17,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saverscope.operators.skew import salted_join
-from saverscope.operators.tiles import compare_in_tiles, ship_by_value
+from saverscope.operators.tiles import compare_in_tiles
 from saverscope.plans.insights.peers import return_histories, return_matrices
-from saverscope.session import materialize
+from saverscope.session import materialize, ship_library
 
-ship_by_value(__name__)
-
-_CURRENCIES_PER_BUCKET = 512
-_MIN_BITS = 2
+_CURRENCIES_PER_BLOCK = 1024
+_SIMULATED_PAIRS = 4000
+_PROJECTIONS_PER_STEP = 1 << 22
 
 
 def approx_similar_currencies(
-    fx: DataFrame, top: int = 5, min_similarity: float = 0.7, recall: float = 0.98
+    fx: DataFrame,
+    top: int = 5,
+    min_similarity: float = 0.7,
+    bits: int = 3,
+    tables: int | None = None,
 ) -> DataFrame:
     """Each currency's `top` neighbours by the cosine of their monthly returns against the dollar.
 
-    A missing month counts as no move, and ties go to the smaller code. A neighbour at exactly
-    `min_similarity` is found with probability `recall`, and a closer one more surely.
+    A missing month counts as no move, and ties go to the smaller code. Two currencies are compared
+    if they share one of `2 ** bits` buckets in any of `tables` hash tables, by default
+    `tables_for(bits, min_similarity)`. Whether they do depends on no other currency. For speed,
+    choose `bits` so that a bucket holds about a thousand currencies.
     """
     moving = return_histories(fx).where("exists(returns, change -> change != 0)")
     histories = materialize(
@@ -49,15 +55,17 @@ def approx_similar_currencies(
         "currency", "least(currency, last_copy) AS searched"
     )
 
-    bits, tables = _hashing_plan(histories.count(), min_similarity, recall)
-    buckets = F.posexplode(_bucket_numbers(bits, tables)).alias("hash_table", "bucket")
+    ship_library(fx.sparkSession)
+    numbers = _bucket_numbers(bits, tables or tables_for(bits, min_similarity)).alias("buckets")
+    hashed = materialize(searched.select("currency", "months", "returns", numbers), "buckets")
+    buckets = F.posexplode("buckets").alias("hash_table", "bucket")
     candidates = compare_in_tiles(
-        searched.select("currency", "months", "returns", buckets),
+        hashed.select("currency", "months", "returns", buckets),
         ["hash_table", "bucket"],
         "currency",
         partial(_nearest_in_tile, top, min_similarity),
         "searched string, neighbour string, similarity double",
-        block_size=2 * _CURRENCIES_PER_BUCKET,
+        block_size=_CURRENCIES_PER_BLOCK,
     )
     closest_first = Window.partitionBy("searched").orderBy(F.desc("similarity"), "neighbour")
     nearest = (
@@ -72,24 +80,38 @@ def approx_similar_currencies(
     )
 
 
-def _hashing_plan(currencies: int, min_similarity: float, recall: float) -> tuple[int, int]:
-    """Enough hyperplanes per table to keep buckets small, and enough tables to reach `recall`."""
-    bits = max(_MIN_BITS, (currencies // _CURRENCIES_PER_BUCKET).bit_length())
-    same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
-    if same_bucket >= recall:
-        return bits, 1
-    return bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
+def tables_for(bits: int, similarity: float, recall: float = 0.98) -> int:
+    """How many tables it takes for a pair of this similarity to meet with probability `recall`.
+
+    The chance of meeting in one table has no closed form, so it comes from a seeded simulation.
+    """
+    dice, apart = np.random.default_rng(0), math.sqrt(1 - similarity**2)
+    meetings = 0
+    for _ in range(_SIMULATED_PAIRS):
+        own, noise = dice.normal(size=(2, 1 << bits - 1))
+        meetings += _closest_direction(own) == _closest_direction(similarity * own + apart * noise)
+    chance = max(meetings, 1) / _SIMULATED_PAIRS
+    return 1 if chance >= recall else math.ceil(math.log1p(-recall) / math.log1p(-chance))
+
+
+def _closest_direction(projections: np.ndarray) -> np.ndarray:
+    return np.concatenate([projections, -projections], axis=-1).argmax(axis=-1)
 
 
 def _bucket_numbers(bits: int, tables: int) -> Column:
-    """A history's bucket in each table. A month seeds its own coordinates of the hyperplanes."""
+    """A history's bucket in each table. A month seeds its own coordinates of the directions."""
 
     @F.pandas_udf("array<bigint>")
     def bucket_numbers(months: pd.Series, returns: pd.Series) -> pd.Series:
-        seen = np.unique(np.concatenate(months.tolist()))
-        planes = np.array([np.random.default_rng(abs(m)).normal(size=tables * bits) for m in seen])
-        sides = [moves @ planes[seen.searchsorted(own)] > 0 for own, moves in zip(months, returns)]
-        return pd.Series(list(np.reshape(sides, (-1, tables, bits)) @ (1 << np.arange(bits))))
+        histories = pd.DataFrame({"months": months, "returns": returns})
+        vectors = np.nan_to_num(return_matrices(histories, histories[:0])[0])
+        steps = np.array_split(vectors, 1 + (len(vectors) << bits) // _PROJECTIONS_PER_STEP)
+        dice = [np.random.default_rng(month) for month in np.unique(np.concatenate(list(months)))]
+        numbers = []
+        for _ in range(tables):
+            directions = np.array([die.normal(size=1 << bits - 1) for die in dice])
+            numbers.append(np.concatenate([_closest_direction(v @ directions) for v in steps]))
+        return pd.Series(list(np.column_stack(numbers)))
 
     return bucket_numbers("months", "returns")
 

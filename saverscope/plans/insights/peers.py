@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from saverscope.functions.calendar import month_number
 from saverscope.operators.components import connected_components
 from saverscope.operators.skew import salted_join
-from saverscope.operators.tiles import TileComparison, compare_in_tiles, ship_by_value
+from saverscope.operators.tiles import TileComparison, compare_in_tiles
 from saverscope.plans.marts.currencies import monthly_dollar_returns
 from saverscope.session import materialize
 
-ship_by_value(__name__)
-
 MIN_MONTHS = 12
 LINK_CORRELATION = 0.8
 
+# A variance below this share of the squares that it is taken from has lost too many digits.
+_CANCELLED = 1e-4
+_PAIRS_PER_STEP = 4096
+
 
 def return_histories(fx: DataFrame) -> DataFrame:
     """Per currency with enough history, its `months` and the dollar's `returns` in them."""
@@ -100,19 +102,31 @@ def _compare_peers(
 def _correlate(block: pd.DataFrame, other: pd.DataFrame | None) -> tuple[np.ndarray, np.ndarray]:
     """The common months and the correlation of each market in `block` with each in `other`.
 
+    Sums over the common months of all pairs are products with the matrices of presence. The few
+    pairs in which a side is constant, or nearly, are worked out again from their deviations.
     Within one block, only the first of the two ways to pair two markets is given any months.
     """
     left, right = return_matrices(block, block if other is None else other)
-    months = np.zeros((len(left), len(right)), dtype=np.int64)
-    correlations = np.full(months.shape, np.nan)
-    for row, returns in enumerate(left):
-        first = row + 1 if other is None else 0
-        common = ~np.isnan(right[first:] + returns)
-        counts = months[row, first:] = common.sum(axis=1)
-        x, y = (_deviations(side, common, counts) for side in (returns, right[first:]))
-        spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-        np.divide((x * y).sum(axis=1), spread, out=correlations[row, first:], where=spread > 0)
-    return months, correlations
+    in_left, in_right = (1.0 * ~np.isnan(side) for side in (left, right))
+    x, y = (np.nan_to_num(side - np.nanmedian(side, 1, keepdims=True)) for side in (left, right))
+    months = (in_left @ in_right.T).astype(np.int64)
+    if other is None:
+        months = np.triu(months, 1)
+    counts = np.maximum(months, 1)
+    x_sum, x_squares = x @ in_right.T, (x * x) @ in_right.T
+    y_sum, y_squares = in_left @ y.T, in_left @ (y * y).T
+    xx, yy = x_squares - x_sum**2 / counts, y_squares - y_sum**2 / counts
+    xy = x @ y.T - x_sum * y_sum / counts
+
+    is_cancelled = (xx < _CANCELLED * x_squares) | (yy < _CANCELLED * y_squares)
+    doubtful = np.argwhere(is_cancelled & (months >= MIN_MONTHS))
+    for start in range(0, len(doubtful), _PAIRS_PER_STEP):
+        pairs = rows, columns = tuple(doubtful[start : start + _PAIRS_PER_STEP].T)
+        common = ~np.isnan(left[rows] + right[columns])
+        a, b = (_deviations(side, common, months[pairs]) for side in (left[rows], right[columns]))
+        xx[pairs], yy[pairs], xy[pairs] = ((u * v).sum(axis=1) for u, v in ((a, a), (b, b), (a, b)))
+    varies = (xx > 0) & (yy > 0)
+    return months, xy / np.sqrt(np.where(varies, xx * yy, np.nan))
 
 
 def _deviations(returns: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:

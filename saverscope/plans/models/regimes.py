@@ -8,6 +8,8 @@ recursion is NumPy.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,13 +18,10 @@ from pyspark.sql import functions as F
 from saverscope.functions.calendar import weekdays_before
 from saverscope.functions.statistics import annualised_pct
 from saverscope.operators.series import in_order, so_far
-from saverscope.operators.tiles import ship_by_value
 from saverscope.plans.marts.currencies import daily_log_returns
-from saverscope.session import shuffle_partitions
+from saverscope.session import ship_library, shuffle_partitions
 from saverscope.sources.schemas import PAIR
 
-ship_by_value(__name__)
-
 # A pair with fewer moves than this has one regime.
 MIN_MOVES = 30
 
@@ -35,18 +34,30 @@ _JUMP_DENSITY = 0.002
 _PRIOR_TRANSITIONS = np.array([[20.0, 1.0], [1.0, 20.0]])
 
 
+class Regimes(NamedTuple):
+    """What the fit says of each day of one pair."""
+
+    # The probability of the turbulent regime.
+    turbulence: np.ndarray
+    # The fitted deviation of daily returns in the likelier regime.
+    deviation: np.ndarray
+    is_jump: np.ndarray
+
+
 def volatility_regimes(fx: DataFrame) -> DataFrame:
     """One row per pair and spell of consecutive returns in the same `regime`.
 
-    `start_date` is the date of the switch into the spell, `volatility_pct` its annualised
-    volatility, jumps included, and `confidence` the mean probability of its regime. A pair for
-    which two regimes are no better than one, by the Bayesian information criterion, has a single
-    calm spell. A return that spans several weekdays is scaled down to one.
+    `start_date` is the date of the switch into the spell, and `confidence` the mean probability of
+    its regime. `volatility_pct` is the pair's fitted annualised volatility in that regime. It
+    leaves out the `jumps`, returns too large for either regime, which are counted apart. A pair
+    for which two regimes are no better than one, by the Bayesian information criterion, has a
+    single calm spell. A return that spans several weekdays is scaled down to one.
     """
+    ship_library(fx.sparkSession)
 
-    @F.pandas_udf("array<double>")
-    def turbulence(returns: pd.Series) -> pd.Series:
-        return returns.map(turbulence_probabilities)
+    @F.pandas_udf("turbulence array<double>, deviation array<double>, is_jump array<boolean>")
+    def fit(returns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fit_regimes, returns), columns=Regimes._fields)
 
     days = in_order(PAIR, "rate_date")
     weekday = weekdays_before("rate_date")
@@ -57,9 +68,10 @@ def volatility_regimes(fx: DataFrame) -> DataFrame:
         .withColumn("log_return", F.expr("log_return / sqrt(greatest(gap, 1))"))
         .groupBy(*PAIR)
         .agg(F.expr("sort_array(collect_list(struct(rate_date, log_return))) AS day"))
-        .withColumn("turbulence", turbulence("day.log_return"))
-        .selectExpr(*PAIR, "inline(arrays_zip(day, turbulence))")
-        .selectExpr(*PAIR, "day.*", "turbulence")
+        .withColumn("fit", fit("day.log_return"))
+        .selectExpr(*PAIR, "day", "fit.*")
+        .selectExpr(*PAIR, f"inline(arrays_zip(day, {', '.join(Regimes._fields)}))")
+        .selectExpr(*PAIR, "day.rate_date", *Regimes._fields)
         .withColumn("regime", F.expr("if(turbulence > 0.5, 'turbulent', 'calm')"))
         .withColumn("regime_before", F.lag("regime").over(days))
         .withColumn("spell_no", F.expr("count_if(NOT regime <=> regime_before)").over(so_far(days)))
@@ -68,27 +80,29 @@ def volatility_regimes(fx: DataFrame) -> DataFrame:
             F.expr("min(rate_date) AS start_date"),
             F.expr("max(rate_date) AS end_date"),
             F.expr("count(*) AS observations"),
-            annualised_pct(F.expr("sqrt(avg(log_return * log_return))")).alias("volatility_pct"),
+            annualised_pct(F.max("deviation")).alias("volatility_pct"),
+            F.expr("count_if(is_jump) AS jumps"),
             F.expr("avg(greatest(turbulence, 1 - turbulence)) AS confidence"),
         )
     )
 
 
-def turbulence_probabilities(returns: np.ndarray) -> np.ndarray:
-    """Each day's chance of turbulence in one pair, fitted by expectation-maximisation."""
+def fit_regimes(returns: np.ndarray) -> Regimes:
+    """Fit one pair's returns by expectation-maximisation."""
     moves = returns[returns != 0] ** 2
     if len(moves) < MIN_MOVES:
-        return np.zeros(len(returns))
+        calm = np.zeros(len(returns))
+        return Regimes(calm, calm + np.sqrt(np.mean(returns**2)), calm > 0)
     typical, large = np.quantile(moves, [0.5, 0.95])
     squares = returns**2 / typical
-    _, one_regime = _fit(squares, np.array([2.0]))
-    turbulence, two_regimes = _fit(squares, np.array([1.0, large / typical]))
-    is_better = two_regimes - one_regime > 1.5 * np.log(len(squares))
-    return turbulence if is_better else np.zeros(len(returns))
+    one, one_likelihood = _fit(squares, np.array([2.0]))
+    two, two_likelihood = _fit(squares, np.array([1.0, large / typical]))
+    best = two if two_likelihood - one_likelihood > 1.5 * np.log(len(squares)) else one
+    return best._replace(deviation=best.deviation * np.sqrt(typical))
 
 
-def _fit(squares: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, float]:
-    """From one or two starting variances: the wilder state's probabilities, and the likelihood."""
+def _fit(squares: np.ndarray, variances: np.ndarray) -> tuple[Regimes, float]:
+    """The fit from one or two starting variances, and its log likelihood."""
     transitions, likelihood = _PRIOR_TRANSITIONS, -np.inf
     for _ in range(_MAX_ITERATIONS):
         normal = np.exp(-squares / (2 * variances[:, None])) / np.sqrt(variances[:, None])
@@ -99,11 +113,14 @@ def _fit(squares: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, float]
             states, switches, fitted = _smooth(density, transitions)
             transitions = switches + _PRIOR_TRANSITIONS
         weights = states * normal / density
-        variances = np.maximum(weights @ squares / np.maximum(weights.sum(axis=1), 1e-9), 1e-3)
+        observed = weights @ squares / np.maximum(weights.sum(axis=1), 1e-9)
+        variances = np.maximum(observed, 1e-3)
         gain, likelihood = fitted - likelihood, fitted
         if gain < _CONVERGED_GAIN:
             break
-    return states[variances.argmax()], likelihood
+    turbulence = 1 - states[observed.argmin()]
+    deviation = np.sqrt(np.where(turbulence > 0.5, observed.max(), observed.min()))
+    return Regimes(turbulence, deviation, weights.sum(axis=0) < 0.5), likelihood
 
 
 def _smooth(density: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

@@ -10,6 +10,7 @@ import pytest
 
 from saverscope.operators.tiles import compare_in_tiles
 from saverscope.plans.insights import neighbours, peers, queries
+from saverscope.plans.marts.staging import Staging
 from tests.support import assert_same, rows_of, stated, write_tables
 
 
@@ -96,7 +97,7 @@ def test_coverage_estimates_are_within_five_percent(spark, folder):
         assert estimates[2:] == pytest.approx(counts[2:], rel=0.05)
 
 
-def check_neighbours(spark, folder):
+def check_neighbours(spark, folder, **hashing):
     returns = stated(folder, "monthly_dollar_returns").to_pandas()
     table = returns.pivot(index="currency", columns="month", values="monthly_return")
     table = table[(table.count(axis=1) >= 12) & (table.abs().sum(axis=1) > 0)].fillna(0)
@@ -108,7 +109,7 @@ def check_neighbours(spark, folder):
         close = sorted((-cosine, code) for code, cosine in others.items() if cosine >= 0.7)
         exact.update((currency, code) for _, code in close[:5])
 
-    found = rows_of(queries.approx_similar_currencies(spark, folder))
+    found = rows_of(neighbours.approx_similar_currencies(Staging.of(spark, folder).fx, **hashing))
     pairs = [row[:2] for row in found]
     assert len(set(pairs)) == len(pairs)
     for currency, neighbour, similarity in found:
@@ -124,9 +125,10 @@ def test_similar_currencies_are_true_and_mostly_complete(spark, sample_dir, awkw
     assert queries.approx_similar_currencies(spark, empty_dir).collect() == []
 
 
-def test_similar_currencies_with_many_copies_and_split_buckets(spark, crowded_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "_CURRENCIES_PER_BUCKET", 4)
-    check_neighbours(spark, crowded_dir)
+@pytest.mark.parametrize("hashing", [{"bits": 1}, {"bits": 5}, {"bits": 7, "tables": 20}])
+def test_similar_currencies_with_copies_and_split_buckets(spark, crowded_dir, monkeypatch, hashing):
+    monkeypatch.setattr(neighbours, "_CURRENCIES_PER_BLOCK", 8)
+    check_neighbours(spark, crowded_dir, **hashing)
 
 
 @pytest.mark.parametrize("name", ["peer_currency_correlation", "currency_blocs"])

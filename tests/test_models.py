@@ -151,15 +151,18 @@ def test_a_slipped_decimal_point_neither_hides_a_regime_nor_makes_one():
     turbulent = np.repeat([False, True, False, True], 150)
     returns = np.random.default_rng(11).normal(0, np.where(turbulent, 0.012, 0.004))
     returns[50:52] = np.log(10), -np.log(10)
-    found = regimes.turbulence_probabilities(returns) > 0.5
+    found = regimes.fit_regimes(returns).turbulence > 0.5
     assert np.mean(found == turbulent) > 0.95
     assert not found[40:60].any()
+    _, deviation, is_jump = regimes.fit_regimes(returns)
+    assert np.flatnonzero(is_jump).tolist() == [50, 51]
+    assert sorted(set(deviation)) == pytest.approx([0.004, 0.012], rel=0.15)
 
 
 def test_a_broken_peg_is_turbulent():
     floating = np.random.default_rng(12).normal(0, 0.01, 100)
     returns = np.concatenate([np.zeros(400), [0.01], floating])
-    assert list(regimes.turbulence_probabilities(returns) > 0.5) == list(returns != 0)
+    assert list(regimes.fit_regimes(returns).turbulence > 0.5) == list(returns != 0)
 
 
 def test_spells_alternate_and_cover_every_return(spark, folder):
@@ -172,6 +175,8 @@ def test_spells_alternate_and_cover_every_return(spark, folder):
         assert list(own["spell_no"]) == list(range(1, len(own) + 1))
         assert (own["regime"].to_numpy()[1:] != own["regime"].to_numpy()[:-1]).all()
         assert (own["start_date"].to_numpy()[1:] > own["end_date"].to_numpy()[:-1]).all()
+        calm, turbulent = (own[own["regime"] == r]["volatility_pct"] for r in ("calm", "turbulent"))
+        assert calm.empty or turbulent.empty or calm.max() < turbulent.min()
 
 
 @pytest.mark.parametrize(
