@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from functools import reduce, wraps
+from threading import Lock
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+
+def once_per_frame(function: Callable[..., T]) -> Callable[..., T]:
+    """Remember what a function found by running a job on a frame, while that frame lives."""
+    known: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
+
+    @wraps(function)
+    def remembering(rows: DataFrame, *arguments: Hashable) -> T:
+        lock, results = known.setdefault(rows, (Lock(), {}))
+        with lock:
+            if arguments not in results:
+                results[arguments] = function(rows, *arguments)
+            return results[arguments]
+
+    return remembering
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saverscope.operators.frames import once_per_frame
 from saverscope.session import shuffle_partitions
 
 SALT = "_salt"
 
 # Only this many of the busiest keys are salted, which bounds what is collected and broadcast. Any
-# other key holds under a thousandth of the rows and is joined in the ordinary way.
-MAX_HOT_KEYS = 1024
+# other key holds under a quarter of a partition's rows and is joined in the ordinary way.
+_HOT_KEYS_PER_PARTITION = 4
 _SALTS_PER_PARTITION = 8
 
 
@@ -29,7 +30,6 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = 1000,
     sized_by: DataFrame | None = None,
-    keep_salt: bool = False,
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of the rows of `many`.
 
@@ -37,13 +37,10 @@ def salted_join(
     One with more than `rows_per_salt` rows is dealt out over several salts by the hash of
     `row_id`, and its rows in `shared` are repeated once per salt. Other keys are not repeated,
     and without any hot key this is a plain join.
-
-    With `keep_salt`, a window that follows can include `SALT` and reuse the join's partitioning.
     """
-    hot_keys = _hot_keys(many if sized_by is None else sized_by, on, rows_per_salt)
+    hot_keys = _hot_keys(many if sized_by is None else sized_by, tuple(on), rows_per_salt)
     if hot_keys is None:
-        joined = many.join(shared, list(on), how)
-        return joined.withColumn(SALT, F.lit(0)) if keep_salt else joined
+        return many.join(shared, list(on), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         # A hot key's rows can be few in bytes and many in output, so their tasks are not left to
@@ -56,19 +53,20 @@ def salted_join(
 
     left = salted(many, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
     right = salted(shared, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    joined = left.join(right, [*on, SALT], how)
-    return joined if keep_salt else joined.drop(SALT)
+    return left.join(right, [*on, SALT], how).drop(SALT)
 
 
+@once_per_frame
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame | None:
     """The keys that need several salts, with how many in `_salts`, or None if there are none."""
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
+    most_salts = _SALTS_PER_PARTITION * partitions
     busiest = (
         rows.groupBy(*on)
         .count()
         .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(_HOT_KEYS_PER_PARTITION * partitions)
         .selectExpr(*on, f"least(ceil(count / {rows_per_salt}), {most_salts}) AS _salts")
     )
     found = busiest.toArrow()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from saverscope.operators.frames import union_all
 from saverscope.sources.inputs import Tables
@@ -18,19 +19,26 @@ INDICATORS = {
 }
 
 
+def listed_indicators() -> Column:
+    """A generator of one row per indicator, which depends on no table."""
+    return F.inline(F.array(*(F.struct(*_entry(name)) for name in INDICATORS)))
+
+
 def indicator_catalog(tables: Tables) -> DataFrame:
     """One row per stored table, with its numbers of rows and of series before any cleaning."""
 
     def describe(table: SeriesTable) -> DataFrame:
-        description, source, frequency = INDICATORS[table.name]
         series = tables.read(table.name).groupBy(*table.series_keys).count()
-        return series.selectExpr(
-            f"'{table.name}' AS indicator",
-            f"'{description}' AS description",
-            f"'{source}' AS source",
-            f"'{frequency}' AS frequency",
-            "coalesce(sum(count), 0) AS row_count",
-            "count_if(count > 0) AS series_count",
+        return series.select(
+            *_entry(table.name),
+            F.expr("coalesce(sum(count), 0) AS row_count"),
+            F.expr("count_if(count > 0) AS series_count"),
         )
 
     return union_all(map(describe, SERIES_TABLES))
+
+
+def _entry(indicator: str) -> list[Column]:
+    texts = indicator, *INDICATORS[indicator]
+    names = "indicator", "description", "source", "frequency"
+    return [F.lit(text).alias(name) for text, name in zip(texts, names)]

@@ -2,41 +2,97 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from saverscope.operators.frames import union_all
+from saverscope.operators.skew import salted_join
 from saverscope.plans.lookups.catalog import INDICATORS
+from saverscope.plans.lookups.ranges import answer_size, pack_series
 from saverscope.plans.lookups.routes import (
     ACCEPTED,
     CATALOG_ROUTE,
+    CURRENCY,
+    DEFAULT_ROW_LIMIT,
     NOT_FOUND,
     ROUTES,
-    validate_requests,
+    VERDICT,
+    Route,
+    Use,
+    routes_where,
     with_status,
 )
-from saverscope.plans.lookups.serving import answer_requests
-from saverscope.session import materialize, run_together
+from saverscope.plans.marts.registry import MARTS
+from saverscope.plans.marts.staging import Staging
 from saverscope.sources.inputs import Tables
+from saverscope.sources.schemas import HOME_COUNTRY
 
 
 def request_outcomes(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Each request's `rows_served`, verdict and status; a valid one without rows is not found."""
+    """Each request's `rows_served`, verdict and status; a valid one without rows is not found.
+
+    No answer is built. Only the periods of each route's rows are derived, and a request is counted
+    by the places of its two ends among those of its subject.
+    """
+    staged = Staging(tables)
 
-    def answer_sizes(route: str) -> DataFrame:
-        sizes = answer_requests(tables, route, requests).groupBy("request_id").count()
-        return materialize(sizes, "answer-sizes")
+    def periods(name: str, route: Route) -> DataFrame:
+        is_stored = tables.has(route.table)
+        rows = tables.read(route.table) if is_stored else MARTS[route.table].build(staged)
+        return _periods(name, route, rows)
 
-    answered = run_together(tables.spark, [partial(answer_sizes, route) for route in ROUTES])
-    rows_served = f"if(route = '{CATALOG_ROUTE}', {len(INDICATORS)}, coalesce(count, 0))"
+    calendars = union_all(periods(name, route) for name, route in ROUTES.items())
+    series = pack_series(calendars, ["route", "subject"], "period")
+    asked = _with_subjects(requests, staged.markets)
+    rows_served = f"""
+        CASE WHEN route = '{CATALOG_ROUTE}' THEN {len(INDICATORS)}L
+             WHEN verdict != '{ACCEPTED}' OR series IS NULL THEN 0L
+             ELSE least({answer_size("period")}, row_limit) END"""
     return with_status(
-        validate_requests(requests)
-        .join(union_all(answered), "request_id", "left")
-        .selectExpr(
+        salted_join(asked, series, ["route", "subject"], "request_id", "left").selectExpr(
             "request_id",
             "route",
             f"{rows_served} AS rows_served",
             f"if(verdict = '{ACCEPTED}' AND rows_served = 0, '{NOT_FOUND}', verdict) AS verdict",
         )
     )
+
+
+def _periods(name: str, route: Route, rows: DataFrame) -> DataFrame:
+    """The rows that a route can serve, reduced to what requests select them by."""
+    period = route.period if route.years is not Use.IGNORED else "0"
+    reduced = rows.selectExpr(
+        f"'{name}' AS route",
+        f"{route.subject or repr('')} AS subject",
+        "base_currency" if route.base is not Use.IGNORED else "string(NULL) AS base_currency",
+        f"{f'unix_date({route.period})' if route.has_limit else period} AS period",
+    )
+    return reduced.distinct() if route.latest else reduced
+
+
+def _with_subjects(requests: DataFrame, markets: DataFrame) -> DataFrame:
+    """The requests of all routes in one shape, without the parameters that a route ignores."""
+    by_date = routes_where(lambda route: route.has_limit)
+    by_year = routes_where(lambda route: route.years is not Use.IGNORED)
+
+    def bound(end: str) -> str:
+        ends = f"WHEN {by_date} THEN unix_date({end}_date) WHEN {by_year} THEN {end}_year"
+        return f"CASE {ends} END AS range_{end}"
+
+    subject = f"""
+        CASE WHEN {routes_where(lambda route: route.subject == CURRENCY)} THEN currency
+             WHEN {routes_where(lambda route: route.subject is None)} THEN ''
+             ELSE country END"""
+    asked = requests.selectExpr(
+        "request_id",
+        "route",
+        f"{VERDICT} AS verdict",
+        f"upper(coalesce(country, '{HOME_COUNTRY}')) AS country",
+        "upper(base) AS base",
+        bound("start"),
+        bound("end"),
+        f"if({by_date}, coalesce(row_limit, {DEFAULT_ROW_LIMIT}), NULL) AS row_limit",
+    )
+    currencies = markets.select("country", "currency")
+    located = salted_join(asked, currencies, ["country"], "request_id", "left")
+    # A request without a market gets a subject of its own, so that such requests do not pile up.
+    return located.selectExpr("*", f"coalesce({subject}, concat('no market ', request_id)) subject")

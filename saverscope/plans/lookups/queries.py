@@ -25,6 +25,11 @@ def indicator_catalog(spark: SparkSession, data: Data) -> DataFrame:
     return catalog.indicator_catalog(open_tables(spark, data))
 
 
+def lookup_indicators(spark: SparkSession, data: Data) -> DataFrame:
+    """The list of available indicators, which is the same for every request."""
+    return _answer(spark, data, routes.CATALOG_ROUTE)
+
+
 def lookup_fx_latest(spark: SparkSession, data: Data) -> DataFrame:
     """The newest exchange rate of each base currency against a market's currency."""
     return _answer(spark, data, "fx_latest")

@@ -102,27 +102,28 @@ ROUTES = {
     "asset_correlation": Route("asset_correlation"),
 }
 
-# Takes no parameters and is the same for everyone; see `catalog.indicator_catalog`.
+# Takes no parameters and is the same for everyone; see `catalog.listed_indicators`.
 CATALOG_ROUTE = "indicators"
 
 
-def _routes_where(test: Callable[[Route], bool]) -> str:
+def routes_where(test: Callable[[Route], bool]) -> str:
+    """SQL for whether a request's `route` is one that passes `test`."""
     return f"route IN ({', '.join(repr(name) for name, route in ROUTES.items() if test(route))})"
 
 
 VERDICT = f"""
     CASE WHEN NOT route IN {(*ROUTES, CATALOG_ROUTE)} THEN 'unknown_route'
-         WHEN {_routes_where(lambda route: route.dates is Use.REQUIRED)}
+         WHEN {routes_where(lambda route: route.dates is Use.REQUIRED)}
               AND (start_date IS NULL OR end_date IS NULL) THEN 'missing_parameter'
-         WHEN {_routes_where(lambda route: route.base is Use.REQUIRED)}
+         WHEN {routes_where(lambda route: route.base is Use.REQUIRED)}
               AND base IS NULL THEN 'missing_parameter'
-         WHEN {_routes_where(lambda route: route.has_limit)}
+         WHEN {routes_where(lambda route: route.has_limit)}
               AND row_limit NOT BETWEEN 1 AND {MAX_ROW_LIMIT} THEN 'bad_limit'
-         WHEN {_routes_where(lambda route: route.base is not Use.IGNORED)}
+         WHEN {routes_where(lambda route: route.base is not Use.IGNORED)}
               AND upper(base) NOT IN {BASE_CURRENCIES} THEN 'bad_base'
-         WHEN {_routes_where(lambda route: route.dates is not Use.IGNORED)}
+         WHEN {routes_where(lambda route: route.dates is not Use.IGNORED)}
               AND start_date > end_date THEN 'reversed_range'
-         WHEN {_routes_where(lambda route: route.years is not Use.IGNORED)}
+         WHEN {routes_where(lambda route: route.years is not Use.IGNORED)}
               AND start_year > end_year THEN 'reversed_range'
          ELSE '{ACCEPTED}' END"""
 

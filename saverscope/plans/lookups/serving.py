@@ -1,8 +1,8 @@
 """Answering read requests.
 
 Stored series are served as they are, with the zero and negative prices that the marts leave out.
-Marts are filtered only once they are finished, so a narrow range never moves an anchor day, a
-peak or the start of compounding.
+A mart is derived for the requested markets alone, but from their whole history, so a narrow range
+never moves an anchor day, a peak or the start of compounding.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from saverscope.functions.calendar import each_month
 from saverscope.operators.frames import latest_per_key, overall
 from saverscope.operators.series import in_order
-from saverscope.operators.skew import SALT, salted_join
+from saverscope.operators.skew import salted_join
+from saverscope.plans.lookups.catalog import listed_indicators
+from saverscope.plans.lookups.ranges import answer_rows, pack_series
 from saverscope.plans.lookups.routes import (
     ACCEPTED,
+    CATALOG_ROUTE,
     CURRENCY,
     DEFAULT_ROW_LIMIT,
     PARAMETER_TYPES,
@@ -32,7 +35,7 @@ from saverscope.session import shuffle_partitions
 from saverscope.sources.inputs import Tables
 from saverscope.sources.schemas import HOME_COUNTRY
 
-_BOOKKEEPING_COLUMNS = {"id", "source", "loaded_at", "delivery_id", "merge_action"}
+_BOOKKEEPING_COLUMNS = {"id", "source", "loaded_at", "delivery_id"}
 _SERVED_NAMES = {"inflation": "inflation_rate_pct"}
 
 # A date range can return thousands of rows, so few such requests are enough to fill a task.
@@ -48,18 +51,43 @@ class RequestError(ValueError):
         self.status = STATUS[verdict]
 
 
+class _RequestedMarkets:
+    """Tables without the rows of markets that are not among some countries or currencies."""
+
+    def __init__(self, tables: Tables, subjects: DataFrame) -> None:
+        self.spark, self.has = tables.spark, tables.has
+        self._tables, self._subjects = tables, subjects
+
+    def read(self, name: str) -> DataFrame:
+        rows, wanted = self._tables.read(name), self._subjects
+        if CURRENCY in rows.columns and wanted.columns != [CURRENCY]:
+            wanted = self.read("markets").selectExpr(f"currency AS {CURRENCY}")
+        if wanted.columns[0] not in rows.columns:
+            return rows
+        return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+
 def answer_requests(tables: Tables, route_name: str, requests: DataFrame) -> DataFrame:
     """Answer all valid `requests` for one route together, each under its `request_id`.
 
     Routes with a row limit return the oldest rows and number them in `row_no`. A request that is
     invalid, or that finds nothing, gives no rows.
     """
+    if route_name == CATALOG_ROUTE:
+        asked = requests.where(f"route = '{CATALOG_ROUTE}'")
+        return asked.select("request_id", listed_indicators())
     route = ROUTES[route_name]
+    valid = requests.where(f"route = '{route_name}' AND {VERDICT} = '{ACCEPTED}'")
+    by_country = valid.selectExpr("request_id", *_parameters(route))
+    asked = by_country
+    if route.subject == CURRENCY:
+        asked = salted_join(by_country, _currencies(tables), ["country"], "request_id")
+    if route.has_limit and route.subject:
+        return _answer_ranges(route, asked, requested_rows(tables, route, by_country))
+
     served = served_rows(tables, route)
-    asked = accepted_requests(tables, route_name, requests)
     if route.has_limit:
-        number = _number_by_subject if route.subject else _number_by_month
-        numbered = number(route, asked, served).where("row_no <= row_limit")
+        numbered = _number_by_month(route, asked, served).where("row_no <= row_limit")
         return numbered.selectExpr("request_id", "row_no", *served.columns)
     if route.subject:
         matched = salted_join(asked, served, [route.subject], "request_id").where(_wanted(route))
@@ -75,6 +103,8 @@ def lookup(tables: Tables, route_name: str, **parameters: str | int | date | Non
     """
     if unknown := parameters.keys() - PARAMETER_TYPES.keys():
         raise TypeError(f"No route takes {', '.join(sorted(unknown))}")
+    if route_name == CATALOG_ROUTE:
+        return tables.spark.range(1, numPartitions=1).select(listed_indicators())
     if route_name not in ROUTES:
         raise RequestError("unknown_route")
     route = ROUTES[route_name]
@@ -121,15 +151,27 @@ def served_rows(tables: Tables, route: Route) -> DataFrame:
     return latest_per_key(rows, series, [route.period]).select(*rows.columns)
 
 
-def accepted_requests(tables: Tables, route_name: str, requests: DataFrame) -> DataFrame:
-    """A route's valid requests, with defaults filled in and their subject resolved."""
-    route = ROUTES[route_name]
-    valid = requests.where(f"route = '{route_name}' AND {VERDICT} = '{ACCEPTED}'")
-    asked = valid.selectExpr("request_id", *_parameters(route))
-    if route.subject != CURRENCY:
-        return asked
-    currencies = tables.read("markets").selectExpr("country", f"currency AS {CURRENCY}")
-    return salted_join(asked, currencies, ["country"], "request_id")
+def requested_rows(tables: Tables, route: Route, asked: DataFrame) -> DataFrame:
+    """The `served_rows` of each subject in `asked`, from the first to the last day asked of it."""
+    demand = _date_spans(asked, "country")
+    if route.subject == CURRENCY:
+        demand = _date_spans(demand.join(_currencies(tables), "country"), CURRENCY)
+    if not tables.has(route.table):
+        tables = _RequestedMarkets(tables, demand.select(route.subject))
+    is_asked = f"{route.subject} = subject AND {route.period} BETWEEN range_start AND range_end"
+    spans = demand.withColumnRenamed(route.subject, "subject")
+    return served_rows(tables, route).join(spans, F.expr(is_asked), "left_semi")
+
+
+def _date_spans(asked: DataFrame, subject: str) -> DataFrame:
+    return asked.groupBy(subject).agg(
+        F.expr(f"min(coalesce(range_start, DATE '{date.min}')) AS range_start"),
+        F.expr(f"max(coalesce(range_end, DATE '{date.max}')) AS range_end"),
+    )
+
+
+def _currencies(tables: Tables) -> DataFrame:
+    return tables.read("markets").selectExpr("country", f"currency AS {CURRENCY}")
 
 
 def _parameters(route: Route) -> list[str]:
@@ -154,17 +196,12 @@ def _wanted(route: Route) -> Column:
     return F.expr(" AND ".join(tests))
 
 
-def _number_by_subject(route: Route, asked: DataFrame, served: DataFrame) -> DataFrame:
-    """Match requests with their subject's rows, and number the matches where they are made.
-
-    The window shares the partitioning of a salted or shuffled join, so that the output, which is
-    far larger than either input, is not shuffled.
-    """
-    matched = salted_join(
-        asked, served, [route.subject], "request_id", rows_per_salt=_RANGES_PER_SALT, keep_salt=True
-    ).where(_wanted(route))
-    answers = in_order([route.subject, SALT, "request_id"], *route.order)
-    return matched.withColumn("row_no", F.row_number().over(answers))
+def _answer_ranges(route: Route, asked: DataFrame, served: DataFrame) -> DataFrame:
+    subject = [route.subject]
+    series = pack_series(served, subject, route.period)
+    matched = salted_join(asked, series, subject, "request_id", rows_per_salt=_RANGES_PER_SALT)
+    answers = answer_rows(matched, route.period, ["request_id", *subject])
+    return answers.select("request_id", "row_no", *served.columns)
 
 
 def _number_by_month(route: Route, asked: DataFrame, served: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from saverscope.functions.numeric import simple_return
 from saverscope.operators.frames import union_all
 from saverscope.operators.series import in_order, period_last, so_far
 from saverscope.operators.skew import salted_join
-from saverscope.plans.marts.gold import GoldCalendar
+from saverscope.plans.marts.gold import GoldCalendar, gold_calendar
 from saverscope.plans.marts.staging import dollar_rates
 from saverscope.sources.schemas import DOLLAR, PAIR
 
@@ -26,7 +26,9 @@ RETURN_OF = {"usd_rate": "usd_return", "gold_close_usd": "gold_return", "asi_val
 def for_each_market(markets: DataFrame, by_currency: DataFrame) -> DataFrame:
     """Give every `country` the rows of its `currency`; many countries may share one."""
     listed = markets.select("country", "currency")
-    joined = salted_join(listed, by_currency, ["currency"], "country", rows_per_salt=32)
+    joined = salted_join(
+        listed, by_currency, ["currency"], "country", rows_per_salt=32, sized_by=markets
+    )
     return joined.drop("currency")
 
 
@@ -82,7 +84,7 @@ def month_end_returns(
     The unfinished last month counts, a month without news has returns of zero, and gold stays
     in dollars.
     """
-    closes = GoldCalendar(gold)
+    closes = gold_calendar(gold)
     spans = price_spans(
         markets,
         period_last(fx, PAIR, "rate_date", "rate", "month"),

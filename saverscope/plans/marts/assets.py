@@ -13,7 +13,7 @@ from saverscope.functions.statistics import correlation
 from saverscope.operators.frames import union_all
 from saverscope.operators.series import in_order, so_far, with_last_valid_day
 from saverscope.plans.marts.alignment import for_each_market, month_end_returns, price_spans
-from saverscope.plans.marts.gold import GoldCalendar, local_gold_prices
+from saverscope.plans.marts.gold import GoldCalendar, gold_calendar, local_gold_prices
 from saverscope.plans.marts.savings import PRINCIPAL
 from saverscope.plans.marts.staging import dollar_rates
 
@@ -63,7 +63,7 @@ def returns_comparison(
 
     It is invested on the first day on which the market has all three prices.
     """
-    closes = GoldCalendar(gold)
+    closes = gold_calendar(gold)
     spans = anchored_spans(markets, fx, closes, index)
     days = spans.withColumn("price_date", each_day("first_day", "last_day"))
     return with_positions(days, closes, principal).selectExpr(
@@ -80,7 +80,7 @@ def returns_comparison(
 
 def gold_local_price(markets: DataFrame, fx: DataFrame, gold: DataFrame) -> DataFrame:
     """Every gold close in every market's currency, at the latest dollar rate known that day."""
-    calendar = GoldCalendar(gold)
+    calendar = gold_calendar(gold)
     end = F.expr(calendar.last_date)
     spans = with_last_valid_day(dollar_rates(fx), ["currency"], "rate_date", end)
     days = each_day(f"greatest(rate_date, {calendar.first_date})", "last_day")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saverscope.functions.calendar import each_day
 from saverscope.functions.numeric import rounded_ratio
+from saverscope.operators.frames import once_per_frame
 from saverscope.operators.series import in_order
 
 GRAMS_PER_TROY_OUNCE = "31.1035"
@@ -46,6 +47,12 @@ class GoldCalendar:
         )
 
 
+@once_per_frame
+def gold_calendar(gold: DataFrame) -> GoldCalendar:
+    """The calendar of `gold`, shared by all plans that are built on that frame."""
+    return GoldCalendar(gold)
+
+
 def local_gold_prices() -> dict[str, Column]:
     """Gold per ounce and per gram in local currency, from `gold_close_usd` and `usd_rate`."""
     ounce = ["gold_close_usd", "usd_rate"]

@@ -15,6 +15,7 @@ from saverscope.operators.series import in_order, log_returns, trailing
 from saverscope.operators.skew import salted_join
 from saverscope.plans.marts.currencies import VOLATILITY_WINDOW
 from saverscope.plans.marts.savings import PRINCIPAL
+from saverscope.session import materialize
 from saverscope.sources.quotes import QUOTE_ORDER, live_quotes
 from saverscope.sources.schemas import DOLLAR, HOME_COUNTRY, PAIR
 
@@ -78,6 +79,8 @@ def asof_quote_at_request(requests: DataFrame, markets: DataFrame, quotes: DataF
     )
     currencies = markets.select("country", "currency")
     located = salted_join(asked, currencies, ["country"], "request_id", "left").drop("country")
+    # The as-of join counts and samples its sides before it reads them.
+    located = materialize(located, "located-requests")
     dollar_quotes = (
         live_quotes(quotes)
         .where(f"base_currency = '{DOLLAR}'")

@@ -16,7 +16,7 @@ from saverscope.operators.components import connected_components
 from saverscope.operators.frames import latest_per_key
 from saverscope.operators.medians import exact_medians
 from saverscope.operators.series import in_order, so_far, trailing, with_ewma
-from saverscope.operators.skew import SALT, salted_join
+from saverscope.operators.skew import salted_join
 from saverscope.operators.tiles import compare_in_tiles
 from tests.support import assert_same, frame, rows_of
 
@@ -58,9 +58,11 @@ def test_salted_join_equals_the_plain_join(spark, series, how):
 
 def test_only_hot_keys_are_salted_and_they_reach_many_tasks(series):
     names = series.select("name").distinct()
-    joined = salted_join(series, names, ["name"], "time", rows_per_salt=50, keep_salt=True)
-    assert set(rows_of(joined.where(f"{SALT} > 0"), "name")) == {("s0",)}
-    assert max(Counter(rows_of(joined, "spark_partition_id()")).values()) < 2000 / 4
+    joined = salted_join(series, names, ["name"], "time", rows_per_salt=50)
+    placed = rows_of(joined, "name", "spark_partition_id()")
+    tasks_of_name = Counter(name for name, _ in set(placed))
+    assert [name for name, tasks in tasks_of_name.items() if tasks > 1] == ["s0"]
+    assert max(Counter(task for _, task in placed).values()) < 2000 / 4
 
 
 def test_chunks_split_the_long_series_in_order(series):
