@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saverscope.plans.insights import neighbours, peers, risk, savers, sketches, strategies
+from saverscope.plans.insights import (
+    backtests,
+    neighbours,
+    peers,
+    risk,
+    savers,
+    sketches,
+    strategies,
+)
 from saverscope.plans.marts import queries as marts
 from saverscope.plans.marts.staging import Staging
 from saverscope.sources.inputs import Data, open_tables
@@ -46,6 +54,16 @@ def minimum_variance_mix(spark: SparkSession, data: Data) -> DataFrame:
     return strategies.minimum_variance_mix(marts.month_end_returns(spark, data))
 
 
+def strategy_backtest(spark: SparkSession, data: Data) -> DataFrame:
+    """How 1,000,000 grew when held in thirds, rebalanced monthly or moved to last year's winner."""
+    return backtests.strategy_backtest(marts.month_end_returns(spark, data))
+
+
+def value_at_risk_backtest(spark: SparkSession, data: Data) -> DataFrame:
+    """What each asset could lose in a day at 99% confidence, and how often it lost more."""
+    return backtests.value_at_risk_backtest(marts.returns_comparison(spark, data))
+
+
 def drawdown_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """Each equity index's falls from a peak, with their trough, depth and recovery."""
     return risk.drawdown_episodes(Staging.of(spark, data).index)

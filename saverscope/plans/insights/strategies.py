@@ -14,7 +14,7 @@ HORIZONS_IN_DAYS = (30, 365, 1095)
 MONTHLY_PAYMENT = 10_000
 
 # The price of each asset in the local currency.
-_LOCAL_PRICES = {"usd": "usd_rate", "gold": "gold_close_usd * usd_rate", "index": "asi_value"}
+LOCAL_PRICES = {"usd": "usd_rate", "gold": "gold_close_usd * usd_rate", "index": "asi_value"}
 
 # Halving an interval this often narrows it to the precision of a double.
 _BISECTION_STEPS = 60
@@ -32,21 +32,21 @@ def holding_period_odds(daily: DataFrame, horizons: Sequence[int] = HORIZONS_IN_
         exits = f"slice({prices}, 1 + horizon_days, window_count)"
         return f"zip_with({exits}, {entries}, (sold, bought) -> sold {operator} bought)"
 
-    prices = ", ".join(f"{price} AS {asset}" for asset, price in _LOCAL_PRICES.items())
+    prices = ", ".join(f"{price} AS {asset}" for asset, price in LOCAL_PRICES.items())
     outcomes = ", ".join(
         f"""'{asset}',
             array_size(array_remove({each_period(f"history.{asset}", ">")}, false)),
             sort_array({each_period(asset, "/")})"""
-        for asset in _LOCAL_PRICES
+        for asset in LOCAL_PRICES
     )
     return (
         daily.groupBy("country")
         .agg(F.expr(f"sort_array(collect_list(struct(price_date, {prices}))) AS history"))
-        .withColumns({name: F.expr(f"history.{name}::array<double>") for name in _LOCAL_PRICES})
+        .withColumns({name: F.expr(f"history.{name}::array<double>") for name in LOCAL_PRICES})
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
         .withColumn("window_count", F.expr("array_size(history) - horizon_days"))
         .where("window_count > 0")
-        .selectExpr("*", f"stack({len(_LOCAL_PRICES)}, {outcomes}) AS (asset, gains, growths)")
+        .selectExpr("*", f"stack({len(LOCAL_PRICES)}, {outcomes}) AS (asset, gains, growths)")
         .selectExpr(
             "country",
             "horizon_days",
@@ -68,7 +68,7 @@ def savings_plan_yield(month_ends: DataFrame, payment: int = MONTHLY_PAYMENT) ->
     Nothing is bought at the last month end, where the holding is valued.
     """
     newest_first = Window.partitionBy("country").orderBy(F.desc("month_end"))
-    prices = ", ".join(f"double({price}) AS {asset}" for asset, price in _LOCAL_PRICES.items())
+    prices = ", ".join(f"double({price}) AS {asset}" for asset, price in LOCAL_PRICES.items())
     return (
         month_ends.selectExpr("country", "month_end", f"struct(month_end, {prices}) AS bought")
         .withColumn("valued", F.first("bought").over(newest_first))
@@ -76,9 +76,9 @@ def savings_plan_yield(month_ends: DataFrame, payment: int = MONTHLY_PAYMENT) ->
         .groupBy("country")
         .agg(
             F.expr("count(*) AS payments"),
-            *(F.expr(f"sum(valued.{name} / bought.{name}) AS {name}") for name in _LOCAL_PRICES),
+            *(F.expr(f"sum(valued.{name} / bought.{name}) AS {name}") for name in LOCAL_PRICES),
         )
-        .unpivot(["country", "payments"], list(_LOCAL_PRICES), "asset", "multiple")
+        .unpivot(["country", "payments"], list(LOCAL_PRICES), "asset", "multiple")
         .withColumn("log_growth", _annuity_log_growth("multiple", "payments"))
         .selectExpr(
             "country",
