@@ -10,12 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from saverscope.jobs import loads, publishing, runs
-from saverscope.plans.lookups.routes import NOT_FOUND, PARAMETER_TYPES, ROUTES
+from saverscope.jobs import backfills, loads, publishing, runs
+from saverscope.operators.merge import Precedence
+from saverscope.plans.lookups.routes import CATALOG_ROUTE, NOT_FOUND, PARAMETER_TYPES, ROUTES
 from saverscope.plans.lookups.serving import RequestError, lookup
 from saverscope.queries import READ_ONLY_QUERIES
 from saverscope.session import build_session, local_settings
-from saverscope.sources.inputs import InputFolder, read_gold_csv_files
+from saverscope.sources.inputs import InputFolder, Tables, read_gold_csv_files
 from saverscope.sources.responses import FEEDS, GOLD_CSV
 from saverscope.sources.warehouse import MissingTable, Warehouse
 from saverscope.streaming import boards, ingest, ledgers
@@ -44,33 +45,54 @@ Command = Callable[[Warehouse, argparse.Namespace], int | None]
 
 def initial_backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Create the five stored tables and fill them from the landed history."""
-    runs.initial_backfill(warehouse)
+    backfills.initial_backfill(warehouse, backfills.between(args.start, args.end))
+
+
+def backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the landed history of all daily series from one date through another."""
+    backfills.backfill(warehouse, backfills.between(args.start, args.end))
+
+
+def fill_gaps(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the landed history for date ranges per series: by default, the gaps that they have."""
+    if args.ranges:
+        ranges = warehouse.spark.read.schema(backfills.RANGES_SCHEMA).parquet(args.ranges)
+        backfills.backfill(warehouse, backfills.within(ranges))
+    else:
+        backfills.backfill(warehouse, backfills.planned_gaps(warehouse))
+
+
+def daily_run(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Load new daily and annual responses, sparing newer corrections, and refresh the marts."""
+    return EXIT_RULES_FAILED if runs.incremental_daily_run(warehouse) else 0
 
 
 def daily_refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Load the daily and annual feeds, rebuild the marts and check their quality."""
-    return EXIT_RULES_FAILED if runs.daily_refresh(warehouse) else 0
+    """Load all daily and annual responses, rebuild the marts and check their quality."""
+    return EXIT_RULES_FAILED if runs.daily_refresh(warehouse, args.precedence) else 0
 
 
 def rerun_day(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load one day of FX, gold and index responses and rebuild the marts."""
-    runs.rerun_single_day(warehouse, args.run_date, args.days_back)
+    runs.rerun_single_day(warehouse, args.run_date, args.days_back, args.precedence)
 
 
 def load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the landed responses of some feeds."""
     feeds = [feed for feed in FEEDS if feed.name in args.feeds]
-    loads.load_responses(warehouse, warehouse.read("feed_responses"), feeds)
+    dates = backfills.between(args.start, args.end)
+    loads.load_responses(warehouse, warehouse.read("feed_responses"), feeds, args.precedence, dates)
 
 
 def load_gold_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load downloaded CSV files of gold history."""
-    loads.load_responses(warehouse, read_gold_csv_files(warehouse.spark, args.path), [GOLD_CSV])
+    files = read_gold_csv_files(warehouse.spark, args.path)
+    loads.load_responses(warehouse, files, [GOLD_CSV], args.precedence)
 
 
 def load_quotes(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the flattened FX quotes into the exchange rates."""
-    loads.load_quotes(warehouse, warehouse.read("fx_quotes"))
+    loads.load_quotes(warehouse, warehouse.read("fx_quotes"), args.precedence)
 
 
 def screen_responses(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -93,11 +115,11 @@ def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     STREAMS[args.name](warehouse, Pace(args.files_per_batch, args.interval)).awaitTermination()
 
 
-def ask(warehouse: Warehouse, args: argparse.Namespace) -> int:
+def ask(tables: Tables, args: argparse.Namespace) -> int:
     """Answer one read request, as JSON lines."""
     parameters = {name: getattr(args, name) for name in PARAMETER_TYPES}
     try:
-        rows = lookup(warehouse, args.route, **parameters).collect()
+        rows = lookup(tables, args.route, **parameters).collect()
         if not rows:
             raise RequestError(NOT_FOUND)
     except RequestError as refusal:
@@ -108,9 +130,9 @@ def ask(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return 0
 
 
-def query(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def query(tables: Tables, args: argparse.Namespace) -> None:
     """Run a ready-made query on the current tables."""
-    _deliver(READ_ONLY_QUERIES[args.name](warehouse.spark, warehouse), args)
+    _deliver(READ_ONLY_QUERIES[args.name](tables.spark, tables), args)
 
 
 def table(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -135,11 +157,27 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
         command.add_argument("--warehouse", required=needs_warehouse, help="folder to write to")
         command.add_argument("--local-cores", type=int, help="run on this machine, not a cluster")
+        if run in (initial_backfill, backfill, load):
+            command.add_argument("--start", type=date.fromisoformat, help="first day to load")
+            command.add_argument("--end", type=date.fromisoformat, help="last day to load")
+        if run in (daily_refresh, rerun_day, load, load_gold_files, load_quotes):
+            command.add_argument(
+                "--keep-newer",
+                dest="precedence",
+                action="store_const",
+                const=Precedence.FETCHED_LATER,
+                default=Precedence.ALWAYS,
+                help="replace a stored value only with one that was fetched later",
+            )
         return command
 
-    for run in (initial_backfill, daily_refresh, load_quotes, screen_responses, build_marts, check):
+    for run in (initial_backfill, backfill, daily_run, daily_refresh):
+        add(run)
+    for run in (load_quotes, screen_responses, build_marts, check):
         add(run)
 
+    add(fill_gaps).add_argument("--ranges", help="Parquet rows like those of backfill_gap_plan")
+
     command = add(rerun_day)
     command.add_argument("--run-date", type=date.fromisoformat, help="default: the last fetch day")
     command.add_argument("--days-back", type=int, default=1)
@@ -154,7 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
 
     command = add(ask, needs_warehouse=False)
-    command.add_argument("route", choices=ROUTES, metavar="route", help=", ".join(ROUTES))
+    routes = [*ROUTES, CATALOG_ROUTE]
+    command.add_argument("route", choices=routes, metavar="route", help=", ".join(routes))
     for name, kind in PARAMETER_TYPES.items():
         command.add_argument(f"--{name.replace('_', '-')}", type=_PARSERS[kind])
 
@@ -167,16 +206,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "start" in args and args.start and args.end and args.start > args.end:
+        parser.error("--start is after --end")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("saverscope").setLevel(logging.INFO)
     spark = build_session(local_settings(args.local_cores) if args.local_cores else None)
-    if args.warehouse:
-        warehouse = Warehouse(InputFolder(spark, args.input), args.warehouse)
-    else:
-        warehouse = Warehouse.scratch(spark, args.input)
+    inputs = InputFolder(spark, args.input)
     try:
-        return args.run(warehouse, args) or 0
+        return args.run(Warehouse(inputs, args.warehouse) if args.warehouse else inputs, args) or 0
     except MissingTable as missing:
         logger.error("%s", missing)
         return EXIT_USAGE

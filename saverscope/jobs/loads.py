@@ -6,15 +6,14 @@ depends only on the set of deliveries, so repeating it changes nothing.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from saverscope.operators.frames import overall
-from saverscope.operators.merge import merge_deliveries
+from saverscope.jobs.upserts import Upsert, upsert
+from saverscope.operators.frames import union_all
+from saverscope.operators.merge import Precedence
 from saverscope.session import cached, run_together
 from saverscope.sources.quotes import quote_deliveries, rejected_quotes
 from saverscope.sources.responses import (
@@ -27,43 +26,54 @@ from saverscope.sources.responses import (
     unloadable,
 )
 from saverscope.sources.schemas import EXCHANGE_RATES, SERIES_TABLES, SeriesTable
-from saverscope.sources.warehouse import PART, WHOLE_TABLE, Warehouse, partitions_of
-
-logger = logging.getLogger(__name__)
+from saverscope.sources.warehouse import Warehouse
 
 RESPONSE_OUTCOMES = "response_outcomes"
 RESPONSE_QUARANTINE = "quarantined_responses"
 QUOTE_QUARANTINE = "quarantined_quotes"
 
-_FETCH_MONTH = "trunc(date(fetched_at), 'month')"
+FETCH_MONTH = "trunc(date(fetched_at), 'month')"
 
-# Besides its declared columns, a warehouse row names the delivery that set its value, if any, and
-# what the last merge into its partition did to it.
-_MERGE_COLUMNS = {"delivery_id": "bigint", "merge_action": "string"}
+# Takes a table and its deliveries, and returns those that are to be loaded.
+Selection = Callable[[SeriesTable, DataFrame], DataFrame]
 
 
 def create_series_tables(warehouse: Warehouse) -> None:
-    """Create the five stored tables, empty, where the warehouse does not have them yet."""
-    merge_columns = ", ".join(f"{name} {kind}" for name, kind in _MERGE_COLUMNS.items())
+    """Create the five stored tables, empty, where the warehouse does not have them yet.
+
+    Besides its declared columns, a warehouse row names the delivery that set its value, if any.
+    """
     for table in SERIES_TABLES:
-        warehouse.create(table.name, f"{table.schema}, {merge_columns}")
+        warehouse.create(table.name, f"{table.schema}, delivery_id bigint")
 
 
 def load_responses(
-    warehouse: Warehouse, responses: DataFrame, feeds: Sequence[Feed], keep_newer: bool = False
-) -> None:
+    warehouse: Warehouse,
+    responses: DataFrame,
+    feeds: Sequence[Feed],
+    precedence: Precedence = Precedence.ALWAYS,
+    only: Selection | None = None,
+    report: str | None = None,
+) -> list[Upsert]:
     """Decode the responses of `feeds` once, and upsert them into their tables side by side.
 
-    A load of all feeds also sets aside the responses that belong to none.
+    Responses are validated whole before `only` selects from their rows. What changed is published
+    as the table `report`, if one is named. A load of all feeds also sets aside the responses that
+    belong to none.
     """
     chosen = responses if set(feeds) == set(FEEDS) else of_feeds(responses, feeds)
     with cached(decode_responses(chosen, feeds)) as decoded:
 
-        def load(table: SeriesTable) -> None:
-            upsert(warehouse, table, response_deliveries(decoded, table), keep_newer)
+        def load(table: SeriesTable) -> Upsert:
+            rows = response_deliveries(decoded, table)
+            return upsert(warehouse, table, only(table, rows) if only else rows, precedence)
 
         loads = [partial(load, table) for table in dict.fromkeys(feed.table for feed in feeds)]
-        run_together(warehouse.spark, [*loads, partial(quarantine_responses, warehouse, decoded)])
+        set_aside = partial(quarantine_responses, warehouse, decoded)
+        *upserts, _ = run_together(warehouse.spark, [*loads, set_aside])
+        if report:
+            warehouse.replace(report, union_all(done.changes() for done in upserts))
+    return upserts
 
 
 def screen_responses(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -80,54 +90,19 @@ def screen_responses(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def quarantine_responses(warehouse: Warehouse, decoded: DataFrame) -> None:
     """Keep each response that cannot load, once, with its body and the reason."""
-    warehouse.append_new(RESPONSE_QUARANTINE, unloadable(decoded), "response_id", _FETCH_MONTH)
+    warehouse.append_new(RESPONSE_QUARANTINE, unloadable(decoded), "response_id", FETCH_MONTH)
 
 
-def load_quotes(warehouse: Warehouse, quotes: DataFrame, keep_newer: bool = False) -> None:
+def load_quotes(
+    warehouse: Warehouse, quotes: DataFrame, precedence: Precedence = Precedence.ALWAYS
+) -> Upsert:
     """Upsert flattened FX quotes into the exchange rates, setting aside those that do not fit."""
     rejected = rejected_quotes(quotes)
-    run_together(
+    done, _ = run_together(
         warehouse.spark,
         [
-            partial(upsert, warehouse, EXCHANGE_RATES, quote_deliveries(quotes), keep_newer),
-            partial(warehouse.append_new, QUOTE_QUARANTINE, rejected, "quote_id", _FETCH_MONTH),
+            partial(upsert, warehouse, EXCHANGE_RATES, quote_deliveries(quotes), precedence),
+            partial(warehouse.append_new, QUOTE_QUARANTINE, rejected, "quote_id", FETCH_MONTH),
         ],
     )
-
-
-def upsert(
-    warehouse: Warehouse, table: SeriesTable, deliveries: DataFrame, keep_newer: bool = False
-) -> None:
-    """Merge `deliveries` into a stored table and publish the result; see `merge_deliveries`.
-
-    The tables with many daily series are partitioned by year, and only the years that the
-    deliveries touch are rewritten. The first load into a warehouse takes over the whole table
-    from the input folder.
-    """
-    by_year = table.is_daily and bool(table.series_keys)
-    partition_by = f"year({table.period})" if by_year else WHOLE_TABLE
-    version = warehouse.version(table.name)
-    everything = warehouse.read(table.name)
-    if version is None:
-        blanks = (f"cast(NULL AS {kind}) AS {name}" for name, kind in _MERGE_COLUMNS.items())
-        stored = everything.selectExpr("*", *blanks)
-    else:
-        touched = partitions_of(deliveries, partition_by)
-        if not touched:
-            logger.info("Nothing to load into %s", table.name)
-            return
-        stored = warehouse.read(table.name, touched)
-    part = F.expr(partition_by)
-    merged = merge_deliveries(
-        stored.withColumn(PART, part),
-        deliveries.withColumn(PART, part),
-        key=[PART, *table.key],
-        value=table.value,
-        last_id=overall(everything, "coalesce(max(id), 0)"),
-        cluster_by=[PART, *(table.series_keys or table.key)],
-        source_follows_value=table.source_follows_value,
-        keep_newer=keep_newer,
-    )
-    rows = merged.selectExpr(*stored.columns, PART).sortWithinPartitions(PART, *table.key)
-    warehouse.replace_partitions(table.name, rows, based_on=version)
-    logger.info("Published %s", table.name)
+    return done

@@ -14,6 +14,7 @@ from saverscope.plans.marts.savings import impossible_inflation, warn_of_impossi
 from saverscope.plans.marts.staging import Staging
 from saverscope.plans.quality.rules import MART_RULES, STAGING_RULES
 from saverscope.session import run_together
+from saverscope.sources.schemas import SERIES_TABLES
 from saverscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,14 +39,32 @@ def publish_marts(warehouse: Warehouse) -> None:
 
     def report_impossible_inflation() -> None:
         warehouse.replace(IMPOSSIBLE_INFLATION, impossible_inflation(staged.inflation))
-        warn_of_impossible_inflation(warehouse.read(IMPOSSIBLE_INFLATION))
+        count = warehouse.read(IMPOSSIBLE_INFLATION).count()
+        warn_of_impossible_inflation(count, f"the table {IMPOSSIBLE_INFLATION}")
 
     builds = [partial(publish, name) for name in MARTS]
     run_together(warehouse.spark, [*builds, report_impossible_inflation])
 
 
+def refresh_marts(warehouse: Warehouse) -> list[Finding]:
+    """After a load: publish and check the marts unless they are current; return the failing rules.
+
+    The quality report is written last and notes the sources that the marts were built from, so a
+    stop at any earlier point leaves them to be built again.
+    """
+    sources = {table.name: warehouse.version(table.name).number for table in SERIES_TABLES}
+    sources["markets"] = warehouse.read("markets").selectExpr("bit_xor(xxhash64(*))").first()[0]
+    report = warehouse.version(QUALITY_REPORT)
+    if report and report.notes == sources:
+        logger.info("The marts are current")
+        failing = warehouse.read(QUALITY_REPORT).where("failures > 0")
+        return [Finding(*line) for line in failing.collect()]
+    publish_marts(warehouse)
+    return check_quality(warehouse, notes=sources)
+
+
 def check_quality(
-    warehouse: Warehouse, rules: Mapping[str, Sequence[Rule]] = ALL_RULES
+    warehouse: Warehouse, rules: Mapping[str, Sequence[Rule]] = ALL_RULES, notes: dict | None = None
 ) -> list[Finding]:
     """Evaluate `rules`, publish the report, and log and return its failing lines.
 
@@ -55,7 +74,7 @@ def check_quality(
     models = {name: staged[name] if name in staged else warehouse.read(name) for name in rules}
     findings = check_models(models, rules)
     report = pa.Table.from_pylist([finding._asdict() for finding in findings])
-    warehouse.replace(QUALITY_REPORT, warehouse.spark.createDataFrame(report))
+    warehouse.replace(QUALITY_REPORT, warehouse.spark.createDataFrame(report), notes)
     failing = [finding for finding in findings if finding.failures]
     for line in failing:
         logger.warning(

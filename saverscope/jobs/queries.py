@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saverscope.jobs import runs
+from saverscope.jobs import backfills, runs
 from saverscope.jobs.loads import RESPONSE_OUTCOMES, load_quotes, load_responses, screen_responses
 from saverscope.jobs.publishing import QUALITY_REPORT, check_quality, publish_marts
+from saverscope.jobs.upserts import Upsert
 from saverscope.operators.frames import latest_per_key, union_all
 from saverscope.plans.marts.registry import describe_marts
 from saverscope.plans.quality.rules import MART_RULES, STAGING_RULES
@@ -26,15 +27,37 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(QUALITY_REPORT)
 
 
+def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, then make a daily run that spares newer corrections, and return what it changed."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    load_responses(warehouse, warehouse.read("feed_responses"), responses.HISTORY_FEEDS)
+    runs.incremental_daily_run(warehouse)
+    return warehouse.read(runs.DAILY_CHANGES)
+
+
+def backfill_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the daily series' gaps from the landed history; return all rows with their action."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return union_all(
+        warehouse.read(done.table.name).selectExpr(
+            *done.table.labels,
+            f"{done.table.period} AS obs_date",
+            f"cast({done.table.value} AS decimal(18,6)) AS value",
+            "source",
+            "loaded_at",
+            f"{_action_of_first_load(done)} AS action",
+        )
+        for done in backfills.backfill(warehouse, backfills.planned_gaps(warehouse))
+    )
+
+
 def initial_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill five empty tables from the landed history, and return all their rows in long form."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    runs.initial_backfill(warehouse)
+    backfills.initial_backfill(warehouse)
     return union_all(
         warehouse.read(table.name).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.series_label} AS series",
-            f"{table.base_label} AS base",
+            *table.labels,
             f"string({table.period}) AS period",
             f"cast({table.value} AS {ANY_VALUE_TYPE}) AS value",
             "source",
@@ -116,8 +139,8 @@ def refresh_deposit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the flattened quotes, and return the exchange rates with what happened to each."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    load_quotes(warehouse, warehouse.read("fx_quotes"))
-    return _contents(warehouse, EXCHANGE_RATES, "merge_action")
+    done = load_quotes(warehouse, warehouse.read("fx_quotes"))
+    return _contents(warehouse, EXCHANGE_RATES, f"{_action_of_first_load(done)} AS merge_action")
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +162,13 @@ def _load(spark: SparkSession, data_dir: str, feed: responses.Feed) -> DataFrame
     return _contents(warehouse, feed.table)
 
 
+def _action_of_first_load(done: Upsert) -> str:
+    """SQL for what a table's only load did to a row, which its id and its delivery tell."""
+    return f"""CASE WHEN delivery_id IS NULL THEN 'untouched'
+                    WHEN id >= {done.new_ids.start} AND id < {done.new_ids.stop} THEN 'inserted'
+                    ELSE 'updated' END"""
+
+
 def _contents(warehouse: Warehouse, table: SeriesTable, *extra: str) -> DataFrame:
     rows = warehouse.read(table.name)
     key = [name for name in rows.columns if name in table.key]

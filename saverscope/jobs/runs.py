@@ -4,30 +4,52 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saverscope.jobs.loads import create_series_tables, load_responses
-from saverscope.jobs.publishing import check_quality, publish_marts
+from saverscope.jobs.loads import FETCH_MONTH, load_responses
+from saverscope.jobs.publishing import check_quality, publish_marts, refresh_marts
 from saverscope.operators.checks import Finding
-from saverscope.sources.responses import ANNUAL_FEEDS, DAILY_FEEDS, HISTORY_FEEDS
+from saverscope.operators.merge import Precedence
+from saverscope.session import materialize
+from saverscope.sources.responses import ANNUAL_FEEDS, DAILY_FEEDS, of_feeds
 from saverscope.sources.warehouse import Warehouse
 
+SCHEDULED_FEEDS = (*DAILY_FEEDS, *ANNUAL_FEEDS)
+HANDLED_RESPONSES = "handled_responses"
+DAILY_CHANGES = "daily_changes"
 
-def initial_backfill(warehouse: Warehouse) -> None:
-    """Set up the five stored tables and fill them from the landed history and annual pages."""
-    create_series_tables(warehouse)
-    load_responses(warehouse, warehouse.read("feed_responses"), [*HISTORY_FEEDS, *ANNUAL_FEEDS])
 
-
-def daily_refresh(warehouse: Warehouse) -> list[Finding]:
-    """Load the daily and annual feeds, rebuild the marts, and return the failing quality rules."""
-    load_responses(warehouse, warehouse.read("feed_responses"), [*DAILY_FEEDS, *ANNUAL_FEEDS])
+def daily_refresh(
+    warehouse: Warehouse, precedence: Precedence = Precedence.ALWAYS
+) -> list[Finding]:
+    """Load all landed daily and annual responses, rebuild the marts, and return failing rules."""
+    load_responses(warehouse, warehouse.read("feed_responses"), SCHEDULED_FEEDS, precedence)
     publish_marts(warehouse)
     return check_quality(warehouse)
 
 
+def incremental_daily_run(warehouse: Warehouse) -> list[Finding]:
+    """As `daily_refresh`, for the responses that no earlier run has handled.
+
+    A stored value gives way only to one that was fetched later, so corrections from backfills stay.
+    `DAILY_CHANGES` reports what the run did with each delivered key. Responses count as handled
+    once all five loads are done, so a stopped run takes them again, and keeps what it had loaded.
+    """
+    fresh = _unhandled(warehouse, of_feeds(warehouse.read("feed_responses"), SCHEDULED_FEEDS))
+    load_responses(
+        warehouse, fresh, SCHEDULED_FEEDS, Precedence.FETCHED_LATER, report=DAILY_CHANGES
+    )
+    handled = fresh.select("response_id", "fetched_at")
+    warehouse.append_new(HANDLED_RESPONSES, handled, "response_id", FETCH_MONTH)
+    return refresh_marts(warehouse)
+
+
 def rerun_single_day(
-    warehouse: Warehouse, run_date: date | None = None, days_back: int = 1
+    warehouse: Warehouse,
+    run_date: date | None = None,
+    days_back: int = 1,
+    precedence: Precedence = Precedence.ALWAYS,
 ) -> None:
     """Load the daily feeds for the one day `days_back` before `run_date`, and rebuild the marts.
 
@@ -37,5 +59,16 @@ def rerun_single_day(
     run_date = run_date or responses.selectExpr("date(max(fetched_at))").first()[0]
     if run_date:
         that_day = responses.where(F.col("request_date") == run_date - timedelta(days=days_back))
-        load_responses(warehouse, that_day, DAILY_FEEDS)
+        load_responses(warehouse, that_day, DAILY_FEEDS, precedence)
     publish_marts(warehouse)
+
+
+def _unhandled(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Compare ids alone, and read bodies only from the oldest new response on."""
+    if not warehouse.has(HANDLED_RESPONSES):
+        return landed
+    handled = warehouse.read(HANDLED_RESPONSES)
+    ids = landed.select("response_id", "fetched_at").join(handled, "response_id", "left_anti")
+    new = materialize(ids, "new-responses")
+    oldest = F.lit(new.selectExpr("string(min(fetched_at))").first()[0]).cast("timestamp_ntz")
+    return landed.where(F.col("fetched_at") >= oldest).join(new, "response_id", "left_semi")

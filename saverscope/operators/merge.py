@@ -3,85 +3,95 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saverscope.operators.frames import union_all
-from saverscope.operators.series import in_order
+from saverscope.operators.series import in_order, so_far
 
-# New ids are dealt out in this many interleaved sequences, so that numbering needs no global sort.
-ID_LANES = 1 << 16
+_ID_END = 1 << 63
+_ID_BLOCK_BITS = 48
+
+
+class Precedence(Enum):
+    """When a key's newest delivery replaces the row that is stored, as SQL over `new` and `old`."""
+
+    ALWAYS = "true"
+    # For streams, whose outcome must not depend on the order of their batches.
+    NEWER_DELIVERY = """old.delivery_id IS NULL OR
+                        (new.loaded_at, new.delivery_id) >= (old.loaded_at, old.delivery_id)"""
+    # Leaves alone a correction that was fetched later, or at the same moment.
+    FETCHED_LATER = "old.loaded_at IS NULL OR new.loaded_at > old.loaded_at"
 
 
 def merge_deliveries(
     stored: DataFrame,
     deliveries: DataFrame,
+    partition: str,
     key: Sequence[str],
     value: str,
-    last_id: Column,
-    cluster_by: Sequence[str],
+    first_ids: DataFrame,
     source_follows_value: bool = False,
-    keep_newer: bool = False,
+    precedence: Precedence = Precedence.ALWAYS,
 ) -> DataFrame:
-    """Return all of `stored` with `deliveries` merged in, and each row's `merge_action`.
+    """All of `stored` with `deliveries` merged in, plus `action`, `old_value`, `delivered_value`.
 
-    Both sides have the `key` columns, `value`, `source`, `loaded_at` and `delivery_id`, and
-    `stored` also has `id`. Deliveries may repeat a key any number of times; the one with the
-    greatest (loaded_at, delivery_id) sets the value. It also overrides a stored row that was
-    loaded later, unless `keep_newer` is set and that row came from a delivery itself.
+    Both sides have `partition`, the `key` columns, `value`, `source`, `loaded_at` and
+    `delivery_id`, and `stored` also has `id`. On either side, the row of a key with the greatest
+    (loaded_at, delivery_id) stands for it. The action is `inserted`, `updated`, `kept` if
+    `precedence` favours the stored row, or `untouched` without a delivery.
 
-    A stored row keeps its id and source. A new row gets the source of its first delivery and an
-    id above `last_id`, the greatest in use; ids have gaps. With `source_follows_value` the winning
-    delivery sets the source instead.
+    A stored row keeps its id and source. A new row gets the source of its first delivery, and the
+    next id from its partition's `first_id` in `first_ids`, which is broadcast. With
+    `source_follows_value` the winning delivery sets the source instead.
 
-    Deliveries are reduced to one per key within each task, so a hot key costs nothing extra.
-    Stored rows are shuffled once, by `cluster_by`: the key columns whose rows belong in the same
-    file, which must leave a bounded number of keys. Each task's output is sorted by `key`.
+    Deliveries are reduced to one per key within each task, so a hot key costs nothing extra. Stored
+    rows are shuffled once, by `partition`, and each task's output is sorted by `key`.
     """
-    version = f"struct(loaded_at, delivery_id, {value}, source)"
-    place_in_lane = F.row_number().over(in_order(["lane"], *key))
-    winners = (
-        deliveries.groupBy(*key)
-        .agg(
-            F.expr(f"max({version}) AS new"),
-            F.expr("min(struct(loaded_at, delivery_id, source)).source AS first_source"),
-            F.expr(f"pmod(xxhash64({', '.join(cluster_by)}), {ID_LANES}) AS lane"),
-        )
-        .withColumns({"place": place_in_lane, "last_id": last_id})
-        .selectExpr(
-            *key, "new", "first_source", f"last_id + 1 + lane + (place - 1L) * {ID_LANES} AS id"
-        )
+    keys, fields = [partition, *key], f"loaded_at, delivery_id, {value}, source"
+    winners = deliveries.groupBy(*keys).agg(
+        F.expr(f"max(struct({fields})) AS new"),
+        F.expr("min(struct(loaded_at, delivery_id, source)).source AS first_source"),
     )
-    is_stale = """old.delivery_id IS NOT NULL AND
-                  (old.loaded_at, old.delivery_id) > (new.loaded_at, new.delivery_id)"""
     action = f"""
-        CASE WHEN old IS NULL THEN 'inserted'
-             WHEN new IS NULL OR ({is_stale if keep_newer else "false"}) THEN 'untouched'
-             ELSE 'updated' END"""
+        CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'untouched'
+             WHEN {precedence.value} THEN 'updated' ELSE 'kept' END"""
+    inserted_so_far = F.expr("count_if(old IS NULL)").over(so_far(in_order([partition], *key)))
 
-    def kept(field: str) -> str:
-        return f"if(merge_action = 'untouched', old.{field}, new.{field}) AS {field}"
+    def current(field: str) -> str:
+        return f"if(action IN ('inserted', 'updated'), new.{field}, old.{field}) AS {field}"
 
     own_source = "if(old IS NULL, first_source, old.source) AS source"
     return (
-        union_all([stored.selectExpr(*key, "id", f"{version} AS old"), winners])
-        .repartition(*cluster_by)
-        .groupBy(*key)
-        .agg(
-            F.expr("min(id) AS id"),
-            F.expr("max(old) AS old"),
-            F.expr("max(new) AS new"),
-            F.expr("max(first_source) AS first_source"),
-        )
-        .withColumn("merge_action", F.expr(action))
+        union_all([stored.selectExpr(*keys, f"struct({fields}, id) AS old"), winners])
+        .repartition(partition)
+        .groupBy(*keys)
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("old", "new", "first_source")))
+        .withColumn("inserted", inserted_so_far)
+        .join(F.broadcast(first_ids), partition, "left")
+        .withColumn("action", F.expr(action))
         .selectExpr(
-            "id",
-            *key,
-            kept(value),
-            kept("source") if source_follows_value else own_source,
-            kept("loaded_at"),
-            kept("delivery_id"),
-            "merge_action",
+            "if(old IS NULL, first_id + (inserted - 1), old.id) AS id",
+            *keys,
+            current(value),
+            current("source") if source_follows_value else own_source,
+            current("loaded_at"),
+            current("delivery_id"),
+            "action",
+            f"old.{value} AS old_value",
+            f"new.{value} AS delivered_value",
         )
     )
+
+
+def unused_ids(stored: DataFrame) -> range:
+    """A long run of ids that no row has: those above all, unless few are left there."""
+    blocks = stored.groupBy(F.shiftright("id", _ID_BLOCK_BITS)).agg(F.min("id"), F.max("id"))
+    spans = [block[1:] for block in sorted(blocks.collect())] or [(0, 0)]
+    starts = [-_ID_END, *(last + 1 for _, last in spans)]
+    gaps = list(map(range, starts, [*(first for first, _ in spans), _ID_END]))
+    if gaps[-1].start < _ID_END // 2:
+        return gaps[-1]
+    return max(gaps, key=lambda gap: gap.stop - gap.start)

@@ -1,4 +1,4 @@
-"""The cleaned series and the marts, computed from the stored series without writing anything."""
+"""The cleaned series and the marts, computed from the stored series without changing them."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def staging_series(spark: SparkSession, data: Data) -> DataFrame:
 def purchasing_power(spark: SparkSession, data: Data) -> DataFrame:
     """What 1,000,000 held in cash since 2020 is worth at the start of each year."""
     inflation = Staging.of(spark, data).inflation
-    savings.warn_of_impossible_inflation(savings.impossible_inflation(inflation))
+    savings.report_impossible_inflation(inflation)
     return savings.purchasing_power(inflation)
 
 

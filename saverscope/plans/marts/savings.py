@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saverscope.functions.numeric import rounded_ratio
 from saverscope.functions.statistics import compound_factor
 from saverscope.operators.series import before_now, in_order
+from saverscope.session import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -18,8 +19,6 @@ BASE_YEAR = 2020
 POSITIVE_RETURN = "positive_real_return"
 NEGATIVE_RETURN = "negative_real_return"
 
-_COUNTRIES_PER_WARNING = 50
-
 
 def purchasing_power(
     inflation: DataFrame, base_year: int = BASE_YEAR, principal: int = PRINCIPAL
@@ -50,16 +49,19 @@ def impossible_inflation(inflation: DataFrame, base_year: int = BASE_YEAR) -> Da
     )
 
 
-def warn_of_impossible_inflation(rates: DataFrame) -> None:
-    """Log the countries in `impossible_inflation`, or the first of them if there are many."""
-    shown = rates.orderBy("country", "year").take(_COUNTRIES_PER_WARNING + 1)
-    if shown:
-        names = [f"{rate.country} ({rate.year})" for rate in shown[:_COUNTRIES_PER_WARNING]]
-        logger.warning(
-            "Inflation of -100%% or less leaves later purchasing power undefined in %s%s",
-            ", ".join(names),
-            " and others" if len(shown) > len(names) else "",
-        )
+def report_impossible_inflation(inflation: DataFrame) -> None:
+    """Write all of `impossible_inflation`, if there is any, to the shared folder, and say where."""
+    rates = impossible_inflation(inflation)
+    if count := rates.count():
+        path = scratch_folder(rates.sparkSession, "impossible-inflation")
+        rates.write.parquet(path)
+        warn_of_impossible_inflation(count, path)
+
+
+def warn_of_impossible_inflation(count: int, place: str) -> None:
+    if count:
+        message = "Inflation of -100%% or less ends purchasing power: see the %d rates in %s"
+        logger.warning(message, count, place)
 
 
 def inflation_and_deposits(inflation: DataFrame, deposits: DataFrame) -> DataFrame:

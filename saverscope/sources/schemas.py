@@ -52,6 +52,19 @@ class SeriesTable:
     def schema(self) -> str:
         return f"id bigint, {self.own_columns}, source string, loaded_at timestamp_ntz"
 
+    @property
+    def columns(self) -> list[str]:
+        return [declaration.split()[0] for declaration in self.schema.split(", ")]
+
+    @property
+    def labels(self) -> tuple[str, str, str]:
+        """SQL for the columns `table_name`, `series` and `base` of a report."""
+        return (
+            f"'{self.name}' AS table_name",
+            f"{self.series_label} AS series",
+            f"{self.base_label} AS base",
+        )
+
 
 EXCHANGE_RATES = SeriesTable(
     name="exchange_rates",

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,8 @@ from pyspark.sql.types import StructType
 from saverscope.session import scratch_folder
 from saverscope.sources.files import Folder
 from saverscope.sources.inputs import InputFolder
+from saverscope.sources.layout import PART, partition_sizes
 
-PART = "part"
-# The partition expression of a table that is rewritten as a whole.
-WHOLE_TABLE = "'all'"
 # A partition that appends have scattered over this many folders is gathered into one.
 MAX_FOLDERS_PER_PARTITION = 32
 
@@ -45,6 +43,8 @@ class Version:
     number: int
     schema: dict
     folders: dict[str, list[str]]
+    # What the writer wants to know next time without reading the table.
+    notes: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -88,7 +88,7 @@ class Warehouse:
         ]
         schema = StructType.fromJson(version.schema)
         if not paths:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            blanks = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*blanks).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -97,21 +97,30 @@ class Warehouse:
         if self.version(name) is None:
             self._publish(name, None, StructType.fromDDL(schema), {})
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, notes: dict | None = None) -> None:
         """Publish `rows` in place of the whole table."""
         previous = self.version(name)
         folder = _new_folder()
         rows.write.parquet(f"{self.root}/{name}/{folder}")
-        self._publish(name, previous, rows.schema, {"all": [folder]})
-
-    def replace_partitions(self, name: str, rows: DataFrame, based_on: Version | None) -> None:
-        """Publish `rows` in place of the partitions that their `PART` column names.
+        self._publish(name, previous, rows.schema, {"all": [folder]}, notes)
+
+    def replace_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        based_on: Version | None,
+        partitions: Collection[str] | None = (),
+        notes: dict | None = None,
+    ) -> None:
+        """Publish `rows` in place of `partitions`, or all if None, and those that `PART` names.
 
         Raises `FileExistsError`, and changes nothing, if the table has moved on from the version
         that the rows are `based_on`.
         """
-        kept = based_on.folders if based_on else {}
-        self._publish(name, based_on, rows.drop(PART).schema, kept | self._write_parts(name, rows))
+        before = based_on.folders if based_on and partitions is not None else {}
+        kept = {part: folders for part, folders in before.items() if part not in partitions}
+        written = self._write_parts(name, rows)
+        self._publish(name, based_on, rows.drop(PART).schema, kept | written, notes)
 
     def append_new(self, name: str, rows: DataFrame, row_id: str, partition_by: str) -> None:
         """Add the rows whose `row_id` the table lacks, once each, so that replays add nothing.
@@ -123,7 +132,7 @@ class Warehouse:
         folders = dict(previous.folders) if previous else {}
         fresh = rows.distinct()
         if folders:
-            touched = partitions_of(rows, partition_by) & folders.keys()
+            touched = partition_sizes(rows, partition_by).keys() & folders.keys()
             known = self.read(name, touched).select(row_id)
             scattered = {p for p in touched if len(folders[p]) >= MAX_FOLDERS_PER_PARTITION}
             fresh = self.read(name, scattered).unionByName(fresh.join(known, row_id, "left_anti"))
@@ -156,9 +165,15 @@ class Warehouse:
         }
 
     def _publish(
-        self, name: str, previous: Version | None, schema: StructType, folders: dict[str, list[str]]
+        self,
+        name: str,
+        previous: Version | None,
+        schema: StructType,
+        folders: dict[str, list[str]],
+        notes: dict | None = None,
     ) -> None:
-        version = Version(previous.number + 1 if previous else 1, schema.jsonValue(), folders)
+        number = previous.number + 1 if previous else 1
+        version = Version(number, schema.jsonValue(), folders, notes or {})
         pointer = json.dumps(asdict(version)).encode()
         self._pointers(name).create(f"{version.number:010d}.json", pointer)
 
@@ -166,11 +181,5 @@ class Warehouse:
         return Folder(self.spark, f"{self.root}/{name}/versions")
 
 
-def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
-    """The partitions that `rows` fall in."""
-    labels = rows.selectExpr(f"{partition_by} AS {PART}").distinct().selectExpr(f"string({PART})")
-    return {row[0] for row in labels.collect()}
-
-
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"

@@ -1,13 +1,12 @@
-"""Live summaries kept by streaming aggregations.
+"""Live summaries, of which a batch rewrites only the partitions that it touches.
 
-Each key's state has a fixed bound, and is reduced within every task before the shuffle, so a
-heavily polled pair costs no more state than any other. Repeating a row never changes it.
+The board of latest rates keeps one quote per pair as streaming state. A summary that a late row can
+change at any age needs the history behind it, and that is kept in a table instead. Repeating a row
+changes neither.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,17 +15,20 @@ from saverscope.functions.numeric import rounded_change_pct, rounded_ratio
 from saverscope.operators.frames import latest_per_key
 from saverscope.operators.series import before_now, in_order
 from saverscope.plans.marts.assets import index_drawdown
+from saverscope.sources.layout import PART
 from saverscope.sources.quotes import QUOTE_ORDER, complete_quotes
 from saverscope.sources.schemas import PAIR
 from saverscope.sources.warehouse import Warehouse
-from saverscope.streaming.runner import CATCH_UP, Pace, apply_updates, start_stream
+from saverscope.streaming.runner import CATCH_UP, KeyedTable, Pace, start_stream
 
 LATEST_RATES = "latest_rates"
 MONTHLY_AVERAGES = "fx_monthly_averages"
-INDEX_YEARS = "index_years"
 INDEX_MONITOR = "index_monitor"
 
-_DAYS_OF_A_MONTH = range(1, 32)
+_BOARD = KeyedTable(LATEST_RATES, PAIR)
+_DAILY_QUOTES = KeyedTable("fx_daily_quotes", PAIR, ["rate_date"], "rate_date", QUOTE_ORDER)
+_SEEN_LEVELS = KeyedTable("index_levels_seen", ["country"], ["id"], "index_date")
+_INDEX_YEARS = KeyedTable("index_years", ["country"], ["year"])
 
 
 def start_latest_rates(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -39,49 +41,45 @@ def start_latest_rates(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streaming
     priced = quotes.where("rate_date <= date(fetched_at)").drop("source")
     newest = latest_per_key(priced, PAIR, ["rate_date", *QUOTE_ORDER])
     board = newest.selectExpr("base_currency", "target_currency", "rate", "rate_date", *QUOTE_ORDER)
-    write = partial(apply_updates, warehouse, LATEST_RATES, PAIR)
-    return start_stream(warehouse, LATEST_RATES, board, write, pace)
+    return start_stream(
+        warehouse, LATEST_RATES, board, lambda rates: _BOARD.update(warehouse, rates), pace
+    )
 
 
 def start_monthly_averages(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each pair's monthly mean of its daily rates in `MONTHLY_AVERAGES`.
 
-    A month's state has one slot per day, holding that day's latest quote, so a revision replaces
-    the earlier value instead of adding to it. A day revised to zero or less drops out.
+    A day's rate is its latest quote, so a revision replaces the earlier value instead of adding to
+    it. A day revised to zero or less drops out.
     """
-    quotes = complete_quotes(warehouse.inputs.stream("fx_quotes", pace.files_per_batch))
-    slots = ", ".join(f"(max(quote) FILTER (WHERE day = {day})).rate" for day in _DAYS_OF_A_MONTH)
-    total = "aggregate(rates, 0::decimal(20,6), (total, rate) -> (total + rate)::decimal(20,6))"
-    months = (
-        quotes.selectExpr(
-            *PAIR,
-            "trunc(rate_date, 'month') AS month",
-            "day(rate_date) AS day",
-            f"struct({', '.join(QUOTE_ORDER)}, rate) AS quote",
+
+    def average(quotes: DataFrame) -> None:
+        days = _DAILY_QUOTES.update(warehouse, quotes)
+        month = F.expr("trunc(rate_date, 'month') AS month")
+        months = (
+            days.rows.where("rate > 0")
+            .groupBy(PART, "base_currency", "target_currency", month)
+            .agg(F.expr("count(*) AS day_count"), F.expr("sum(rate) AS total"))
+            .withColumn("avg_monthly_rate", rounded_ratio(["total"], ["day_count"]))
         )
-        .groupBy(*PAIR, "month")
-        .agg(F.expr(f"filter(array({slots}), rate -> rate > 0) AS rates"))
-        .selectExpr("*", "bigint(array_size(rates)) AS day_count", f"{total} AS total")
-        .withColumn("avg_monthly_rate", rounded_ratio(["total"], ["day_count"]))
-        .selectExpr("base_currency", "target_currency", "month", "day_count", "avg_monthly_rate")
-    )
-    key = [*PAIR, "month"]
-    write = partial(apply_updates, warehouse, MONTHLY_AVERAGES, key, keep="day_count > 0")
-    return start_stream(warehouse, MONTHLY_AVERAGES, months, write, pace)
+        days.replace_in(MONTHLY_AVERAGES, months.drop("total"))
+
+    landed = complete_quotes(warehouse.inputs.stream("fx_quotes", pace.files_per_batch))
+    return start_stream(warehouse, MONTHLY_AVERAGES, landed.drop("source"), average, pace)
 
 
 def start_index_monitor(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each index's peak and its current and worst drawdown in `INDEX_MONITOR`.
 
-    A late level can change the peak of every later day. Keeping the state per year means that it
-    revisits at most 366 levels, and the later years follow from their summaries in `INDEX_YEARS`.
-    Each day is expected to have one level; revised levels belong in `ingest.start_refresh`.
+    A late level can change the peak of every later day. Only the levels of its own year are read
+    again, and the later years follow from their summaries. Each day is expected to have one level;
+    revised levels belong in `ingest.start_refresh`.
     """
 
-    def summarise(changed_years: DataFrame) -> None:
-        levels = changed_years.selectExpr("country", "year", "inline(levels)")
+    def summarise(levels: DataFrame) -> None:
+        seen = _SEEN_LEVELS.update(warehouse, levels).rows.withColumn("year", F.year("index_date"))
         summaries = (
-            index_drawdown(levels, keys=["country", "year"])
+            index_drawdown(seen, keys=["country", "year"])
             .groupBy("country", "year")
             .agg(
                 F.expr("max(index_date) AS last_date"),
@@ -92,16 +90,12 @@ def start_index_monitor(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
                 F.expr("count(*) AS observations"),
             )
         )
-        apply_updates(warehouse, INDEX_YEARS, ["country", "year"], summaries)
-        warehouse.replace(INDEX_MONITOR, _across_years(warehouse.read(INDEX_YEARS)))
-
-    years = (
-        warehouse.inputs.stream("index_levels", pace.files_per_batch)
-        .where("asi_value > 0")
-        .groupBy("country", F.expr("year(index_date) AS year"))
-        .agg(F.expr("collect_set(struct(index_date, asi_value)) AS levels"))
-    )
-    return start_stream(warehouse, INDEX_MONITOR, years, summarise, pace)
+        years = _INDEX_YEARS.update(warehouse, summaries)
+        years.replace_in(INDEX_MONITOR, _across_years(years.rows))
+
+    landed = warehouse.inputs.stream("index_levels", pace.files_per_batch).where("asi_value > 0")
+    levels = landed.select("id", "country", "index_date", "asi_value")
+    return start_stream(warehouse, INDEX_MONITOR, levels, summarise, pace)
 
 
 def _across_years(summaries: DataFrame) -> DataFrame:
@@ -114,7 +108,7 @@ def _across_years(summaries: DataFrame) -> DataFrame:
     fall_from_earlier = rounded_change_pct("low", "earlier_peak")
     return (
         summaries.withColumn("earlier_peak", earlier_peak)
-        .groupBy("country")
+        .groupBy(PART, "country")
         .agg(
             F.expr("max(last_date) AS latest_date"),
             F.expr("max_by(last_value, last_date) AS latest_value"),

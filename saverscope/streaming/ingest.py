@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saverscope.jobs.loads import load_quotes, load_responses
-from saverscope.jobs.publishing import check_quality, publish_marts
+from saverscope.jobs.publishing import refresh_marts
+from saverscope.operators.merge import Precedence
 from saverscope.sources.responses import FEEDS
 from saverscope.sources.warehouse import Warehouse
 from saverscope.streaming.runner import CATCH_UP, Pace, start_stream
 
 
 def start_refresh(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """As responses of any feed land: load them, rebuild the marts and check their quality."""
+    """As responses of any feed land: load them, and rebuild and check the marts if outdated."""
 
     def refresh(responses: DataFrame) -> None:
-        load_responses(warehouse, responses, FEEDS, keep_newer=True)
-        publish_marts(warehouse)
-        check_quality(warehouse)
+        load_responses(warehouse, responses, FEEDS, Precedence.NEWER_DELIVERY)
+        refresh_marts(warehouse)
 
     landed = warehouse.inputs.stream("feed_responses", pace.files_per_batch)
     return start_stream(warehouse, "refresh", landed, refresh, pace)
@@ -33,5 +33,5 @@ def start_refresh(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery
 def start_fx_upsert(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """As flattened FX quotes land, merge them into the stored exchange rates."""
     landed = warehouse.inputs.stream("fx_quotes", pace.files_per_batch)
-    merge = partial(load_quotes, warehouse, keep_newer=True)
+    merge = partial(load_quotes, warehouse, precedence=Precedence.NEWER_DELIVERY)
     return start_stream(warehouse, "fx_upsert", landed, merge, pace)

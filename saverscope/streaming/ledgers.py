@@ -14,17 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from saverscope.functions.calendar import hour_start
 from saverscope.plans.marts.gold import GoldCalendar, local_gold_prices
 from saverscope.plans.marts.staging import Staging
+from saverscope.sources.layout import partition_sizes
 from saverscope.sources.quotes import live_quotes
 from saverscope.sources.responses import HTTP_OK
 from saverscope.sources.schemas import DOLLAR
-from saverscope.sources.warehouse import Warehouse, partitions_of
-from saverscope.streaming.runner import CATCH_UP, Pace, apply_updates, start_stream
+from saverscope.sources.warehouse import Warehouse
+from saverscope.streaming.runner import CATCH_UP, KeyedTable, Pace, start_stream
 
 GOLD_QUOTES = "gold_local_quotes"
 FEED_CALLS = "feed_calls"
 FEED_HEALTH = "feed_health"
 
 _FETCH_DAY = "date(fetched_at)"
+_HEALTH = KeyedTable(FEED_HEALTH, ["feed"], ["window_start"], "window_start")
 
 
 def start_gold_pricing(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -48,8 +50,8 @@ def start_feed_health(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQ
 
     def recount(calls: DataFrame) -> None:
         warehouse.append_new(FEED_CALLS, calls, "response_id", _FETCH_DAY)
-        touched_days = warehouse.read(FEED_CALLS, partitions_of(calls, _FETCH_DAY))
-        apply_updates(warehouse, FEED_HEALTH, ["feed", "window_start"], hourly_health(touched_days))
+        touched_days = warehouse.read(FEED_CALLS, partition_sizes(calls, _FETCH_DAY))
+        _HEALTH.update(warehouse, hourly_health(touched_days))
 
     landed = warehouse.inputs.stream("feed_responses", pace.files_per_batch).selectExpr(
         "response_id", "feed", "status", "fetched_at", "coalesce(body, '') = '' AS is_blank"

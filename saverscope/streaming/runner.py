@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saverscope.operators.frames import latest_per_key, union_all
-from saverscope.session import session_defaults
+from saverscope.session import materialize, session_defaults
+from saverscope.sources.layout import PART, bucketed, partition_sizes
 from saverscope.sources.warehouse import Warehouse
 
 # State is kept for ever, so it belongs on disk rather than on the executors' heaps.
@@ -55,16 +57,51 @@ def start_stream(
         return writer.start()
 
 
-def apply_updates(
-    warehouse: Warehouse, name: str, key: Sequence[str], updates: DataFrame, keep: str = "true"
-) -> None:
-    """Publish a summary table with `updates` in place of its rows of the same key.
+@dataclass(frozen=True)
+class Rewritten:
+    """The partitions that an update rewrote, None for all, and their `rows` with `PART`."""
+
+    warehouse: Warehouse
+    partitions: Collection[str] | None
+    rows: DataFrame
+
+    def replace_in(self, name: str, derived: DataFrame) -> None:
+        """Publish rows derived from `rows` in place of the same partitions of another table."""
+        version = self.warehouse.version(name)
+        self.warehouse.replace_partitions(name, derived.repartition(PART), version, self.partitions)
+
 
-    An update for which the SQL condition `keep` does not hold removes its row. `updates` is read
-    exactly once, since every read of a stateful batch would run its state store again.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per `series` and `within`, bucketed by series and the year of `day`.
+
+    Of two rows with the same key the last by `newest` stays, and on a tie the update.
     """
-    rows = updates
-    if warehouse.has(name):
-        both = union_all([warehouse.read(name), updates.selectExpr("*", "true AS is_update")])
-        rows = latest_per_key(both, key, ["is_update"]).select(*updates.columns)
-    warehouse.replace(name, rows.where(keep))
+
+    name: str
+    series: Sequence[str]
+    within: Sequence[str] = ()
+    day: str | None = None
+    newest: Sequence[str] = ()
+
+    def update(self, warehouse: Warehouse, updates: DataFrame) -> Rewritten:
+        """Merge `updates` into the partitions that they touch, and publish those.
+
+        `updates` is read exactly once, since every read of a stateful batch would run its state
+        store again.
+        """
+        version = warehouse.version(self.name)
+        notes = version.notes if version else {}
+        partition_by = notes.get("partition_by") or bucketed(warehouse.spark, self.series, self.day)
+        touched = None
+        if notes:
+            updates = materialize(updates, "updates")
+            touched = partition_sizes(updates, partition_by).keys()
+        stored = [warehouse.read(self.name, touched)] if version else []
+        both = union_all([updates.selectExpr("*", "true AS is_update"), *stored])
+        rows = latest_per_key(both, [*self.series, *self.within], [*self.newest, "is_update"])
+        part = F.expr(partition_by).alias(PART)
+        rows = rows.select(*updates.columns, part).repartition(PART)
+        notes = {"partition_by": partition_by}
+        warehouse.replace_partitions(self.name, rows, version, touched, notes)
+        return Rewritten(warehouse, touched, warehouse.read(self.name, touched).select("*", part))

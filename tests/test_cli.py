@@ -7,7 +7,8 @@ import json
 import pytest
 
 from saverscope import cli
-from tests.support import assert_same, database, load_in_sql, stated
+from saverscope.jobs.backfills import RANGES_SCHEMA
+from tests.support import assert_same, database, frame, load_in_sql, stated, write_tables
 
 
 @pytest.fixture
@@ -44,6 +45,35 @@ def test_a_table_can_be_exported_once_its_stream_has_run(spark, run, awkward_dir
     assert_same(spark.read.parquet(export), stated(awkward_dir, "stream_latest_rates"))
 
 
+def test_the_indicators_are_served_without_a_warehouse(spark, empty_dir, capsys):
+    assert cli.main(["ask", "indicators", "--row-limit", "0", "--input", empty_dir]) == 0
+    lines = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [line["frequency"].split()[0] for line in lines] == ["daily"] * 3 + ["annual"] * 2
+
+
+def test_chosen_dates_are_backfilled_and_newer_values_kept(spark, tmp_path, capsys):
+    history = "Date,Close\n" + "\n".join(f"2025-01-0{day},{day}" for day in range(1, 8))
+    late = {"feed": "gold_csv", "body": history, "fetched_at": "2025-01-09"}
+    early = {"feed": "gold_daily", "body": '{"price":99}', "fetched_at": "2025-01-03"}
+    landed = [{**call, "status": 200, "request_date": "2025-01-02"} for call in (late, early)]
+    folder = write_tables(tmp_path / "input", feed_responses=landed)
+    folders = ["--input", folder, "--warehouse", str(tmp_path / "warehouse")]
+
+    def closes_after(*command):
+        assert cli.main([*command, *folders]) == 0
+        span = ["--start-date", "2025-01-01", "--end-date", "2025-01-31"]
+        cli.main(["ask", "gold_range", *span, *folders])
+        return [json.loads(line)["close_usd"] for line in capsys.readouterr().out.splitlines()]
+
+    days = {"gold_prices": "2025-01-07", "index_levels": "2025-01-06"}
+    ranges = [(table, "XAU", "", day, day) for table, day in days.items()]
+    frame(spark, ranges, RANGES_SCHEMA).write.parquet(str(tmp_path / "ranges"))
+    assert closes_after("backfill", "--start", "2025-01-02", "--end", "2025-01-03") == [2, 3]
+    assert closes_after("fill-gaps", "--ranges", str(tmp_path / "ranges")) == [2, 3, 7]
+    assert closes_after("load", "gold_daily", "--keep-newer") == [2, 3, 7]
+    assert closes_after("load", "gold_daily") == [99, 3, 7]
+
+
 def test_a_query_sees_what_was_loaded(spark, run, awkward_dir, tmp_path):
     export = str(tmp_path / "export")
     assert run("load", "index_daily", "index_range") == 0

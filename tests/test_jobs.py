@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from saverscope.jobs import loads, runs
+from saverscope.jobs import backfills, loads, runs
 from saverscope.jobs.publishing import IMPOSSIBLE_INFLATION, QUALITY_REPORT
 from saverscope.plans.marts.registry import MARTS
-from saverscope.sources.responses import FEEDS, GOLD_DAILY, INDEX_DAILY
+from saverscope.session import session_defaults
+from saverscope.sources.layout import BUCKETS_SETTING
+from saverscope.sources.responses import FEEDS, FX_RANGE, GOLD_DAILY, INDEX_DAILY
 from saverscope.sources.schemas import SERIES_TABLES
 from tests.support import (
     Stopped,
     assert_same,
     database,
+    land,
     load_in_sql,
     rows_of,
     stated,
@@ -33,7 +37,7 @@ def test_loads_keep_stored_ids_number_new_rows_and_can_be_repeated(warehouse_ove
     landed = warehouse.read("feed_responses")
     loads.load_responses(warehouse, landed, FEEDS)
     names = [loads.RESPONSE_QUARANTINE, *(table.name for table in SERIES_TABLES)]
-    first = {name: warehouse.read(name).drop("merge_action") for name in names}
+    first = {name: warehouse.read(name) for name in names}
 
     for table in SERIES_TABLES:
         before = rows_of(warehouse.inputs.read(table.name), "id", *table.key)
@@ -43,7 +47,7 @@ def test_loads_keep_stored_ids_number_new_rows_and_can_be_repeated(warehouse_ove
 
     loads.load_responses(warehouse, landed.repartition(3), FEEDS)
     for name in names:
-        assert_same(warehouse.read(name).drop("merge_action"), first[name])
+        assert_same(warehouse.read(name), first[name])
 
 
 def test_the_quarantine_holds_each_unloadable_response_whole(warehouse_over, awkward_dir):
@@ -57,10 +61,12 @@ def test_the_quarantine_holds_each_unloadable_response_whole(warehouse_over, awk
     assert quarantine.where("reason IS NULL").isEmpty()
 
 
-def test_a_later_load_rewrites_only_the_years_that_it_touches(warehouse_over, tmp_path):
+def test_a_later_load_reads_and_rewrites_only_its_partition(spark, warehouse_over, tmp_path):
+    others = [{**PAIR, "target_currency": f"C{number}"} for number in range(40)]
+    days = "2023-06-01", "2024-06-01"
     folder = write_tables(
         tmp_path,
-        exchange_rates=[{**PAIR, "rate": 1, "rate_date": f"{year}-06-01"} for year in (2023, 2024)],
+        exchange_rates=[{**p, "rate": 1, "rate_date": d} for p in (PAIR, *others) for d in days],
         fx_quotes=[
             {**PAIR, "rate": 2, "rate_date": "2024-06-01", "fetched_at": "2025-01-01"},
             {**PAIR, "rate": 3, "rate_date": "2024-06-02", "fetched_at": "2025-01-01"},
@@ -69,20 +75,70 @@ def test_a_later_load_rewrites_only_the_years_that_it_touches(warehouse_over, tm
     )
     warehouse = warehouse_over(folder)
     quotes = warehouse.read("fx_quotes")
-    loads.load_quotes(warehouse, quotes.limit(0))
-    before = warehouse.version("exchange_rates").folders
-    loads.load_quotes(warehouse, quotes)
-    after = warehouse.version("exchange_rates").folders
-    assert after["2023"] == before["2023"] and after["2024"] != before["2024"]
-    assert rows_of(warehouse.read("exchange_rates"), "int(rate)", "source", "merge_action") == [
-        (1, None, "untouched"),
-        (2, None, "updated"),
-        (3, "frankfurter", "inserted"),
+    with session_defaults(spark, {BUCKETS_SETTING: "4"}):
+        loads.load_quotes(warehouse, quotes.limit(0))
+    before = set(warehouse.read("exchange_rates").inputFiles())
+    done = loads.load_quotes(warehouse, quotes)
+    rates = warehouse.read("exchange_rates")
+    replaced = before - set(rates.inputFiles())
+    assert (len(before), len(replaced), rates.count()) == (8, 1, 83)
+    assert set(done.merged.inputFiles()) == {*replaced, *quotes.inputFiles()}
+    plan = done.merged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 2 and "SinglePartition" not in plan
+
+    assert rows_of(rates.where("target_currency = 'NGN'"), "id", "int(rate)", "source") == [
+        (1, 1, None),
+        (2, 2, None),
+        (83, 3, "frankfurter"),
     ]
+    changes = rows_of(done.changes(), "action", "int(old_value)")
+    assert changes == [("inserted", None), ("updated", 1)]
     quarantine = warehouse.read(loads.QUOTE_QUARANTINE)
     assert rows_of(quarantine, "quote_id", "reason") == [(3, "missing_rate")]
 
 
+def test_the_greatest_id_and_a_key_stored_twice_break_no_load(warehouse_over, tmp_path):
+    stored = [
+        {"id": 2**63 - 1, "rate": 1, "rate_date": "2024-06-01"},
+        {"id": 5, "rate": 7, "rate_date": "2024-06-02", "loaded_at": "2024-06-02"},
+        {"id": 6, "rate": 4, "rate_date": "2024-06-02", "loaded_at": "2024-06-03"},
+    ]
+    quote = {**PAIR, "rate": 2, "fetched_at": "2025-01-01"}
+    quoted = [{**quote, "rate_date": date(2024, 6, day)} for day in (1, 3, 4)]
+    folder = write_tables(tmp_path, exchange_rates=[PAIR | row for row in stored], fx_quotes=quoted)
+    warehouse = warehouse_over(folder)
+    for batch in ("quote_id < 3", "true"):
+        loads.load_quotes(warehouse, warehouse.read("fx_quotes").where(batch))
+    rows = rows_of(warehouse.read("exchange_rates"), "day(rate_date)", "int(rate)", "id")
+    assert rows[:2] == [(1, 2, 2**63 - 1), (2, 4, 6)]
+    assert len({5, *(row[2] for row in rows)}) == 5
+
+
+def test_a_daily_run_spares_corrections_and_handles_each_response_once(warehouse_over, tmp_path):
+    def call(number, feed, fetched_at, rate):
+        request = {"base": "USD", "quote": "NGN", "request_date": "2025-01-02", "status": 200}
+        body = f'[{{"date":"2025-01-02","rate":{rate}}}]'
+        reply = {"response_id": number, "fetched_at": fetched_at, "body": body}
+        return {"feed": feed, **request, **reply}
+
+    def daily_run():
+        runs.incremental_daily_run(warehouse)
+        values = "int(old_value)", "int(delivered_value)", "int(value)"
+        return rows_of(warehouse.read(runs.DAILY_CHANGES), "action", *values)
+
+    landed = [call(1, "fx_daily", "2025-01-03", 1), call(2, "fx_range", "2025-01-05", 2)]
+    warehouse = warehouse_over(write_tables(tmp_path, feed_responses=landed))
+    loads.load_responses(warehouse, warehouse.read("feed_responses"), [FX_RANGE])
+    with stop_before_publishing(runs.HANDLED_RESPONSES), pytest.raises(Stopped):
+        daily_run()
+    assert daily_run() == [("kept", 2, 1, 2)]
+    assert daily_run() == []
+    assert warehouse.version("fx_history").number == 1
+    land(tmp_path, "feed_responses", [landed[0], call(3, "fx_daily", "2025-01-06", 3)])
+    assert daily_run() == [("updated", 2, 3, 3)]
+    assert rows_of(warehouse.read("fx_history"), "avg_monthly_rate") == [(3,)]
+
+
 def test_a_closed_market_publishes_nothing(warehouse_over, tmp_path):
     day = "2025-01-01"
     call = {"country": "NG", "request_date": day, "status": 200, "fetched_at": day}
@@ -100,12 +156,12 @@ def test_a_closed_market_publishes_nothing(warehouse_over, tmp_path):
 def test_initial_backfill_resumes_without_losing_or_doubling_rows(warehouse_over, awkward_dir):
     interrupted, unbroken = warehouse_over(awkward_dir), warehouse_over(awkward_dir)
     with stop_before_publishing("index_levels", skip=1), pytest.raises(Stopped):
-        runs.initial_backfill(interrupted)
+        backfills.initial_backfill(interrupted)
     assert interrupted.read("index_levels").isEmpty()
-    runs.initial_backfill(interrupted)
-    runs.initial_backfill(unbroken)
+    backfills.initial_backfill(interrupted)
+    backfills.initial_backfill(unbroken)
     for table in SERIES_TABLES:
-        assert_same(*(w.read(table.name).drop("merge_action") for w in (interrupted, unbroken)))
+        assert_same(*(w.read(table.name) for w in (interrupted, unbroken)))
 
 
 def test_daily_refresh_resumes_and_matches_the_run_in_sql(warehouse_over, awkward_dir, caplog):

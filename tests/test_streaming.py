@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from saverscope.jobs.loads import QUOTE_QUARANTINE
+from saverscope.jobs.loads import QUOTE_QUARANTINE, RESPONSE_QUARANTINE
 from saverscope.jobs.publishing import QUALITY_REPORT
 from saverscope.sources.quotes import rejected_quotes
 from saverscope.sources.schemas import SCHEMAS, SERIES_TABLES
@@ -89,6 +89,48 @@ def test_refresh_survives_disorder_and_a_crash(replay, awkward_dir):
     assert warehouse.read(QUALITY_REPORT).count() == 67
 
 
+@pytest.mark.parametrize(
+    ("start", "source", "output"),
+    [
+        (boards.start_latest_rates, "fx_quotes", boards.LATEST_RATES),
+        (boards.start_monthly_averages, "fx_quotes", boards.MONTHLY_AVERAGES),
+        (boards.start_index_monitor, "index_levels", boards.INDEX_MONITOR),
+    ],
+)
+def test_a_batch_leaves_the_files_of_other_buckets(warehouse_over, tmp_path, start, source, output):
+    def row(number, code, day):
+        pair = {"base_currency": "USD", "target_currency": code}
+        quote = {**pair, "rate_date": day, "fetched_at": day}
+        level = {"country": code, "index_date": day, "asi_value": number}
+        return {"id": number, "quote_id": number, "rate": number, **quote, **level}
+
+    first = [row(number, f"C{number}", "2025-01-02") for number in range(1, 30)]
+    warehouse = warehouse_over(write_tables(tmp_path, **{source: first}))
+    start(warehouse).awaitTermination()
+    before = set(warehouse.read(output).inputFiles())
+    land(tmp_path, source, [row(99, "C1", "2025-01-03")])
+    start(warehouse).awaitTermination()
+    after = warehouse.read(output)
+    assert len(before - set(after.inputFiles())) == 1 < len(before)
+    assert after.count() == len(first)
+
+
+def test_marts_are_rebuilt_only_when_they_are_outdated(warehouse_over, tmp_path):
+    def call(number, status):
+        request = {"feed": "fx_daily", "base": "USD", "quote": "NGN", "request_date": "2025-01-02"}
+        reply = {"status": status, "fetched_at": "2025-01-03", "body": f'[{{"rate":{number}}}]'}
+        return {"response_id": number, **request, **reply}
+
+    warehouse = warehouse_over(write_tables(tmp_path, feed_responses=[call(1, 200)]))
+    with stop_before_publishing("fx_history"), pytest.raises(StreamingQueryException):
+        ingest.start_refresh(warehouse).awaitTermination()
+    land(tmp_path, "feed_responses", [call(2, 503)])
+    ingest.start_refresh(warehouse, Pace(files_per_batch=1)).awaitTermination()
+    assert rows_of(warehouse.read("fx_history"), "avg_monthly_rate") == [(1,)]
+    assert warehouse.version("fx_history").number == 1
+    assert warehouse.read(RESPONSE_QUARANTINE).count() == 1
+
+
 def test_a_running_stream_drops_a_month_whose_only_day_is_revised_to_zero(warehouse_over, tmp_path):
     def quote(number, rate):
         day = {"rate_date": "2025-01-31", "fetched_at": "2025-02-01"}

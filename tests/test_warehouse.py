@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from saverscope.session import scratch_folder, session_defaults, shared_folder
-from saverscope.sources.warehouse import PART, MissingTable
+from saverscope.sources.layout import PART
+from saverscope.sources.warehouse import MissingTable
 from tests.support import frame, rows_of
 
 
