@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from saverscope.plans.lookups.serving import lookup
 from saverscope.queries import QUERIES, READ_ONLY_QUERIES
@@ -14,7 +15,12 @@ from saverscope.session import run_together
 from saverscope.sources.inputs import InputFolder
 from tests.support import assert_same, stated
 
-USES_NUMPY = {"peer_currency_correlation", "approx_similar_currencies", "volatility_regimes"}
+USES_NUMPY = {
+    "peer_currency_correlation",
+    "currency_blocs",
+    "approx_similar_currencies",
+    "volatility_regimes",
+}
 
 
 @pytest.fixture
@@ -26,12 +32,27 @@ def explain(capsys):
     return physical_plan
 
 
-@pytest.mark.parametrize("name", READ_ONLY_QUERIES)
-def test_plan_has_no_cross_join_global_window_or_row_udf(spark, sample_dir, explain, name):
-    plan = explain(QUERIES[name](spark, sample_dir))
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written as Parquet from now on."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        frames.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+@pytest.mark.parametrize(
+    "name", [*READ_ONLY_QUERIES, "backfill_date_ranges", "stream_index_drawdown"]
+)
+def test_no_cross_join_global_window_or_row_udf(spark, sample_dir, explain, written, name):
+    plan = "".join(map(explain, [QUERIES[name](spark, sample_dir), *written]))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwindowframe)", plan)
-    assert name in USES_NUMPY or not re.search("Python|Pandas", plan)
+    assert (name in USES_NUMPY) == bool(re.search("EvalPython|InPandas", plan))
 
 
 @pytest.mark.parametrize(
