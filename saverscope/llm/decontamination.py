@@ -63,8 +63,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each row of `docs` and each item that it leaks, ignoring case and punctuation.
 
-    `leak` is `question_and_answer`, `question` or `excerpt`. Beside it stand the `score` of the best
-    passage, the shares of the question's and the answer's words found, and the `longest_run`.
+    `leak` is `question_and_answer`, `question` or `excerpt`. Beside it stand the `score` of the
+    best passage, the shares of the question's and the answer's words found, and the `longest_run`.
 
     Null and empty texts leak nothing. An item that is null or under four words is never found, and
     a repeated item counts once. Null ids on either side are reported as they are.
@@ -134,14 +134,15 @@ def _weighted_items(questions: DataFrame, rules: LeakRules) -> DataFrame:
 
     terms = items.selectExpr("item", "size(terms) AS length", "explode(terms) AS term")
     postings = terms.groupBy("item", "length", "term").agg(F.count("*").alias("frequency"))
-    holders = items.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    holders = items.selectExpr("explode(array_distinct(terms)) AS term").groupBy("term").count()
     rarity = F.log1p((count - F.col("count") + 0.5) / (F.col("count") + 0.5))
     damping = rules.k1 * (1 - rules.b + rules.b * F.col("length") / mean_length)
     weight = rarity * F.col("frequency") * (rules.k1 + 1) / (F.col("frequency") + damping)
     weighted = (
         postings.join(holders, "term")
+        .withColumn("weight", weight)
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("weights"))
+        .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS weights"))
     )
     return materialize(items.join(weighted, "item"), "weighted-items").selectExpr(
         "item_id",

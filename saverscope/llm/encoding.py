@@ -52,7 +52,7 @@ class Encoder:
         """The ids of each UTF-8 text, in which broken bytes read as replacement characters."""
         if not self._is_cuttable:
             return [self._ids([text.decode(errors="replace")]) for text in texts]
-        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
+        texts = [raw if raw.isascii() else raw.decode(errors="replace").encode() for raw in texts]
         words, word_bounds = _cut_into_words(texts)
         encoded = words.dictionary_encode()
         known = self._word_ids(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
@@ -106,7 +106,7 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 def _is_plain(added_token: dict) -> bool:
     takes_context = any(added_token.get(rule) for rule in ("lstrip", "rstrip", "single_word"))
-    return not takes_context and all("!" <= character <= "~" for character in added_token["content"])
+    return not takes_context and all("!" <= letter <= "~" for letter in added_token["content"])
 
 
 def _cut_into_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:

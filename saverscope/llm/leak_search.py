@@ -21,7 +21,7 @@ _VERIFIED_RUN = 4
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 # Spaces and punctuation beyond ASCII: Latin-1, general, and CJK.
-_WIDE_SEPARATOR = re.compile("[\u0080-¿ -⁯　-〿！-／：-？]")
+_WIDE_SEPARATOR = re.compile("[\u0080-¿\u2000-\u206f\u3000-〿！-／：-？]")
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,8 @@ class LeakSearch:
 
     def _verify(self, item: int, context: np.ndarray, score: float) -> Leak | None:
         rules, (item_id, words, question_words) = self._rules, self._items[item]
-        question, answer = (_found_words(part, context) for part in np.split(words, [question_words]))
+        parts = np.split(words, [question_words])
+        question, answer = (_found_words(part, context) for part in parts)
         overlaps = [float(part.mean()) if len(part) else None for part in (question, answer)]
         has_question, has_answer = ((overlap or 0) >= rules.min_overlap for overlap in overlaps)
         needed = max(min(rules.min_words, len(words)), _VERIFIED_RUN)

@@ -45,13 +45,13 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 2
         .join(removals.alias("removals"), same_id & same_text, "left")
         .select("docs.*", removed.alias("removed_lines"))
     )
-    shortened = let(
+    kept = let(
         F.split("text", "\n"),
         lambda lines: F.transform(
-            F.array_except(indexes(F.size(lines)), "removed_lines"), lambda kept: lines[kept]
+            F.array_except(indexes(F.size(lines)), "removed_lines"), lambda number: lines[number]
         ),
     )
-    text = F.when(F.size("removed_lines") > 0, F.concat_ws("\n", shortened)).otherwise(F.col("text"))
+    text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
     return marked.withColumn("text", text)
 
 
@@ -83,8 +83,8 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20
     return (
         runs.join(lookup_table(earliest, "earliest-runs"), ["fingerprint", "run"])
         .where("struct(document, first AS line) > earliest_end")
-        .selectExpr("document.id.doc_id", "document.text_key", "explode(sequence(first, last)) line")
-        .groupBy("doc_id", "text_key")
+        .withColumn("line", F.explode(F.sequence("first", "last")))
+        .groupBy("document.id.doc_id", "document.text_key")
         .agg(F.expr("sort_array(collect_set(line)) AS removed_lines"))
     )
 

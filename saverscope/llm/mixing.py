@@ -80,7 +80,7 @@ def mix_sources(
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights in `cycle` to the sources in turn, in code point order with null last."""
     distinct = docs.select("source").distinct()
-    sources = materialize(distinct.selectExpr("0 AS list", "source IS NULL AS last", "*"), "sources")
+    sources = materialize(distinct.selectExpr("0 AS list", "isnull(source) AS last", "*"), "mix")
     chunks = Chunks.sample(sources, ["list"], ["last", "source"])
     counted = chunks.carry(
         chunks.assign(sources),

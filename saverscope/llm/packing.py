@@ -86,7 +86,10 @@ class _BinsByRoom:
         """Remove and return (room, number) of the tightest bin for `size`; the oldest on a tie."""
         node, tightest = self._root, None
         while node:
-            tightest, node = (node.key, node.left) if node.key[0] >= size else (tightest, node.right)
+            if node.key[0] >= size:
+                tightest, node = node.key, node.left
+            else:
+                node = node.right
         if tightest:
             below, rest = _split(self._root, tightest)
             self._root = _join(below, _split(rest, (tightest[0], tightest[1] + 1))[1])

@@ -57,9 +57,9 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = CHATML) -> Dat
 
     `prompt` holds the `n_prompt_turns` turns of their longest common prefix, and `chosen` and
     `rejected` become the rest of each. `chosen_mask` and `rejected_mask` list the trained spans of
-    a completion: the text and end marker of each turn in a trained role, as (`start`, `end`) in code
-    points from 0, the end excluded. They come from lengths, so markers inside a text cannot move
-    them. `status` is `ok`, or why the pair teaches nothing: `identical`, `no_prompt`, or
+    a completion: the text and end marker of each turn in a trained role, as (`start`, `end`) in
+    code points from 0, the end excluded. They come from lengths, so markers inside a text cannot
+    move them. `status` is `ok`, or why the pair teaches nothing: `identical`, `no_prompt`, or
     `nothing_trained` if a completion has no trained turn. No pair is dropped.
 
     A null array has no turns. A null role or text is rendered and compared as an empty one. Rows
@@ -97,7 +97,7 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = CHATML) -> Dat
 
 def _turns(column: str) -> Column:
     def filled(turn: Column) -> Column:
-        return F.struct(*(F.coalesce(turn[name], F.lit("")).alias(name) for name in ("role", "text")))
+        return F.struct(*(F.ifnull(turn[name], F.lit("")).alias(name) for name in ("role", "text")))
 
     return F.coalesce(F.transform(column, filled), F.array())
 
@@ -124,7 +124,7 @@ def _mask(turns: Column, template: ChatTemplate) -> Column:
         return F.when(_is_trained(turn, template), bounds)
 
     markup = len(template.before_role + template.after_role + template.separator)
-    lengths = F.transform(turns, lambda turn: markup + F.length(turn["role"]) + trained_length(turn))
+    lengths = F.transform(turns, lambda one: markup + F.length(one["role"]) + trained_length(one))
     return F.array_compact(F.zip_with(turns, _running_sums(lengths), span))
 
 
@@ -133,6 +133,6 @@ def _running_sums(values: Column) -> Column:
 
     def doubled(sums: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, place: own + F.ifnull(F.get(sums, place - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.ifnull(F.get(sums, at - reach), F.lit(0)))
 
     return let(values, lambda own: F.aggregate(indexes(F.length(F.bin(F.size(own)))), own, doubled))

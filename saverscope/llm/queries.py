@@ -112,7 +112,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         materialize(digests, "digests"), shards=8, group=F.col("text_key"), size=F.col("size")
     )
     return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -123,7 +123,7 @@ def _read(
 
     # The manifest has a row per file, so one task can add up the tokens before each.
     earlier = F.sum("n_tokens").over(before_now(Window.orderBy("name")))
-    files = spark.read.parquet(f"{path}/manifest").withColumn("start", F.coalesce(earlier, F.lit(0)))
+    files = spark.read.parquet(f"{path}/manifest").withColumn("start", F.ifnull(earlier, F.lit(0)))
     order = F.col("start") if seed is None else F.xxhash64("start", F.lit(seed))
     spread = files.repartitionByRange(shuffle_partitions(spark), order).sortWithinPartitions(order)
     return spread.mapInArrow(read, schema)

@@ -25,7 +25,8 @@ WORKING_NAMES = (
 def prose(seed: int, words: int) -> str:
     """Random words, every fifth one a stop word."""
     draw = random.Random(seed)
-    invented = ("".join(draw.choices("abcdeéfghiklmnoprstu", k=draw.randint(3, 11))) for _ in range(words))
+    letters = "abcdeéfghiklmnoprstu"
+    invented = ("".join(draw.choices(letters, k=draw.randint(3, 11))) for _ in range(words))
     return " ".join("the" if place % 5 == 2 else word for place, word in enumerate(invented))
 
 

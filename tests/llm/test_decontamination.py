@@ -17,7 +17,15 @@ from saverscope.llm.decontamination import (
 )
 from saverscope.llm.leak_search import LeakRules
 from saverscope.llm.wand import BlockMaxIndex
-from tests.llm.corpus import assert_extras_kept, bag, documents, edited, odd_rows, prose, with_extras
+from tests.llm.corpus import (
+    assert_extras_kept,
+    bag,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    with_extras,
+)
 from tests.support import assert_same, frame
 
 QUESTIONS = "item_id bigint, question string, answer string"
@@ -27,12 +35,14 @@ TEXTS = "item_id bigint, text string"
 @pytest.mark.parametrize("block_size", [1, 4, 32])
 def test_block_max_wand_equals_scoring_every_item(block_size):
     draw = np.random.default_rng(block_size)
-    impacts = draw.integers(1, 100, (40, 500)) * (draw.random((40, 500)) < draw.random((40, 1)) ** 3)
+    is_held = draw.random((40, 500)) < draw.random((40, 1)) ** 3
+    impacts = draw.integers(1, 100, (40, 500)) * is_held
     impacts[:, 0] = 1
     terms, items = np.nonzero(impacts)
     index = BlockMaxIndex(terms, items, impacts[terms, items], block_size)
     for _ in range(60):
-        query, threshold = draw.choice(40, draw.integers(0, 15), replace=False), draw.integers(1, 400)
+        query = draw.choice(40, draw.integers(0, 15), replace=False)
+        threshold = draw.integers(1, 400)
         scores = impacts[query].sum(axis=0)
         expected = [(item, scores[item]) for item in np.flatnonzero(scores >= threshold)]
         assert list(index.search(query.tolist(), threshold)) == expected
@@ -56,7 +66,10 @@ def test_planted_leaks_are_found_and_named(spark):
     ]
     # The same leak at every offset from the edges of the passages.
     planted += [(f"{prose(50, shift)} {items[1][1]}", (1, "question")) for shift in range(130)]
-    rows = [(n, f"{prose(n + 200, 90)} {text} {prose(n + 400, 70)}") for n, (text, _) in enumerate(planted)]
+    rows = [
+        (number, f"{prose(number + 200, 90)} {text} {prose(number + 400, 70)}")
+        for number, (text, _) in enumerate(planted)
+    ]
     docs, benchmark = documents(spark, rows), frame(spark, items, QUESTIONS)
     leaks = find_leaks(docs, benchmark)
     expected = Counter((number, *leak) for number, (_, leak) in enumerate(planted) if leak)

@@ -18,7 +18,15 @@ from saverscope.llm.jaccard import drop_near_duplicates, jaccard_components
 from saverscope.llm.joins import MAX_BROADCAST_SETTING
 from saverscope.llm.prefix_tree import similar_sets
 from saverscope.session import session_defaults
-from tests.llm.corpus import bag, documents, edited, odd_rows, prose, stated_on_documents, with_extras
+from tests.llm.corpus import (
+    bag,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    stated_on_documents,
+    with_extras,
+)
 from tests.support import assert_same
 
 
@@ -29,7 +37,8 @@ def is_similar(one: set, other: set, threshold: Fraction) -> bool:
 def every_pair(rows: list[tuple], n: int, threshold: Fraction) -> Counter:
     def shingles(text: str) -> set:
         words = re.findall(rb"[^ \t-\r]+", text.encode().lower())
-        return {tuple(words[start : start + n]) for start in range(max(len(words) - n, 0) + 1)} - {()}
+        starts = range(max(len(words) - n, 0) + 1)
+        return {tuple(words[start : start + n]) for start in starts} - {()}
 
     sets = [shingles(text or "") for _, text in rows]
     links = [

@@ -24,7 +24,7 @@ def without_repeats(texts: list[str], min_lines: int, min_bytes: int) -> list[st
                 if len(run) >= min_lines or len("".join(run).encode()) >= min_bytes:
                     if earliest_end.setdefault(run, (document, end)) < (document, start):
                         removed.update(range(filled[start], filled[end] + 1))
-        results.append("\n".join(line for number, line in enumerate(lines) if number not in removed))
+        results.append("\n".join(line for n, line in enumerate(lines) if n not in removed))
     return results
 
 
@@ -34,7 +34,8 @@ def test_equals_the_search_through_every_run(spark, min_lines, min_bytes):
     pool = ["a", "b", " b\r", "c", "d", "éééé", "a long line of text", "", " "]
     texts = ["\n".join(draw.choices(pool, k=draw.randrange(25))) for _ in range(120)]
     result = remove_repeated_runs(documents(spark, list(enumerate(texts))), min_lines, min_bytes)
-    assert bag(result, "doc_id", "text") == Counter(enumerate(without_repeats(texts, min_lines, min_bytes)))
+    expected = without_repeats(texts, min_lines, min_bytes)
+    assert bag(result, "doc_id", "text") == Counter(enumerate(expected))
 
 
 def test_a_passage_that_most_documents_share_stays_only_in_the_first(spark):
@@ -48,7 +49,8 @@ def test_a_passage_that_most_documents_share_stays_only_in_the_first(spark):
 def test_odd_rows_empty_tables_and_clashing_columns(spark):
     copied, many_lines = "one\ntwo\n\nthree", "\n".join(map(str, range(20_000)))
     added = [(None, copied), (7, copied), (7, copied), (8, f"{many_lines}\n{many_lines}")]
-    docs = with_extras(documents(spark, [*odd_rows(), *added]), "removed_lines", "around", "document")
+    rows = [*odd_rows(), *added]
+    docs = with_extras(documents(spark, rows), "removed_lines", "around", "document")
     result = remove_repeated_runs(docs)
     expected = [*odd_rows(), (None, ""), (7, copied), (7, copied), (8, many_lines)]
     assert bag(result, "doc_id", "text") == Counter(expected)

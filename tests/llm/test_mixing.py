@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from saverscope.llm import queries
 from saverscope.llm.mixing import cycled_weights, mix_sources, plan_mix
-from tests.llm.corpus import assert_extras_kept, assert_native, bag, documents, odd_rows, with_extras
+from tests.llm.corpus import (
+    assert_extras_kept,
+    assert_native,
+    bag,
+    documents,
+    odd_rows,
+    with_extras,
+)
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -46,7 +53,7 @@ def test_the_fraction_of_a_rate_is_a_seeded_draw(spark):
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    sources = ["", "B", "a", "src10", "src2", "é", "￿", "🙂", None]
+    sources = ["", "B", "a", "src10", "src2", "é", "\uffff", "🙂", None]
     docs = documents(spark, [(n, "w", source) for n, source in enumerate(sources * 2)], SOURCED)
     assert dict(cycled_weights(docs, (3, 1, 2)).collect()) == dict(zip(sources, [3, 1, 2] * 3))
 
@@ -59,7 +66,8 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark):
     expected = Counter((doc_id, len((text or "").split()), 2) for doc_id, text, _ in rows)
     assert bag(planned, "doc_id", "size", "n_copies") == expected
     mixed = mix_sources(docs, {None: 1}, budget=2, size=F.length("text"))
-    assert mixed.dtypes == docs.dtypes and bag(mixed, "doc_id", "text", "source") == Counter(rows * 2)
+    assert mixed.dtypes == docs.dtypes
+    assert bag(mixed, "doc_id", "text", "source") == Counter(rows * 2)
     empty = documents(spark, [], SOURCED)
     assert mix_sources(empty, cycled_weights(empty, (1, 2))).count() == 0
 
@@ -67,7 +75,9 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark):
 def test_the_standard_mix_comes_near_its_targets(spark, sample_dir):
     mix = queries.source_mix(spark, sample_dir)
     assert_native(mix)
-    sources = mix.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
-    assert sum(row.target for row in sources) == pytest.approx(1.5 * sum(r.source_size for r in sources))
+    by_source = mix.groupBy("source", "source_size", "target")
+    sources = by_source.agg(F.sum("taken").alias("taken")).collect()
+    corpus_size = sum(row.source_size for row in sources)
+    assert sum(row.target for row in sources) == pytest.approx(1.5 * corpus_size)
     assert all(row.taken == pytest.approx(row.target, rel=0.25) for row in sources)
     assert mix.where("taken > 2 * size").isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
+import unicodedata
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -14,7 +15,14 @@ from saverscope.llm import queries
 from saverscope.llm.feistel import digit, permute
 from saverscope.llm.pii import pseudonymize, restore
 from saverscope.llm.pii_formats import DAY_FIRST_FORMATS
-from tests.llm.corpus import assert_extras_kept, assert_native, bag, documents, odd_rows, with_extras
+from tests.llm.corpus import (
+    assert_extras_kept,
+    assert_native,
+    bag,
+    documents,
+    odd_rows,
+    with_extras,
+)
 
 KEY = "a key made up for the tests"
 
@@ -51,7 +59,7 @@ def passes_luhn(number: str) -> bool:
 
 
 def shape(value: str) -> str:
-    return "".join("9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in value)
+    return "".join(unicodedata.category(c) if c.isalnum() else c for c in value)
 
 
 def test_the_network_permutes_a_whole_domain(spark):
@@ -77,7 +85,10 @@ def test_every_value_changes_and_stays_valid_in_its_format(spark):
     new = {value: row.text[1:-2] for value, row in zip(VALUES, rows)}
     for value, kind in VALUES.items():
         assert new[value] != value
-        assert ipaddress.ip_address(new[value]) if kind == "ipv4" else shape(new[value]) == shape(value)
+        if kind == "ipv4":
+            assert ipaddress.ip_address(new[value])
+        else:
+            assert shape(new[value]) == shape(value)
         assert kind not in ("card", "account") or passes_luhn(new[value]) == (kind == "card")
     assert new["+44 20 7946 0958"].startswith("+44 ")
     assert new["Zoé.doe42@mail.example.com"].endswith("@mail.example.com")

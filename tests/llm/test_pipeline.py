@@ -19,7 +19,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 def write_corpus(spark, folder, rows, items) -> str:
     docs = with_extras(frame(spark, rows, DOCUMENTS), "kept", "n_copies", "start")
     docs.write.parquet(str(folder / "documents.parquet"))
-    frame(spark, items, "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = frame(spark, items, "item_id bigint, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -45,7 +46,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path(RECORD_TOKENIZER))
     stored = read_records(spark, str(tmp_path / "records")).collect()
     expected = [row[:2] for row in (*doubled, *others) for _ in range(copies[row[:1]])]
-    assert Counter((row.doc_id, tokenizer.decode(row.ids[:-1])) for row in stored) == Counter(expected)
+    decoded = [(row.doc_id, tokenizer.decode(row.ids[:-1])) for row in stored]
+    assert Counter(decoded) == Counter(expected)
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

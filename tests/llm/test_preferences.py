@@ -30,20 +30,23 @@ def plainly_formatted(*sides: list[tuple] | None) -> tuple:
     shared = 0
     while shared < min(len(chosen), len(rejected)) and chosen[shared] == rejected[shared]:
         shared += 1
-    return shared, rendered(chosen[:shared])[0], *rendered(chosen[shared:]), *rendered(rejected[shared:])
+    prompt, _ = rendered(chosen[:shared])
+    return shared, prompt, *rendered(chosen[shared:]), *rendered(rejected[shared:])
 
 
 def test_equals_plain_string_building(spark):
     draw = random.Random(1)
 
     def turns(count: int) -> list[tuple]:
-        roles, texts = ["user", "assistant", "assistant", None], ["yes", "🙂 é", "<|im_end|>", "", None]
+        roles = ["user", "assistant", "assistant", None]
+        texts = ["yes", "🙂 é", "<|im_end|>", "", None]
         return [(draw.choice(roles), draw.choice(texts)) for _ in range(count)]
 
     openings = [turns(draw.randrange(4)) for _ in range(300)]
-    pairs = [(start + turns(draw.randrange(4)), start + turns(draw.randrange(4))) for start in openings]
+    pairs = [tuple(start + turns(draw.randrange(4)) for _ in range(2)) for start in openings]
     pairs += [(None, None), (None, turns(2)), (turns(5000), [("assistant", "long " * 100_000)])]
-    result = format_preferences(spark.createDataFrame([(n, *p) for n, p in enumerate(pairs)], PAIRS))
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    result = format_preferences(spark.createDataFrame(rows, PAIRS))
     assert_native(result, shuffles=False)
     columns = "n_prompt_turns", "prompt", "chosen", "chosen_mask", "rejected", "rejected_mask"
     found = [tuple(row) for row in result.select(*columns).collect()]
@@ -52,8 +55,13 @@ def test_equals_plain_string_building(spark):
 
 def test_statuses_templates_and_clashing_columns(spark):
     ask, good, bad = ("human", "2+2?"), ("bot", "4"), ("bot", "5")
-    pairs = [([ask, good], [ask, bad]), ([ask, good], [ask, good]), ([good], [bad]), ([ask, good], [ask])]
-    rows = with_extras(spark.createDataFrame([(None, *pair) for pair in pairs], PAIRS), "prompt", "status")
+    pairs = [
+        (None, [ask, good], [ask, bad]),
+        (1, [ask, good], [ask, good]),
+        (1, [good], [bad]),
+        (2, [ask, good], [ask]),
+    ]
+    rows = with_extras(spark.createDataFrame(pairs, PAIRS), "prompt", "status")
     result = format_preferences(rows, ChatTemplate("[", "] ", "</s>", "", trained_roles=("bot",)))
     assert_extras_kept(result)
     first, *others = result.collect()

@@ -28,14 +28,15 @@ def plain_counts(text: str) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_equal_plain_counting(spark):
     draw, parts = random.Random(1), ["a ", "b ", "🙂", "#", "\n", "\r\n", "\v", "\xa0", "a b a b a "]
-    rows = [(i, "".join(draw.choices(parts, k=draw.randrange(40)))) for i in range(300)] + odd_rows()
+    texts = ("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(300))
+    rows = [*enumerate(texts), *odd_rows()]
     expected = Counter((doc_id, *plain_counts(text or "")) for doc_id, text in rows)
     assert bag(judge_quality(documents(spark, rows)), "doc_id", *COUNTS) == expected
 
@@ -59,7 +60,7 @@ def test_each_rule_names_its_own_junk(spark):
     }
     rows = [(number, text, "en") for number, text in enumerate(junk.values())]
     judged = judge_quality(documents(spark, rows, "doc_id bigint, text string, lang string"))
-    verdicts = [(",".join(row.failed_rules), row.kept) for row in judged.orderBy("doc_id").collect()]
+    verdicts = [(",".join(row.failed_rules), row.kept) for row in judged.sort("doc_id").collect()]
     assert verdicts == [(rule, rule == "") for rule in junk]
 
 
@@ -68,7 +69,8 @@ def test_a_threshold_itself_passes(spark):
     texts = [words[:10], words[:45] + words[:5], words[:44] + words[:5]]
     docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
     assert sorted(bag(keep_good(docs), "doc_id")) == [(0,), (1,)]
-    assert sorted(bag(keep_good(docs, [Rule("long", "n_words", most=49)]), "doc_id")) == [(0,), (2,)]
+    shorter = keep_good(docs, [Rule("long", "n_words", most=49)])
+    assert sorted(bag(shorter, "doc_id")) == [(0,), (2,)]
     assert keep_good(docs, []).count() == 3
 
 

@@ -21,7 +21,7 @@ from saverscope.llm.record_files import CorruptRecordError, Record, RecordFile,
 from saverscope.llm.records import read_records, write_records
 from tests.llm.corpus import documents, odd_rows, prose, with_extras
 
-FRAGMENTS = [*" \t\n\r\x1c\x85\xa0 　a1.é文🙂'", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x1c\x85\xa0\u2003\u3000a1.é文🙂'", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text(definition, encode, tex
 def test_other_tokenizers_get_whole_texts():
     path = queries.tokenizer_path("word_bpe_49k.json")
     texts = ["Some  Words,\nhere", ""]
-    encoded = Encoder(Path(path).read_text(encoding="utf-8")).encode([text.encode() for text in texts])
+    encoded = Encoder(Path(path).read_text(encoding="utf-8")).encode(list(map(str.encode, texts)))
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert [ids.tolist() for ids in encoded] == [encoding.ids for encoding in expected]
 
@@ -105,5 +105,5 @@ def test_the_report_describes_the_library_s_ids(spark, sample_dir, encode):
     texts = sorted(queries.read_table(spark, sample_dir).select("doc_id", "text").collect())
     ids = [np.array([*encode(text), 0], "<u4") for _, text in texts]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(row[0], start, len(own), zlib.crc32(own)) for row, start, own in zip(texts, starts, ids)]
+    expected = list(zip((row.doc_id for row in texts), starts, map(len, ids), map(zlib.crc32, ids)))
     assert sorted(map(tuple, queries.token_records(spark, sample_dir).collect())) == expected

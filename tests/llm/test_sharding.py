@@ -93,4 +93,5 @@ def test_the_sample_fills_eight_shards_evenly(spark, sample_dir):
     assert_gapless(rows)
     loads = [sum(row.size for row in rows if row.shard == shard) for shard in range(8)]
     assert sum(loads) == sum(row.size for row in rows) and max(loads) < 1.001 * min(loads)
-    assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
+    texts = {row.text_crc32 for row in rows}
+    assert len({(row.text_crc32, row.shard) for row in rows}) == len(texts)

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from saverscope.llm import queries
-from saverscope.llm.token_counts import WORD_START, ScoredTrie, UnigramModel, count_tokens, read_pieces
+from saverscope.llm.token_counts import (
+    WORD_START,
+    ScoredTrie,
+    UnigramModel,
+    count_tokens,
+    read_pieces,
+)
 from tests.llm.corpus import bag, documents, odd_rows, with_extras
 
 PIECES = {"a": -2.0, "b": -3.0, "ab": -4.0, "ba": -5.0, "aab": -5.5, "bab": -9.0, "éa": -1.0}
@@ -20,7 +26,8 @@ PIECES = {"a": -2.0, "b": -3.0, "ab": -4.0, "ba": -5.0, "aab": -5.5, "bab": -9.0
 @cache
 def best_score(text: str) -> float:
     heads = PIECES.items() | {(text[:1], min(PIECES.values()) - 10)}
-    splits = (score + best_score(text[len(head) :]) for head, score in heads if text.startswith(head))
+    fitting = [(head, score) for head, score in heads if text.startswith(head)]
+    splits = (score + best_score(text[len(head) :]) for head, score in fitting)
     return max(splits) if text else 0.0
 
 
@@ -51,7 +58,8 @@ def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, sample_di
         return Counter((doc_id, len(tokenizer.encode(text or ""))) for doc_id, text in rows)
 
     sample = queries.read_table(spark, sample_dir).select("doc_id", "text").collect()
-    assert bag(queries.unigram_token_counts(spark, sample_dir), "doc_id", "n_tokens") == expected(sample)
+    counts = queries.unigram_token_counts(spark, sample_dir)
+    assert bag(counts, "doc_id", "n_tokens") == expected(sample)
     odd = with_extras(documents(spark, odd_rows()), "n_tokens")
     assert bag(count_tokens(odd, pieces), "doc_id", "n_tokens") == expected(odd_rows())
 
