@@ -21,7 +21,7 @@ CENSUS_SCHEMA = (
     "doc_id long, text_key binary, text_bytes long, n_shingles long,"
     " shingle long, holders long, cell long"
 )
-PREFIX_SCHEMA = "set_id long, needed int, shingle long, cell long"
+PREFIX_SCHEMA = "set_id long, size long, shingle long, cell long"
 
 _FOLDED = bytes.maketrans(
     f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode()
@@ -81,33 +81,37 @@ def take_census(batch: pa.RecordBatch, n: int) -> Iterator[Columns]:
 def list_prefixes(
     batch: pa.RecordBatch, n: int, threshold: Fraction, order: ShingleOrder
 ) -> Iterator[Columns]:
-    """A row per shingle in the prefix of each set, of which a linked set has at least `needed`.
+    """A row per shingle in the prefix of each set; see `least_shared`.
 
     Two linked sets share a shingle among their first size - overlap + 1, and one more for each
     step by which both prefixes are lengthened (Wang, Li and Feng, "Can We Beat the Prefix
     Filtering?", 2012). A third more is enough to rule out chance matches and short quotations.
     """
-
-    def slack(size: int) -> int:
-        return math.floor(size * (1 - threshold) / 3)
-
     set_ids, sets, _ = _distinct_sets(batch, n)
-    prefixes, needed = [], []
+    prefixes, extension = [], _extension(threshold)
     for own in sets:
-        least_overlap = math.ceil(threshold * len(own))
-        length = len(own) - least_overlap + 1 + slack(len(own))
+        length = len(own) - math.ceil(threshold * len(own)) + 1 + math.floor(extension * len(own))
         prefixes.append(own[order.arrange(own)[:length]])
-        needed.append(slack(least_overlap) + 1)
     lengths = [len(prefix) for prefix in prefixes]
     shingles = np.concatenate(prefixes)
     yield {
         "set_id": np.repeat(set_ids, lengths),
-        "needed": np.repeat(np.array(needed, np.int32), lengths),
+        "size": np.repeat([len(own) for own in sets], lengths),
         "shingle": shingles,
         "cell": order.cells(shingles),
     }
 
 
+def least_shared(size: str, threshold: Fraction) -> str:
+    """SQL for how many shingles a prefix has in common with that of any set that it links to."""
+    part, whole = (threshold * _extension(threshold)).as_integer_ratio()
+    return f"(decimal({size}) * {part}) div {whole} + 1"
+
+
+def _extension(threshold: Fraction) -> Fraction:
+    return (1 - threshold) / 3
+
+
 def _distinct_sets(
     batch: pa.RecordBatch, n: int
 ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
