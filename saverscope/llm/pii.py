@@ -29,7 +29,7 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     """Replace the personal data in `text`, and add `n_replaced` and the `kinds` in text order.
 
     Values that fail validation, such as 30 February or an octet above 255, stay as they are. So do
-    dialling codes, mail domains, and letters outside Latin-1. The text keeps its length.
+    dialling codes, mail domains, the letters of an IBAN, and letters outside Latin-1.
 
     Whoever has `key` can undo the replacement. Its digest is a literal of the query plan and serves
     as well, so guard plans and event logs like the key.

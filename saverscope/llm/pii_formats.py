@@ -38,7 +38,7 @@ _NAME_ALPHABETS = (
     string.digits,
     string.ascii_lowercase,
     string.ascii_uppercase,
-    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
 )
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
@@ -96,6 +96,32 @@ def _luhn_number(kind: str, pattern: str, passes: bool) -> Format:
     return Format(kind, pattern, to_digits, from_digits, is_valid)
 
 
+def _iban_remainder(value: Column) -> Column:
+    """ISO 7064 MOD 97-10 of the account part followed by the country and the check digits."""
+    moved = F.replace(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), F.lit(" "))
+    numbers = F.transform(_characters(moved), lambda character: F.conv(character, 36, 10))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: F.concat(rest, n).cast("int") % 97)
+
+
+def _iban() -> Format:
+    def to_digits(value: Column) -> Column:
+        return _in_radix(_decimals(F.substr(value, F.lit(5))), 10)
+
+    def from_digits(value: Column, account: Column) -> Column:
+        def with_check(check: Column) -> Column:
+            digits = F.concat(F.array(F.floor(check / 10), check % 10), account)
+            return _with_decimals(value, digits)
+
+        return let(98 - _iban_remainder(with_check(F.lit(0))), with_check)
+
+    def is_valid(value: Column) -> Column:
+        return F.substring(value, 3, 2).between("02", "98") & (_iban_remainder(value) == 1)
+
+    grouped = r"(?: [A-Z0-9]{4}){1,6} (?![A-Z]{4})[A-Z0-9]{4}(?: \d[A-Z0-9]{0,2})?"
+    pattern = rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{grouped})"
+    return Format("iban", pattern, to_digits, from_digits, is_valid)
+
+
 def _phone(pattern: str, dialling_code: str) -> Format:
     """A number of 8 to 15 digits, of which those in `dialling_code` stay."""
 
@@ -203,6 +229,7 @@ FORMATS = (
     _luhn_number("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", passes=True),
     # As long as a card number but failing its check: an account, or a card with a typing error.
     _luhn_number("account", r"\d{16,19}|\d{4}(?:-\d{4}){3}", passes=False),
+    _iban(),
     _phone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", r"^\+1"),
     _phone(r"\+[1-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){5,12}", r"^\+(?:[17]|\d\d?)"),
     _ipv4(),

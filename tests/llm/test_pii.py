@@ -31,6 +31,8 @@ VALUES = {
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
     "4111111111111112": "account",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "DE89370400440532013000": "iban",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -58,6 +60,11 @@ def passes_luhn(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def passes_mod_97(iban: str) -> bool:
+    moved = (iban[4:] + iban[:4]).replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in moved)) % 97 == 1
+
+
 def shape(value: str) -> str:
     return "".join(unicodedata.category(c) if c.isalnum() else c for c in value)
 
@@ -90,6 +97,7 @@ def test_every_value_changes_and_stays_valid_in_its_format(spark):
         else:
             assert shape(new[value]) == shape(value)
         assert kind not in ("card", "account") or passes_luhn(new[value]) == (kind == "card")
+        assert kind != "iban" or passes_mod_97(new[value])
     assert new["+44 20 7946 0958"].startswith("+44 ")
     assert new["Zoé.doe42@mail.example.com"].endswith("@mail.example.com")
 
