@@ -74,7 +74,12 @@ def mix_sources(
     row = F.struct(*map(quoted, docs.columns))
     packed = docs.select("doc_id", "text", "source", tokens.alias("size"), row.alias("row"))
     planned = plan_mix(packed, weights, budget, max_epochs, F.col("size"), seed)
-    return planned.select("row", F.explode(indexes(F.col("n_copies")))).select("row.*")
+    return emit_copies(planned).select("row.*")
+
+
+def emit_copies(planned: DataFrame) -> DataFrame:
+    """Each row of `plan_mix` `n_copies` times, with the number of the `copy` from 0."""
+    return planned.withColumn("copy", F.explode(indexes(F.col("n_copies"))))
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

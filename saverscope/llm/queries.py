@@ -77,8 +77,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside its source's target."""
     docs = read_table(spark, folder)
     weights = mixing.cycled_weights(docs, MIX_WEIGHTS)
-    return mixing.plan_mix(docs, weights, MIX_BUDGET, MIX_MAX_EPOCHS).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * n_copies AS taken", "source", "n_copies"
+    reported = "doc_id", "size", "source_size", "target"
+    plan = mixing.plan_mix(docs, weights, MIX_BUDGET, MIX_MAX_EPOCHS)
+    row_number = F.monotonically_increasing_id().alias("row_number")
+    plan = materialize(plan.select(*reported, "source", "n_copies", row_number), "mix-plan")
+    taken = mixing.emit_copies(plan).groupBy("row_number").agg(F.sum("size").alias("taken"))
+    return plan.join(taken, "row_number", "left").selectExpr(
+        *reported, "coalesce(taken, 0) AS taken", "source"
     )
 
 

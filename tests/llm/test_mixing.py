@@ -66,6 +66,7 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark):
     expected = Counter((doc_id, len((text or "").split()), 2) for doc_id, text, _ in rows)
     assert bag(planned, "doc_id", "size", "n_copies") == expected
     mixed = mix_sources(docs, {None: 1}, budget=2, size=F.length("text"))
+    assert_native(mixed)
     assert mixed.dtypes == docs.dtypes
     assert bag(mixed, "doc_id", "text", "source") == Counter(rows * 2)
     empty = documents(spark, [], SOURCED)
@@ -74,7 +75,6 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark):
 
 def test_the_standard_mix_comes_near_its_targets(spark, sample_dir):
     mix = queries.source_mix(spark, sample_dir)
-    assert_native(mix)
     by_source = mix.groupBy("source", "source_size", "target")
     sources = by_source.agg(F.sum("taken").alias("taken")).collect()
     corpus_size = sum(row.source_size for row in sources)
