@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections import deque
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -32,6 +33,8 @@ _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
 _BATCH_BYTES = 8 << 20
 _MAX_TRIE_NODES = 1 << 16
+# Deeper prefixes are scored alike but not stored, as they are hardly ever shared.
+_MAX_TRIE_DEPTH = 256
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -82,6 +85,7 @@ class UnigramModel:
         endings = (piece[start:] for piece in pieces for start in range(1, len(piece)))
         self.endings = dict.fromkeys(endings, -math.inf) | dict(pieces)
         self.unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
+        self.longest_piece = max(map(len, pieces))
 
 
 class ScoredTrie:
@@ -89,35 +93,37 @@ class ScoredTrie:
 
     def __init__(self, model: UnigramModel) -> None:
         self._model = model
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = [0.0], [0]
+        # From a node's number and a character to the child's number, score and count.
+        self._children: dict[int, tuple[int, float, int]] = {}
 
     def __len__(self) -> int:
-        return len(self._scores)
+        return len(self._children) + 1
 
     def insert(self, pretoken: str) -> tuple[float, int]:
         """Score the nodes that `pretoken` adds, and return the score and count at its last."""
-        children, scores, counts = self._children, self._scores, self._counts
-        score_of, unknown_score = self._model.endings.get, self._model.unknown_score
-        node, path = 0, [0]
-        for end, character in enumerate(pretoken, start=1):
-            edge = node << _CODE_POINT_BITS | ord(character)
-            if edge not in children:
-                best, parent, start = scores[node] + unknown_score, None, end - 1
-                while start >= 0 and (score := score_of(pretoken[start:end])) is not None:
-                    score += scores[path[start]]
-                    if score >= best:
-                        best, parent = score, path[start]
-                    start -= 1
-                children[edge] = len(scores)
-                scores.append(best)
-                if parent is None:
-                    counts.append(counts[node] + len(character.encode()))
-                else:
-                    counts.append(counts[parent] + 1)
-            node = children[edge]
+        children, node = self._children, (0, 0.0, 0)
+        path = deque([node], self._model.longest_piece)
+        for end, character in enumerate(pretoken[:_MAX_TRIE_DEPTH], start=1):
+            edge = node[0] << _CODE_POINT_BITS | ord(character)
+            if (node := children.get(edge)) is None:
+                node = children[edge] = self._new_node(pretoken, end, path)
             path.append(node)
-        return scores[node], counts[node]
+        for end in range(_MAX_TRIE_DEPTH + 1, len(pretoken) + 1):
+            path.append(self._new_node(pretoken, end, path))
+        return path[-1][1:]
+
+    def _new_node(self, pretoken: str, end: int, path: deque) -> tuple[int, float, int]:
+        """The forward step: the best of the pieces that lead from an ancestor to `end`."""
+        score_of, start, count = self._model.endings.get, end - 1, None
+        best = path[-1][1] + self._model.unknown_score
+        while start >= 0 and (score := score_of(pretoken[start:end])) is not None:
+            _, score_before, count_before = path[start - end]
+            if score_before + score >= best:
+                best, count = score_before + score, count_before + 1
+            start -= 1
+        if count is None:
+            count = path[-1][2] + len(pretoken[end - 1].encode())
+        return len(self._children) + 1, best, count
 
 
 def _count_batch(batch: pa.RecordBatch, model: UnigramModel) -> Iterator[Columns]:
