@@ -81,7 +81,8 @@ def drop_near_duplicates(
         "doc_id", text_key().alias("text_key"), F.struct(*map(quoted, docs.columns)).alias("row")
     ).join(lookup_table(verdicts, "verdicts"), "text_key", "left")
     clear = judged.where("leads IS NULL OR (leads AND doc_id <=> keeper AND NOT tied)")
-    place = F.row_number().over(Window.partitionBy("text_key").orderBy(F.xxhash64(F.to_json("row"))))
+    by_contents = Window.partitionBy("text_key").orderBy(F.xxhash64(F.to_json("row")))
+    place = F.row_number().over(by_contents)
     tied = judged.where("leads AND doc_id <=> keeper AND tied").withColumn("place", place)
     return clear.select("row.*").union(tied.where("place = 1").select("row.*"))
 
@@ -167,7 +168,7 @@ def _cells(texts: DataFrame, n: int, threshold: Fraction, order: Broadcast) -> D
         shingles.PREFIX_SCHEMA,
     )
     # A common shingle knows its cell already, so its holders are scattered instead of gathered.
-    scattered = prefixes.withColumn("shingle", F.expr("if(cell IS NULL, shingle, shingle ^ set_id)"))
+    scattered = prefixes.withColumn("shingle", F.expr("nvl2(cell, shingle ^ set_id, shingle)"))
     holders = Window.partitionBy("shingle")
     by_size = holders.orderBy("size", "set_id")
     part, whole = threshold.as_integer_ratio()
@@ -204,7 +205,7 @@ def _merge_cells(sets: DataFrame) -> DataFrame:
 
 
 def _tiles(texts: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
-    """Each candidate's text, once for every pair of blocks (`low`, `high`) that it takes part in."""
+    """Each candidate's text, once for every pair of blocks (`low`, `high`) that it is in."""
     narrow = candidates.select("text_key", "text_bytes", "node", "copies", "cells")
     stored = materialize(narrow, "candidates")
     load = F.greatest(F.col("text_bytes") / block_bytes, F.lit(1 / _TEXTS_PER_BLOCK))

@@ -21,7 +21,7 @@ _VERIFIED_RUN = 4
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 # Spaces and punctuation beyond ASCII: Latin-1, general, and CJK.
-_WIDE_SEPARATOR = re.compile("[\u0080-¿\u2000-\u206f\u3000-〿！-／：-？]")
+_WIDE_SEPARATOR = re.compile(r"[\x80-\xbf -⁯　-〿！-／：-？]")
 
 
 @dataclass(frozen=True)
