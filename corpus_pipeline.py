@@ -87,7 +87,8 @@ def main() -> None:
     parser.add_argument("corpus", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token records")
     arguments = parser.parse_args()
-    logging.basicConfig(level=logging.INFO)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
     written = run(build_session({OUTPUT_SETTING: arguments.output}), arguments.corpus)
     written.selectExpr("count(*) AS records", "sum(n_tokens) AS tokens").show()
 
