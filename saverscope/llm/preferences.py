@@ -35,7 +35,8 @@ def pair_conversations(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     `chosen` and `rejected` are its arrays of (`role`, `text`) in turn order, empty where a table
     lacks the conversation. A conversation becomes one training example, so like a document it must
     fit in a row. Null turn numbers come last, turns with the same number are ordered by role and
-    text, and a repeated row counts once. Null is an id like any other. Other columns are not read.
+    text, and a repeated row counts once. A turn with a null `conv_id` is a conversation of its own.
+    Other columns are not read.
     """
     turn = "struct(turn IS NULL AS is_last, turn, role, text) AS turn"
     turns = chosen.selectExpr("conv_id", "true AS is_chosen", turn).unionByName(
@@ -46,9 +47,11 @@ def pair_conversations(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_set(F.when(side, F.col("turn"))))
         return F.transform(in_order, lambda each: each.dropFields("is_last", "turn"))
 
-    return turns.groupBy("conv_id").agg(
-        conversation(F.col("is_chosen")).alias("chosen"),
-        conversation(~F.col("is_chosen")).alias("rejected"),
+    sides = conversation(F.col("is_chosen")), conversation(~F.col("is_chosen"))
+    return (
+        turns.groupBy("conv_id", F.expr("if(conv_id IS NULL, turn, NULL) AS orphan"))
+        .agg(sides[0].alias("chosen"), sides[1].alias("rejected"))
+        .drop("orphan")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from saverscope.llm.preferences import ChatTemplate, format_preferences, pair_conversations
 from tests.llm.corpus import assert_extras_kept, assert_native, with_extras
-from tests.support import frame
+from tests.support import frame, rows_of
 
 SIDE = "array<struct<role: string, text: string>>"
 PAIRS = f"pair_id bigint, chosen {SIDE}, rejected {SIDE}"
@@ -72,13 +72,14 @@ def test_statuses_templates_and_clashing_columns(spark):
 
 def test_turn_rows_are_paired_in_a_fixed_order(spark):
     chosen = [(1, None, "user", "z"), (1, 2, "user", "c"), (1, 2, "user", "b"), (1, 0, None, None)]
-    chosen += [(1, 2, "user", "b"), (None, 0, "user", "n")]
+    chosen += [(1, 2, "user", "b"), (None, 0, "user", "n"), (None, 1, "user", "m")]
     rejected = frame(spark, [(2, 0, "user", "r")], TURNS).withColumn("is_chosen", F.lit("extra"))
     pairs = pair_conversations(frame(spark, chosen, TURNS), rejected)
-    assert {row.conv_id: (row.chosen, row.rejected) for row in pairs.collect()} == {
-        1: ([(None, None), ("user", "b"), ("user", "c"), ("user", "z")], []),
-        2: ([], [("user", "r")]),
-        None: ([("user", "n")], []),
-    }
+    assert rows_of(pairs) == [
+        (None, [("user", "m")], []),
+        (None, [("user", "n")], []),
+        (1, [(None, None), ("user", "b"), ("user", "c"), ("user", "z")], []),
+        (2, [], [("user", "r")]),
+    ]
     empty = frame(spark, [], TURNS)
     assert format_preferences(pair_conversations(empty, empty)).count() == 0
