@@ -16,32 +16,34 @@ GRAMS_PER_TROY_OUNCE = "31.1035"
 class GoldCalendar:
     """The latest cleaned gold close for any day.
 
-    Gold has one close per date, so its calendar has 366 rows a year at most and is safe to
-    broadcast. Creating it reads each year's first and last date; `first_date` and `last_date` are
-    those of the whole series as SQL, and null if it is empty.
+    Gold has one close per date. Its calendar runs from the first to the last close of each year
+    that has any, so it has at most 366 rows for each of those and is safe to broadcast. Creating it
+    reads these edges; `first_date` and `last_date` are those of the whole series as SQL, and null
+    if it is empty.
     """
 
     def __init__(self, gold: DataFrame) -> None:
         closes = gold.selectExpr("year(price_date) AS year", "price_date", "gold_close_usd")
         edges = F.expr("array(string(min(price_date)), string(max(price_date))) AS edges")
         years = sorted(closes.groupBy("year").agg(edges).collect())
-        dates = [f"DATE '{edge}'" for year in years for edge in year.edges] or ["date(NULL)"]
-        self.first_date, self.last_date = dates[0], dates[-1]
+        spans = [[f"DATE '{edge}'" for edge in year.edges] for year in years]
+        self._spans = spans or [["date(NULL)", "date(NULL)"]]
+        self.first_date, self.last_date = self._spans[0][0], self._spans[-1][1]
 
-        # Each year is filled on its own; its last close holds until a later year's first.
-        later_edge = f"array_min(filter(array({', '.join(dates)}), edge -> edge > price_date))"
-        last_day = f"coalesce(next_date - 1, {later_edge} - 1, price_date)"
         next_date = F.lead("price_date").over(in_order(["year"], "price_date"))
         self._days = (
             closes.withColumn("next_date", next_date)
-            .withColumn("gold_day", each_day("price_date", last_day))
+            .withColumn("gold_day", each_day("price_date", "coalesce(next_date - 1, price_date)"))
             .selectExpr("gold_day", "price_date AS gold_date", "gold_close_usd")
         )
 
     def attach(self, rows: DataFrame, day: str) -> DataFrame:
         """Add the latest `gold_date` and `gold_close_usd` up to `day`; drop rows without one."""
+        newest_first = " ".join(
+            f"WHEN {day} >= {first} THEN least({day}, {last})" for first, last in self._spans[::-1]
+        )
         return (
-            rows.selectExpr("*", f"least({day}, {self.last_date}) AS gold_day")
+            rows.selectExpr("*", f"CASE {newest_first} END AS gold_day")
             .join(F.broadcast(self._days), "gold_day")
             .drop("gold_day")
         )

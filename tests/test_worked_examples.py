@@ -10,6 +10,7 @@ import pytest
 from pytest import approx
 
 from saverscope.plans.insights.backtests import strategy_backtest, value_at_risk_backtest
+from saverscope.plans.marts.gold import GoldCalendar
 from saverscope.queries import QUERIES
 from tests.support import frame, rows_of, write_tables
 
@@ -250,6 +251,15 @@ def test_query_gives_the_worked_result(spark, tmp_path, name):
     assert rows_of(result.where(condition), *columns.split()) == expected
 
 
+def test_a_stray_ancient_gold_close_is_carried_without_filling_the_centuries(spark):
+    stored = [("0001-01-02", 1), ("2024-01-03", 2), ("2024-01-05", 3)]
+    calendar = GoldCalendar(frame(spark, stored, "price_date date, gold_close_usd decimal(10,2)"))
+    asked = ["0001-01-01", "1999-12-31", "2024-01-02", "2024-01-04", "2030-01-01"]
+    priced = calendar.attach(frame(spark, [(day,) for day in asked], "day date"), "day")
+    assert rows_of(priced, "gold_close_usd") == [(1,), (1,), (2,), (3,)]
+    assert calendar._days.count() == 4
+
+
 def test_every_country_with_impossible_inflation_is_reported(spark, tmp_path, caplog):
     rows = [{"country": f"C{number:03}", "year": 2021, "inflation": -100} for number in range(200)]
     with caplog.at_level(logging.WARNING, "saverscope"):
