@@ -58,6 +58,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*map(quoted, passing), fields)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def quoted(name: str) -> str:
     """A column name in the form that is safe whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saverscope.llm.batches import Columns, map_texts
-from saverscope.llm.columns import text_key, whole_text
+from saverscope.llm.columns import text_key, unused_name, whole_text
 from saverscope.llm.hashing import hash_ngrams
 from saverscope.llm.joins import lookup_table
 from saverscope.llm.leak_search import (
@@ -95,9 +95,12 @@ def flag_contaminated(
         .groupBy("text_key")
         .agg(F.expr("count(DISTINCT struct(item_id)) AS n_items"), best.alias("best"))
     )
-    same_text = text_key("docs.text") == F.col("leaks.text_key")
+    # With the key as a column, a caller that drops the text does not have it shuffled.
+    key = unused_name(docs, "text_key")
+    same_text = F.col(f"docs.{key}") == F.col("leaks.text_key")
     return (
         docs.drop("contaminated", "n_items", *Leak._fields)
+        .withColumn(key, text_key())
         .alias("docs")
         .join(lookup_table(leaks, "leaking-texts").alias("leaks"), same_text, "left")
         .selectExpr(
@@ -106,6 +109,7 @@ def flag_contaminated(
             "coalesce(leaks.n_items, 0) AS n_items",
             *(f"leaks.best.{name}" for name in Leak._fields),
         )
+        .drop(key)
     )
 
 

@@ -21,8 +21,9 @@ def broadcast_if_small(stored: DataFrame, payload_bytes: str = "0") -> DataFrame
     """Mark a stored table for broadcast if its measured size is within `MAX_BROADCAST_SETTING`.
 
     `payload_bytes` is the SQL for what a row holds beyond a few fixed-width fields. A larger table
-    is joined by a shuffle, in which adaptive execution can split hot keys as it is a plain scan.
+    is joined by a shuffle that leaves the documents unsorted, and whose hot keys adaptive execution
+    can split.
     """
     most = stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
     size = stored.selectExpr(f"sum({_BYTES_PER_HASHED_ROW} + coalesce({payload_bytes}, 0))").first()
-    return F.broadcast(stored) if (size[0] or 0) <= int(most) else stored
+    return F.broadcast(stored) if (size[0] or 0) <= int(most) else stored.hint("shuffle_hash")
