@@ -3,8 +3,7 @@
 1. A census sizes every set and counts the common shingles, which fixes the global order. From here
    on, equal texts are one text with a number of copies.
 2. Linked texts are of similar size and share shingles of their prefixes. The holders of such a
-   shingle meet in one cell, and overlapping cells are merged, so a group of near copies fills about
-   one. Most texts share too little and are sent nowhere.
+   shingle meet in one cell; see `cells`. Most texts share too little and are sent nowhere.
 3. A cell is cut into blocks of bounded size, and each pair of blocks is joined in a prefix tree. A
    task reports each text's number of links and local component, never the pairs.
 4. The local components are merged into global ones.
@@ -21,12 +20,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saverscope.llm import shingles
 from saverscope.llm.batches import map_texts, with_text_bytes
+from saverscope.llm.cells import assign_cells
 from saverscope.llm.columns import quoted, text_key, whole_text
 from saverscope.llm.hashing import HashLookup, distinct
 from saverscope.llm.joins import broadcast_if_small, lookup_table
@@ -34,7 +33,6 @@ from saverscope.llm.prefix_tree import similar_sets
 from saverscope.llm.shingles import ShingleOrder
 from saverscope.operators.components import connected_components
 from saverscope.operators.frames import overall
-from saverscope.operators.series import so_far
 from saverscope.session import materialize, shuffle_partitions
 
 # Bounds the broadcast part of the order. Other shingles rank as rare, which changes no result.
@@ -106,7 +104,12 @@ def _join(
     texts = materialize(_distinct_texts(rows), "texts")
     order = docs.sparkSession.sparkContext.broadcast(ShingleOrder(_common_shingles(census)))
 
-    cells = _merge_cells(_cells(keyed.select("set_id", "text"), n, exact, order))
+    prefixes = map_texts(
+        keyed.select("set_id", "text"),
+        lambda batch: shingles.list_prefixes(batch, n, exact, order.value),
+        shingles.PREFIX_SCHEMA,
+    )
+    cells = assign_cells(prefixes, rows.selectExpr("xxhash64(text_key) AS set_id", "sketch"), exact)
     candidates = texts.withColumn("set_id", F.xxhash64("text_key")).join(cells, "set_id")
     tiles = _tiles(keyed.select("text_key", "text"), candidates, block_bytes)
     found = tiles.groupBy("cell", "low", "high").applyInArrow(
@@ -156,54 +159,6 @@ def _common_shingles(census: DataFrame) -> pa.Table:
     )
 
 
-def _cells(texts: DataFrame, n: int, threshold: Fraction, order: Broadcast) -> DataFrame:
-    """The `cells` of each set that shares enough of its prefix, and its `home`, the commonest.
-
-    A shingle's holders, in order of size, are cut wherever a step is too large for any link. Each
-    run goes to the cell that is named after its first set.
-    """
-    prefixes = map_texts(
-        texts,
-        lambda batch: shingles.list_prefixes(batch, n, threshold, order.value),
-        shingles.PREFIX_SCHEMA,
-    )
-    # A common shingle knows its cell already, so its holders are scattered instead of gathered.
-    scattered = prefixes.withColumn("shingle", F.expr("nvl2(cell, shingle ^ set_id, shingle)"))
-    holders = Window.partitionBy("shingle")
-    by_size = holders.orderBy("size", "set_id")
-    part, whole = threshold.as_integer_ratio()
-    continues = F.lag("size").over(by_size) * whole >= F.col("size") * part
-    first_of_run = F.last("starts_run", ignorenulls=True).over(so_far(by_size))
-
-    def with_company(rows: DataFrame, group: WindowSpec) -> DataFrame:
-        has_company = F.min("set_id").over(group) < F.max("set_id").over(group)
-        return rows.withColumn("has_company", has_company).where("cell IS NOT NULL OR has_company")
-
-    runs = (
-        with_company(scattered, holders)
-        .withColumn("starts_run", F.when(continues, None).otherwise(F.col("set_id")))
-        .withColumn("run", first_of_run)
-    )
-    return (
-        with_company(runs, Window.partitionBy("shingle", "run"))
-        .groupBy("set_id", "size")
-        .agg(
-            F.expr("collect_set(coalesce(cell, run)) AS cells"),
-            F.expr("mode(coalesce(cell, run), true) AS home"),
-            F.expr("count(*) AS shared"),
-        )
-        .where(f"shared >= {shingles.least_shared('size', threshold)}")
-    )
-
-
-def _merge_cells(sets: DataFrame) -> DataFrame:
-    """Move every cell, whole, to the home of one of its sets, so that a set is in few cells."""
-    seats = materialize(sets, "cells").select("set_id", "home", F.explode("cells").alias("cell"))
-    moves = seats.groupBy("cell").agg(F.min("home").alias("merged"), F.count("*").alias("sets"))
-    moved = seats.join(lookup_table(moves.where("sets > 1"), "moves"), "cell")
-    return moved.groupBy("set_id").agg(F.collect_set("merged").alias("cells"))
-
-
 def _tiles(texts: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Each candidate's text, once for every pair of blocks (`low`, `high`) that it is in."""
     narrow = candidates.select("text_key", "text_bytes", "node", "copies", "cells")

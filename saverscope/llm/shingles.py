@@ -18,7 +18,7 @@ from saverscope.llm.batches import Columns
 from saverscope.llm.hashing import HashLookup, distinct, hash_ngrams, hash_words
 
 CENSUS_SCHEMA = (
-    "doc_id long, text_key binary, text_bytes long, n_shingles long,"
+    "doc_id long, text_key binary, text_bytes long, n_shingles long, sketch array<long>,"
     " shingle long, holders long, cell long"
 )
 PREFIX_SCHEMA = "set_id long, size long, shingle long, cell long"
@@ -61,12 +61,14 @@ class ShingleOrder:
 
 
 def take_census(batch: pa.RecordBatch, n: int) -> Iterator[Columns]:
-    """A row per document with the size of its set, then a row per common shingle of the batch."""
+    """A row per document with its set's size and sketch, then one per common shingle."""
     set_ids, sets, set_of_row = _distinct_sets(batch, n)
     sizes = np.array([len(own) for own in sets])
+    sketches = pa.array(map(_sketch, sets), pa.list_(pa.int64()))
     yield {
         **{name: batch[name] for name in ("doc_id", "text_key", "text_bytes")},
         "n_shingles": sizes[set_of_row],
+        "sketch": sketches.take(set_of_row),
     }
 
     shingles = np.concatenate(sets)
@@ -108,6 +110,23 @@ def least_shared(size: str, threshold: Fraction) -> str:
     return f"(decimal({size}) * {part}) div {whole} + 1"
 
 
+def most_overlap(larger: str, smaller: str) -> str:
+    """SQL for a bound on the overlap of two sets, given as structs of `size` and `sketch`.
+
+    Each bit of the larger's sketch that the smaller's lacks stands for a shingle that it lacks.
+    """
+    lacking = f"bit_count(word & ~{smaller}.sketch[place % size({smaller}.sketch)])"
+    per_word = f"transform({larger}.sketch, (word, place) -> {lacking})"
+    return f"aggregate({per_word}, {larger}.size, (rest, lacking) -> rest - lacking)"
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the shingles' low bits, with two to four bits for each."""
+    bits = np.zeros(max(2 << len(shingles).bit_length(), 64), bool)
+    bits[shingles & (len(bits) - 1)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _extension(threshold: Fraction) -> Fraction:
     return (1 - threshold) / 3
 
