@@ -4,15 +4,14 @@ A unigram tokenizer (Kudo, "Subword Regularization", 2018) splits each pre-token
 whose log-probabilities sum highest. The best split of a prefix does not depend on what follows it.
 So the distinct pre-tokens of a batch go into a trie, each node's forward score is computed once
 from its ancestors', and a document's count is the sum over the nodes at which its pre-tokens end.
-Nothing is shuffled and no token is ever built.
+The trie grows a level at a time, as arrays. Nothing is shuffled and no token is ever built.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
-from collections import deque
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from saverscope.llm.batches import Columns, map_texts
+from saverscope.llm.hashing import HashLookup
 
 # Stands for the space before a pre-token.
 WORD_START = "▁"
@@ -30,11 +30,12 @@ MAX_PIECES = 1 << 20
 
 # An unknown character scores this much below the least likely piece.
 _UNKNOWN_PENALTY = 10.0
-_CODE_POINT_BITS = 21
-_BATCH_BYTES = 8 << 20
-_MAX_TRIE_NODES = 1 << 16
-# Deeper prefixes are scored alike but not stored, as they are hardly ever shared.
-_MAX_TRIE_DEPTH = 256
+_BATCH_BYTES = 4 << 20
+# A longer pre-token would have its levels to itself, so it is scored by a plain loop.
+_MAX_TRIE_DEPTH = 128
+# An odd number above all code points, and those at which UTF-8 needs one more byte.
+_EDGES_PER_STATE = 0x110001
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -78,69 +79,102 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
 
 
 class UnigramModel:
-    """The pieces' scores, arranged to find all pieces that end at a position."""
+    """The pieces as an automaton whose states are their prefixes; -1 follows a wrong character."""
 
     def __init__(self, pieces: Mapping[str, float]) -> None:
-        # Every ending of a piece is listed, so a search backwards can stop at the first miss.
-        endings = (piece[start:] for piece in pieces for start in range(1, len(piece)))
-        self.endings = dict.fromkeys(endings, -math.inf) | dict(pieces)
+        unfinished = (piece[:end] for piece in pieces for end in range(len(piece)))
+        self.prefixes = dict.fromkeys(unfinished, -math.inf) | dict(pieces)
+        self.scores = np.array([*self.prefixes.values(), -math.inf])
         self.unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
-        self.longest_piece = max(map(len, pieces))
-
-
-class ScoredTrie:
-    """A trie whose every node holds the score and token count of its prefix's best split."""
-
-    def __init__(self, model: UnigramModel) -> None:
-        self._model = model
-        # From a node's number and a character to the child's number, score and count.
-        self._children: dict[int, tuple[int, float, int]] = {}
-
-    def __len__(self) -> int:
-        return len(self._children) + 1
-
-    def insert(self, pretoken: str) -> tuple[float, int]:
-        """Score the nodes that `pretoken` adds, and return the score and count at its last."""
-        children, node = self._children, (0, 0.0, 0)
-        path = deque([node], self._model.longest_piece)
-        for end, character in enumerate(pretoken[:_MAX_TRIE_DEPTH], start=1):
-            edge = node[0] << _CODE_POINT_BITS | ord(character)
-            if (node := children.get(edge)) is None:
-                node = children[edge] = self._new_node(pretoken, end, path)
-            path.append(node)
-        for end in range(_MAX_TRIE_DEPTH + 1, len(pretoken) + 1):
-            path.append(self._new_node(pretoken, end, path))
-        return path[-1][1:]
-
-    def _new_node(self, pretoken: str, end: int, path: deque) -> tuple[int, float, int]:
-        """The forward step: the best of the pieces that lead from an ancestor to `end`."""
-        score_of, start, count = self._model.endings.get, end - 1, None
-        best = path[-1][1] + self._model.unknown_score
-        while start >= 0 and (score := score_of(pretoken[start:end])) is not None:
-            _, score_before, count_before = path[start - end]
-            if score_before + score >= best:
-                best, count = score_before + score, count_before + 1
-            start -= 1
-        if count is None:
-            count = path[-1][2] + len(pretoken[end - 1].encode())
-        return len(self._children) + 1, best, count
+        states = {prefix: state for state, prefix in enumerate(self.prefixes)}
+        edges = [(states[p[:-1]] * _EDGES_PER_STATE + ord(p[-1]), states[p]) for p in states if p]
+        keys, self._targets = np.array(sorted(edges)).T.copy()
+        self._edges = HashLookup(keys)
+
+    def step(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        following = np.full(len(states), -1)
+        found, edges = self._edges.find(states * _EDGES_PER_STATE + characters)
+        following[found] = self._targets[edges]
+        return following
+
+
+class Level(NamedTuple):
+    """The trie's nodes at one depth, and the node of each of the `pretokens` that reach it."""
+
+    parents: np.ndarray
+    characters: np.ndarray
+    pretokens: np.ndarray
+    nodes: np.ndarray
+
+
+def trie_levels(characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[Level]:
+    """Insert sorted pre-tokens, among which those that share a prefix are neighbours."""
+    pretokens, nodes = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for depth in range(lengths.max(initial=0)):
+        goes_on = lengths[pretokens] > depth
+        pretokens, parents = pretokens[goes_on], nodes[goes_on]
+        own = characters[starts[pretokens] + depth]
+        is_new = np.diff(parents * _EDGES_PER_STATE + own, prepend=-1) != 0
+        nodes = np.cumsum(is_new) - 1
+        yield Level(parents[is_new], own[is_new], pretokens, nodes)
+
+
+def score_pretokens(spaced: str, model: UnigramModel) -> tuple[np.ndarray, np.ndarray]:
+    """The score and token count of each sorted pre-token in `spaced`, where a space leads each."""
+    spelled = np.frombuffer(spaced.encode("utf-32-le"), "<i4")
+    starts = np.flatnonzero(spelled == ord(" "))
+    lengths = np.diff(starts, append=len(spelled))
+    characters = np.where(spelled == ord(" "), ord(WORD_START), spelled)
+    is_long = lengths > _MAX_TRIE_DEPTH
+    final_scores, final_counts = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
+
+    # Per node: its forward score and count, and for each piece that an ancestor has begun, the
+    # automaton's state with that ancestor's score and count.
+    scores, counts, begun = np.zeros(1), np.zeros(1, np.int64), []
+    for parents, own, pretokens, nodes in trie_levels(characters, starts, lengths * ~is_long):
+        inherited, begun = [(np.zeros_like(counts), scores, counts), *begun], []
+        scores = scores[parents] + model.unknown_score
+        counts = counts[parents] + np.searchsorted(_UTF8_STEPS, own, side="right")
+        for states, scores_before, counts_before in inherited:
+            states = model.step(states[parents], own)
+            if states.max() >= 0:
+                scores_before, counts_before = scores_before[parents], counts_before[parents]
+                ending_here = scores_before + model.scores[states]
+                counts = np.where(ending_here >= scores, counts_before + 1, counts)
+                scores = np.maximum(scores, ending_here)
+                begun.append((states, scores_before, counts_before))
+        final_scores[pretokens], final_counts[pretokens] = scores[nodes], counts[nodes]
+
+    for number in np.flatnonzero(is_long):
+        pretoken = WORD_START + spaced[starts[number] + 1 : starts[number] + lengths[number]]
+        final_scores[number], final_counts[number] = _score_alone(pretoken, model)
+    return final_scores, final_counts
+
+
+def _score_alone(pretoken: str, model: UnigramModel) -> tuple[float, int]:
+    score, count, begun = 0.0, 0, []
+    for character in pretoken:
+        inherited, begun = [("", score, count), *begun], []
+        score, count = score + model.unknown_score, count + len(character.encode())
+        for prefix, score_before, count_before in inherited:
+            if (piece_score := model.prefixes.get(prefix + character)) is not None:
+                if score_before + piece_score >= score:
+                    score, count = score_before + piece_score, count_before + 1
+                begun.append((prefix + character, score_before, count_before))
+    return score, count
 
 
 def _count_batch(batch: pa.RecordBatch, model: UnigramModel) -> Iterator[Columns]:
     texts = batch["text"]
-    split = pc.split_pattern(pc.if_else(pc.greater(pc.binary_length(texts), 0), texts, None), " ")
+    filled = np.flatnonzero(pc.binary_length(texts))
+    split = pc.split_pattern(texts.take(filled), " ")
     encoded = split.flatten().dictionary_encode()
-    # In sorted order a finished branch is never visited again, so starting afresh costs one path.
     in_order = pc.sort_indices(encoded.dictionary)
-    trie, terminals = ScoredTrie(model), array("d")
-    for word in encoded.dictionary.take(in_order).to_numpy(zero_copy_only=False):
-        if len(trie) > _MAX_TRIE_NODES:
-            trie = ScoredTrie(model)
-        terminals.extend(trie.insert(WORD_START + word.decode(errors="replace")))
+    spaced = b" ".join([b"", *encoded.dictionary.take(in_order).to_numpy(zero_copy_only=False)])
     scores, counts = np.empty((2, len(in_order)))
-    scores[in_order], counts[in_order] = np.array(terminals).reshape(-1, 2).T
+    scores[in_order], counts[in_order] = score_pretokens(spaced.decode(errors="replace"), model)
 
-    rows, words = pc.list_parent_indices(split).to_numpy(), encoded.indices.to_numpy()
+    rows, words = filled[pc.list_parent_indices(split).to_numpy()], encoded.indices.to_numpy()
     yield {
         "doc_id": batch["doc_id"],
         "n_pretokens": np.bincount(rows, minlength=len(texts)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,14 +14,21 @@ from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 from saverscope.llm import queries
 from saverscope.llm.token_counts import (
     WORD_START,
-    ScoredTrie,
     UnigramModel,
     count_tokens,
     read_pieces,
+    score_pretokens,
+    trie_levels,
 )
 from tests.llm.corpus import bag, documents, odd_rows, with_extras
 
 PIECES = {"a": -2.0, "b": -3.0, "ab": -4.0, "ba": -5.0, "aab": -5.5, "bab": -9.0, "éa": -1.0}
+WORDS = st.lists(st.text("abé", max_size=12)).map(sorted)
+
+
+def scored(words: list[str]) -> list[tuple[float, int]]:
+    model = UnigramModel(PIECES | {WORD_START: 0.0})
+    return list(zip(*score_pretokens("".join(f" {word}" for word in words), model)))
 
 
 @cache
@@ -32,21 +40,32 @@ def best_score(text: str) -> float:
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.text("abé", max_size=12)))
+@given(WORDS)
 def test_shared_scores_equal_the_best_of_all_splits(words):
-    trie = ScoredTrie(UnigramModel(PIECES))
-    assert [trie.insert(word)[0] for word in words] == [best_score(word) for word in words]
-    assert len(trie) == len({""} | {word[: end + 1] for word in words for end in range(len(word))})
-
+    assert [score for score, _ in scored(words)] == [best_score(word) for word in words]
 
-def test_ties_and_unknown_characters():
-    trie = ScoredTrie(UnigramModel(PIECES))
-    assert trie.insert("ba") == (-5.0, 1)
-    assert trie.insert("a🙂ab") == (-25.0, 6)
-    assert trie.insert("éa") == (-1.0, 1)
 
-
-def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, sample_dir):
+@settings(database=None, deadline=None)
+@given(WORDS)
+def test_the_trie_has_one_node_per_distinct_prefix(words):
+    lengths = np.array(list(map(len, words)), int)
+    characters = np.array(list(map(ord, "".join(words))), int)
+    levels = trie_levels(characters, np.cumsum(lengths) - lengths, lengths)
+    prefixes = {word[: end + 1] for word in words for end in range(len(word))}
+    assert sum(len(level.parents) for level in levels) == len(prefixes)
+
+
+@pytest.mark.parametrize("times", [1, 200])
+def test_ties_and_unknown_characters_in_short_and_long_pretokens(times):
+    # The mark of the word's start is one more token, and scores 0.
+    expected = {"ba?": (-24.0, 2), "a🙂ab?": (-44.0, 7), "éa?": (-20.0, 2)}
+    assert scored([word * times for word in expected]) == [
+        (score * times, 1 + count * times) for score, count in expected.values()
+    ]
+
+
+def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("saverscope.llm.token_counts._BATCH_BYTES", 100_000)
     pieces = read_pieces(queries.tokenizer_path(queries.COUNTING_VOCABULARY))
     fallback = [(f"<0x{byte:02X}>", min(pieces.values())) for byte in range(256)]
     vocabulary = [("<unk>", 0.0), *fallback, *pieces.items()]
