@@ -116,7 +116,7 @@ class LeakSearch:
         has_pivot = np.flatnonzero(np.bincount(passages, index.term_max[terms]) >= threshold)
         starts, ends = np.searchsorted(passages, [has_pivot, has_pivot + 1])
         for passage, start, end in zip(has_pivot.tolist(), starts, ends):
-            for item, score in index.search(terms[start:end].tolist(), threshold):
+            for item, score in index.search(terms[start:end], threshold):
                 yield passage, item, score
 
     def _verify(self, item: int, context: np.ndarray, score: float) -> Leak | None:

@@ -1,14 +1,17 @@
 """An inverted index that finds all items above a score by block-max WAND.
 
 The method is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes"
-(2011), with a fixed threshold in place of the k-th best score.
+(2011), with a fixed threshold in place of the k-th best score. Blocks span the same items in every
+list, as in Dimopoulos, Nepomnyachiy and Suel, "A Candidate Filtering Mechanism for Fast Top-k Query
+Processing on Modern CPUs" (2013). The bounds of all blocks are then one sum over arrays, and WAND's
+cursors skip straight to the blocks that can hold a match.
 """
 
 from __future__ import annotations
 
 import sys
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from operator import attrgetter
 
 import numpy as np
@@ -25,72 +28,66 @@ class BlockMaxIndex:
     """
 
     def __init__(
-        self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, block_size: int = 32
+        self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, block_size: int = 8
     ) -> None:
         order = np.lexsort((items, terms))
-        hashes, starts, lengths = np.unique(terms[order], return_index=True, return_counts=True)
+        hashes, starts = np.unique(terms[order], return_index=True)
         self.terms = HashLookup(hashes)
         self.items, self.impacts = items[order].astype(np.int32), impacts[order].astype(np.int32)
-        self.starts = np.append(starts, len(order))
         self.term_max = np.maximum.reduceat(self.impacts, starts)
 
-        place_in_list = np.arange(len(order)) - np.repeat(starts, lengths)
-        block_starts = np.flatnonzero(place_in_list % block_size == 0)
+        numbers = self.items // block_size
+        block_starts = np.union1d(starts, np.flatnonzero(np.diff(numbers)) + 1)
+        self.block_number = numbers[block_starts]
         self.block_max = np.maximum.reduceat(self.impacts, block_starts)
-        self.block_last = np.maximum.reduceat(self.items, block_starts)
-        self.first_block = np.searchsorted(block_starts, self.starts)
+        self.block_start = np.append(block_starts, len(order))
+        self.first_block = np.append(np.searchsorted(block_starts, starts), len(block_starts))
 
-    def search(self, terms: Iterable[int], threshold: int) -> Iterator[tuple[int, int]]:
+    def search(self, terms: np.ndarray, threshold: int) -> Iterator[tuple[int, int]]:
         """Yield (item, score) for all items that distinct term numbers bring to `threshold`."""
-        cursors = [_Cursor(self, term) for term in terms]
-        while leading := _up_to_pivot(cursors, threshold):
-            pivot = leading[-1].item
-            blocks = [cursor.block_at(pivot) for cursor in leading]
-            if sum(bound for bound, _ in blocks) < threshold:
-                # Nothing can qualify before one of these blocks ends or another list joins in.
-                joining = [cursor.item for cursor in cursors[len(leading) : len(leading) + 1]]
-                target = min([last + 1 for _, last in blocks] + joining)
-            elif leading[0].item == pivot:
-                score = sum(cursor.impact() for cursor in leading)
-                if score >= threshold:
-                    yield pivot, score
-                target = pivot + 1
-            else:
-                target = pivot
-            for cursor in leading:
-                cursor.advance(target)
+        firsts = self.first_block[terms]
+        counts = self.first_block[terms + 1] - firsts
+        blocks = np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        numbers = self.block_number[blocks]
+        for number in np.flatnonzero(np.bincount(numbers, self.block_max[blocks]) >= threshold):
+            cursors = [_Cursor(self, block) for block in blocks[numbers == number].tolist()]
+            yield from _wand(cursors, threshold)
 
 
 class _Cursor:
-    """A position in one term's postings."""
+    """A position in one block of a term's postings, whose greatest impact is `bound`."""
 
-    __slots__ = ("_index", "_term", "_place", "item", "bound")
+    __slots__ = ("_index", "_place", "_end", "item", "bound")
 
-    def __init__(self, index: BlockMaxIndex, term: int) -> None:
-        self._index, self._term, self._place = index, term, index.starts.item(term)
-        self.item, self.bound = index.items.item(self._place), index.term_max.item(term)
+    def __init__(self, index: BlockMaxIndex, block: int) -> None:
+        self._index, self.bound = index, index.block_max.item(block)
+        self._place, self._end = index.block_start.item(block), index.block_start.item(block + 1)
+        self.item = index.items.item(self._place)
 
     def impact(self) -> int:
         return self._index.impacts.item(self._place)
 
-    def block_at(self, item: int) -> tuple[int, int]:
-        """The greatest impact and the last item of the block that would hold `item`."""
-        index = self._index
-        first, end = index.first_block.item(self._term), index.first_block.item(self._term + 1)
-        block = bisect_left(index.block_last, item, first, end)
-        if block == end:
-            return 0, _EXHAUSTED - 1
-        return index.block_max.item(block), index.block_last.item(block)
-
     def advance(self, item: int) -> None:
         """Move to the first posting at or after `item`."""
-        items, end = self._index.items, self._index.starts.item(self._term + 1)
-        self._place = bisect_left(items, item, self._place, end)
-        self.item = items.item(self._place) if self._place < end else _EXHAUSTED
+        self._place = bisect_left(self._index.items, item, self._place, self._end)
+        self.item = self._index.items.item(self._place) if self._place < self._end else _EXHAUSTED
+
+
+def _wand(cursors: list[_Cursor], threshold: int) -> Iterator[tuple[int, int]]:
+    """Score the pivot once every cursor before it stands on it; no item they skip can qualify."""
+    while leading := _up_to_pivot(cursors, threshold):
+        target = pivot = leading[-1].item
+        if leading[0].item == pivot:
+            score = sum(cursor.impact() for cursor in leading)
+            if score >= threshold:
+                yield pivot, score
+            target += 1
+        for cursor in leading:
+            cursor.advance(target)
 
 
 def _up_to_pivot(cursors: list[_Cursor], threshold: int) -> list[_Cursor]:
-    """Sort the cursors, and return those up to the first item whose lists' bounds suffice."""
+    """Sort the cursors, and return those up to the first item for which their bounds suffice."""
     cursors.sort(key=attrgetter("item"))
     bound = 0
     for cursor in cursors:

@@ -45,7 +45,7 @@ def test_block_max_wand_equals_scoring_every_item(block_size):
         threshold = draw.integers(1, 400)
         scores = impacts[query].sum(axis=0)
         expected = [(item, scores[item]) for item in np.flatnonzero(scores >= threshold)]
-        assert list(index.search(query.tolist(), threshold)) == expected
+        assert list(index.search(query, threshold)) == expected
 
 
 def test_planted_leaks_are_found_and_named(spark):
