@@ -17,6 +17,11 @@ def lookup_table(rows: DataFrame, label: str, payload_bytes: str = "0") -> DataF
     return broadcast_if_small(materialize(rows, label), payload_bytes)
 
 
+def shuffled_table(rows: DataFrame, label: str) -> DataFrame:
+    """As `lookup_table`, for a table that keeps pace with the corpus and so is never broadcast."""
+    return materialize(rows, label).hint("shuffle_hash")
+
+
 def broadcast_if_small(stored: DataFrame, payload_bytes: str = "0") -> DataFrame:
     """Mark a stored table for broadcast if its measured size is within `MAX_BROADCAST_SETTING`.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saverscope.llm.columns import id_order, indexes, let, text_key, whole_text
-from saverscope.llm.joins import lookup_table
+from saverscope.llm.joins import lookup_table, shuffled_table
 from saverscope.session import materialize
 
 _PADDING = " \t\v\f\r"
@@ -72,7 +72,7 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20
             F.element_at(run, -1)["number"].alias("last"),
         ),
     )
-    matched = positions.join(lookup_table(shared, "shared-fingerprints"), "fingerprint")
+    matched = positions.join(shuffled_table(shared, "shared-fingerprints"), "fingerprint")
     runs = materialize(matched.select("document", "fingerprint", F.inline(extensions)), "runs")
 
     earliest = (
@@ -81,7 +81,7 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20
         .where("n > 1")
     )
     return (
-        runs.join(lookup_table(earliest, "earliest-runs"), ["fingerprint", "run"])
+        runs.join(shuffled_table(earliest, "earliest-runs"), ["fingerprint", "run"])
         .where("struct(document, first AS line) > earliest_end")
         .withColumn("line", F.explode(F.sequence("first", "last")))
         .groupBy("document.id.doc_id", "document.text_key")
