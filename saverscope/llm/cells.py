@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from saverscope.llm.joins import lookup_table
 from saverscope.llm.shingles import least_shared, most_overlap
 from saverscope.operators.series import so_far
 from saverscope.session import materialize
@@ -35,7 +36,7 @@ def assign_cells(prefixes: DataFrame, sketches: DataFrame, threshold: Fraction)
     seats = (
         sharing.join(sketches.dropDuplicates(["set_id"]), "set_id")
         .withColumn("cell", F.explode("cells"))
-        .join(materialize(occupancy, "occupancy"), "cell")
+        .join(lookup_table(occupancy, "occupancy"), "cell")
     )
     return _screened(seats, threshold).groupBy("set_id").agg(F.collect_set("cell").alias("cells"))
 
@@ -78,12 +79,12 @@ def _screened(seats: DataFrame, threshold: Fraction) -> DataFrame:
     part, whole = threshold.as_integer_ratio()
     overlap = f"if(a.size >= b.size, {most_overlap('a', 'b')}, {most_overlap('b', 'a')})"
     may_link = f"a.set_id != b.set_id AND {overlap} * {part + whole} >= (a.size + b.size) * {part}"
-    staying = f"filter(sets, a -> unscreened IS NOT NULL OR exists(sets, b -> {may_link}))"
-    unscreened = F.expr(f"if(members > {_MAX_SCREENED_SETS}, set_id, NULL) AS unscreened")
+    staying = f"filter(sets, a -> is_large OR exists(sets, b -> {may_link}))"
     return (
-        seats.groupBy("cell", "first_home", unscreened)
+        seats.withColumn("is_large", F.col("members") > _MAX_SCREENED_SETS)
+        .groupBy("is_large", F.expr("if(is_large, set_id, cell) AS gathering"), "first_home")
         .agg(F.expr("collect_list(struct(set_id, size, sketch, home)) AS sets"))
         .selectExpr("*", f"explode(array({staying})) AS staying")
-        .withColumn("cell", F.expr("nvl2(unscreened, first_home, array_min(staying.home))"))
+        .withColumn("cell", F.expr("if(is_large, first_home, array_min(staying.home))"))
         .selectExpr("cell", "explode(staying.set_id) AS set_id")
     )
