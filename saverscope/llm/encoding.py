@@ -10,15 +10,16 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_MAX_REMEMBERED_BYTES = 32
+# Room for about 800,000 words. Their ids take about as much again.
+_MAX_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
 
 # The bytes with which white space can begin in UTF-8.
@@ -43,7 +44,7 @@ class Encoder:
         self.largest_id = max(vocabulary.values())
         self._id_type = np.min_scalar_type(self.largest_id)
         self._is_cuttable = _keeps_words_apart(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -55,25 +56,29 @@ class Encoder:
         texts = [raw if raw.isascii() else raw.decode(errors="replace").encode() for raw in texts]
         words, word_bounds = _cut_into_words(texts)
         encoded = words.dictionary_encode()
-        known = self._word_ids(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, values = pa.array(known, pa.large_binary()).take(encoded.indices).buffers()
+        _, offsets, values = self._word_ids(encoded.dictionary).take(encoded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[word_bounds] // self._id_type.itemsize
         ids = np.frombuffer(values, self._id_type, bounds[-1])
         return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            new = [words[place] for place in places]
-            has_room = len(self._remembered) < _MAX_REMEMBERED_WORDS
-            for place, word, ids in zip(places, new, self._encode_words(new)):
-                found[place] = ids
-                if has_room and len(word) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[word] = ids
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. New ones are remembered while there is room."""
+        places = pc.index_in(self._known_words, value_set=words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._known_words) + np.arange(len(missing))
+
+        new_words = words.take(missing)
+        calls = batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        new_ids = pa.array((ids for call in calls for ids in self._encode_words(call)), words.type)
+        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known_words.nbytes + new_words.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = all_ids
+        return all_ids.take(entries)
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """Encode words in one call, and tell their ids apart by the bytes that those spell."""
         ids = self._ids([word.decode() for word in words])
         spelled, wanted = np.cumsum(self._token_bytes[ids]), np.cumsum(list(map(len, words)))

@@ -62,6 +62,8 @@ def write_records(
             encoded = worker_encoder(shared_definition.value).encode(batch["text"].to_pylist())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield Record(doc_id, np.concatenate([ids, end], dtype=id_type))
+            # Arrow's allocator would hold on to every batch's working memory.
+            pa.default_memory_pool().release_unused()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, part = encode(batches), TaskContext.get().partitionId()
