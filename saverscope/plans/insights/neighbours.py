@@ -21,6 +21,9 @@ from saverscope.operators.tiles import compare_in_tiles
 from saverscope.plans.insights.peers import return_histories, return_matrices
 from saverscope.session import materialize, ship_library
 
+BITS_SETTING = "spark.saverscope.neighbours.bits"
+DEFAULT_BITS = 3
+
 _CURRENCIES_PER_BLOCK = 1024
 _SIMULATED_PAIRS = 4000
 _PROJECTIONS_PER_STEP = 1 << 22
@@ -30,7 +33,7 @@ def approx_similar_currencies(
     fx: DataFrame,
     top: int = 5,
     min_similarity: float = 0.7,
-    bits: int = 3,
+    bits: int = DEFAULT_BITS,
     tables: int | None = None,
 ) -> DataFrame:
     """Each currency's `top` neighbours by the cosine of their monthly returns against the dollar.
@@ -38,8 +41,10 @@ def approx_similar_currencies(
     A missing month counts as no move, and ties go to the smaller code. Two currencies are compared
     if they share one of `2 ** bits` buckets in any of `tables` hash tables, by default
     `tables_for(bits, min_similarity)`. Whether they do depends on no other currency. For speed,
-    choose `bits` so that a bucket holds about a thousand currencies.
+    choose `bits` so that a bucket holds a few hundred currencies.
     """
+    if bits < 1:
+        raise ValueError("bits must be positive")
     moving = return_histories(fx).where("exists(returns, change -> change != 0)")
     histories = materialize(
         moving.withColumn("fingerprint", F.expr("sha2(to_json(struct(months, returns)), 256)")),

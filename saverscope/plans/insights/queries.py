@@ -92,8 +92,12 @@ def currency_blocs(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_similar_currencies(spark: SparkSession, data: Data) -> DataFrame:
-    """For every currency, the five whose monthly moves against the dollar resemble it most."""
-    return neighbours.approx_similar_currencies(Staging.of(spark, data).fx)
+    """For every currency, the five whose monthly moves against the dollar resemble it most.
+
+    The setting `neighbours.BITS_SETTING` says how finely the currencies are bucketed.
+    """
+    bits = int(spark.conf.get(neighbours.BITS_SETTING, str(neighbours.DEFAULT_BITS)))
+    return neighbours.approx_similar_currencies(Staging.of(spark, data).fx, bits=bits)
 
 
 def approx_return_quantiles(spark: SparkSession, data: Data) -> DataFrame:

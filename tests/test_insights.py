@@ -11,6 +11,7 @@ import pytest
 from saverscope.operators.tiles import compare_in_tiles
 from saverscope.plans.insights import neighbours, peers, queries
 from saverscope.plans.marts.staging import Staging
+from saverscope.session import session_defaults
 from tests.support import assert_same, rows_of, stated, write_tables
 
 
@@ -135,3 +136,9 @@ def test_similar_currencies_with_copies_and_split_buckets(spark, crowded_dir, mo
 def test_a_peer_group_that_spans_many_tiles(spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(peers, "compare_in_tiles", partial(compare_in_tiles, block_size=12))
     assert_same(getattr(queries, name)(spark, crowded_dir), stated(crowded_dir, name))
+
+
+def test_the_session_sets_the_hash_bits_of_similar_currencies(spark, sample_dir):
+    with session_defaults(spark, {neighbours.BITS_SETTING: "0"}):
+        with pytest.raises(ValueError, match="bits must be positive"):
+            queries.approx_similar_currencies(spark, sample_dir)
