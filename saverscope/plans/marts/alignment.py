@@ -15,12 +15,14 @@ from saverscope.functions.calendar import each_month
 from saverscope.functions.numeric import simple_return
 from saverscope.operators.frames import union_all
 from saverscope.operators.series import in_order, period_last, so_far
+from saverscope.operators.sizing import row_count, spread
 from saverscope.operators.skew import salted_join
 from saverscope.plans.marts.gold import GoldCalendar, gold_calendar
 from saverscope.plans.marts.staging import dollar_rates
 from saverscope.sources.schemas import DOLLAR, PAIR
 
 RETURN_OF = {"usd_rate": "usd_return", "gold_close_usd": "gold_return", "asi_value": "asi_return"}
+_DAYS_PER_MONTH = 30
 
 
 def for_each_market(markets: DataFrame, by_currency: DataFrame) -> DataFrame:
@@ -33,12 +35,15 @@ def for_each_market(markets: DataFrame, by_currency: DataFrame) -> DataFrame:
 
 
 def price_spans(
-    markets: DataFrame, fx: DataFrame, gold: GoldCalendar, index: DataFrame
+    markets: DataFrame, fx: DataFrame, gold: GoldCalendar, index: DataFrame, days_per_row: int = 1
 ) -> DataFrame:
     """Per market, the runs `first_day` to `last_day` with one `usd_rate` and one `asi_value`.
 
     They start once all three series exist, and end at the latest date in gold, the index or the
     currency's rates against any base. `is_last` marks a market's final span.
+
+    The markets are dealt over enough tasks for each to be expanded to a row every `days_per_row`
+    days, however few spans it has.
     """
     newest_other_rates = (
         fx.where(f"base_currency != '{DOLLAR}'")
@@ -52,10 +57,12 @@ def price_spans(
             index.selectExpr("country", "index_date AS day", "asi_value"),
         ]
     )
+    expanded_size = row_count(markets) * gold.day_count // days_per_row
     days = in_order(["country"], "day")
     # Of several events on one day, only the last has a later next day, and it has seen the others.
     return (
-        events.withColumns(
+        spread(events, ["country"], expanded_size)
+        .withColumns(
             {
                 "usd_rate": F.last("usd_rate", ignorenulls=True).over(so_far(days)),
                 "asi_value": F.last("asi_value", ignorenulls=True).over(so_far(days)),
@@ -90,6 +97,7 @@ def month_end_returns(
         period_last(fx, PAIR, "rate_date", "rate", "month"),
         closes,
         period_last(index, ["country"], "index_date", "asi_value", "month"),
+        _DAYS_PER_MONTH,
     )
     month_ends = (
         spans.withColumn("month", each_month("first_day", "last_day"))

@@ -19,13 +19,15 @@ class GoldCalendar:
     Gold has one close per date. Its calendar runs from the first to the last close of each year
     that has any, so it has at most 366 rows for each of those and is safe to broadcast. Creating it
     reads these edges; `first_date` and `last_date` are those of the whole series as SQL, and null
-    if it is empty.
+    if it is empty. `day_count` is the length of the calendar.
     """
 
     def __init__(self, gold: DataFrame) -> None:
         closes = gold.selectExpr("year(price_date) AS year", "price_date", "gold_close_usd")
         edges = F.expr("array(string(min(price_date)), string(max(price_date))) AS edges")
-        years = sorted(closes.groupBy("year").agg(edges).collect())
+        days = F.expr("coalesce(datediff(max(price_date), min(price_date)) + 1, 0) AS days")
+        years = sorted(closes.groupBy("year").agg(edges, days).collect())
+        self.day_count = sum(year.days for year in years)
         spans = [[f"DATE '{edge}'" for edge in year.edges] for year in years]
         self._spans = spans or [["date(NULL)", "date(NULL)"]]
         self.first_date, self.last_date = self._spans[0][0], self._spans[-1][1]
