@@ -9,7 +9,7 @@ from saverscope.functions.calendar import weekday_date, weekdays_before
 from saverscope.functions.numeric import growth
 from saverscope.operators.frames import overall, union_all
 from saverscope.operators.medians import exact_medians
-from saverscope.operators.series import before_now, in_order, with_last_valid_day
+from saverscope.operators.series import before_now, in_order, so_far
 from saverscope.sources.inputs import Tables
 from saverscope.sources.schemas import BASE_CURRENCIES, DOLLAR, SERIES_TABLES
 
@@ -17,6 +17,8 @@ _SERIES = ("series", "base", "table_name")
 _LABELS = ("table_name", "series", "base")
 
 _MIN_VALUES_FOR_A_MEDIAN = 3
+# The weekdays that share the bits of one long.
+_BLOCK = 64
 
 
 def daily_observations(tables: Tables) -> DataFrame:
@@ -58,20 +60,42 @@ def series_coverage(observations: DataFrame) -> DataFrame:
 def backfill_gap_plan(observations: DataFrame) -> DataFrame:
     """The runs of weekdays on which a series has no usable value, up to the newest of any series.
 
-    Weekdays are numbered consecutively, so a gap is a subtraction between neighbouring rows and
-    no calendar has to be generated.
+    Weekdays are numbered consecutively, and each sets one bit in a block of 64. Only those blocks
+    are shuffled and sorted, and no calendar has to be generated. A gap ends at a set bit that
+    follows a clear one, or past the series' last block. A weekend value sets no bit, but it can
+    start a series.
     """
-    usable = observations.where("value > 0")
-    spans = with_last_valid_day(usable, _SERIES, "obs_date", overall(usable, "max(obs_date)"))
-    # A weekend value does not interrupt a gap, so the spans between two weekday values are joined.
-    last_weekday = F.expr("max(if(weekday(obs_date) < 5, obs_date, NULL))")
-    run = last_weekday.over(in_order(_SERIES, "obs_date"))
-    return (
-        spans.withColumn("run", run)
-        .groupBy(*_LABELS, "run")
+    usable = observations.where("value > 0 AND obs_date IS NOT NULL")
+    blocks = (
+        usable.withColumn("number", weekdays_before("obs_date"))
+        .withColumn("present", F.expr("if(weekday(obs_date) < 5, number, NULL)"))
+        .groupBy(*_LABELS, F.expr(f"number - pmod(number, {_BLOCK}) AS block"))
         .agg(
-            weekdays_before("min(obs_date) + 1").alias("first_missing"),
-            weekdays_before("max(last_day) + 1").alias("next_present"),
+            F.expr(f"coalesce(bit_or(shiftleft(1L, pmod(present, {_BLOCK}))), 0) AS bits"),
+            F.expr("min(number) AS earliest"),
+            F.expr("max(present) AS last_present"),
+        )
+    )
+    in_series = in_order(_SERIES, "block")
+    open_since = F.coalesce(
+        F.max("last_present").over(before_now(in_series)) + 1,
+        F.min("earliest").over(so_far(in_series)),
+    )
+    inside = f"place < {_BLOCK}"
+    next_present = F.when(F.expr(inside), F.expr("block + place"))
+    return (
+        blocks.withColumns(
+            {"open_since": open_since, "is_last": F.lead("block").over(in_series).isNull()}
+        )
+        .withColumn("place", F.expr(f"explode(sequence(0, {_BLOCK}))"))
+        .where(f"if({inside}, getbit(bits & ~shiftleft(bits, 1), place) = 1, is_last)")
+        .withColumn("newest", overall(usable, "max(obs_date)"))
+        .withColumn("next_present", next_present.otherwise(weekdays_before("newest + 1")))
+        .selectExpr(
+            *_LABELS,
+            "next_present",
+            f"if({inside}, bits & ~shiftleft(-1L, place), bits) AS earlier",
+            "if(earlier = 0, open_since, block + length(bin(earlier))) AS first_missing",
         )
         .where("first_missing < next_present")
         .select(

@@ -69,3 +69,20 @@ def test_market_days_get_tasks_by_number(spark, many_markets_dir, needed_tasks,
     result = QUERIES[name](spark, many_markets_dir)
     assert shuffle_widths(plan_of(result), "country") == [needed_tasks]
     assert_same(result, stated(many_markets_dir, name))
+
+
+def test_gaps_are_found_in_blocks_of_weekdays(spark, tmp_path, plan_of):
+    draw = random.Random(3)
+    calendars = [draw.sample(DAYS, size) for size in (1, 1, 2, 3, 5, 9, 40, 200, 400, 419, 420)]
+    calendars += [DAYS[5::7], [DAYS[6], DAYS[201], DAYS[400]], DAYS[:100] + DAYS[300:]]
+    calendars += [DAYS[:number] + DAYS[number + 1 : 100] for number in range(92)]
+    levels = [
+        {"country": f"M{number}", "index_date": day, "asi_value": 1}
+        for number, days in enumerate(calendars)
+        for day in days
+    ]
+    folder = write_tables(tmp_path, index_levels=levels)
+    gaps = QUERIES["backfill_gap_plan"](spark, folder)
+    before_any_shuffle = plan_of(gaps).rpartition("Exchange hashpartitioning")[2]
+    assert "partial_bit_or" in before_any_shuffle
+    assert_same(gaps, stated(folder, "backfill_gap_plan"))
