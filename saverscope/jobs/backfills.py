@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saverscope.functions.calendar import each_month
 from saverscope.jobs.loads import Selection, create_series_tables, load_responses
 from saverscope.jobs.upserts import Upsert
+from saverscope.operators.sizing import spread
 from saverscope.plans.quality.series_audits import backfill_gap_plan, daily_observations
 from saverscope.sources.responses import ANNUAL_FEEDS, HISTORY_FEEDS
 from saverscope.sources.schemas import SeriesTable
@@ -50,12 +51,22 @@ def within(ranges: DataFrame) -> Selection:
     months = ranges.withColumn("month", each_month("gap_start", "gap_end"))
 
     def select(table: SeriesTable, rows: DataFrame) -> DataFrame:
+        own = months.where(F.col("table_name") == table.name).selectExpr(
+            _series_code("series", "base"), "month", "gap_start", "gap_end"
+        )
+        days = rows.selectExpr(
+            "*",
+            _series_code(table.series_label, table.base_label),
+            f"trunc({table.period}, 'month') AS month",
+        )
+        # The join deals the days over as many tasks as the ranges.
+        own = spread(own, ["series_code", "month"], own.count() + days.count())
         is_inside = f"""
-            series = {table.series_label} AND base = {table.base_label}
-            AND month = trunc({table.period}, 'month')
+            days.series_code = own.series_code AND days.month = own.month
             AND {table.period} BETWEEN gap_start AND gap_end"""
-        own = months.where(F.col("table_name") == table.name)
-        return rows.join(own, F.expr(is_inside), "left_semi")
+        # Ranges compress so well on disk that millions of them would pass for a small broadcast.
+        own = own.alias("own").hint("merge")
+        return days.alias("days").join(own, F.expr(is_inside), "left_semi").select(*rows.columns)
 
     return select
 
@@ -64,3 +75,8 @@ def planned_gaps(warehouse: Warehouse) -> Selection:
     """The gaps that the stored daily series have now, which are published as `GAP_PLAN`."""
     warehouse.replace(GAP_PLAN, backfill_gap_plan(daily_observations(warehouse)))
     return within(warehouse.read(GAP_PLAN))
+
+
+def _series_code(series: str, base: str) -> str:
+    """SQL for both labels as one join key, which no two series share."""
+    return f"concat({series}, {base}, ' ', length({base})) AS series_code"

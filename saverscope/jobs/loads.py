@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from saverscope.jobs.upserts import Upsert, upsert
 from saverscope.operators.frames import union_all
 from saverscope.operators.merge import Precedence
-from saverscope.session import cached, run_together
+from saverscope.session import cached, materialize, run_together
 from saverscope.sources.quotes import quote_deliveries, rejected_quotes
 from saverscope.sources.responses import (
     FEEDS,
@@ -66,7 +66,10 @@ def load_responses(
 
         def load(table: SeriesTable) -> Upsert:
             rows = response_deliveries(decoded, table)
-            return upsert(warehouse, table, only(table, rows) if only else rows, precedence)
+            if only:
+                # An upsert reads its deliveries several times, and a selection may be a join.
+                rows = materialize(only(table, rows), "selected-deliveries")
+            return upsert(warehouse, table, rows, precedence)
 
         loads = [partial(load, table) for table in dict.fromkeys(feed.table for feed in feeds)]
         set_aside = partial(quarantine_responses, warehouse, decoded)

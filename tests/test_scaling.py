@@ -8,10 +8,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from saverscope.jobs import backfills
 from saverscope.operators.sizing import ROWS_PER_TASK_SETTING
 from saverscope.queries import QUERIES
 from saverscope.session import session_defaults, shuffle_partitions
-from tests.support import assert_same, stated, write_tables
+from saverscope.sources.schemas import INDEX_LEVELS
+from tests.support import assert_same, frame, rows_of, stated, write_tables
 
 MARKETS = 24
 DAYS = [date(2024, 1, 1) + timedelta(days=number) for number in range(420)]
@@ -86,3 +88,19 @@ def test_gaps_are_found_in_blocks_of_weekdays(spark, tmp_path, plan_of):
     before_any_shuffle = plan_of(gaps).rpartition("Exchange hashpartitioning")[2]
     assert "partial_bit_or" in before_any_shuffle
     assert_same(gaps, stated(folder, "backfill_gap_plan"))
+
+
+def test_ranges_meet_days_in_sized_tasks(
+    spark, warehouse_over, many_markets_dir, needed_tasks, plan_of
+):
+    ranges = [
+        ("index_levels", "M1", "", "2024-01-31", "2024-02-01"),
+        ("index_levels", "M1", "", "2024-02-01", "2024-02-02"),
+        ("index_levels", "M", "2", "2024-01-01", "2024-12-31"),
+        ("exchange_rates", "M3", "", "2024-01-01", "2024-12-31"),
+    ]
+    select = backfills.within(frame(spark, ranges, backfills.RANGES_SCHEMA))
+    chosen = select(INDEX_LEVELS, warehouse_over(many_markets_dir).read(INDEX_LEVELS.name))
+    plan = plan_of(chosen)
+    assert shuffle_widths(plan, "series_code") == [needed_tasks] * 2 and "Broadcast" not in plan
+    assert rows_of(chosen, "country", "index_date") == [("M1", day) for day in DAYS[30:33]]
