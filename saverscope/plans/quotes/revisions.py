@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from saverscope.operators.chunks import Chunks
-from saverscope.operators.frames import latest_per_key
+from saverscope.operators.frames import latest_per_key, union_all
 from saverscope.operators.series import before_now
+from saverscope.operators.sizing import row_count, spread
 from saverscope.plans.marts.currencies import fx_history
 from saverscope.sources.quotes import complete_quotes, quote_deliveries
 from saverscope.sources.schemas import EXCHANGE_RATES, PAIR
@@ -60,13 +61,31 @@ def fx_history_revision_impact(stored_rates: DataFrame, quotes: DataFrame) -> Da
     """The rows of `fx_history` that merging `quotes` would add, remove or change.
 
     Both versions of the mart are built in one pass, as two scenarios of each series, so knock-on
-    effects on later year-over-year changes show up too.
+    effects on later year-over-year changes show up too. The stored rates are shuffled once, by
+    pair, and merged, averaged and compared in the same task.
     """
     deliveries = quote_deliveries(quotes).drop("source")
-    winners = latest_per_key(deliveries, _KEY, ["loaded_at", "delivery_id"])
+    finalists = _last_fetched(deliveries, row_count(quotes))
+    winners = latest_per_key(finalists, _KEY, ["loaded_at", "delivery_id"])
+    rates = union_all(
+        [
+            stored_rates.selectExpr(*_KEY, "rate AS stored", "true AS is_stored"),
+            winners.selectExpr(*_KEY, "rate AS revised", "false AS is_stored"),
+        ]
+    )
+    # As in a join, a key with a null matches nothing on the other side.
+    side = f"if({' OR '.join(f'{name} IS NULL' for name in _KEY)}, is_stored, NULL) AS side"
+    same_key = Window.partitionBy(*_KEY, "side")
     scenarios = (
-        stored_rates.selectExpr(*_KEY, "rate AS stored")
-        .join(winners.selectExpr(*_KEY, "rate AS revised"), list(_KEY), "full")
+        spread(rates, PAIR, row_count(stored_rates) + row_count(quotes))
+        .selectExpr("*", side)
+        .withColumns(
+            {
+                "revised": F.max("revised").over(same_key),
+                "has_stored": F.max("is_stored").over(same_key),
+            }
+        )
+        .where("is_stored OR NOT has_stored")
         .selectExpr(
             *_KEY, "stack(2, false, stored, true, coalesce(revised, stored)) AS (is_new, rate)"
         )
@@ -93,3 +112,16 @@ def fx_history_revision_impact(stored_rates: DataFrame, quotes: DataFrame) -> Da
             "new.yoy AS new_yoy_pct",
         )
     )
+
+
+def _last_fetched(deliveries: DataFrame, size: int) -> DataFrame:
+    """The deliveries that can win their key, found without sorting: those fetched last.
+
+    They are matched by a hash of key and time, which spreads a hot key over all tasks. A collision
+    only lets a loser through.
+    """
+    newest = deliveries.groupBy(*_KEY).agg(F.expr("max(loaded_at) AS loaded_at"))
+    stamp = F.xxhash64(*_KEY, "loaded_at").alias("stamp")
+    stamps = spread(newest.select(stamp), ["stamp"], size).hint("shuffle_hash")
+    stamped = spread(deliveries.select("*", stamp), ["stamp"], size)
+    return stamped.join(stamps, "stamp", "left_semi").drop("stamp")

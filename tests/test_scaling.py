@@ -104,3 +104,15 @@ def test_ranges_meet_days_in_sized_tasks(
     plan = plan_of(chosen)
     assert shuffle_widths(plan, "series_code") == [needed_tasks] * 2 and "Broadcast" not in plan
     assert rows_of(chosen, "country", "index_date") == [("M1", day) for day in DAYS[30:33]]
+
+
+def test_revised_rates_are_compared_in_sized_tasks(spark, many_markets_dir, needed_tasks, plan_of):
+    plan = plan_of(QUERIES["fx_history_revision_impact"](spark, many_markets_dir))
+    assert shuffle_widths(plan, r"\w+_currency")[0] == needed_tasks
+    assert "Sort" not in plan.partition("LeftSemi")[2] and "SortMergeJoin" not in plan
+
+
+def test_revision_impact_is_the_same_in_small_tasks(spark, awkward_dir):
+    name = "fx_history_revision_impact"
+    with session_defaults(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        assert_same(QUERIES[name](spark, awkward_dir), stated(awkward_dir, name))
