@@ -11,6 +11,7 @@ from saverscope.functions.numeric import rounded_change_pct, rounded_ratio, simp
 from saverscope.functions.statistics import TRADING_DAYS_PER_YEAR, annualised_pct
 from saverscope.operators.frames import overall
 from saverscope.operators.series import fill_daily, in_order, log_returns, period_last, trailing
+from saverscope.operators.sizing import row_count, spread
 from saverscope.plans.marts.staging import dollar_rates
 from saverscope.sources.schemas import PAIR
 
@@ -46,7 +47,7 @@ def fx_history(fx: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def daily_log_returns(fx: DataFrame) -> DataFrame:
     """Every rate but each pair's first, with its `log_return` since the previous one."""
-    return log_returns(fx, in_order(PAIR, "rate_date"), "rate")
+    return log_returns(spread(fx, PAIR, row_count(fx)), in_order(PAIR, "rate_date"), "rate")
 
 
 def fx_volatility(

@@ -116,3 +116,10 @@ def test_revision_impact_is_the_same_in_small_tasks(spark, awkward_dir):
     name = "fx_history_revision_impact"
     with session_defaults(spark, {ROWS_PER_TASK_SETTING: "200"}):
         assert_same(QUERIES[name](spark, awkward_dir), stated(awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", ["ewma_volatility", "fx_volatility"])
+def test_daily_returns_get_tasks_by_number(spark, many_markets_dir, needed_tasks, plan_of, name):
+    result = QUERIES[name](spark, many_markets_dir)
+    assert shuffle_widths(plan_of(result), r"\w+_currency") == [needed_tasks]
+    assert_same(result, stated(many_markets_dir, name))
