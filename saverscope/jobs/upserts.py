@@ -56,8 +56,7 @@ def upsert(
     """
     version = warehouse.version(table.name)
     notes = version.notes if version else {}
-    day = table.period if table.is_daily else None
-    partition_by = notes.get("partition_by") or bucketed(warehouse.spark, table.series_keys, day)
+    partition_by = notes.get("partition_by") or _first_layout(warehouse, table, deliveries)
     sizes = partition_sizes(deliveries, partition_by)
     touched = sizes.keys() if notes else None
     stored = warehouse.read(table.name, touched)
@@ -81,6 +80,7 @@ def upsert(
         warehouse.spark.createDataFrame(pa.table(first_ids, [PART, "first_id"])),
         table.source_follows_value,
         precedence,
+        size=stored.count() + needed,
     )
     if version and not sizes:
         logger.info("Nothing to load into %s", table.name)
@@ -90,3 +90,10 @@ def upsert(
         warehouse.replace_partitions(table.name, rows, version, touched, notes)
         logger.info("Published %s", table.name)
     return Upsert(table, range(free.start, end), merged)
+
+
+def _first_layout(warehouse: Warehouse, table: SeriesTable, deliveries: DataFrame) -> str:
+    """SQL for partitions that are small enough to be merged in memory after the first load."""
+    size = warehouse.read(table.name).count() + deliveries.count() if table.series_keys else 0
+    day = table.period if table.is_daily else None
+    return bucketed(warehouse.spark, table.series_keys, day, size)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from saverscope.operators.frames import union_all
 from saverscope.operators.series import in_order, so_far
+from saverscope.operators.sizing import spread
 
 _ID_END = 1 << 63
 _ID_BLOCK_BITS = 48
@@ -35,6 +36,7 @@ def merge_deliveries(
     first_ids: DataFrame,
     source_follows_value: bool = False,
     precedence: Precedence = Precedence.ALWAYS,
+    size: int = 0,
 ) -> DataFrame:
     """All of `stored` with `deliveries` merged in, plus `action`, `old_value`, `delivered_value`.
 
@@ -48,7 +50,8 @@ def merge_deliveries(
     `source_follows_value` the winning delivery sets the source instead.
 
     Deliveries are reduced to one per key within each task, so a hot key costs nothing extra. Stored
-    rows are shuffled once, by `partition`, and each task's output is sorted by `key`.
+    rows are shuffled once, by `partition`, into enough tasks for the `size` of both sides in rows,
+    and each task's output is sorted by `key`.
     """
     keys, fields = [partition, *key], f"loaded_at, delivery_id, {value}, source"
     winners = deliveries.groupBy(*keys).agg(
@@ -64,9 +67,9 @@ def merge_deliveries(
         return f"if(action IN ('inserted', 'updated'), new.{field}, old.{field}) AS {field}"
 
     own_source = "if(old IS NULL, first_source, old.source) AS source"
+    both = union_all([stored.selectExpr(*keys, f"struct({fields}, id) AS old"), winners])
     return (
-        union_all([stored.selectExpr(*keys, f"struct({fields}, id) AS old"), winners])
-        .repartition(partition)
+        spread(both, [partition], size)
         .groupBy(*keys)
         .agg(*(F.expr(f"max({name}) AS {name}") for name in ("old", "new", "first_source")))
         .withColumn("inserted", inserted_so_far)

@@ -6,22 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saverscope.operators.sizing import tasks_for
 from saverscope.session import shuffle_partitions
 
 PART = "part"
 # A table keeps the number of buckets with which it was first written.
 BUCKETS_SETTING = "spark.saverscope.buckets"
 _SHUFFLE_PARTITIONS_PER_BUCKET = 4
+# A bucket that is also cut by year may hold the rows of this many tasks.
+_TASKS_PER_DATED_BUCKET = 2
 
 
-def bucketed(spark: SparkSession, series: Sequence[str], day: str | None = None) -> str:
+def bucketed(
+    spark: SparkSession, series: Sequence[str], day: str | None = None, size: int = 0
+) -> str:
     """SQL for a row's partition: a hash bucket of its series, within the year of `day` if given.
 
-    Tables grow by series, so the buckets follow the size of the cluster. A single series is whole.
+    Tables grow by series, so the buckets follow the size of the cluster, or the table's `size` in
+    rows if that needs more. A single series is whole.
     """
     if not series:
         return "0L"
     default = -(-shuffle_partitions(spark) // _SHUFFLE_PARTITIONS_PER_BUCKET)
+    default = max(default, tasks_for(spark, size // _TASKS_PER_DATED_BUCKET if day else size))
     buckets = int(spark.conf.get(BUCKETS_SETTING, str(default)))
     bucket = f"pmod(xxhash64({', '.join(series)}), {buckets})"
     return f"year({day}) * {10 ** len(str(buckets))}L + {bucket}" if day else bucket

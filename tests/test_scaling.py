@@ -8,11 +8,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from saverscope.jobs import backfills
+from saverscope.jobs import backfills, loads
 from saverscope.operators.sizing import ROWS_PER_TASK_SETTING
 from saverscope.queries import QUERIES
 from saverscope.session import session_defaults, shuffle_partitions
-from saverscope.sources.schemas import INDEX_LEVELS
+from saverscope.sources.schemas import EXCHANGE_RATES, INDEX_LEVELS
 from tests.support import assert_same, frame, rows_of, stated, write_tables
 
 MARKETS = 24
@@ -123,3 +123,16 @@ def test_daily_returns_get_tasks_by_number(spark, many_markets_dir, needed_tasks
     result = QUERIES[name](spark, many_markets_dir)
     assert shuffle_widths(plan_of(result), r"\w+_currency") == [needed_tasks]
     assert_same(result, stated(many_markets_dir, name))
+
+
+def test_buckets_and_merge_tasks_follow_the_table(
+    warehouse_over, many_markets_dir, needed_tasks, plan_of
+):
+    warehouse = warehouse_over(many_markets_dir)
+    before = warehouse.read(EXCHANGE_RATES.name)
+    done = loads.load_quotes(warehouse, warehouse.read("fx_quotes"))
+    assert shuffle_widths(plan_of(done.merged), "part")[0] == needed_tasks
+    after = warehouse.read(EXCHANGE_RATES.name)
+    file_sizes = rows_of(after.groupBy("_metadata.file_path").count(), "count")
+    assert max(file_sizes)[0] <= MARKETS * len(DAYS) // 4
+    assert_same(after.select(*before.columns), before)
