@@ -18,6 +18,8 @@ from saverscope.functions.numeric import growth
 
 # The largest weight that `with_ewma` lets build up, far below the range of a double.
 _MAX_EWMA_WEIGHT = 1e100
+# Multiples of one over this add up without rounding in a double, to sums of several billion.
+_EXACT_STEPS = 2**20
 
 
 def in_order(keys: Sequence[str], *order: str) -> WindowSpec:
@@ -50,6 +52,42 @@ def log_returns(rows: DataFrame, window: WindowSpec, value: str) -> DataFrame:
     )
 
 
+def with_trailing_deviation(
+    rows: DataFrame, window: WindowSpec, value: str, length: int
+) -> DataFrame:
+    """Add `deviation`: the sample deviation of the last `length` values, such as log returns.
+
+    A sliding frame would add up all its rows anew for each row. Here running sums take in one value
+    and give up another. Each is kept as a coarse part, which is exact, and a tiny remainder, so a
+    spike leaves no rounding error behind. Values far from zero must be centred first.
+    """
+    if length < 1:
+        raise ValueError(f"length must be at least 1, not {length}")
+
+    def running(aggregate: str) -> Column:
+        return F.expr(aggregate).over(so_far(window))
+
+    def coarse(number: str) -> str:
+        return f"rint({number} * {_EXACT_STEPS}) / {_EXACT_STEPS}"
+
+    def trailing_sum(term: str) -> Column:
+        new, old = (f"coalesce({term.format(name)}, 0D)" for name in (value, "_leaving"))
+        remainders = running(f"sum(({new} - {coarse(new)}) - ({old} - {coarse(old)}))")
+        return running(f"sum({coarse(new)} - {coarse(old)})") + remainders
+
+    sums = {
+        "_count": running(f"count({value})") - running("count(_leaving)"),
+        "_sum": trailing_sum("{0}"),
+        "_squares": trailing_sum("{0} * {0}"),
+    }
+    variance = "greatest(_squares - _sum * _sum / _count, 0D) / (_count - 1)"
+    return (
+        rows.withColumn("_leaving", F.lag(value, length).over(window))
+        .withColumns(sums)
+        .selectExpr(*rows.columns, f"if(_count > 1, sqrt({variance}), NULL) AS deviation")
+    )
+
+
 def period_last(
     rows: DataFrame, keys: Sequence[str], day: str, value: str, period: str
 ) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from saverscope.functions.numeric import rounded_change_pct, rounded_ratio, simple_return
 from saverscope.functions.statistics import TRADING_DAYS_PER_YEAR, annualised_pct
 from saverscope.operators.frames import overall
-from saverscope.operators.series import fill_daily, in_order, log_returns, period_last, trailing
+from saverscope.operators.series import (
+    fill_daily,
+    in_order,
+    log_returns,
+    period_last,
+    with_trailing_deviation,
+)
 from saverscope.operators.sizing import row_count, spread
 from saverscope.plans.marts.staging import dollar_rates
 from saverscope.sources.schemas import PAIR
@@ -54,9 +60,9 @@ def fx_volatility(
     fx: DataFrame, window: int = VOLATILITY_WINDOW, per_year: int = TRADING_DAYS_PER_YEAR
 ) -> DataFrame:
     """The annualised deviation of each pair's last `window` log returns; one return gives null."""
-    deviation = F.stddev_samp("log_return").over(trailing(in_order(PAIR, "rate_date"), window))
-    volatility = F.round(annualised_pct(deviation, per_year), 2)
-    return daily_log_returns(fx).select(
+    days = in_order(PAIR, "rate_date")
+    volatility = F.round(annualised_pct(F.col("deviation"), per_year), 2)
+    return with_trailing_deviation(daily_log_returns(fx), days, "log_return", window).select(
         "base_currency",
         "target_currency",
         "rate_date",

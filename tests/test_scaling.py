@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import statistics
 from datetime import date, timedelta
 
 import pytest
 
 from saverscope.jobs import backfills, loads
+from saverscope.operators.series import in_order, with_trailing_deviation
 from saverscope.operators.sizing import ROWS_PER_TASK_SETTING
 from saverscope.queries import QUERIES
 from saverscope.session import session_defaults, shuffle_partitions
@@ -136,3 +138,20 @@ def test_buckets_and_merge_tasks_follow_the_table(
     file_sizes = rows_of(after.groupBy("_metadata.file_path").count(), "count")
     assert max(file_sizes)[0] <= MARKETS * len(DAYS) // 4
     assert_same(after.select(*before.columns), before)
+
+
+def test_volatility_adds_up_no_sliding_frame(spark, many_markets_dir, plan_of):
+    plan = plan_of(QUERIES["fx_volatility"](spark, many_markets_dir))
+    assert not re.search(r"RowFrame, -\d+, currentrow", plan)
+
+
+def test_a_spike_leaves_no_trace_in_later_deviations(spark):
+    draw = random.Random(5)
+    values = [draw.gauss(0, 1e-4) for _ in range(300)]
+    values[40:42] = [27.631021, -27.631021]
+    days = [("a", *row) for row in enumerate(values)]
+    rows = frame(spark, days, "name string, day int, x double")
+    found = with_trailing_deviation(rows, in_order(["name"], "day"), "x", 30)
+    first, *later = (deviation for _, deviation in rows_of(found, "day", "deviation"))
+    expected = [statistics.stdev(values[max(0, end - 30) : end]) for end in range(2, 301)]
+    assert first is None and later == pytest.approx(expected, rel=1e-12, abs=0)
