@@ -69,7 +69,7 @@ def load_responses(
             if only:
                 # An upsert reads its deliveries several times, and a selection may be a join.
                 rows = materialize(only(table, rows), "selected-deliveries")
-            return upsert(warehouse, table, rows, precedence)
+            return upsert(warehouse, table, rows, precedence, keep_changes=bool(report))
 
         loads = [partial(load, table) for table in dict.fromkeys(feed.table for feed in feeds)]
         set_aside = partial(quarantine_responses, warehouse, decoded)

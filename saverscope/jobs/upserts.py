@@ -17,6 +17,8 @@ from saverscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_CHANGE_COLUMNS = ("action", "old_value", "delivered_value")
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -47,12 +49,16 @@ def upsert(
     table: SeriesTable,
     deliveries: DataFrame,
     precedence: Precedence = Precedence.ALWAYS,
+    keep_changes: bool = False,
 ) -> Upsert:
     """Merge `deliveries` into a stored table and publish the result; see `merge_deliveries`.
 
     Only the partitions that they touch are read and rewritten. The table's version notes how it is
     partitioned and which ids are unused. The first load into a warehouse works both out, and takes
     over the whole table from the input folder.
+
+    With `keep_changes`, what happened to each row is written beside it, so that `Upsert.changes`
+    reads it back instead of merging again.
     """
     version = warehouse.version(table.name)
     notes = version.notes if version else {}
@@ -85,10 +91,14 @@ def upsert(
     if version and not sizes:
         logger.info("Nothing to load into %s", table.name)
     else:
-        rows = merged.select(*stored.columns, PART).sortWithinPartitions(PART, *table.key)
+        unlisted = _CHANGE_COLUMNS if keep_changes else ()
+        columns = [*stored.columns, *unlisted, PART]
+        rows = merged.select(*columns).sortWithinPartitions(PART, *table.key)
         notes = {"partition_by": partition_by, "unused_ids": [end, free.stop]}
-        warehouse.replace_partitions(table.name, rows, version, touched, notes)
+        warehouse.replace_partitions(table.name, rows, version, touched, notes, unlisted)
         logger.info("Published %s", table.name)
+        if keep_changes:
+            merged = warehouse.read(table.name, sizes, [rows.schema[name] for name in unlisted])
     return Upsert(table, range(free.start, end), merged)
 
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from saverscope.session import scratch_folder
 from saverscope.sources.files import Folder
@@ -73,8 +73,16 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self.inputs.has(name) or self.version(name) is not None
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A published table, or some of its partitions; failing that, the input table."""
+    def read(
+        self,
+        name: str,
+        partitions: Collection[str] | None = None,
+        unlisted: Sequence[StructField] = (),
+    ) -> DataFrame:
+        """A published table, or some of its partitions; failing that, the input table.
+
+        `unlisted` adds columns that `replace_partitions` kept in the files only.
+        """
         version = self.version(name)
         if version is None:
             if not self.inputs.has(name):
@@ -86,7 +94,7 @@ class Warehouse:
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        schema = StructType.fromJson(version.schema)
+        schema = StructType([*StructType.fromJson(version.schema), *unlisted])
         if not paths:
             blanks = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*blanks).limit(0)
@@ -111,16 +119,17 @@ class Warehouse:
         based_on: Version | None,
         partitions: Collection[str] | None = (),
         notes: dict | None = None,
+        unlisted: Sequence[str] = (),
     ) -> None:
         """Publish `rows` in place of `partitions`, or all if None, and those that `PART` names.
 
         Raises `FileExistsError`, and changes nothing, if the table has moved on from the version
-        that the rows are `based_on`.
+        that the rows are `based_on`. The `unlisted` columns are written, but are not the table's.
         """
         before = based_on.folders if based_on and partitions is not None else {}
         kept = {part: folders for part, folders in before.items() if part not in partitions}
         written = self._write_parts(name, rows)
-        self._publish(name, based_on, rows.drop(PART).schema, kept | written, notes)
+        self._publish(name, based_on, rows.drop(PART, *unlisted).schema, kept | written, notes)
 
     def append_new(self, name: str, rows: DataFrame, row_id: str, partition_by: str) -> None:
         """Add the rows whose `row_id` the table lacks, once each, so that replays add nothing.

@@ -14,6 +14,7 @@ from saverscope.operators.series import in_order, with_trailing_deviation
 from saverscope.operators.sizing import ROWS_PER_TASK_SETTING
 from saverscope.queries import QUERIES
 from saverscope.session import session_defaults, shuffle_partitions
+from saverscope.sources.responses import FX_DAILY
 from saverscope.sources.schemas import EXCHANGE_RATES, INDEX_LEVELS
 from tests.support import assert_same, frame, rows_of, stated, write_tables
 
@@ -155,3 +156,14 @@ def test_a_spike_leaves_no_trace_in_later_deviations(spark):
     first, *later = (deviation for _, deviation in rows_of(found, "day", "deviation"))
     expected = [statistics.stdev(values[max(0, end - 30) : end]) for end in range(2, 301)]
     assert first is None and later == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+def test_reported_changes_are_read_back_and_not_merged_again(warehouse_over, awkward_dir, plan_of):
+    plain, reporting = warehouse_over(awkward_dir), warehouse_over(awkward_dir)
+    landed = plain.read("feed_responses")
+    (merged_again,) = loads.load_responses(plain, landed, [FX_DAILY])
+    (read_back,) = loads.load_responses(reporting, landed, [FX_DAILY], report="changes")
+    assert "Exchange" not in plan_of(read_back.changes())
+    assert not reporting.read("changes").isEmpty()
+    assert_same(reporting.read("changes"), merged_again.changes())
+    assert_same(reporting.read(EXCHANGE_RATES.name), plain.read(EXCHANGE_RATES.name))
