@@ -19,9 +19,9 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, StructField, StructType
 
 from saverscope.session import scratch_folder
 from saverscope.sources.files import Folder
@@ -109,7 +109,7 @@ class Warehouse:
         """Publish `rows` in place of the whole table."""
         previous = self.version(name)
         folder = _new_folder()
-        rows.write.parquet(f"{self.root}/{name}/{folder}")
+        _writer(rows).parquet(f"{self.root}/{name}/{folder}")
         self._publish(name, previous, rows.schema, {"all": [folder]}, notes)
 
     def replace_partitions(
@@ -167,7 +167,7 @@ class Warehouse:
     def _write_parts(self, name: str, rows: DataFrame) -> dict[str, list[str]]:
         folder = _new_folder()
         path = f"{self.root}/{name}/{folder}"
-        rows.write.partitionBy(PART).parquet(path)
+        _writer(rows).partitionBy(PART).parquet(path)
         return {
             child.removeprefix(f"{PART}="): [f"{folder}/{child}"]
             for child in Folder(self.spark, path).names(f"{PART}=*")
@@ -190,5 +190,11 @@ class Warehouse:
         return Folder(self.spark, f"{self.root}/{name}/versions")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for prices and ratios, which seldom repeat."""
+    measures = [field.name for field in rows.schema if isinstance(field.dataType, FractionalType)]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in measures})
+
+
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"

@@ -7,6 +7,7 @@ import re
 import statistics
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from saverscope.jobs import backfills, loads
@@ -167,3 +168,14 @@ def test_reported_changes_are_read_back_and_not_merged_again(warehouse_over, awk
     assert not reporting.read("changes").isEmpty()
     assert_same(reporting.read("changes"), merged_again.changes())
     assert_same(reporting.read(EXCHANGE_RATES.name), plain.read(EXCHANGE_RATES.name))
+
+
+def test_only_labels_are_written_with_dictionaries(warehouse_over, many_markets_dir):
+    warehouse = warehouse_over(many_markets_dir)
+    levels = warehouse.read(INDEX_LEVELS.name)
+    rows = levels.selectExpr("country", "asi_value", "double(asi_value) AS position")
+    warehouse.replace("positions", rows)
+    for path in warehouse.read("positions").inputFiles():
+        group = pq.read_metadata(path).row_group(0)
+        assert [group.column(n).has_dictionary_page for n in range(3)] == [True, False, False]
+    assert_same(warehouse.read("positions"), rows)
